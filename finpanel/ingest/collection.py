@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from finpanel.operators.reshape import last_row
 from finpanel.schemas import HEADERS, PROFILE_KIND, PROFILE_TYPES, STATEMENT_DATASETS
 from finpanel.sources.payloads import (
+    PAYLOAD_ORDER,
     inspect_payloads,
     profile_attributes,
     profile_payloads,
@@ -15,13 +16,12 @@ from finpanel.sources.payloads import (
     unusable_payloads,
 )
 
+_FETCH = ["symbol", "kind"]
+
 
 def newest_payloads(universe: DataFrame, payloads: DataFrame) -> DataFrame:
     """Pick each followed symbol's newest payload of each kind, whether it is usable or not."""
-    newest = last_row(
-        payloads, ["symbol", "kind"], ["fetched_at", "payload_id"], ["payload_id", "payload"]
-    )
-    return newest.join(universe, "symbol", "left_semi")
+    return _newest(payloads).join(_wanted(universe), _FETCH, "left_semi")
 
 
 def ingest_statements(newest: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,16 +40,14 @@ def ingest_profiles(universe: DataFrame, newest: DataFrame) -> DataFrame:
 
 def fetch_failures(universe: DataFrame, payloads: DataFrame) -> DataFrame:
     """List each symbol and kind that has to be fetched again, why, and how often it was tried."""
-    keys = ["symbol", "kind"]
-    kinds = F.explode(F.lit([*STATEMENT_DATASETS, PROFILE_KIND])).alias("kind")
-    attempts = payloads.groupBy(*keys).agg(F.expr("count(DISTINCT payload_id) AS attempts"))
+    attempts = payloads.groupBy(_FETCH).agg(F.expr("count(DISTINCT payload_id) AS attempts"))
     return (
-        universe.select("symbol", kinds)
-        .join(inspect_payloads(newest_payloads(universe, payloads)), keys, "left")
+        _wanted(universe)
+        .join(inspect_payloads(_newest(payloads)), _FETCH, "left")
         .withColumn("reason", F.expr("IF(payload_id IS NULL, 'missing', problem)"))
         .where("reason IS NOT NULL")
-        .join(attempts, keys, "left")
-        .selectExpr(*keys, "reason", "payload_id", "coalesce(attempts, 0) AS attempts")
+        .join(attempts, _FETCH, "left")
+        .selectExpr(*_FETCH, "reason", "payload_id", "coalesce(attempts, 0) AS attempts")
     )
 
 
@@ -77,3 +75,13 @@ def metric_catalog(payloads: DataFrame) -> DataFrame:
             F.max("fiscal_year").alias("last_period"),
         )
     )
+
+
+def _wanted(universe: DataFrame) -> DataFrame:
+    """One row per fetch to be made. Joining on both keys reuses the payloads' shuffle."""
+    kinds = F.explode(F.lit([*STATEMENT_DATASETS, PROFILE_KIND]))
+    return universe.select("symbol", kinds.alias("kind"))
+
+
+def _newest(payloads: DataFrame) -> DataFrame:
+    return last_row(payloads, _FETCH, PAYLOAD_ORDER, ["payload_id", "payload"])

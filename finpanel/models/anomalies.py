@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.operators.joins import lookup
-from finpanel.operators.ordered import OrderedGroups, row_position
+from finpanel.operators.ordered import add_row_number
 from finpanel.operators.periods import dated, one_per_year
 from finpanel.session import pin
 
 
+def _signed_log(value: str) -> str:
+    """Linear near zero and logarithmic far from it, so that a tiny divisor cannot swamp the rest."""
+    return f"signum({value}) * log1p(abs(double({value})))"
+
+
 def _share(part: str, whole: str) -> str:
-    """A ratio through asinh: linear near zero, logarithmic where a tiny divisor inflates it."""
-    return f"asinh(try_divide({part}, abs(double({whole}))))"
+    return _signed_log(f"try_divide({part}, abs(double({whole})))")
 
 
 # Sizes reveal slips of unit or sign, ratios reveal single wrong figures, and the two gaps are
 # accounting identities that should be close to zero.
 SIGNALS = {
-    "revenue_size": "asinh(revenue)",
-    "asset_size": "asinh(total_assets)",
+    "revenue_size": _signed_log("revenue"),
+    "asset_size": _signed_log("total_assets"),
     "gross_margin": _share("gross_profit", "revenue"),
     "operating_margin": _share("operating_income", "revenue"),
     "net_margin": _share("net_income", "revenue"),
@@ -72,8 +76,7 @@ def statement_anomalies(history: DataFrame, companies: DataFrame) -> DataFrame:
             "compared_with",
         )
     )
-    ranking = OrderedGroups.split(scored, [], ["-anomaly_score", "id"])
-    return ranking.scan(review_rank=row_position()).rows
+    return add_row_number(scored, ["-anomaly_score", "id"], "review_rank")
 
 
 def _expectations(signals: DataFrame, companies: DataFrame) -> DataFrame:

@@ -58,12 +58,12 @@ def fill_missing_measures(history: DataFrame, companies: DataFrame) -> DataFrame
     # Bases come first, since the other measures are estimated from them.
     for measures in (_SIZES, [m for m in _COMPARABLE if m not in _SIZES], ["eps"]):
         rows = rows.selectExpr("*", *(column for m in measures for column in _estimate(m)))
-    filled = (
-        f"coalesce({m}, try_cast(round(best_{m}, {4 if m == 'eps' else 0}) AS {kind})) AS {m}"
-        for m, kind in MEASURE_TYPES.items()
+    rounded = {m: f"rint(best_{m})" for m in MEASURES} | {"eps": "best_eps"}
+    filled = rows.withColumns(
+        {m: F.expr(f"coalesce({m}, try_cast({rounded[m]} AS {t}))") for m, t in MEASURE_TYPES.items()}
     )
-    notes = ", ".join(f"'{measure}:' || method_{measure}" for measure in MEASURES)
-    return rows.selectExpr("id", *KEYS, *filled, f"array_compact(array({notes})) AS estimated")
+    notes = ", ".join(f"IF({m} IS NULL, NULL, '{m}:' || method_{m})" for m in MEASURES)
+    return filled.selectExpr(*history.columns, f"array_compact(array({notes})) AS estimated")
 
 
 def _company_years(rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def company_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored periods ranked for review, oddest first."""
+    """All stored periods ranked for review; rank 1 is the oddest."""
     return anomalies.statement_anomalies(_history(spark, data_dir), _companies(spark, data_dir))
 
 

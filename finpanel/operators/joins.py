@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.operators.reshape import stack_by_name
-from finpanel.operators.skew import piece_rows, task_share
+from finpanel.operators.skew import hot_keys
 from finpanel.session import pin
 
 BROADCAST_ROWS = 1_000_000
@@ -34,10 +34,24 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def joins_evenly(frames: Sequence[DataFrame], keys: Sequence[str]) -> bool:
-    """Tell whether joining ``frames`` on ``keys``, or on these and more, can give no hot key."""
-    total, largest = _key_sizes(frames, keys).agg(F.sum("_inputs"), F.max("_outputs")).first()
-    return total is None or largest <= task_share(frames[0].sparkSession, total)
+def part_hot_rows(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Return the ordinary rows and those of ``hot_keys``, so that only these pay for their skew."""
+    listed = hot.select(*keys)
+    return lookup(rows, listed, keys, "left_anti"), lookup(rows, listed, keys, "left_semi")
+
+
+def joined_sizes(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per key: its row ``counts`` in each frame, and the ``size`` of their outer join."""
+    counts = [f"count_if(_frame = {index})" for index in range(len(frames))]
+    product = " * ".join(f"double(greatest({count}, 1))" for count in counts)
+    tagged = (frame.selectExpr(*keys, f"{index} AS _frame") for index, frame in enumerate(frames))
+    return (
+        stack_by_name(tagged)
+        .groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(counts)}) AS counts"), F.expr(f"{product} AS size"))
+    )
 
 
 def multiplying_join(
@@ -49,57 +63,27 @@ def multiplying_join(
     here: the frame with most rows of the key is dealt over the salts and the others are copied
     to each. Pass ``even`` to skip the measuring when no key can be hot.
     """
-    hot = None if even else _hot_keys(frames, keys)
+    hot = None if even else hot_keys(joined_sizes(frames, keys))
     if hot is None:
         return reduce(lambda left, right: left.join(right, list(keys), how), frames)
-    salted = [_salt(frame, index, hot, keys) for index, frame in enumerate(frames)]
+    salting = hot.selectExpr(
+        *keys, "array_position(counts, array_max(counts)) - 1 AS _dealt", "pieces AS _salts"
+    )
+    salted = [_salt(frame, index, salting, keys) for index, frame in enumerate(frames)]
     joined = reduce(lambda left, right: left.join(right, [*keys, "_salt"], how), salted)
     originals = [f"_original_{index}" for index in range(len(frames))]
     # A salt that was dealt no row holds only copies, which must not pass as unmatched rows.
     return joined.where(" OR ".join(originals)).drop("_salt", *originals)
 
 
-def _key_sizes(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Per key: its rows in each frame, in all of them, and in their outer join."""
-    counts = [f"count_if(_frame = {index})" for index in range(len(frames))]
-    tagged = (frame.selectExpr(*keys, f"{index} AS _frame") for index, frame in enumerate(frames))
-    return (
-        stack_by_name(tagged)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"array({', '.join(counts)}) AS _counts"),
-            F.expr("count(*) AS _inputs"),
-            F.expr(" * ".join(f"double(greatest({count}, 1))" for count in counts)).alias(
-                "_outputs"
-            ),
-        )
-    )
-
-
-def _hot_keys(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
-    """Plan the salts. A hot key exceeds a task's share, so there are fewer of them than tasks."""
-    spark = frames[0].sparkSession
-    sizes = _key_sizes(frames, keys)
-    total, largest = sizes.agg(F.sum("_outputs"), F.max("_outputs")).first()
-    if total is None or largest <= task_share(spark, total):
-        return None
-    return pin(
-        sizes.where(F.col("_outputs") > task_share(spark, total)).selectExpr(
-            *keys,
-            "array_position(_counts, array_max(_counts)) - 1 AS _dealt",
-            f"ceil(_outputs / {piece_rows(spark, total)}) AS _salts",
-        )
-    )
-
-
-def _salt(frame: DataFrame, index: int, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salt(frame: DataFrame, index: int, salting: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Salt by content and input partition, which parts identical rows yet repeats on a retry."""
     salts = f"""CASE WHEN _dealt IS NULL THEN array(0L)
                      WHEN _dealt = {index} THEN array(pmod(_hash, _salts))
                      ELSE sequence(0L, _salts - 1) END"""
     return (
         frame.selectExpr("*", "xxhash64(*, spark_partition_id()) AS _hash")
-        .join(F.broadcast(hot), list(keys), "left")
+        .join(salting, list(keys), "left")
         .selectExpr(
             *frame.columns,
             f"explode({salts}) AS _salt",

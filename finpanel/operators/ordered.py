@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql.types import ArrayType
 
 from finpanel.functions.ordering import sort_key
 from finpanel.operators.joins import broadcast_if_small, lookup
-from finpanel.operators.skew import MAX_PIECES, is_even, piece_rows
-from finpanel.session import pin
+from finpanel.operators.skew import MAX_PIECES, key_sizes, measure_skew, piece_rows
+from finpanel.session import pin_as_table
 
 _SLICE = "_slice"
 _COPY = "_copy"
@@ -70,7 +71,7 @@ def _sum_until(end: str) -> str:
 
 def tell_copies_apart(rows: DataFrame) -> DataFrame:
     """Pin rows with a tag that lets ``OrderedGroups.split`` cut a run of identical ones."""
-    return pin(rows.withColumn(_COPY, F.monotonically_increasing_id()))
+    return pin_as_table(rows.withColumn(_COPY, F.monotonically_increasing_id()))
 
 
 @dataclass(frozen=True)
@@ -91,27 +92,29 @@ class OrderedGroups:
         cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], *, even: bool = False
     ) -> OrderedGroups:
         """Measure the groups, unless they are known to be ``even``, and slice if one is hot."""
-        if even or is_even(rows, by):
-            return cls(rows, by, order)
-        return cls.split(rows, by, order)
+        row_count, skewed = (None, False) if even else measure_skew(key_sizes(rows, by))
+        return cls.split(rows, by, order, row_count=row_count) if skewed else cls(rows, by, order)
 
     @classmethod
     def split(
-        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        *,
+        row_count: float | None = None,
     ) -> OrderedGroups:
         """Slice at a bounded sample of the rows. The sample decides balance, never results.
 
         The rows are read several times, so pin them first if they are costly to compute.
         """
         order = [*order, _COPY] if _COPY in rows.columns else order
-        key = sort_key([*by, *order])
-        cuts, cut_count = _sample_cuts(rows, key, rows.count() if row_count is None else row_count)
+        sliced, cuts = _slice_at_sample(rows, [*by, *order], row_count)
         cut_groups = (
             rows.sparkSession.range(1, numPartitions=1)
             .select(F.inline(cuts))
             .selectExpr(*(f"k{index} AS {column}" for index, column in enumerate(by)))
         )
-        sliced = rows.withColumn(_SLICE, _cuts_up_to(cuts, cut_count, F.expr(key)))
         return cls(sliced, by, order, sliced=True, cut_groups=cut_groups)
 
     @classmethod
@@ -201,19 +204,44 @@ class OrderedGroups:
         return F.broadcast(slices) if bounded else slices
 
 
+def add_row_number(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    *,
+    row_count: int | None = None,
+    even_terms: int | None = None,
+) -> DataFrame:
+    """Number all rows from 1 in ``order``: within slices, plus the sizes of the earlier slices.
+
+    If the first ``even_terms`` of a long order have no hot value, slicing reads only those.
+    """
+    order = [*order, _COPY] if _COPY in rows.columns else order
+    sliced, _ = _slice_at_sample(rows, order[:even_terms], row_count)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    offset = f"array({', '.join(f'{earlier}L' for earlier in offsets)})[{_SLICE}]"
+    number = F.expr(f"{offset} + row_number() OVER ({_window([_SLICE], order)})")
+    return sliced.withColumn(name, number).drop(_SLICE, _COPY)
+
+
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     partitioning = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"{partitioning}ORDER BY {', '.join(order)}"
 
 
-def _sample_cuts(rows: DataFrame, key: str, row_count: int) -> tuple[Column, int]:
-    """Draw about one key per slice, as a sorted constant that every pass and retry shares."""
-    stride = piece_rows(rows.sparkSession, row_count)
-    sample = rows.selectExpr(f"{key} AS cut").where(f"pmod(xxhash64(cut), {stride}) = 0")
-    text, count = (
-        sample.limit(2 * MAX_PIECES).selectExpr("to_json(collect_list(cut))", "count(*)").first()
-    )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType))), count
+def _slice_at_sample(
+    rows: DataFrame, order: Sequence[str], row_count: float | None
+) -> tuple[DataFrame, Column]:
+    """Return the rows with their slice, and the cuts: a constant that all passes and retries share."""
+    key = sort_key(order)
+    stride = piece_rows(rows.sparkSession, rows.count() if row_count is None else row_count)
+    identity = _COPY if _COPY in rows.columns else key
+    sample = rows.where(f"pmod(xxhash64({identity}), {stride}) = 0").selectExpr(f"{key} AS cut")
+    bounded = sample.limit(2 * MAX_PIECES)
+    text, cut_count = bounded.selectExpr("to_json(collect_list(cut))", "count(*)").first()
+    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType)))
+    return rows.withColumn(_SLICE, _cuts_up_to(cuts, cut_count, F.expr(key))), cuts
 
 
 def _cuts_up_to(cuts: Column, cut_count: int, key: Column) -> Column:

@@ -90,9 +90,11 @@ def quantile_buckets(
             )
         )
     )
+    common_type = dict(values.dtypes)["_value"]
+    own_keys = {name: sort_key(order(f"CAST({name} AS {common_type})")) for name in metrics}
     bucket_columns = (
-        f"1 + size(filter(_edges_{name}, edge -> edge < {sort_key(order(name))})) AS {name}_bucket"
-        for name in metrics
+        f"1 + size(filter(_edges_{name}, edge -> edge < {key})) AS {name}_bucket"
+        for name, key in own_keys.items()
     )
     with_edges = lookup(rows, broadcast_if_small(edges) if by else edges, by)
     return with_edges.selectExpr(*rows.columns, *bucket_columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from finpanel.errors import MissingColumns
 from finpanel.functions.ordering import sort_key
 
 
@@ -31,8 +32,15 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 
+def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise ``MissingColumns`` unless the frame has all these columns, spelled exactly so."""
+    if missing := [name for name in names if name not in rows.columns]:
+        raise MissingColumns(f"the input has no column {' or '.join(missing)}")
+
+
 def select_exact(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Select and rename columns by exact name, whatever case, dots or repeats the others hold."""
+    require_columns(rows, renames)
     names = rows.columns
     numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
     return numbered.selectExpr(*(f"_{names.index(old)} AS {new}" for old, new in renames.items()))

@@ -1,15 +1,17 @@
-"""Measure whether a key holds more rows than one task should handle."""
+"""Find the keys that hold more rows than one task should handle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finpanel.session import pin
+
 MIN_HOT_ROWS_SETTING = "spark.finpanel.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 1000
 
-PIECES_PER_SHARE = 4
 MAX_PIECES = 10_000
+_PIECES_PER_SHARE = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,17 +21,36 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def task_share(spark: SparkSession, total_rows: float) -> int:
-    """Return one task's fair share of a shuffle. A key with more rows than this is hot."""
+    """Return one task's fair share of a shuffle. A key with more rows than this is hot.
+
+    The share is never so small that more than ``MAX_PIECES`` keys could be hot, which makes a
+    list of hot keys safe to broadcast.
+    """
     least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
     return max(least, int(total_rows / min(shuffle_partitions(spark), MAX_PIECES)))
 
 
 def piece_rows(spark: SparkSession, total_rows: float) -> int:
     """Return the size of the pieces to cut hot keys into; it gives at most ``MAX_PIECES``."""
-    return max(task_share(spark, total_rows) // PIECES_PER_SHARE, int(total_rows / MAX_PIECES) + 1)
+    return max(task_share(spark, total_rows) // _PIECES_PER_SHARE, int(total_rows / MAX_PIECES) + 1)
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count each key's rows as ``size``, map-side first."""
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS size"))
+
+
+def measure_skew(sizes: DataFrame) -> tuple[float, bool]:
+    """Return the total ``size`` of all keys, and whether any of them is hot."""
+    total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    return total, largest > task_share(sizes.sparkSession, total)
 
 
-def is_even(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Count the rows of every key, map-side first, and tell whether none of them is hot."""
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    return total is None or largest <= task_share(rows.sparkSession, total)
+def hot_keys(sizes: DataFrame) -> DataFrame | None:
+    """Return the hot keys, ready to broadcast and each with its number of ``pieces``, if any."""
+    spark = sizes.sparkSession
+    total, skewed = measure_skew(sizes)
+    if not skewed:
+        return None
+    hot = sizes.where(f"size > {task_share(spark, total)}")
+    return F.broadcast(pin(hot.selectExpr("*", f"ceil(size / {piece_rows(spark, total)}) AS pieces")))

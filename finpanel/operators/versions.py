@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from finpanel.operators.joins import part_hot_rows
 from finpanel.operators.ordered import (
     OrderedGroups,
     group_total,
@@ -11,25 +12,36 @@ from finpanel.operators.ordered import (
     previous_value,
     row_position,
 )
-from finpanel.operators.skew import is_even
+from finpanel.operators.reshape import stack_by_name
 from finpanel.session import pin
 
 
 def version_history(
-    observations: DataFrame, keys: Sequence[str], tracked: Sequence[str], at: str, identity: str
+    observations: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    order: tuple[str, str],
+    hot: DataFrame | None,
 ) -> DataFrame:
     """Start a version at each key's first observation and wherever a ``tracked`` column changes.
 
-    Observations follow ``at``, then ``identity``; copies count once. Returns the keys,
-    ``version``, the tracked columns, ``valid_from``, ``valid_to`` and ``observation_count``.
+    ``order`` is a timestamp and an id; copies of one id count once. ``hot`` is the result of
+    ``hot_keys`` for some or all of the key columns. Returns the keys, ``version``, the tracked
+    columns, ``valid_from``, ``valid_to`` and ``observation_count``.
     """
-    order = [at, identity]
-    observations = observations.select(*keys, *order, *tracked)
-    if is_even(observations, keys):
-        # Removing copies and both windows then share this one shuffle.
-        groups = OrderedGroups(observations.repartition(*keys).distinct(), keys, order)
-    else:
-        groups = OrderedGroups.split(pin(observations.distinct()), keys, order)
+    at, identity = order
+    ordinary = observations.select(*keys, *order, *tracked)
+    parts = []
+    if hot is not None:
+        ordinary, crowded = part_hot_rows(ordinary, hot, [k for k in keys if k in hot.columns])
+        parts.append(OrderedGroups.split(pin(crowded.distinct()), keys, order))
+    # Copies sort next to each other, so dropping them shares the windows' one shuffle and sort.
+    whole = OrderedGroups(ordinary, keys, order).scan(_last_id=previous_value(identity))
+    parts.append(whole.where(f"NOT _last_id <=> {identity}"))
+    return stack_by_name(_versions(groups, tracked, at) for groups in parts)
+
+
+def _versions(groups: OrderedGroups, tracked: Sequence[str], at: str) -> DataFrame:
     state = f"struct({', '.join(tracked)})"
     starts = (
         groups.scan(_before=previous_value(state), _place=row_position(), _size=group_total("1"))
@@ -37,7 +49,7 @@ def version_history(
         .scan(version=row_position(), _next=next_value(f"struct({at}, _place)"))
     )
     return starts.rows.selectExpr(
-        *keys,
+        *groups.by,
         "version",
         *tracked,
         f"{at} AS valid_from",

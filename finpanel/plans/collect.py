@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.ingest.collection import ingest_profiles, ingest_statements, newest_payloads
+from finpanel.ingest.collection import ingest_profiles, newest_payloads
 from finpanel.operators.reshape import stack_labelled, widen
 from finpanel.schemas import KEYS, PROFILE_DATASET, RAW_DATASETS, STATEMENT_DATASETS
 from finpanel.session import pin
-from finpanel.sources.payloads import inspect_payloads, unusable_payloads
+from finpanel.sources.payloads import inspect_payloads, statement_entries, unusable_payloads
 from finpanel.sources.releases import Release, publish
 from finpanel.sources.tables import read_table
 
@@ -28,16 +28,17 @@ def run_collect(
     ``rejected_payloads`` dataset; they never fail the run.
     """
     universe = read_table(spark, data_dir, "universe")
-    newest = pin(newest_payloads(universe, read_table(spark, data_dir, "payloads")))
-    figures = pin(ingest_statements(newest)[0])
+    newest = newest_payloads(universe, read_table(spark, data_dir, "payloads"))
+    inspected = pin(inspect_payloads(newest))
+    entries = statement_entries(inspected, ["symbol", "kind"])
     datasets = {
         STATEMENT_DATASETS[kind]: widen(
-            figures.where(F.col("kind") == kind), KEYS, "metric", "amount", metrics
+            entries.where(F.col("kind") == kind), KEYS, "metric", "amount", metrics
         )
-        for kind, metrics in _metrics_by_kind(figures).items()
+        for kind, metrics in _metrics_by_kind(entries).items()
     }
-    datasets[PROFILE_DATASET] = ingest_profiles(universe, newest)
-    datasets["rejected_payloads"] = unusable_payloads(inspect_payloads(newest))
+    datasets[PROFILE_DATASET] = ingest_profiles(universe, inspected)
+    datasets["rejected_payloads"] = unusable_payloads(inspected)
     with publish(spark, output, tags) as release:
         release.write_all(datasets, csv=RAW_DATASETS)
     for reason, count in release.read("rejected_payloads").groupBy("reason").count().collect():
@@ -62,8 +63,8 @@ def describe_raw_datasets(release: Release) -> DataFrame:
     return stack_labelled({dataset: describe(dataset) for dataset in RAW_DATASETS}, "dataset")
 
 
-def _metrics_by_kind(figures: DataFrame) -> dict[str, list[str]]:
-    found = figures.select("kind", "metric").distinct().limit(MAX_METRICS + 1).collect()
+def _metrics_by_kind(entries: DataFrame) -> dict[str, list[str]]:
+    found = entries.select("kind", "metric").distinct().limit(MAX_METRICS + 1).collect()
     if len(found) > MAX_METRICS:
         raise ValueError(f"more than {MAX_METRICS} distinct metrics cannot be laid out as columns")
     return {

@@ -34,8 +34,8 @@ def load_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the panel's tables and return the company dimension."""
-    release = load.publish_tables(_panel(spark, data_dir), scratch_location(spark, "load"))
+    """Publish the panel's company dimension and return it."""
+    release = load.publish_companies(_panel(spark, data_dir), scratch_location(spark, "load"))
     return release.read("companies")
 
 

@@ -23,6 +23,7 @@ from finpanel.operators.periods import PERIOD_ORDER
 from finpanel.operators.ranking import quantile_buckets, rank_within, top_k_per_group
 from finpanel.reports.warehouse import Warehouse
 from finpanel.schemas import HEALTH_WEIGHTS
+from finpanel.session import pin
 
 ROW_LABELS = ("id", "symbol", "name", "sector", "year")
 
@@ -47,7 +48,7 @@ def latest_snapshot(warehouse: Warehouse, key: Sequence[str] = ("id", "symbol"))
 
 def sector_profitability_rank(warehouse: Warehouse) -> DataFrame:
     """Rank the latest net margins within each sector, beside the sector's mean."""
-    latest = warehouse.latest.select(*ROW_LABELS, "net_margin")
+    latest = pin(warehouse.latest.select(*ROW_LABELS, "net_margin"))
     means = latest.groupBy("sector").agg(
         rounded_mean("net_margin", times=100).alias("sector_avg_margin_pct")
     )
@@ -180,7 +181,8 @@ def leverage_vs_sector(warehouse: Warehouse) -> DataFrame:
 
 def company_history(warehouse: Warehouse, symbol: str) -> DataFrame:
     """One company's revenue and net margin by year; the filter reaches both tables' scans."""
-    rows = warehouse.periods.where(F.col("symbol") == symbol)
+    chosen = F.col("symbol") == symbol
+    rows = Warehouse(warehouse.financials.where(chosen), warehouse.companies.where(chosen)).periods
     return rows.orderBy(*PERIOD_ORDER).select("id", "name", "year", "revenue", "net_margin")
 
 

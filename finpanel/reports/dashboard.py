@@ -24,6 +24,7 @@ from finpanel.reports.analysis import (
 )
 from finpanel.reports.warehouse import Warehouse
 from finpanel.schemas import HEALTH_WEIGHTS
+from finpanel.session import pin
 
 _TOTAL_REVENUE = f"sum({widened('revenue')})"
 
@@ -49,7 +50,7 @@ def revenue_by_company(warehouse: Warehouse) -> DataFrame:
 
 def sector_revenue_share(warehouse: Warehouse) -> DataFrame:
     """Each sector's latest revenue and its share of the total."""
-    sectors = warehouse.latest.groupBy("sector").agg(F.expr(_TOTAL_REVENUE).alias("revenue"))
+    sectors = pin(warehouse.latest.groupBy("sector").agg(F.expr(_TOTAL_REVENUE).alias("revenue")))
     market = sectors.selectExpr("sum(revenue) AS market_revenue")
     return lookup(sectors, market, []).select(
         "sector",
@@ -81,8 +82,10 @@ def margin_comparison(warehouse: Warehouse) -> DataFrame:
 
 def sector_margin_vs_overall(warehouse: Warehouse) -> DataFrame:
     """Each sector's latest mean net margin beside the mean over all companies."""
-    sectors = warehouse.latest.groupBy("sector").agg(
-        F.sum("net_margin").alias("margin_sum"), F.count("net_margin").alias("margin_count")
+    sectors = pin(
+        warehouse.latest.groupBy("sector").agg(
+            F.sum("net_margin").alias("margin_sum"), F.count("net_margin").alias("margin_count")
+        )
     )
     market = sectors.select(
         rounded_quotient("sum(margin_sum) * 100", "sum(margin_count)").alias("overall_margin_pct")

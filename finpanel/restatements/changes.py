@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.rounding import safe_ratio
 from finpanel.operators.periods import one_per_date
+from finpanel.operators.skew import hot_keys, key_sizes
 from finpanel.operators.versions import version_history
 from finpanel.panel.statements import RawDatasets, greatest_per_period, stacked_statements
 from finpanel.schemas import KEYS, MEASURES
 from finpanel.session import pin
 from finpanel.sources.cells import CELL_ORDER, FIGURE_KEYS, numeric_cells
-from finpanel.sources.payloads import PROFILE_MEMBERS, profile_attributes, profile_payloads
+from finpanel.sources.payloads import (
+    PAYLOAD_ORDER,
+    PROFILE_MEMBERS,
+    profile_attributes,
+    profile_payloads,
+)
 
 
 def restatement_diff(history: DataFrame, statements: RawDatasets) -> DataFrame:
@@ -33,14 +39,17 @@ def restatement_diff(history: DataFrame, statements: RawDatasets) -> DataFrame:
 
 def restatement_history(cells: DataFrame) -> DataFrame:
     """Number the successive amounts of every figure, with when and how often each was polled."""
-    versions = version_history(numeric_cells(cells), FIGURE_KEYS, ["amount"], *CELL_ORDER)
+    # Measured without the period, so that this pass parses nothing.
+    hot = hot_keys(key_sizes(cells, ["symbol", "metric"]))
+    versions = version_history(numeric_cells(cells), FIGURE_KEYS, ["amount"], CELL_ORDER, hot)
     return versions.withColumnRenamed("observation_count", "cell_count")
 
 
 def profile_history(payloads: DataFrame) -> DataFrame:
     """Version each company's sector, industry, country and currency from its profile payloads."""
-    order = ["fetched_at", "payload_id"]
-    profiles = profile_attributes(profile_payloads(payloads), ["symbol", *order])
+    profiles = profile_attributes(profile_payloads(payloads), ["symbol", *PAYLOAD_ORDER])
     # The parsed attributes are far smaller than their payloads, and are read more than once.
     parsed = pin(profiles.drop("market_cap"))
-    return version_history(parsed, ["symbol"], [*PROFILE_MEMBERS], *order).drop("observation_count")
+    hot = hot_keys(key_sizes(parsed, ["symbol"]))
+    versions = version_history(parsed, ["symbol"], [*PROFILE_MEMBERS], PAYLOAD_ORDER, hot)
+    return versions.drop("observation_count")

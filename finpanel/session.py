@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -60,6 +61,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, as Parquet: for large, wide rows of which each reader needs a few columns."""
+    spark = rows.sparkSession
+    location = scratch_location(spark, "pinned")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

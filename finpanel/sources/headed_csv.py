@@ -2,12 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from finpanel.functions.parsing import blank_to_null, to_number, to_period_end
-
 _DIALECT = {
     "escape": '"',
     "multiLine": True,
@@ -41,15 +38,11 @@ def read_csv(spark: SparkSession, path: str, header: Sequence[str] | None = None
 
 
 def cast_text_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Select ``types`` by name from text columns; junk and absent columns become null."""
-    readers = {"string": blank_to_null, "double": to_number, "date": to_period_end}
-
-    def typed(column: str, data_type: str) -> Column:
-        if column not in rows.columns:
-            return F.expr(f"CAST(NULL AS {data_type})")
-        if data_type in readers:
-            return readers[data_type](column)
-        return F.expr(f"try_cast({column} AS {data_type})")
-
-    columns = {column: typed(column, data_type) for column, data_type in types.items()}
-    return rows.withColumns(columns).selectExpr(*types)
+    """Select ``types`` by name from text columns; absent columns and failed casts are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"try_cast({column if column in present else 'NULL'} AS {data_type}) AS {column}"
+            for column, data_type in types.items()
+        )
+    )

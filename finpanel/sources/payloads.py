@@ -14,6 +14,8 @@ from finpanel.functions.parsing import (
 )
 from finpanel.schemas import PROFILE_KIND, STATEMENT_DATASETS
 
+PAYLOAD_ORDER = ("fetched_at", "payload_id")
+
 # Each text attribute's member in a profile payload, and its value when that member is absent.
 PROFILE_MEMBERS = {
     "sector": ("sector", "Unknown"),
@@ -38,6 +40,7 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
 
     The problem is ``failed`` without an answer, ``malformed`` if it is no JSON object (of objects,
     for a statement), ``empty`` for a statement without entries, and null for a usable payload.
+    A usable statement's text is dropped, since the body replaces it.
     """
     body = to_json_object(
         f"IF(kind = '{PROFILE_KIND}', NULL, payload)", "map<string, map<string, string>>"
@@ -48,7 +51,9 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.expr("body IS NULL OR exists(map_values(body), m -> m IS NULL)"), "malformed")
         .when(F.expr("forall(map_values(body), m -> size(m) = 0)"), "empty")
     )
-    return _with_body(payloads, body).withColumn("problem", problem)
+    inspected = _with_body(payloads, body).withColumn("problem", problem)
+    replaced = "body IS NOT NULL AND problem IS NULL"
+    return inspected.withColumn("payload", F.expr(f"IF({replaced}, NULL, payload)"))
 
 
 def statement_entries(inspected: DataFrame, carried: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from finpanel.sources.payloads import (
     unusable_payloads,
 )
 from finpanel.sources.releases import Draft
-from finpanel.streaming.sink import KeyedTable, first_deliveries, publish_batches
+from finpanel.streaming.sink import KeyedTable, Ledger, cached, publish_batches
 
 STATEMENT_ROWS = "statement_rows"
 FETCH_HEALTH = "fetch_health"
@@ -22,6 +22,8 @@ STATEMENT_SETS = KeyedTable("statement_sets", ("symbol", "fetch_day"))
 
 LATE_AFTER_SECONDS = 3600
 
+_SEEN = Ledger("seen_payloads", "payload_id")
+
 
 def start_collect_statements(
     payloads: DataFrame, location: str, interval: str | None = None
@@ -32,11 +34,11 @@ def start_collect_statements(
     """
 
     def write_batch(batch: DataFrame, release: Draft) -> None:
-        with first_deliveries(batch, release, "payload_id") as fresh:
-            inspected = inspect_payloads(fresh)
+        with cached(inspect_payloads(_SEEN.unseen(release, batch))) as inspected:
             carried = ["payload_id", "symbol", "kind", "fetched_at"]
             release.append(STATEMENT_ROWS, statement_figures(inspected, carried))
             release.append("quarantine", unusable_payloads(inspected))
+            _SEEN.record(release, inspected)
 
     return publish_batches(statement_payloads(payloads), location, write_batch, interval)
 
@@ -55,7 +57,7 @@ def start_fetch_health(
     counters = {"payload_count": "true", "failed_count": "failed", "late_count": "late"}
 
     def write_batch(batch: DataFrame, release: Draft) -> None:
-        with first_deliveries(batch, release, "payload_id") as fresh:
+        with cached(_SEEN.unseen(release, batch)) as fresh:
             increments = (f"bigint({flag}) AS {name}" for name, flag in counters.items())
             earlier = [release.previous.read(FETCH_HEALTH)] if release.previous else []
             totals = (
@@ -65,6 +67,7 @@ def start_fetch_health(
                 .withColumn("failure_share", F.expr("failed_count / payload_count"))
             )
             release.write(FETCH_HEALTH, totals)
+            _SEEN.record(release, fresh)
 
     return publish_batches(outcomes, location, write_batch, interval)
 

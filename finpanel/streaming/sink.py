@@ -72,9 +72,9 @@ class KeyedTable:
     def upsert(self, release: Draft, changes: DataFrame) -> None:
         """Apply a batch's changes, which hold each key once."""
         changes = changes.withColumn(BATCH_ID, F.lit(release.tags[BATCH_ID]).cast("long"))
-        earlier = release.previous
-        if earlier and len(earlier.folders(self.name)) >= FOLDERS_BEFORE_COMPACTION:
-            release.write(self.name, self._merge(earlier.read(self.name).unionByName(changes)))
+        if _compaction_due(release, self.name):
+            everything = release.previous.read(self.name).unionByName(changes)
+            release.write(self.name, self._merge(everything))
         else:
             release.append(self.name, changes)
 
@@ -88,24 +88,37 @@ class KeyedTable:
         return last_row(rows, self.keys, self.order, values)
 
 
-@contextmanager
-def first_deliveries(batch: DataFrame, release: Draft, identity: str) -> Iterator[DataFrame]:
-    """Yield one copy of each row whose ``identity`` no earlier batch had, and record these.
+@dataclass(frozen=True)
+class Ledger:
+    """The ids that earlier batches have handled, published together with their results.
 
     Unlike streaming deduplication this drops copies map-side, so a flood of one row never meets
-    in one task. Only the recorded identities within the batch's own range are read.
+    in one task.
     """
-    ledger, earlier = f"seen_{identity}s", release.previous
-    fresh = batch.dropDuplicates([identity])
-    if earlier:
-        least, greatest = batch.agg(F.min(identity), F.max(identity)).first()
-        seen = earlier.read(ledger).where(F.col(identity).between(least, greatest))
-        marked = fresh.join(seen.withColumn("_seen", F.lit(True)), identity, "left")
-        fresh = marked.where("_seen IS NULL").drop("_seen")
-    with cached(fresh):
-        yield fresh
-        identities = fresh.select(identity)
-        if earlier and len(earlier.folders(ledger)) >= FOLDERS_BEFORE_COMPACTION:
-            release.write(ledger, earlier.read(ledger).union(identities).orderBy(identity))
+
+    name: str
+    identity: str
+
+    def unseen(self, release: Draft, batch: DataFrame) -> DataFrame:
+        """Keep one copy of each row with a new id. Only ids in the batch's own range are read."""
+        fresh = batch.dropDuplicates([self.identity])
+        if release.previous is None:
+            return fresh
+        least, greatest = batch.agg(F.min(self.identity), F.max(self.identity)).first()
+        seen = release.previous.read(self.name).where(F.col(self.identity).between(least, greatest))
+        marked = fresh.join(seen.withColumn("_seen", F.lit(True)), self.identity, "left")
+        return marked.where("_seen IS NULL").drop("_seen")
+
+    def record(self, release: Draft, fresh: DataFrame) -> None:
+        """Add the ids of the rows that ``unseen`` returned."""
+        ids = fresh.select(self.identity)
+        if _compaction_due(release, self.name):
+            ids = release.previous.read(self.name).union(ids)
+            release.write(self.name, ids.orderBy(self.identity))
         else:
-            release.append(ledger, identities)
+            release.append(self.name, ids)
+
+
+def _compaction_due(release: Draft, dataset: str) -> bool:
+    earlier = release.previous
+    return earlier is not None and len(earlier.folders(dataset)) >= FOLDERS_BEFORE_COMPACTION
