@@ -17,7 +17,6 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -40,6 +39,11 @@ def empty_dir(tmp_path_factory):
     return made_up_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def small_keys_are_hot(spark):
     """Make a handful of rows count as a hot key, so that small inputs take the skew paths."""

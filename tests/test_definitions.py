@@ -13,10 +13,12 @@ DEFINED = sorted(definitions.names() & all_queries().keys())
 AS_IF_LARGE = {MIN_HOT_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def results(request, spark):
-    with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}):
-        return Results(spark, request.getfixturevalue(request.param), DEFINED)
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir, awkward_dir):
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with settings(spark, AS_IF_LARGE if any_dir == awkward_dir else {}):
+        return Results(spark, any_dir, names)
 
 
 @pytest.mark.parametrize("name", DEFINED)
