@@ -1,50 +1,49 @@
 """Stack delivered statement and profile files into typed tables, by header name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.functions.parsing import to_number, to_period_end, to_whole_number
 from finpanel.operators.reshape import small_table
-from finpanel.schemas import ATTRIBUTES, HEADERS, KEYS, MEASURES, PROFILE_DATASET
+from finpanel.schemas import ATTRIBUTES, HEADERS, KEYS, MEASURES, PROFILE_DATASET, RAW_DATASETS
 from finpanel.sources.deliveries import FILE_COLUMNS, Deliveries, field_named
 
 # Spellings of "no value" in profile files. They never apply to symbols: NA is a ticker.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 
-def read_statement_files(deliveries: Deliveries) -> tuple[DataFrame, DataFrame]:
-    """Return the statement lines with their mapped measures, and the rejected lines."""
-    records = (
-        deliveries.records(list(HEADERS))
-        .withColumns({key: field_named(key) for key in KEYS})
-        .withColumn("fiscal_year", to_period_end("fiscal_year"))
-    )
-    reason = _line_problem().when(F.expr("fiscal_year IS NULL"), "unreadable_date")
+def read_statement_files(deliveries: Deliveries) -> DataFrame:
+    """Return the statement lines with their mapped measures; other datasets' measures are null."""
     fields = {
         measure: F.when(F.expr(f"dataset = '{dataset}'"), field_named(header))
         for dataset, headers in HEADERS.items()
         for header, measure in headers.items()
     }
-    rows = (
-        records.where(reason.isNull())
+    return (
+        _checked_records(deliveries, list(HEADERS))
+        .where("reason IS NULL")
         .withColumns(fields)
         .withColumns({measure: to_number(measure) for measure in MEASURES})
         .select("file_id", "dataset", *KEYS, *MEASURES)
     )
-    return rows, _rejected(records, reason)
 
 
-def read_profile_files(deliveries: Deliveries) -> tuple[DataFrame, DataFrame]:
-    """Return the company profile lines, and the rejected lines."""
-    records = deliveries.records([PROFILE_DATASET]).withColumn("symbol", field_named("symbol"))
+def read_profile_files(deliveries: Deliveries) -> DataFrame:
+    """Return the company profile lines, typed."""
     values = {name: F.expr(f"IF({name} IN {MISSING_TOKENS}, NULL, {name})") for name in ATTRIBUTES}
-    rows = (
-        records.where(_line_problem().isNull())
+    return (
+        _checked_records(deliveries, [PROFILE_DATASET])
+        .where("reason IS NULL")
         .withColumns({name: field_named(name) for name in ATTRIBUTES})
         .withColumns({**values, "market_cap": to_whole_number("market_cap")})
         .select("file_id", "symbol", *ATTRIBUTES)
     )
-    return rows, _rejected(records, _line_problem())
+
+
+def rejected_lines(deliveries: Deliveries) -> DataFrame:
+    """Return the lines that the two readers leave out, with their file and the reason."""
+    records = _checked_records(deliveries, list(RAW_DATASETS))
+    return records.where("reason IS NOT NULL").select(*FILE_COLUMNS, "line", "reason")
 
 
 def absent_columns(deliveries: Deliveries) -> DataFrame:
@@ -61,10 +60,14 @@ def absent_columns(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def _line_problem() -> Column:
-    overlong = F.when(F.expr("size(fields) > size(header)"), "too_many_fields")
-    return overlong.when(F.expr("symbol IS NULL"), "no_symbol")
-
-
-def _rejected(records: DataFrame, reason: Column) -> DataFrame:
-    return records.select(*FILE_COLUMNS, "line", reason.alias("reason")).where("reason IS NOT NULL")
+def _checked_records(deliveries: Deliveries, datasets: list[str]) -> DataFrame:
+    reason = f"""CASE WHEN size(fields) > size(header) THEN 'too_many_fields'
+                      WHEN symbol IS NULL THEN 'no_symbol'
+                      WHEN fiscal_year IS NULL AND dataset != '{PROFILE_DATASET}'
+                      THEN 'unreadable_date' END"""
+    return (
+        deliveries.records(datasets)
+        .withColumns({key: field_named(key) for key in KEYS})
+        .withColumn("fiscal_year", to_period_end("fiscal_year"))
+        .withColumn("reason", F.expr(reason))
+    )

@@ -42,14 +42,17 @@ def transpose_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered statement files as one typed table."""
-    rows, _ = files.read_statement_files(_deliveries(spark, data_dir))
-    return rows
+    return files.read_statement_files(_deliveries(spark, data_dir))
 
 
 def read_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered profile files as one typed table."""
-    rows, _ = files.read_profile_files(_deliveries(spark, data_dir))
-    return rows
+    return files.read_profile_files(_deliveries(spark, data_dir))
+
+
+def rejected_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that could not be read, with their file and the reason."""
+    return files.rejected_lines(_deliveries(spark, data_dir))
 
 
 def absent_columns(spark: SparkSession, data_dir: str) -> DataFrame:

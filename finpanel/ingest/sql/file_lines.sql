@@ -1,7 +1,7 @@
 -- The non-empty lines of every delivered file, split into fields, beside the file's header.
 SELECT *, first(fields) OVER (PARTITION BY file_id ORDER BY line_number) AS header_fields
 FROM (
-    SELECT file_id, dataset, line_number, [
+    SELECT file_id, dataset, line_number, line, [
         CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
         FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
     ] AS fields

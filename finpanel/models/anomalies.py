@@ -10,7 +10,7 @@ from finpanel.session import pin
 
 
 def _signed_log(value: str) -> str:
-    """Linear near zero and logarithmic far from it, so that a tiny divisor cannot swamp the rest."""
+    """Linear near zero and logarithmic beyond, so that a tiny divisor cannot swamp the rest."""
     return f"signum({value}) * log1p(abs(double({value})))"
 
 
@@ -49,7 +49,8 @@ def statement_anomalies(history: DataFrame, companies: DataFrame) -> DataFrame:
     the largest deviation in these units, so 1 is ordinary and 20 deserves a look.
     """
     signals = dated(history).selectExpr(
-        "id", "symbol", "fiscal_year", "year", *(f"{sql} AS {name}" for name, sql in SIGNALS.items())
+        *("id", "symbol", "fiscal_year", "year"),
+        *(f"{formula} AS {name}" for name, formula in SIGNALS.items()),
     )
     deviations = pin(
         lookup(signals, _expectations(signals, companies), ["symbol"]).selectExpr(
@@ -63,15 +64,13 @@ def statement_anomalies(history: DataFrame, companies: DataFrame) -> DataFrame:
     )
     # One row for own medians and one for sector medians.
     tolerances = deviations.groupBy("compared_with").agg(F.expr(f"struct({usual}) AS usual"))
-    scores = ", ".join(
-        f"struct(round({name} / usual.{name}, 4) AS score, '{name}' AS signal)" for name in SIGNALS
-    )
+    scores = ", ".join(f"struct({n} / usual.{n} AS score, '{n}' AS signal)" for n in SIGNALS)
     scored = pin(
         deviations.join(F.broadcast(tolerances), "compared_with")
         .withColumn("worst", F.expr(f"greatest({scores})"))
         .selectExpr(
             *("id", "symbol", "fiscal_year"),
-            "coalesce(worst.score, 0) AS anomaly_score",
+            "coalesce(round(worst.score, 4), 0) AS anomaly_score",
             "IF(worst.score > 0, worst.signal, NULL) AS main_signal",
             "compared_with",
         )

@@ -26,7 +26,7 @@ def health_factors(history: DataFrame) -> DataFrame:
     signed so that its largest loading is positive. A constant KPI leaves no components.
     """
     kpis = list(HEALTH_WEIGHTS)
-    limited = {kpi: clipped(kpi) for kpi in kpis} | {"current_ratio": clipped("current_ratio", 0, 5)}
+    limited = {kpi: clipped(kpi, 0, 5) if kpi == "current_ratio" else clipped(kpi) for kpi in kpis}
     covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a, b in product(kpis, kpis))
     all_vary = " AND ".join(f"min({kpi}) < max({kpi})" for kpi in kpis)
     periods = with_kpis(history).select(kpis).dropna().withColumns(limited)

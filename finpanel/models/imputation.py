@@ -11,10 +11,11 @@ Reported figures never change. A missing one takes the first estimate that is av
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.operators.joins import lookup
+from finpanel.functions.rounding import safe_ratio
+from finpanel.operators.joins import broadcast_if_small, lookup
 from finpanel.operators.periods import BY_YEAR
 from finpanel.schemas import HEADERS, KEYS, MEASURE_TYPES, MEASURES
-from finpanel.session import pin
+from finpanel.session import pin_as_table
 
 _IDENTITIES = {
     "total_assets": "double(total_liabilities) + equity",
@@ -48,22 +49,28 @@ def fill_missing_measures(history: DataFrame, companies: DataFrame) -> DataFrame
         "year(fiscal_year) AS year",
         *(f"{formula} AS implied_{measure}" for measure, formula in _IDENTITIES.items()),
     )
-    years = pin(_company_years(rows).join(companies.select("symbol", "sector"), "symbol", "left"))
+    sector_labels = companies.select("symbol", "sector")
+    years = pin_as_table(_company_years(rows).join(sector_labels, "symbol", "left"))
     medians = ", ".join(f"percentile_approx(share_{m}, 0.5) AS {m}" for m in _COMPARABLE)
     sectors = years.groupBy("sector").agg(F.expr(f"struct({medians}) AS sector_share"))
     market = years.selectExpr(f"struct({medians}) AS market_share")
-    rows = lookup(rows, years, ["symbol", "year"], "left")
-    rows = lookup(lookup(rows, sectors, ["sector"], "left"), market, [])
+    has_gap = F.expr(" OR ".join(f"{measure} IS NULL" for measure in MEASURES))
+    rows = lookup(rows.where(has_gap), years, ["symbol", "year"], "left")
+    rows = lookup(lookup(rows, broadcast_if_small(sectors), ["sector"], "left"), market, [])
 
     # Bases come first, since the other measures are estimated from them.
     for measures in (_SIZES, [m for m in _COMPARABLE if m not in _SIZES], ["eps"]):
         rows = rows.selectExpr("*", *(column for m in measures for column in _estimate(m)))
     rounded = {m: f"rint(best_{m})" for m in MEASURES} | {"eps": "best_eps"}
     filled = rows.withColumns(
-        {m: F.expr(f"coalesce({m}, try_cast({rounded[m]} AS {t}))") for m, t in MEASURE_TYPES.items()}
+        {
+            measure: F.expr(f"coalesce({measure}, try_cast({rounded[measure]} AS {data_type}))")
+            for measure, data_type in MEASURE_TYPES.items()
+        }
     )
     notes = ", ".join(f"IF({m} IS NULL, NULL, '{m}:' || method_{m})" for m in MEASURES)
-    return filled.selectExpr(*history.columns, f"array_compact(array({notes})) AS estimated")
+    estimated = filled.selectExpr(*history.columns, f"array_compact(array({notes})) AS estimated")
+    return estimated.union(history.where(~has_gap).selectExpr("*", "array()"))
 
 
 def _company_years(rows: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def _company_years(rows: DataFrame) -> DataFrame:
         rows.dropna(subset=list(KEYS))
         .groupBy("symbol", "year")
         .agg(*(F.expr(f"avg(double({value})) AS year_{m}") for m, value in known.items()))
-        .selectExpr("*", *(f"try_divide(year_{m}, year_{b}) AS share_{m}" for m, b in _BASES.items()))
+        .withColumns({f"share_{m}": safe_ratio(f"year_{m}", f"year_{_BASES[m]}") for m in MEASURES})
         .selectExpr(
             "*",
             *(f"{_interpolated(f'share_{m}')} AS own_share_{m}" for m in MEASURES),

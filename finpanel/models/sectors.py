@@ -2,9 +2,7 @@
 
 import logging
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +15,9 @@ log = logging.getLogger(__name__)
 
 SUGGESTIONS, QUALITY = "suggestions", "quality"
 
+# The model's size must not grow with stray spellings, so only the commonest labels are suggested.
+MAX_SECTORS = 200
+
 # Cost structure, capital intensity and financing tell sectors apart better than size does.
 _TRAITS = (
     ("gross_profit", "revenue"),
@@ -55,7 +56,10 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
     return (
         suggestions.where("known_sector IS NOT NULL")
         .groupBy("known_sector")
-        .agg(F.expr("count(*) AS size"), F.expr("count_if(predicted_sector = known_sector) AS hits"))
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("count_if(predicted_sector = known_sector)").alias("hits"),
+        )
         .selectExpr(
             "coalesce(sum(size), 0) AS graded_companies",
             "sum(hits) / sum(size) AS accuracy",
@@ -69,7 +73,8 @@ def _company_traits(history: DataFrame, companies: DataFrame) -> DataFrame:
     means = [f"avg(tanh(try_divide(double({top}), double({bottom}))))" for top, bottom in _TRAITS]
     traits = ", ".join(f"coalesce({mean}, 0), double({mean} IS NULL)" for mean in means)
     labels = companies.selectExpr("symbol", "nullif(sector, 'Unknown') AS known_sector")
-    return history.groupBy("symbol").agg(F.expr(f"array({traits}) AS traits")).join(labels, "symbol")
+    described = history.groupBy("symbol").agg(F.expr(f"array({traits}) AS traits"))
+    return described.join(labels, "symbol")
 
 
 def _with_fold(examples: DataFrame, folds: int) -> DataFrame:
@@ -84,13 +89,13 @@ def _with_fold(examples: DataFrame, folds: int) -> DataFrame:
 def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     in_fold = F.col("fold") == fold
     training, held_out = examples.where(~in_fold).dropna(), examples.where(in_fold)
-    if training.isEmpty():
+    sizes = training.groupBy("known_sector").count().orderBy(F.desc("count"), "known_sector")
+    names = [name for name, _ in sizes.take(MAX_SECTORS)]
+    if not names:
         return held_out.selectExpr("symbol", "known_sector", "string(NULL) AS predicted_sector")
-    stages = [
-        StringIndexer(inputCol="known_sector", outputCol="label"),
-        LogisticRegression(family="multinomial", regParam=0.002, maxIter=25),
-    ]
-    indexer, classifier = Pipeline(stages=stages).fit(training).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=indexer.labels)
-    predicted = naming.transform(classifier.transform(held_out))
-    return predicted.select("symbol", "known_sector", "predicted_sector")
+    sectors = F.lit(names)
+    labelled = training.withColumn("label", F.array_position(sectors, F.col("known_sector")) - 1)
+    learner = LogisticRegression(family="multinomial", regParam=0.002, maxIter=25)
+    predicted = learner.fit(labelled.where("label >= 0")).transform(held_out)
+    suggestion = F.get(sectors, F.expr("int(prediction)")).alias("predicted_sector")
+    return predicted.select("symbol", "known_sector", suggestion)

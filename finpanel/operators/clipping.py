@@ -62,7 +62,9 @@ def _clip_within_tasks(counts: DataFrame, by: list[str], sigmas: int) -> DataFra
             units, ties, passes = units[kept], ties[kept], passes + 1
         mean = total / (count * _UNITS)
         key = group[by].head(1)
-        return key.assign(value_count=value_count, kept_count=count, rounds=passes, clipped_mean=mean)
+        return key.assign(
+            value_count=value_count, kept_count=count, rounds=passes, clipped_mean=mean
+        )
 
     results = "value_count long, kept_count long, rounds int, clipped_mean double"
     return counts.groupBy(*by).applyInPandas(clip, f"{counts.select(by).schema.toDDL()}, {results}")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.operators.joins import lookup
+from finpanel.operators.joins import lookup, with_group_aggregate
 from finpanel.session import pin
 
 
@@ -48,17 +48,15 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to the least node that it knows."""
-    neighbours = _both_ways(links)
-    least = neighbours.groupBy("centre").agg(F.expr("least(centre, min(neighbour)) AS parent"))
-    greater = neighbours.where("neighbour > centre")
-    return lookup(greater, least, ["centre"]).selectExpr("neighbour AS node", "parent")
+    least = F.expr("least(centre, min(neighbour)) AS parent")
+    neighbours = with_group_aggregate(_both_ways(links), ["centre"], least)
+    return neighbours.where("neighbour > centre").selectExpr("neighbour AS node", "parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its parents to the least of those parents."""
-    least = links.groupBy("node").agg(F.min("parent").alias("least"))
     return (
-        lookup(links, least, ["node"])
+        with_group_aggregate(links, ["node"], F.min("parent").alias("least"))
         .selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
         .distinct()
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.operators.reshape import stack_by_name
@@ -28,10 +28,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def with_group_aggregate(
+    rows: DataFrame, by: Sequence[str], aggregate: Column, *, few_groups: bool = False
+) -> DataFrame:
+    """Attach a group's aggregate to each of its rows, as a window would but without its skew.
+
+    Where ``few_groups`` are expected they are counted first, which spares the rows a shuffle.
+    """
+    groups = rows.groupBy(*by).agg(aggregate)
+    return lookup(rows, broadcast_if_small(groups) if few_groups else groups, by)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a table of narrow rows, and mark it for broadcast only if it has few of them."""
     table = pin(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    # One task counts and stops as soon as it is past the bound.
+    is_small = table.coalesce(1).limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(table) if is_small else table
 
 
 def part_hot_rows(

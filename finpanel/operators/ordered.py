@@ -233,7 +233,7 @@ def _window(partition: Sequence[str], order: Sequence[str]) -> str:
 def _slice_at_sample(
     rows: DataFrame, order: Sequence[str], row_count: float | None
 ) -> tuple[DataFrame, Column]:
-    """Return the rows with their slice, and the cuts: a constant that all passes and retries share."""
+    """Return the rows with their slice, and the cuts as a constant that every retry shares."""
     key = sort_key(order)
     stride = piece_rows(rows.sparkSession, rows.count() if row_count is None else row_count)
     identity = _COPY if _COPY in rows.columns else key

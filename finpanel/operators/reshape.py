@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,16 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly expressions whose results are then filtered on.
+
+    Spark copies a projected expression into every filter on it, but leaves a generator in place.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``MissingColumns`` unless the frame has all these columns, spelled exactly so."""
     if missing := [name for name in names if name not in rows.columns]:

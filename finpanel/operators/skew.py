@@ -53,4 +53,5 @@ def hot_keys(sizes: DataFrame) -> DataFrame | None:
     if not skewed:
         return None
     hot = sizes.where(f"size > {task_share(spark, total)}")
-    return F.broadcast(pin(hot.selectExpr("*", f"ceil(size / {piece_rows(spark, total)}) AS pieces")))
+    pieces = F.expr(f"ceil(size / {piece_rows(spark, total)})")
+    return F.broadcast(pin(hot.withColumn("pieces", pieces)))

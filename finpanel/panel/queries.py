@@ -14,6 +14,12 @@ def merge_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def rejected_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the raw statement rows that the merge sets aside, and why."""
+    rejected = statements.rejected_rows(read_tables(spark, data_dir, HEADERS))
+    return rejected.select("dataset", *KEYS, "reason")
+
+
 def sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-empty periods that cleaning drops, and what they lack."""
     return cleaning.sparse_rows(cleaning.clean_periods(read_tables(spark, data_dir, RAW_DATASETS)))

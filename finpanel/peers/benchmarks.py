@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.rounding import safe_ratio, widened
 from finpanel.operators.clipping import clipped_means
-from finpanel.operators.joins import broadcast_if_small, lookup
+from finpanel.operators.joins import broadcast_if_small
 from finpanel.operators.kpis import add_ratios, with_kpis
 from finpanel.operators.ordered import OrderedGroups, running_total
 from finpanel.operators.periods import dated, newest_period
@@ -72,7 +72,7 @@ def size_peer_benchmark(history: DataFrame, companies: DataFrame) -> DataFrame:
     newest = add_ratios(newest_period(dated(history), ["revenue", "net_income"]), ["net_margin"])
     own = ["symbol", "sector", "revenue", "net_margin"]
     sized = pin(
-        newest.where("revenue > 0").join(companies.where("sector IS NOT NULL"), "symbol").select(own)
+        newest.join(companies, "symbol").where("revenue > 0 AND sector IS NOT NULL").select(own)
     )
     # Side -1 sorts before the companies at the same revenue and side 1 after them.
     marks = sized.selectExpr(
@@ -93,7 +93,10 @@ def size_peer_benchmark(history: DataFrame, companies: DataFrame) -> DataFrame:
     return (
         totals.rows.where("side != 0")
         .groupBy(own)
-        .agg(F.expr("sum(side * companies) - 1 AS peer_count"), peer_margin.alias("peer_net_margin"))
+        .agg(
+            F.expr("sum(side * companies) - 1").alias("peer_count"),
+            peer_margin.alias("peer_net_margin"),
+        )
         .withColumn("net_margin", F.col("net_margin").cast("double"))
     )
 
@@ -109,7 +112,8 @@ def kpi_correlations(history: DataFrame) -> DataFrame:
     centred_rank = "double(2 * at_or_below - ties - group_size) AS rank"
     ranks = broadcast_if_small(counts.selectExpr("kpi", "value", centred_rank))
     for kpi in kpis:
-        own_ranks = ranks.where(f"kpi = '{kpi}'").selectExpr(f"value AS {kpi}", f"rank AS {kpi}_rank")
+        columns = [f"value AS {kpi}", f"rank AS {kpi}_rank"]
+        own_ranks = ranks.where(F.col("kpi") == kpi).selectExpr(*columns)
         periods = periods.join(own_ranks, kpi)
     pairs = ", ".join(
         f"""struct('{a}' AS kpi_a, '{b}' AS kpi_b, count(*) AS row_count, try_divide(

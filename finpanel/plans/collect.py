@@ -55,7 +55,7 @@ def describe_raw_datasets(release: Release) -> DataFrame:
         values = columns[1 if dataset == PROFILE_DATASET else len(KEYS) :]
         return written.toDF(*columns).selectExpr(
             "count(*) AS row_count",
-            "count(DISTINCT _0) AS company_count",
+            "count(DISTINCT coalesce(_0, '')) AS company_count",
             f"{len(columns)} AS column_count",
             f"coalesce(sum(size(array_compact(array({', '.join(values)})))), 0) AS value_count",
         )

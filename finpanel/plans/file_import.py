@@ -1,31 +1,27 @@
-"""The import job: a folder of delivered CSV files in, the four raw datasets out."""
+"""The import job: delivered CSV files in, the four raw datasets out."""
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.ingest.files import absent_columns, read_profile_files, read_statement_files
+from finpanel.ingest import files
 from finpanel.schemas import HEADERS, KEYS, PROFILE_DATASET, RAW_DATASETS
 from finpanel.sources.deliveries import Deliveries
 from finpanel.sources.releases import Release, publish
 
 
-def run_file_import(spark: SparkSession, folder: str, output: str) -> Release:
+def run_file_import(deliveries: Deliveries, output: str) -> Release:
     """Publish files with differing headers in the form that the clean and upsert jobs read.
 
     Beside the datasets go ``rejected_lines`` and each file's ``absent_columns``.
     """
-    deliveries = Deliveries.from_folder(spark, folder)
-    statements, rejected_statements = read_statement_files(deliveries)
-    profiles, rejected_profiles = read_profile_files(deliveries)
+    statements = files.read_statement_files(deliveries)
     datasets = {
-        dataset: statements.where(F.col("dataset") == dataset)
-        .select(*KEYS, *headers.values())
-        .toDF(*KEYS, *headers)
-        for dataset, headers in HEADERS.items()
+        PROFILE_DATASET: files.read_profile_files(deliveries).drop("file_id"),
+        "rejected_lines": files.rejected_lines(deliveries),
+        "absent_columns": files.absent_columns(deliveries),
     }
-    datasets[PROFILE_DATASET] = profiles.drop("file_id")
-    datasets["rejected_lines"] = rejected_statements.union(rejected_profiles)
-    datasets["absent_columns"] = absent_columns(deliveries)
-    with publish(spark, output) as release:
+    for dataset, headers in HEADERS.items():
+        lines = statements.where(F.col("dataset") == dataset)
+        datasets[dataset] = lines.select(*KEYS, *headers.values()).toDF(*KEYS, *headers)
+    with publish(statements.sparkSession, output) as release:
         release.write_all(datasets, csv=RAW_DATASETS)
     return release

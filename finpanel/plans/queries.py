@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.panel.cleaning import build_panel
 from finpanel.plans import analysis, clean, collect, database_load, load, refresh, upsert
+from finpanel.plans.file_import import run_file_import
 from finpanel.reports.analysis import latest_snapshot
 from finpanel.reports.warehouse import Warehouse
 from finpanel.schemas import HEADERS, KEYS, RAW_DATASETS
 from finpanel.session import scratch_location
 from finpanel.sources.database import embedded_database
+from finpanel.sources.deliveries import Deliveries
 from finpanel.sources.headed_csv import write_csv
 from finpanel.sources.tables import read_table, read_tables
 
@@ -19,6 +21,13 @@ def collect_raw_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.describe_raw_datasets(release)
 
 
+def import_raw_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the import job on the delivered files and describe the four datasets that it wrote."""
+    deliveries = Deliveries.from_table(read_table(spark, data_dir, "csv_files"))
+    release = run_file_import(deliveries, scratch_location(spark, "import"))
+    return collect.describe_raw_datasets(release)
+
+
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clean job and return the 40-column panel as saved."""
     output = scratch_location(spark, "clean")

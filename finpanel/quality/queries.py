@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.operators.reshape import stack_labelled
 from finpanel.panel.cleaning import build_panel
-from finpanel.quality import raw_data, validation
+from finpanel.quality import accounting, raw_data, validation
 from finpanel.quality.constraints import check_foreign_key
 from finpanel.schemas import HEADERS, PROFILE_DATASET, RAW_DATASETS
 from finpanel.sources.tables import read_table, read_tables
@@ -65,5 +65,10 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_data.reporting_gaps(read_table(spark, data_dir, "financial_history"))
 
 
+def accounting_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored periods whose figures contradict each other."""
+    return accounting.accounting_violations(read_table(spark, data_dir, "financial_history"))
+
+
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(read_tables(spark, data_dir, RAW_DATASETS))

@@ -84,7 +84,7 @@ def statement_date_mismatches(statements: RawDatasets, max_days: int = 7) -> Dat
     dates = (
         stack_labelled(dict(zip(HEADERS, typed_statements(statements), strict=True)), "dataset")
         .groupBy(*KEYS)
-        .agg(*(F.expr(f"max(IF(dataset = '{name}', fiscal_year, NULL)) AS {name}") for name in HEADERS))
+        .agg(*(F.expr(f"max(IF(dataset = '{d}', fiscal_year, NULL)) AS {d}") for d in HEADERS))
     )
 
     def nearest(dataset: str) -> str:

@@ -17,7 +17,7 @@ from finpanel.functions.rounding import (
     widened,
 )
 from finpanel.functions.scoring import risk_tier, weighted_score
-from finpanel.operators.joins import lookup
+from finpanel.operators.joins import broadcast_if_small, lookup, with_group_aggregate
 from finpanel.operators.ordered import OrderedGroups, previous_value, running_total
 from finpanel.operators.periods import PERIOD_ORDER
 from finpanel.operators.ranking import quantile_buckets, rank_within, top_k_per_group
@@ -142,7 +142,8 @@ def with_debt_flag(rows: DataFrame, periods: DataFrame) -> DataFrame:
     peers = periods.groupBy("sector", "year").agg(
         F.sum("debt_to_equity").alias("peer_sum"), F.count("debt_to_equity").alias("peer_count")
     )
-    compared = lookup(rows, peers.where("sector IS NOT NULL"), ["sector", "year"], "left")
+    peers = broadcast_if_small(peers.where("sector IS NOT NULL"))
+    compared = lookup(rows, peers, ["sector", "year"], "left")
     return compared.withColumn("debt_flag", risk_tier("debt_to_equity", "peer_sum", "peer_count"))
 
 
@@ -168,10 +169,8 @@ def debt_risk(warehouse: Warehouse) -> DataFrame:
 
 def leverage_vs_sector(warehouse: Warehouse) -> DataFrame:
     """Compare every period's debt-to-equity with its sector's mean over all years."""
-    means = warehouse.periods.groupBy("sector").agg(
-        unrounded_mean("debt_to_equity").alias("sector_mean")
-    )
-    return lookup(warehouse.periods, means, ["sector"]).select(
+    mean = unrounded_mean("debt_to_equity").alias("sector_mean")
+    return with_group_aggregate(warehouse.periods, ["sector"], mean, few_groups=True).select(
         *("id", "symbol", "sector", "year"),
         F.col("debt_to_equity").cast("double"),
         "sector_mean",

@@ -25,12 +25,19 @@ _BUCKET_NAMES = {
 
 def approx_kpi_quartiles(history: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
     """Estimate the yearly quartiles of all KPIs; each is a real value within ``rank_error``."""
+    summaries = (
+        F.struct(
+            F.count(kpi).alias("value_count"), F.expr(_quartiles(kpi, rank_error)).alias("cut")
+        ).alias(kpi)
+        for kpi in KPIS
+    )
     return (
         with_kpis(history)
-        .unpivot("year", list(KPIS), "kpi", "value")
-        .where("value IS NOT NULL")
-        .groupBy("year", "kpi")
-        .agg(F.count("*").alias("value_count"), F.expr(f"{_quartiles('value', rank_error)} AS cut"))
+        .groupBy("year")
+        .agg(*summaries)
+        .unpivot("year", list(KPIS), "kpi", "summary")
+        .select("year", "kpi", "summary.*")
+        .where("value_count > 0")
         .selectExpr(
             "year", "kpi", "value_count", "cut[0] AS p25", "cut[1] AS median", "cut[2] AS p75"
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from finpanel.functions.parsing import to_number, to_period_end
+from finpanel.operators.reshape import evaluate_once
 
 FIGURE_KEYS = ("symbol", "kind", "metric", "fiscal_year")
 CELL_ORDER = ("fetched_at", "cell_id")
@@ -10,7 +11,7 @@ CELL_ORDER = ("fetched_at", "cell_id")
 
 def dated_cells(cells: DataFrame) -> DataFrame:
     """Keep the cells whose period label is a date, with ``fiscal_year`` as that date."""
-    typed = cells.withColumn("fiscal_year", to_period_end("fiscal_year"))
+    typed = evaluate_once(cells, fiscal_year=to_period_end("fiscal_year"))
     return typed.where("fiscal_year IS NOT NULL")
 
 
@@ -21,4 +22,5 @@ def undated_cells(cells: DataFrame) -> DataFrame:
 
 def numeric_cells(cells: DataFrame) -> DataFrame:
     """Keep the dated cells whose amount is a number, with ``amount`` as a double."""
-    return dated_cells(cells).withColumn("amount", to_number("amount")).where("amount IS NOT NULL")
+    parsers = {"fiscal_year": to_period_end("fiscal_year"), "amount": to_number("amount")}
+    return evaluate_once(cells, **parsers).dropna(subset=list(parsers))

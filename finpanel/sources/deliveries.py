@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.operators.joins import lookup
-from finpanel.operators.reshape import first_row
+from finpanel.operators.reshape import evaluate_once, first_row
 from finpanel.operators.skew import shuffle_partitions
 from finpanel.schemas import RAW_DATASETS
 
@@ -84,8 +84,7 @@ class Deliveries:
     def records(self, datasets: list[str]) -> DataFrame:
         """Return the data lines of some datasets with their ``fields``; see ``field_named``."""
         lines = self.lines.where(F.col("dataset").isin(datasets))
-        # Through a generator, so that later filters don't each split the line again.
-        return lines.withColumn("fields", F.explode(F.array(_fields("line"))))
+        return evaluate_once(lines, fields=_fields("line"))
 
 
 def field_named(name: str) -> Column:

@@ -13,7 +13,7 @@ _DIALECT = {
 }
 
 # A file whose fields may hold line breaks is read by one task, so files are kept moderate.
-_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

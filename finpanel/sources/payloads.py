@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.functions.parsing import (
@@ -12,6 +12,7 @@ from finpanel.functions.parsing import (
     to_period_end,
     to_whole_number,
 )
+from finpanel.operators.reshape import evaluate_once
 from finpanel.schemas import PROFILE_KIND, STATEMENT_DATASETS
 
 PAYLOAD_ORDER = ("fetched_at", "payload_id")
@@ -51,7 +52,7 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
         .when(F.expr("body IS NULL OR exists(map_values(body), m -> m IS NULL)"), "malformed")
         .when(F.expr("forall(map_values(body), m -> size(m) = 0)"), "empty")
     )
-    inspected = _with_body(payloads, body).withColumn("problem", problem)
+    inspected = evaluate_once(payloads, body=body).withColumn("problem", problem)
     replaced = "body IS NOT NULL AND problem IS NULL"
     return inspected.withColumn("payload", F.expr(f"IF({replaced}, NULL, payload)"))
 
@@ -61,18 +62,13 @@ def statement_entries(inspected: DataFrame, carried: Sequence[str]) -> DataFrame
 
     Entries whose label is no date are left out; a value that is no number is a null amount.
     """
-    return (
+    entries = (
         inspected.where("problem IS NULL")
         .selectExpr(*carried, "explode(body) AS (metric, periods)")
         .selectExpr(*carried, "metric", "explode(periods) AS (label, value)")
-        .select(
-            *carried,
-            "metric",
-            to_period_end("label").alias("fiscal_year"),
-            to_number("value").alias("amount"),
-        )
-        .where("fiscal_year IS NOT NULL")
     )
+    dated = evaluate_once(entries, fiscal_year=to_period_end("label")).dropna(subset="fiscal_year")
+    return dated.select(*carried, "metric", "fiscal_year", to_number("value").alias("amount"))
 
 
 def statement_figures(inspected: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -103,10 +99,5 @@ def profile_attributes(payloads: DataFrame, carried: Sequence[str]) -> DataFrame
         for attribute, (member, default) in PROFILE_MEMBERS.items()
     )
     market_cap = to_whole_number("string(body.marketCap)").alias("market_cap")
-    profiles = _with_body(payloads, body).where("body IS NOT NULL")
+    profiles = evaluate_once(payloads, body=body).where("body IS NOT NULL")
     return profiles.select(*carried, *attributes, market_cap)
-
-
-def _with_body(payloads: DataFrame, body: Column) -> DataFrame:
-    """Parse once: Spark would copy a plain column into every filter on it, but not a generator."""
-    return payloads.withColumn("body", F.explode(F.array(body)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.reports.warehouse import Warehouse
 from finpanel.sources.tables import read_table
-from finpanel.trends import growth, standing
+from finpanel.trends import causes, growth, standing
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,13 @@ def health_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often companies move between debt-risk tiers, per sector."""
     return standing.risk_tier_transitions(Warehouse.from_folder(spark, data_dir, growth=False))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in total revenue, split into growth and changes in coverage."""
+    return causes.revenue_bridge(Warehouse.from_folder(spark, data_dir, growth=False))
+
+
+def roe_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return on equity as margin, turnover and leverage, and what each added to its change."""
+    return causes.roe_breakdown(read_table(spark, data_dir, "financial_history"))

@@ -21,7 +21,8 @@ NAMES = ["Acme", "Acme", 'Q "R", S & Ø', " pad ", "NA", "x" * 100, "x" * 101, "
 SECTORS = ["Mills", "Mills", "Mills", "Docks", "Docks", "MILLS", "Mills ", "Unknown", "", None]
 JUNK = ["n/m", "NaN", "inf", "1,000", "(4)", "12d", "", " ", "1e999", "0x10", None]
 ODD_NUMBERS = [" 12 ", "1e3", "-0", "0", ".5", "7.", "+3", "0.00015", "1e19", "9223372036854775807"]
-ODD_LABELS = ["2022-12-31 00:00:00", "2022-12-28", "2023-01-03", "TTM", "2023-02-30", "2023-1-1", ""]
+BAD_LABELS = ["TTM", "2023-02-30", "2023-1-1", ""]
+ODD_LABELS = ["2022-12-31 00:00:00", "2022-12-28", "2023-01-03", *BAD_LABELS]
 LABELS = [f"{year}-12-31" for year in range(2019, 2024)] * 3 + ODD_LABELS
 
 _ARROW_TYPES = {
@@ -175,7 +176,8 @@ def _profile(rng):
 
 def _company(rng, symbol):
     profile = {**_profile(rng), "symbol": symbol, "country": "Ø"}
-    return profile | {"name": rng.choice([*NAMES[:5], None]), "industry": rng.choice(["Saws", None])}
+    profile.update(name=rng.choice([*NAMES[:5], None]), industry=rng.choice(["Saws", None]))
+    return profile
 
 
 def _csv_file(rng, number):
@@ -203,8 +205,9 @@ def _csv_file(rng, number):
     for row in rows:
         fields = [row[column] for column in header]
         writer.writerow(rng.choice([fields] * 6 + [fields[:-2], [*fields, ""]]))
-    content = rng.choice([text.getvalue()] * 6 + ["\r\n" + text.getvalue().rstrip("\r\n"), "", None])
-    return {"file_id": number, "dataset": dataset, "file_name": f"{number}.csv", "csv_text": content}
+    whole = text.getvalue()
+    content = rng.choice([whole] * 6 + ["\r\n" + whole.rstrip("\r\n"), "", None])
+    return dict(file_id=number, dataset=dataset, file_name=f"{number}.csv", csv_text=content)
 
 
 def _history(rng):

@@ -32,14 +32,16 @@ def assert_maps(spark, expression, cases, schema="x string"):
 
 def test_numbers_are_finite_decimal_or_exponent_literals(spark):
     numbers = {" 12 ": 12.0, "1e3": 1000.0, "1.2E+07": 1.2e7, "-.5": -0.5, "+7.": 7.0}
-    junk = ["1,000", "12d", "NaN", "inf", "1e999", "(4)", "", "\t1", "1\n", "0x1p3", "−4", "١", None]
+    junk = ["1,000", "12d", "NaN", "inf", "1e999", "(4)", "", None]
+    junk += ["\t1", "1\n", "0x1p3", "−4", "١"]
     assert_maps(spark, to_number("x"), numbers | dict.fromkeys(junk))
 
 
 def test_whole_numbers_keep_all_64_bits(spark):
     whole = {"12.0": 12, " 1.2e1 ": 12, "-0.0": 0, "0e999": 0, "1200e-2": 12}
     edges = {str(n): n for n in (2**63 - 1, -(2**63), 2**53 + 1)}
-    junk = [str(2**63), "1.5", "1.000000000000000000001", "1e-999999999", "1e99999", "n/m", "", None]
+    junk = [str(2**63), "1e99999", "n/m", "", None]
+    junk += ["1.5", "1.000000000000000000001", "1e-999999999"]
     assert_maps(spark, to_whole_number("x"), whole | edges | dict.fromkeys(junk))
 
 
@@ -70,7 +72,8 @@ def damaged(document, count):
 
 
 def test_json_objects_are_judged_like_a_strict_parser(spark):
-    texts = [*damaged('{"sector":"Mills","marketCap":12.5,"x":[1,{"y":null}]}', 3000), "{}{}", "[{}]"]
+    profile = '{"sector":"Mills","marketCap":12.5,"x":[1,{"y":null}]}'
+    texts = [*damaged(profile, 3000), "{}{}", "[{}]"]
     expected = {text: isinstance(strict_json(text), dict) for text in texts}
     assert_maps(spark, is_json_object("x"), expected)
     payloads = small_table(spark, [(text,) for text in expected], "payload string")
@@ -87,14 +90,16 @@ def test_statement_problems_are_judged_like_a_strict_parser(spark):
 
     texts = {*damaged('{"A":{"2023-12-31":1.5,"x":"y"},"B":{}}', 3000), "{}", '{"A":null}'}
     rows = [(text, "income", text) for text in texts]
-    inspected = inspect_payloads(small_table(spark, rows, "text string, kind string, payload string"))
+    payloads = small_table(spark, rows, "text string, kind string, payload string")
+    inspected = inspect_payloads(payloads)
     assert dict(tuples(inspected.select("text", "problem"))) == {t: problem(t) for t in texts}
 
 
 def test_kpis_round_half_to_even_in_binary(spark):
     halves = [(2 * n + 1) / 20000 for n in range(-2000, 2000)]
     rounded = dict(zip(halves, np.round(halves, 4).tolist(), strict=True))
-    assert_maps(spark, four_places("x"), rounded | {1e300: 1e300, 2.0**53 - 1: 2.0**53 - 1}, "x double")
+    whole = {value: value for value in (1e300, 2.0**53 - 1)}
+    assert_maps(spark, four_places("x"), rounded | whole, "x double")
     stored = {value: Decimal(f"{result:.4f}") for value, result in rounded.items()}
     too_large = dict.fromkeys([9999.99996, -1e4, 1e30, math.inf])
     assert_maps(spark, stored_kpi("x"), stored | too_large, "x double")

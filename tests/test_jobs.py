@@ -16,6 +16,7 @@ from finpanel.plans.file_import import run_file_import
 from finpanel.plans.queries import full_refresh
 from finpanel.schemas import HEADERS, STATEMENT_DATASETS
 from finpanel.sources.database import Database, embedded_database
+from finpanel.sources.deliveries import Deliveries
 from finpanel.sources.releases import Draft, current_release
 from finpanel.sources.tables import read_table, read_tables
 from tests import made_up_tables
@@ -76,7 +77,8 @@ def test_collect_writes_every_metric_and_warns_about_bad_payloads(spark, tmp_pat
             payload_id=number, symbol="NA", kind=kind, fetched_at=now, landed_at=now, payload=text
         )
 
-    income = {"Misc. Gains, Net": {"2023-12-31": 1, "2023-12-31T00:00": 2}, "Ø": {"2022-12-31": None}}
+    gains = {"2023-12-31": 1, "2023-12-31T00:00": 2}
+    income = {"Misc. Gains, Net": gains, "Ø": {"2022-12-31": None}}
     tables = {
         "universe": [{"symbol": "NA", "name": 'A "B", C'}],
         "payloads": [
@@ -89,10 +91,14 @@ def test_collect_writes_every_metric_and_warns_about_bad_payloads(spark, tmp_pat
     release = collect.run_collect(spark, data_dir, str(tmp_path / "raw"))
     written = release.read("income_statements")
     assert written.columns == ["symbol", "fiscal_year", "Misc. Gains, Net", "Ø"]
-    assert sorted(tuples(written)) == [("NA", "2022-12-31", None, None), ("NA", "2023-12-31", "2.0", None)]
+    assert sorted(tuples(written)) == [
+        ("NA", "2022-12-31", None, None),
+        ("NA", "2023-12-31", "2.0", None),
+    ]
     assert release.read("balance_sheets").isEmpty()
     assert tuples(release.read("company_info")) == [("NA", 'A "B", C', *[None] * 5)]
-    assert tuples(release.read("rejected_payloads").select("payload_id", "reason")) == [(3, "failed")]
+    rejected = release.read("rejected_payloads")
+    assert tuples(rejected.select("payload_id", "reason")) == [(3, "failed")]
     assert "skipped 1 failed payloads" in caplog.text
 
 
@@ -113,7 +119,7 @@ def test_clean_reads_csv_by_header_and_reports_what_it_left_out(spark, cleaned):
 
 def test_imported_files_feed_the_clean_job(spark, raw_dir, cleaned, tmp_path, caplog):
     caplog.set_level(logging.INFO, "finpanel")
-    imported = run_file_import(spark, raw_dir, str(tmp_path / "raw"))
+    imported = run_file_import(Deliveries.from_folder(spark, raw_dir), str(tmp_path / "raw"))
     assert tuples(imported.read("rejected_lines").select("reason")) == [("unreadable_date",)]
     assert tuples(imported.read("absent_columns").select("measure")) == [("ebitda",)]
     again = clean.run_clean(spark, imported.location, str(tmp_path / "clean"))
@@ -220,7 +226,7 @@ def test_full_refresh_equals_the_definitions_of_its_stages(spark, awkward_dir, t
     assert_same_rows(tuples(full_refresh(spark, awkward_dir)), tuples(expected))
 
 
-def test_refresh_resumes_after_a_stop_without_redoing_stages(spark, empty_dir, tmp_path, monkeypatch):
+def test_a_stopped_refresh_resumes_without_redoing_stages(spark, empty_dir, tmp_path, monkeypatch):
     def run(run_id, stage=None):
         releases = refresh.run_refresh(spark, empty_dir, str(tmp_path), run_id, stage)
         return {stage: release.name for stage, release in releases.items()}
@@ -244,7 +250,8 @@ def test_analysis_registers_views_and_saves_reports_in_order(spark, awkward_dir,
     assert_same_rows(tuples(spark.table("v_latest_snapshot")), tuples(expected))
     joined = "SELECT id, fiscal_year_int, eps_growth FROM financials JOIN companies USING (symbol)"
     expected = run_sql(awkward_dir, definitions.sql("company_periods"))
-    assert_same_rows(tuples(spark.sql(joined)), tuples(expected.select(["id", "year", "eps_growth"])))
+    expected = expected.select(["id", "year", "eps_growth"])
+    assert_same_rows(tuples(spark.sql(joined)), tuples(expected))
     saved = f"SELECT health_score FROM '{release.folders('health_score')[0]}/*.parquet'"
     scores = tuples(run_sql(awkward_dir, saved))
     assert scores == sorted(scores, reverse=True)

@@ -118,7 +118,7 @@ def test_a_sector_suggestion_never_sees_its_own_label(spark, tmp_path):
     labels = {"A": "Mills", "B": "Docks", "C": "Unknown"}
     tables = {
         "financial_history": [{"id": ord(symbol), "symbol": symbol} for symbol in labels],
-        "company_master": [{"symbol": symbol, "sector": sector} for symbol, sector in labels.items()],
+        "company_master": [{"symbol": symbol, "sector": labels[symbol]} for symbol in labels],
     }
     data_dir = made_up_tables.write_tables(tmp_path, tables)
     inputs = (read_table(spark, data_dir, table) for table in tables)
@@ -158,7 +158,7 @@ def test_clusters_are_compact_and_measured_from_their_means(results):
 
 def test_saved_clusters_place_new_companies(spark, tmp_path):
     def history(name, incomes):
-        figures = dict.fromkeys(["revenue", "total_assets", "total_liabilities", "free_cashflow"], 100)
+        figures = {measure: 100 for measure in MEASURES if measure != "net_income"}
         rows = [
             {"id": n, "symbol": s, "fiscal_year": date(2023, 12, 31), "net_income": i, **figures}
             for n, (s, i) in enumerate(incomes.items())

@@ -115,7 +115,7 @@ def test_salted_joins_equal_plain_joins(spark, how):
     frames = [
         small_table(
             spark,
-            [(key, 0 if key == "copies" else n) for key, count in keys.items() for n in range(count)],
+            [(key, 0 if key == "copies" else n) for key in keys for n in range(keys[key])],
             f"key string, value{index} int",
         )
         for index, keys in enumerate(sizes)
@@ -151,7 +151,8 @@ def test_only_a_measured_small_table_is_broadcast(spark):
 )
 def test_growth_over_a_missing_figure(spark, fill_forward, expected):
     rows = [("A", place, v, v, v) for place, v in enumerate([100, None, 150, -150])]
-    periods = small_table(spark, rows, "symbol string, id int, revenue int, net_income int, eps int")
+    schema = "symbol string, id int, revenue int, net_income int, eps int"
+    periods = small_table(spark, rows, schema)
     grown = add_growth(OrderedGroups(periods, ["symbol"], ["id"]), fill_forward=fill_forward)
     assert [rate for (rate,) in tuples(grown.orderBy("id").select("eps_growth"))] == expected
 
@@ -168,7 +169,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(5).sample(range(1000, 1200), 200)
     rows = [(f"link{i}", node) for i in range(199) for node in chain[i : i + 2]]
     rows += [("star", node) for node in range(500)] * 2 + [("alone", 5000)]
-    links = link_by_shared_key(small_table(spark, rows, "key string, member int"), "member", ["key"])
+    members = small_table(spark, rows, "key string, member int")
+    links = link_by_shared_key(members, "member", ["key"])
     assert links.count() == 199 + 499
     expected = dict.fromkeys(range(1, 500), 0) | dict.fromkeys(range(1001, 1200), 1000)
     assert sorted(tuples(connected_components(links))) == sorted(expected.items())

@@ -121,7 +121,8 @@ def test_scans_read_only_the_measures_that_a_report_needs(spark, sample_dir):
 
 
 def test_the_top_margins_are_pruned_before_the_shuffle(spark, sample_dir):
-    assert "row_number(), 5, Partial" in plan_of(all_queries()["top_margin_by_year"](spark, sample_dir))
+    plan = plan_of(all_queries()["top_margin_by_year"](spark, sample_dir))
+    assert "row_number(), 5, Partial" in plan
 
 
 @pytest.mark.parametrize("name", ["kpi_growth", "latest_snapshot", "revenue_trend"])

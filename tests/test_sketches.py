@@ -61,7 +61,8 @@ def test_estimated_buckets_are_ordered_and_near_the_exact_quartiles(results):
 def test_company_counts_are_within_five_percent(results):
     exact = run_sql(
         results.data_dir,
-        """SELECT metric, date_trunc('month', fetched_at)::DATE AS m, count(*), count(DISTINCT symbol)
+        """SELECT metric, date_trunc('month', fetched_at)::DATE AS m,
+               count(*), count(DISTINCT symbol)
            FROM statement_cells GROUP BY metric, ROLLUP (m)""",
     )
     estimates = {row[:2]: row[2:] for row in tuples(results["approx_company_counts"])}
@@ -81,14 +82,15 @@ def test_saved_sketches_combine_into_any_span(spark, awkward_dir, tmp_path):
 
 def assert_busiest(reported, counts):
     total = sum(counts.values())
-    assert {s for s, count in counts.items() if count >= total / 100} <= {row[0] for row in reported}
+    required = {symbol for symbol, count in counts.items() if count >= total / 100}
+    assert required <= {row[0] for row in reported}
     for symbol, estimate, total_rows in reported:
         assert total_rows == total and counts[symbol] >= total / 200
         assert abs(estimate - counts[symbol]) <= ceil(total / 1000)
 
 
 def test_all_busy_symbols_are_found(results):
-    exact = run_sql(results.data_dir, "SELECT symbol, count(*) FROM statement_cells GROUP BY symbol")
+    exact = run_sql(results.data_dir, "SELECT symbol, count(*) FROM statement_cells GROUP BY ALL")
     assert_busiest(tuples(results["approx_busiest_symbols"]), dict(tuples(exact)))
 
 

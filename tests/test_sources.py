@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from finpanel.ingest.files import read_profile_files, read_statement_files
+from finpanel.ingest.files import read_profile_files, read_statement_files, rejected_lines
 from finpanel.operators.reshape import small_table
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import shared_folder
@@ -34,7 +34,9 @@ def test_a_release_replaces_the_earlier_one_only_when_it_finishes(spark, tmp_pat
     assert first.read("numbers").count() == 1
 
 
-@pytest.mark.parametrize("header", [["symbol", 'Misc. "A", (Ø)'], ["EBITDA", "ebitda"], ["a\nb", ""]])
+@pytest.mark.parametrize(
+    "header", [["symbol", 'Misc. "A", (Ø)'], ["EBITDA", "ebitda"], ["a\nb", ""]]
+)
 def test_csv_round_trip_keeps_odd_text_and_headers(spark, tmp_path, header):
     texts = ["NA", " pad ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "#hash", "\U0001f3ed", None]
     rows = [(text, str(number)) for number, text in enumerate(texts)]
@@ -51,7 +53,7 @@ def test_csv_files_with_swapped_columns_fail_instead_of_mixing(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("read", [read_statement_files, read_profile_files])
+@pytest.mark.parametrize("read", [read_statement_files, read_profile_files, rejected_lines])
 def test_folders_and_large_files_read_like_the_table(spark, awkward_dir, tmp_path, read):
     table = read_table(spark, awkward_dir, "csv_files")
     for file_id, dataset, _, text in tuples(table):
@@ -59,19 +61,21 @@ def test_folders_and_large_files_read_like_the_table(spark, awkward_dir, tmp_pat
         (tmp_path / f"batch {file_id}" / f"{dataset}.csv").write_bytes((text or "").encode())
 
     def contents(deliveries):
-        return [Counter(tuples(part.drop("file_id", "file_name"))) for part in read(deliveries)]
+        return Counter(tuples(read(deliveries).drop("file_id", "file_name")))
 
     expected = contents(Deliveries.from_table(table))
-    assert all(expected)
+    assert expected
     assert contents(Deliveries.from_table(table, large_bytes=500)) == expected
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
         assert contents(Deliveries.from_folder(spark, str(tmp_path))) == expected
 
 
 def test_rejected_lines_name_their_file_and_reason(spark):
-    text = "\r\nEBITDA,fiscal_year,symbol\r\n1,2023-12-31,NA\n2,TTM,A\n3,2023-12-31\n4,2023-12-31,A,"
-    files = small_table(spark, [(7, "income_statements", "a.csv", text)], TABLE_SCHEMAS["csv_files"])
-    rows, rejected = read_statement_files(Deliveries.from_table(files))
+    lines = ["1,2023-12-31,NA", "2,TTM,A", "3,2023-12-31", "4,2023-12-31,A,"]
+    file = (7, "income_statements", "a.csv", "\r\nEBITDA,fiscal_year,symbol\r\n" + "\n".join(lines))
+    files = small_table(spark, [file], TABLE_SCHEMAS["csv_files"])
+    deliveries = Deliveries.from_table(files)
+    rows, rejected = read_statement_files(deliveries), rejected_lines(deliveries)
     assert tuples(rows.select("symbol", "ebitda", "revenue")) == [("NA", 1.0, None)]
     assert sorted(tuples(rejected.select("file_name", "line", "reason"))) == [
         ("a.csv", "2,TTM,A", "unreadable_date"),

@@ -21,8 +21,16 @@ STREAMS = {
         dataset(payloads.STATEMENT_ROWS),
         "payloads",
     ),
-    "stream_fetch_health": (payloads.start_fetch_health, dataset(payloads.FETCH_HEALTH), "payloads"),
-    "stream_statement_sets": (payloads.start_statement_sets, payloads.STATEMENT_SETS.read, "payloads"),
+    "stream_fetch_health": (
+        payloads.start_fetch_health,
+        dataset(payloads.FETCH_HEALTH),
+        "payloads",
+    ),
+    "stream_statement_sets": (
+        payloads.start_statement_sets,
+        payloads.STATEMENT_SETS.read,
+        "payloads",
+    ),
     "stream_latest_figures": (
         figures.start_latest_figures,
         figures.LATEST_FIGURES.read,
