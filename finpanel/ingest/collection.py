@@ -19,13 +19,18 @@ from finpanel.sources.payloads import (
 _FETCH = ["symbol", "kind"]
 
 
-def newest_payloads(universe: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Pick each followed symbol's newest payload of each kind, whether it is usable or not."""
-    return _newest(payloads).join(_wanted(universe), _FETCH, "left_semi")
+def newest_payloads(payloads: DataFrame) -> DataFrame:
+    """Pick each symbol's newest payload of each kind, whether it is usable or not."""
+    return last_row(payloads, _FETCH, PAYLOAD_ORDER, ["payload_id", "payload"])
+
+
+def followed_payloads(universe: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Keep the ``newest_payloads`` of the companies in ``universe``."""
+    return newest_payloads(payloads).join(_wanted(universe), _FETCH, "left_semi")
 
 
 def ingest_statements(newest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``newest_payloads`` into dated metric rows and the statements that were unusable."""
+    """Split ``followed_payloads`` into dated metric rows and the statements that were unusable."""
     inspected = inspect_payloads(statement_payloads(newest))
     figures = statement_figures(inspected, ["symbol", "kind"])
     rows = figures.select("symbol", "kind", "fiscal_year", "metric", "amount")
@@ -43,7 +48,7 @@ def fetch_failures(universe: DataFrame, payloads: DataFrame) -> DataFrame:
     attempts = payloads.groupBy(_FETCH).agg(F.expr("count(DISTINCT payload_id) AS attempts"))
     return (
         _wanted(universe)
-        .join(inspect_payloads(_newest(payloads)), _FETCH, "left")
+        .join(inspect_payloads(newest_payloads(payloads)), _FETCH, "left")
         .withColumn("reason", F.expr("IF(payload_id IS NULL, 'missing', problem)"))
         .where("reason IS NOT NULL")
         .join(attempts, _FETCH, "left")
@@ -81,7 +86,3 @@ def _wanted(universe: DataFrame) -> DataFrame:
     """One row per fetch to be made. Joining on both keys reuses the payloads' shuffle."""
     kinds = F.explode(F.lit([*STATEMENT_DATASETS, PROFILE_KIND]))
     return universe.select("symbol", kinds.alias("kind"))
-
-
-def _newest(payloads: DataFrame) -> DataFrame:
-    return last_row(payloads, _FETCH, PAYLOAD_ORDER, ["payload_id", "payload"])

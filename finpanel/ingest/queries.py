@@ -9,7 +9,7 @@ from finpanel.sources.tables import read_table
 
 def collect_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated metric rows from each followed company's newest three statements."""
-    newest = collection.newest_payloads(
+    newest = collection.followed_payloads(
         read_table(spark, data_dir, "universe"), read_table(spark, data_dir, "payloads")
     )
     rows, _ = collection.ingest_statements(newest)
@@ -19,7 +19,7 @@ def collect_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per followed company, with defaults for absent fields."""
     universe = read_table(spark, data_dir, "universe")
-    newest = collection.newest_payloads(universe, read_table(spark, data_dir, "payloads"))
+    newest = collection.newest_payloads(read_table(spark, data_dir, "payloads"))
     return collection.ingest_profiles(universe, newest)
 
 

@@ -65,7 +65,7 @@ def _seed_centres(points: DataFrame, clusters: int, restarts: int) -> Centres:
         return sorted(tuple(spot.features) for spot in spots.collect())
     stride = spot_count // _SEED_POINTS + 1
     # A profile that many companies share is always drawn; any other stands for those left out.
-    sample = pin(spots.where(f"pmod(xxhash64(features), {stride}) < count")).select(
+    sample = pin(spots.where(f"rand(0) * {stride} < count")).select(
         array_to_vector("features").alias("features"),
         F.expr(f"greatest(count, {stride}) AS weight"),
     )

@@ -89,7 +89,7 @@ def model_path(release: Release) -> str:
 def loss_quality(scores: DataFrame, learned: DataFrame) -> DataFrame:
     """Grade loss probabilities: squared error against the learned loss rate's, and ROC area.
 
-    The area is taken over probabilities to four places, so its window has 10,001 rows at most.
+    The area is taken over probabilities to four places, so it gathers 10,001 levels at most.
     """
     graded = lookup(
         scores.selectExpr("loss_probability", "double(next_year_loss) AS loss").dropna(),

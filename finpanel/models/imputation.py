@@ -76,28 +76,28 @@ def fill_missing_measures(history: DataFrame, companies: DataFrame) -> DataFrame
 def _company_years(rows: DataFrame) -> DataFrame:
     """Per company and year: its figures, their shares, and both as the nearest years suggest."""
     known = {m: f"coalesce({m}, implied_{m})" if m in _IDENTITIES else m for m in MEASURES}
-    return (
+    years = (
         rows.dropna(subset=list(KEYS))
         .groupBy("symbol", "year")
         .agg(*(F.expr(f"avg(double({value})) AS year_{m}") for m, value in known.items()))
         .withColumns({f"share_{m}": safe_ratio(f"year_{m}", f"year_{_BASES[m]}") for m in MEASURES})
-        .selectExpr(
-            "*",
-            *(f"{_interpolated(f'share_{m}')} AS own_share_{m}" for m in MEASURES),
-            *(f"{_interpolated(f'year_{m}')} AS own_level_{m}" for m in _SIZES),
-        )
-    )
-
-
-def _interpolated(value: str) -> str:
-    """SQL for the line between the nearest earlier and later value, or else the nearest one."""
-    before, after, start, end = (
-        f"{direction}({what}) IGNORE NULLS OVER ({BY_YEAR})"
-        for what in (value, f"IF({value} IS NULL, NULL, year)")
-        for direction in ("lag", "lead")
     )
-    between = f"{before} + ({after} - {before}) * (year - {start}) / ({end} - {start})"
-    return f"coalesce({between}, {before}, {after})"
+    shares = {f"own_share_{measure}": f"share_{measure}" for measure in MEASURES}
+    levels = {f"own_level_{measure}": f"year_{measure}" for measure in _SIZES}
+    return _interpolate(years, shares | levels)
+
+
+def _interpolate(years: DataFrame, sources: dict[str, str]) -> DataFrame:
+    """Add each source's line between its nearest earlier and later value, or else the nearest."""
+    points, lines = [], []
+    for name, source in sources.items():
+        point = f"IF({source} IS NULL, NULL, struct(year AS x, {source} AS y))"
+        a, b = f"{name}_before", f"{name}_after"
+        points.append(f"lag({point}) IGNORE NULLS OVER ({BY_YEAR}) AS {a}")
+        points.append(f"lead({point}) IGNORE NULLS OVER ({BY_YEAR}) AS {b}")
+        between = f"{a}.y + ({b}.y - {a}.y) * (year - {a}.x) / ({b}.x - {a}.x)"
+        lines.append(f"coalesce({between}, {a}.y, {b}.y) AS {name}")
+    return years.selectExpr("*", *points).selectExpr(*years.columns, *lines)
 
 
 def _estimate(measure: str) -> tuple[str, str]:

@@ -74,32 +74,32 @@ def multiplying_join(
 
     Adaptive execution cannot split the optional side of an outer join, so hot keys are salted
     here: the frame with most rows of the key is dealt over the salts and the others are copied
-    to each. Pass ``even`` to skip the measuring when no key can be hot.
+    to each. Keys must not be null. Pass ``even`` to skip the measuring if no key can be hot.
     """
     hot = None if even else hot_keys(joined_sizes(frames, keys))
     if hot is None:
-        return reduce(lambda left, right: left.join(right, list(keys), how), frames)
+        return _join_all(frames, keys, how)
+    ordinary, crowded = zip(*(part_hot_rows(frame, hot, keys) for frame in frames), strict=True)
     salting = hot.selectExpr(
         *keys, "array_position(counts, array_max(counts)) - 1 AS _dealt", "pieces AS _salts"
     )
-    salted = [_salt(frame, index, salting, keys) for index, frame in enumerate(frames)]
-    joined = reduce(lambda left, right: left.join(right, [*keys, "_salt"], how), salted)
-    originals = [f"_original_{index}" for index in range(len(frames))]
+    salted = [_salt(frame, index, salting, keys) for index, frame in enumerate(crowded)]
+    dealt = [f"_dealt_{index}" for index in range(len(frames))]
     # A salt that was dealt no row holds only copies, which must not pass as unmatched rows.
-    return joined.where(" OR ".join(originals)).drop("_salt", *originals)
+    spread = _join_all(salted, [*keys, "_salt"], how).where(" OR ".join(dealt))
+    return _join_all(ordinary, keys, how).unionByName(spread.drop("_salt", *dealt))
+
+
+def _join_all(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, list(keys), how), frames)
 
 
 def _salt(frame: DataFrame, index: int, salting: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Salt by content and input partition, which parts identical rows yet repeats on a retry."""
-    salts = f"""CASE WHEN _dealt IS NULL THEN array(0L)
-                     WHEN _dealt = {index} THEN array(pmod(_hash, _salts))
-                     ELSE sequence(0L, _salts - 1) END"""
-    return (
-        frame.selectExpr("*", "xxhash64(*, spark_partition_id()) AS _hash")
-        .join(salting, list(keys), "left")
-        .selectExpr(
-            *frame.columns,
-            f"explode({salts}) AS _salt",
-            f"coalesce(_dealt = {index}, true) AS _original_{index}",
-        )
+    """Salt by a row tag, which parts identical rows. Pinning it makes a retry deal the same way."""
+    tagged = pin(frame.withColumn("_tag", F.monotonically_increasing_id()))
+    own, every = "array(pmod(xxhash64(_tag), _salts))", "sequence(0L, _salts - 1)"
+    return lookup(tagged, salting, keys).selectExpr(
+        *frame.columns,
+        f"explode(IF(_dealt = {index}, {own}, {every})) AS _salt",
+        f"_dealt = {index} AS _dealt_{index}",
     )

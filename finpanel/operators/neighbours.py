@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from finpanel.operators import kd_tree
@@ -35,7 +35,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
     """
     axes = list(axes)
     candidates = pin(top_k_per_group(points.select(key, *axes), axes, [key], k + 1))
-    cells = _fit_cells(candidates, key, axes)
+    cells = _fit_cells(candidates, axes)
     coordinates = ", ".join(f"{axis} double" for axis in axes)
 
     @F.pandas_udf("long")
@@ -58,7 +58,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
             distance=distances[found], neighbour=residents[key].to_numpy()[indexes[found]]
         )
 
-    def by_cell():
+    def by_cell() -> GroupedData:
         return candidates.withColumn("cell", cell_of(F.struct(*axes))).groupBy("cell")
 
     visits = by_cell().applyInPandas(plan_visits, f"{coordinates}, cell long")
@@ -80,12 +80,12 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
     )
 
 
-def _fit_cells(candidates: DataFrame, key: str, axes: list[str]) -> kd_tree.Cells:
+def _fit_cells(candidates: DataFrame, axes: list[str]) -> kd_tree.Cells:
     """Lay out the cells from a bounded sample, which decides balance but never results."""
     count = candidates.count()
     population = min(_CELL_POINTS, piece_rows(candidates.sparkSession, count))
     depth = min(_MAX_DEPTH, math.ceil(math.log2(max(count / population, 1))))
     wanted = _SAMPLE_PER_CELL * 2**depth
-    drawn = candidates.where(f"pmod(xxhash64({key}), {count // wanted + 1}) = 0")
+    drawn = candidates.sample(wanted / max(count, wanted), seed=0)
     sample = drawn.select(*axes).limit(2 * wanted).collect()
     return kd_tree.Cells(np.array(sorted(sample), dtype=float).reshape(-1, len(axes)), depth)

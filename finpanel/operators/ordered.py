@@ -35,6 +35,10 @@ class Scan:
     across_slices: str
     combined: str = "coalesce({own}, {carried})"
 
+    def over(self, window: str) -> str:
+        """Return SQL for the plain window function."""
+        return self.within_slice.format(value=self.value, window=window)
+
 
 def previous_value(value: str) -> Scan:
     """The last non-null ``value`` before the row. Wrap it in a struct for a plain lag."""
@@ -136,10 +140,7 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per named window function."""
         window = _window(self._task_keys, self.order)
-        columns = {
-            name: scan.within_slice.format(value=scan.value, window=window)
-            for name, scan in scans.items()
-        }
+        columns = {name: scan.over(window) for name, scan in scans.items()}
         frame = self.frame
         if self.sliced:
             frame = lookup(frame, self._carried(scans), self._task_keys, "left")
@@ -161,9 +162,8 @@ class OrderedGroups:
             .agg(F.expr("count(*) AS _size"))
             .selectExpr(
                 "*",
-                _sum_until("CURRENT ROW").format(value="_size", window=window) + " AS _end",
-                _sum_until("UNBOUNDED FOLLOWING").format(value="_size", window=window)
-                + " AS group_size",
+                f"{running_total('_size').over(window)} AS _end",
+                f"{group_total('_size').over(window)} AS group_size",
             )
             .withColumn("_wanted", F.expr(f"transform({positions}, p -> p - _end + _size)"))
             .where("exists(_wanted, p -> p BETWEEN 1 AND _size)")
@@ -236,10 +236,8 @@ def _slice_at_sample(
     """Return the rows with their slice, and the cuts as a constant that every retry shares."""
     key = sort_key(order)
     stride = piece_rows(rows.sparkSession, rows.count() if row_count is None else row_count)
-    identity = _COPY if _COPY in rows.columns else key
-    sample = rows.where(f"pmod(xxhash64({identity}), {stride}) = 0").selectExpr(f"{key} AS cut")
-    bounded = sample.limit(2 * MAX_PIECES)
-    text, cut_count = bounded.selectExpr("to_json(collect_list(cut))", "count(*)").first()
+    sample = rows.sample(1 / stride, seed=0).selectExpr(f"{key} AS cut").limit(2 * MAX_PIECES)
+    text, cut_count = sample.selectExpr("to_json(collect_list(cut))", "count(*)").first()
     cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType)))
     return rows.withColumn(_SLICE, _cuts_up_to(cuts, cut_count, F.expr(key))), cuts
 

@@ -35,6 +35,11 @@ def newest_period(periods: DataFrame, columns: Sequence[str]) -> DataFrame:
     return last_row(periods, ["symbol"], PERIOD_ORDER, columns)
 
 
+def latest_years(periods: DataFrame) -> DataFrame:
+    """Return each symbol's latest ``year``."""
+    return periods.groupBy("symbol").agg(F.expr("max(year) AS year"))
+
+
 def latest_year_rows(periods: DataFrame, *, even: bool = False) -> DataFrame:
     """Keep all of each symbol's rows in its own latest ``year``.
 
@@ -44,8 +49,7 @@ def latest_year_rows(periods: DataFrame, *, even: bool = False) -> DataFrame:
     if even:
         recency = F.rank().over(Window.partitionBy("symbol").orderBy(F.desc("year")))
         return periods.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
-    latest_years = periods.groupBy("symbol").agg(F.expr("max(year) AS year"))
-    return lookup(periods, latest_years, ["symbol", "year"], "left_semi")
+    return lookup(periods, latest_years(periods), ["symbol", "year"], "left_semi")
 
 
 def year_before(value: str) -> str:

@@ -7,25 +7,34 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.ordering import nulls_last, sort_key
 from finpanel.operators.joins import broadcast_if_small, lookup
-from finpanel.operators.ordered import OrderedGroups, group_total, running_total
+from finpanel.operators.ordered import OrderedGroups, Scan, group_total, running_total
 from finpanel.session import pin
 
 
-def value_counts(rows: DataFrame, by: Sequence[str], kpi: str) -> DataFrame:
+def value_counts(rows: DataFrame, by: Sequence[str], kpi: str, **scans: Scan) -> DataFrame:
     """Count each value of a four-place KPI per group, null being the least value.
 
-    Adds ``ties`` (rows with the value), ``at_or_below`` and ``group_size``. Only the counts are
-    shuffled, and they are summed in slices of one whole unit, which hold 10,000 values at most.
+    Adds ``ties`` (rows with the value), ``at_or_below``, ``group_size`` and any further ``scans``.
+    Only the counts are shuffled, and they are summed in slices of one whole unit of the KPI,
+    which hold 10,000 values at most.
     """
-    counts = rows.groupBy(*by, kpi).agg(F.expr("count(*) AS ties"))
+    counts = pin(rows.groupBy(*by, kpi).agg(F.expr("count(*) AS ties")))
     groups = OrderedGroups.split_by(counts, by, [kpi], f"floor({kpi})")
-    return groups.scan(at_or_below=running_total("ties"), group_size=group_total("ties")).rows
+    scans.update(at_or_below=running_total("ties"), group_size=group_total("ties"))
+    return groups.scan(**scans).rows
 
 
-def rank_within(rows: DataFrame, by: Sequence[str], kpi: str, output: str) -> DataFrame:
-    """Add the descending rank of a four-place KPI in its group; ties share it, nulls come last."""
-    ranks = value_counts(rows, by, kpi).selectExpr(
-        *by, kpi, f"group_size - at_or_below + 1 AS {output}"
+def rank_within(rows: DataFrame, by: Sequence[str], kpi: str) -> DataFrame:
+    """Add a four-place KPI's descending ``rank`` in its group; ties share it, nulls come last.
+
+    The group's mean comes along as ``peer_sum`` and ``peer_count``, from the same counts.
+    """
+    peers = {
+        "peer_sum": group_total(f"{kpi} * ties"),
+        "peer_count": group_total(f"IF({kpi} IS NULL, 0, ties)"),
+    }
+    ranks = value_counts(rows, by, kpi, **peers).selectExpr(
+        *by, kpi, "group_size - at_or_below + 1 AS rank", *peers
     )
     return lookup(rows, ranks, [*by, kpi])
 

@@ -1,4 +1,7 @@
-"""Find the keys that hold more rows than one task should handle."""
+"""Find the keys that hold more rows than one task should handle.
+
+What is measured here only chooses between plans that give the same result.
+"""
 
 from collections.abc import Sequence
 
@@ -9,6 +12,7 @@ from finpanel.session import pin
 
 MIN_HOT_ROWS_SETTING = "spark.finpanel.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 1000
+_SAMPLED_ROWS_PER_HOT_KEY = 20
 
 MAX_PIECES = 10_000
 _PIECES_PER_SHARE = 4
@@ -26,8 +30,7 @@ def task_share(spark: SparkSession, total_rows: float) -> int:
     The share is never so small that more than ``MAX_PIECES`` keys could be hot, which makes a
     list of hot keys safe to broadcast.
     """
-    least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    return max(least, int(total_rows / min(shuffle_partitions(spark), MAX_PIECES)))
+    return max(_min_hot_rows(spark), int(total_rows / min(shuffle_partitions(spark), MAX_PIECES)))
 
 
 def piece_rows(spark: SparkSession, total_rows: float) -> int:
@@ -36,8 +39,10 @@ def piece_rows(spark: SparkSession, total_rows: float) -> int:
 
 
 def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count each key's rows as ``size``, map-side first."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS size"))
+    """Estimate each key's rows as ``size``, from a sample just large enough to show hot keys."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _min_hot_rows(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg(F.expr(f"count(*) / {fraction}D AS size"))
 
 
 def measure_skew(sizes: DataFrame) -> tuple[float, bool]:
@@ -55,3 +60,7 @@ def hot_keys(sizes: DataFrame) -> DataFrame | None:
     hot = sizes.where(f"size > {task_share(spark, total)}")
     pieces = F.expr(f"ceil(size / {piece_rows(spark, total)})")
     return F.broadcast(pin(hot.withColumn("pieces", pieces)))
+
+
+def _min_hot_rows(spark: SparkSession) -> int:
+    return max(1, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))))

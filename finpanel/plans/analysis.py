@@ -4,10 +4,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finpanel.operators.ordered import add_row_number
 from finpanel.operators.reshape import stack_labelled
+from finpanel.plans.upsert import COMPANIES, HISTORY
 from finpanel.reports.analysis import REPORTS, latest_snapshot
 from finpanel.reports.dashboard import PAGES
 from finpanel.reports.warehouse import Warehouse
+from finpanel.schemas import KEYS
 from finpanel.session import map_concurrently
 from finpanel.sources.releases import Release, latest_release, publish
 
@@ -24,10 +27,14 @@ _CONTROL_COLUMNS = {
 
 
 def open_warehouse(spark: SparkSession, location: str, year: int | None = None) -> Warehouse:
-    """Open the load job's output, or a folder with ``financial_history`` and ``company_master``."""
-    if release := latest_release(spark, location):
-        return Warehouse.from_release(release, year)
-    return Warehouse.from_folder(spark, location, year=year)
+    """Open the output of the load job or of both upsert jobs, or a folder of input tables."""
+    release = latest_release(spark, location)
+    if release is None:
+        return Warehouse.from_folder(spark, location, year=year)
+    if HISTORY in release.datasets:
+        history = add_row_number(release.read(HISTORY), KEYS, "id")
+        return Warehouse.from_history(history, release.read(COMPANIES), year=year)
+    return Warehouse.from_release(release, year)
 
 
 def register_views(warehouse: Warehouse) -> None:

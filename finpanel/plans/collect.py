@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.ingest.collection import ingest_profiles, newest_payloads
+from finpanel.ingest.collection import followed_payloads, ingest_profiles
 from finpanel.operators.reshape import stack_labelled, widen
 from finpanel.schemas import KEYS, PROFILE_DATASET, RAW_DATASETS, STATEMENT_DATASETS
 from finpanel.session import pin
@@ -28,7 +28,7 @@ def run_collect(
     ``rejected_payloads`` dataset; they never fail the run.
     """
     universe = read_table(spark, data_dir, "universe")
-    newest = newest_payloads(universe, read_table(spark, data_dir, "payloads"))
+    newest = followed_payloads(universe, read_table(spark, data_dir, "payloads"))
     inspected = pin(inspect_payloads(newest))
     entries = statement_entries(inspected, ["symbol", "kind"])
     datasets = {

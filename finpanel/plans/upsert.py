@@ -1,4 +1,7 @@
-"""The upsert jobs: merge a new collection into stored tables without losing older data."""
+"""The upsert jobs: merge a new collection into stored tables without losing older data.
+
+Run both into one location, and the analysis and dashboard jobs can read it.
+"""
 
 from collections.abc import Sequence
 
@@ -63,6 +66,8 @@ def _merge(
     quarantine: DataFrame,
 ) -> Release:
     with publish(initial.sparkSession, location) as release:
-        stored = release.previous.read(table).drop("action") if release.previous else initial
-        release.write_all({table: upsert(stored, incoming, keys), "quarantine": quarantine})
+        release.inherit()
+        stored = release.read(table).drop("action") if table in release.datasets else initial
+        merged = upsert(stored, incoming, keys)
+        release.write_all({table: merged, f"{table}_quarantine": quarantine})
     return release

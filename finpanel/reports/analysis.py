@@ -49,16 +49,13 @@ def latest_snapshot(warehouse: Warehouse, key: Sequence[str] = ("id", "symbol"))
 def sector_profitability_rank(warehouse: Warehouse) -> DataFrame:
     """Rank the latest net margins within each sector, beside the sector's mean."""
     latest = pin(warehouse.latest.select(*ROW_LABELS, "net_margin"))
-    means = latest.groupBy("sector").agg(
-        rounded_mean("net_margin", times=100).alias("sector_avg_margin_pct")
-    )
-    ranked = rank_within(latest, ["sector"], "net_margin", "sector_rank")
     return (
-        lookup(ranked, means, ["sector"])
+        rank_within(latest, ["sector"], "net_margin")
         .select(
             *("id", "symbol", "sector", "name", "year"),
             as_percent("net_margin").alias("net_margin_pct"),
-            *("sector_rank", "sector_avg_margin_pct"),
+            F.col("rank").alias("sector_rank"),
+            rounded_quotient("peer_sum * 100", "peer_count").alias("sector_avg_margin_pct"),
         )
         .orderBy(F.asc_nulls_last("sector"), "sector_rank", "id")
     )

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from finpanel.operators.joins import lookup
 from finpanel.operators.kpis import add_growth, add_ratios, company_periods
-from finpanel.operators.periods import dated, latest_year_rows
+from finpanel.operators.periods import dated, latest_year_rows, latest_years
 from finpanel.schemas import HEALTH_WEIGHTS
 from finpanel.session import pin, pin_as_table
 from finpanel.sources.releases import Release
 from finpanel.sources.tables import read_table
 
-_COMPANY_COLUMNS = ("symbol", "name", "sector", "industry")
 _REPORTED_COLUMNS = (
     *("id", "symbol", "fiscal_year", "year", "name", "sector"),
     *("revenue", "gross_margin", "debt_to_equity", *HEALTH_WEIGHTS),
@@ -82,7 +81,11 @@ class Warehouse:
     @cached_property
     def latest(self) -> DataFrame:
         """The ``periods`` in each company's own latest year, or in the chosen ``year``."""
-        return self._join_companies(self._reporting_year(self._facts))
+        if self.even or self.year is not None:
+            return self._join_companies(self._reporting_year(self._facts))
+        # Companies meet their latest year first, so that the facts are shuffled only once.
+        companies = latest_years(self._facts).join(self._companies, "symbol")
+        return lookup(self._facts, companies, ["symbol", "year"])
 
     def materialized(self) -> Warehouse:
         """Compute ``periods`` and ``latest`` once, so that many reports see one state of them."""
@@ -95,6 +98,10 @@ class Warehouse:
     def _facts(self) -> DataFrame:
         return self.financials.withColumn("year", F.expr("int(fiscal_year_int)"))
 
+    @cached_property
+    def _companies(self) -> DataFrame:
+        return self.companies.select("symbol", "name", "sector", "industry")
+
     def _reporting_year(self, rows: DataFrame) -> DataFrame:
         if self.year is not None:
             return rows.where(F.col("year") == self.year)
@@ -102,5 +109,6 @@ class Warehouse:
 
     def _join_companies(self, rows: DataFrame) -> DataFrame:
         """Join without a broadcast hint: the dimension grows with the data."""
-        companies = self.companies.select(*_COMPANY_COLUMNS)
-        return rows.join(companies, "symbol") if self.even else lookup(rows, companies, ["symbol"])
+        if self.even:
+            return rows.join(self._companies, "symbol")
+        return lookup(rows, self._companies, ["symbol"])

@@ -60,7 +60,7 @@ class Deliveries:
         """Read the non-empty ``*.csv`` files below a folder; a large file is read by many tasks.
 
         A file belongs to the dataset named last in its path, as in ``may/cash_flows.csv``, and
-        its ``file_id`` is a hash of that path.
+        its ``file_id`` is a hash of that path. A line that repeats the header is skipped.
         """
         text = (
             spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)

@@ -45,6 +45,8 @@ class Release:
 
     def read(self, dataset: str) -> DataFrame:
         """Read a dataset: Parquet with its types, CSV as text."""
+        if dataset not in self.datasets:
+            raise FileNotFoundError(f"{self.location} holds no dataset {dataset}")
         entry, folders = self.datasets[dataset], self.folders(dataset)
         schema = StructType.fromJson(entry["schema"])
         if entry["format"] == "csv":
@@ -81,6 +83,11 @@ class Draft(Release):
         if self.previous:
             self.datasets[dataset]["folders"][:0] = self.previous.datasets[dataset]["folders"]
 
+    def inherit(self) -> None:
+        """Take over the previous release's datasets, without copying, until they are rewritten."""
+        if self.previous:
+            self.datasets = self.previous.datasets | self.datasets
+
     def _register(self, dataset: str, rows: DataFrame, file_format: str) -> str:
         self.datasets[dataset] = {
             "format": file_format,

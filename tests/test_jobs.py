@@ -277,7 +277,7 @@ def test_upserts_survive_a_stop_and_change_nothing_the_second_time(
         return upsert.upsert_companies(profiles, str(tmp_path), initial)
 
     first = merge()
-    assert not first.read("quarantine").isEmpty()
+    assert not first.read(f"{table}_quarantine").isEmpty()
     assert not first.read(table).where("action = 'updated'").isEmpty()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_while_writing(patch, table)
@@ -286,3 +286,17 @@ def test_upserts_survive_a_stop_and_change_nothing_the_second_time(
     second = merge().read(table)
     assert tuples(second.select("action").distinct()) == [("kept",)]
     assert_same_rows(tuples(second.drop("action")), tuples(first.read(table).drop("action")))
+
+
+def test_reports_run_on_the_upserted_tables(spark, raw_dir, empty_dir, tmp_path):
+    raw, location = clean.read_raw_datasets(spark, raw_dir), str(tmp_path)
+    upsert.upsert_financials(raw, location, read_table(spark, empty_dir, upsert.HISTORY))
+    with pytest.raises(FileNotFoundError, match=upsert.COMPANIES):
+        analysis.open_warehouse(spark, location)
+    initial = read_table(spark, empty_dir, upsert.COMPANIES)
+    upsert.upsert_companies(raw["company_info"], location, initial)
+    latest = analysis.open_warehouse(spark, location).latest
+    assert sorted(tuples(latest.select("symbol", "sector", "revenue_growth"))) == [
+        ("NA", "Mills", 0.5),
+        ("NA ", "Mills", None),
+    ]

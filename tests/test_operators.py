@@ -66,6 +66,13 @@ def test_sliced_scans_equal_plain_windows(skewed, by):
     assert_same_rows(tuples(actual.rows), tuples(expected))
 
 
+def test_cuts_are_parsed_while_planning_and_not_for_every_row(spark):
+    rows = spark.range(500).selectExpr("id % 2 AS grp", "id")
+    groups = OrderedGroups.split(rows, ["grp"], ["id"])
+    plan = plan_of(groups.frame)
+    assert "aggregate(" in plan and "json" not in plan.lower()
+
+
 def test_even_groups_are_not_sliced(skewed):
     assert not OrderedGroups.of(skewed, ["id"], ["kpi"]).sliced
 
@@ -92,8 +99,13 @@ def test_quantile_buckets_equal_ntile(skewed, by, buckets, nulls):
 
 
 def test_ranks_equal_the_window_function(skewed):
-    expected = skewed.selectExpr("*", "rank() OVER (PARTITION BY grp ORDER BY kpi DESC NULLS LAST)")
-    assert_same_rows(tuples(rank_within(skewed, ["grp"], "kpi", "place")), tuples(expected))
+    expected = skewed.selectExpr(
+        "*",
+        "rank() OVER (PARTITION BY grp ORDER BY kpi DESC NULLS LAST)",
+        "sum(kpi) OVER (PARTITION BY grp)",
+        "count(kpi) OVER (PARTITION BY grp)",
+    )
+    assert_same_rows(tuples(rank_within(skewed, ["grp"], "kpi")), tuples(expected))
 
 
 def test_percentiles_interpolate_exactly(skewed):
@@ -126,6 +138,15 @@ def test_salted_joins_equal_plain_joins(spark, how):
     assert Counter(tuples(actual)) == Counter(tuples(expected))
 
 
+def test_copies_from_one_file_are_joined_in_many_tasks(spark):
+    copies = spark.range(4000, numPartitions=1).selectExpr("'same' AS key", "1 AS left_value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        match = small_table(spark, [("same", 2)], "key string, right_value int")
+        joined = multiplying_join([copies, match], ["key"], "full")
+        per_task = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert per_task.total() == 4000 and max(per_task.values()) < 1500
+
+
 def test_a_lookup_into_an_aggregate_lets_spark_split_the_hot_key(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 4 = 0, id, -1) AS key", "id")
     tiny_thresholds = {
