@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from finpanel.operators import kd_tree
 from finpanel.operators.joins import lookup
 from finpanel.operators.ranking import top_k_per_group
-from finpanel.operators.skew import piece_rows
+from finpanel.operators.skew import task_share
 from finpanel.session import pin
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(kd_tree)
 
 _CELL_POINTS = 20_000
+_CELLS_PER_TASK = 4
 _MAX_DEPTH = 16
 _SAMPLE_PER_CELL = 16
 
@@ -83,7 +84,7 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], k: int)
 def _fit_cells(candidates: DataFrame, axes: list[str]) -> kd_tree.Cells:
     """Lay out the cells from a bounded sample, which decides balance but never results."""
     count = candidates.count()
-    population = min(_CELL_POINTS, piece_rows(candidates.sparkSession, count))
+    population = min(_CELL_POINTS, task_share(candidates.sparkSession, count) / _CELLS_PER_TASK)
     depth = min(_MAX_DEPTH, math.ceil(math.log2(max(count / population, 1))))
     wanted = _SAMPLE_PER_CELL * 2**depth
     drawn = candidates.sample(wanted / max(count, wanted), seed=0)

@@ -15,7 +15,7 @@ _DEFAULT_MIN_HOT_ROWS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 
 MAX_PIECES = 10_000
-_PIECES_PER_SHARE = 4
+_PIECES_PER_SHARE = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -70,18 +70,12 @@ def merge_statements(
     A key found in any statement is kept, and repeated keys give one row per combination.
     """
     merged = multiplying_join(typed_statements(raw, headers), KEYS, "full")
-    return merged, rejected_rows(raw, headers)
-
-
-def with_all_measures(rows: DataFrame) -> DataFrame:
-    """Add the measures that no statement had a column for, as nulls."""
-    absent = [measure for measure in MEASURES if measure not in rows.columns]
-    return rows.selectExpr("*", *(f"double(NULL) AS {measure}" for measure in absent))
+    return _with_all_measures(merged, headers), rejected_rows(raw, headers)
 
 
 def stacked_statements(raw: RawDatasets) -> DataFrame:
     """Return the typed rows of all three statements below one another, with all measures."""
-    return with_all_measures(stack_by_name(typed_statements(raw)))
+    return _with_all_measures(stack_by_name(typed_statements(raw)), HEADERS)
 
 
 def greatest_per_period(stacked: DataFrame) -> DataFrame:
@@ -90,3 +84,10 @@ def greatest_per_period(stacked: DataFrame) -> DataFrame:
     This equals collapsing the merged statements, without forming their combinations first.
     """
     return stacked.groupBy(*KEYS).agg(*(F.expr(f"max({name}) AS {name}") for name in MEASURES))
+
+
+def _with_all_measures(rows: DataFrame, headers: HeaderMapping) -> DataFrame:
+    """Select the keys and every mapped measure, null where no statement had a column for it."""
+    measures = (measure for mapping in headers.values() for measure in mapping.values())
+    columns = (name if name in rows.columns else f"double(NULL) AS {name}" for name in measures)
+    return rows.selectExpr(*KEYS, *columns)

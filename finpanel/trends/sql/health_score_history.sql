@@ -1,9 +1,9 @@
--- uses: yearly_periods, health_weights
+-- uses: yearly_periods, weighted_kpis
 WITH points AS (
     SELECT symbol, year, 25 * weight * ntile(4) OVER (
         PARTITION BY year, weight ORDER BY kpi_value NULLS FIRST, symbol
     ) AS earned
-    FROM health_weights SEMI JOIN yearly_periods USING (id) SEMI JOIN company_master USING (symbol)
+    FROM weighted_kpis SEMI JOIN yearly_periods USING (id) SEMI JOIN company_master USING (symbol)
 ), scores AS (
     SELECT symbol, year, round(sum(earned), 1) AS score FROM points GROUP BY ALL
 )
