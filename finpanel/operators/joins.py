@@ -1,14 +1,15 @@
 """Joins that spread a hot key over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.operators.copies import COPIES, count_copies, restore_copies
 from finpanel.operators.reshape import stack_by_name
 from finpanel.operators.skew import hot_keys
-from finpanel.session import pin
+from finpanel.session import map_concurrently, pin
 
 BROADCAST_ROWS = 1_000_000
 
@@ -67,39 +68,59 @@ def joined_sizes(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     )
 
 
-def multiplying_join(
-    frames: Sequence[DataFrame], keys: Sequence[str], how: str, *, even: bool = False
-) -> DataFrame:
-    """Outer-join frames (``left`` or ``full``) in any of which a key may repeat many times.
+def join_all(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
+    """Join frames from left to right, with no regard for skew."""
+    return reduce(lambda left, right: left.join(right, list(keys), how), frames)
+
+
+def multiplying_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
+    """Outer-join frames (``left`` or ``full``) in any of which a non-null key may repeat a lot.
 
-    Adaptive execution cannot split the optional side of an outer join, so hot keys are salted
-    here: the frame with most rows of the key is dealt over the salts and the others are copied
-    to each. Keys must not be null. Pass ``even`` to skip the measuring if no key can be hot.
+    Adaptive execution cannot split the optional side of an outer join. Here the identical rows
+    of hot keys are counted instead of joined, and the differing ones are salted.
     """
-    hot = None if even else hot_keys(joined_sizes(frames, keys))
+    hot = hot_keys(joined_sizes(frames, keys))
     if hot is None:
-        return _join_all(frames, keys, how)
+        return join_all(frames, keys, how)
     ordinary, crowded = zip(*(part_hot_rows(frame, hot, keys) for frame in frames), strict=True)
+    counted = join_counted(crowded, lambda *distinct: salted_join(distinct, keys, how))
+    return join_all(ordinary, keys, how).unionByName(restore_copies(counted, "_copy").drop("_copy"))
+
+
+def join_counted(frames: Sequence[DataFrame], join: Callable[..., DataFrame]) -> DataFrame:
+    """Apply ``join`` to the frames' distinct rows, and give each result row its ``COPIES``."""
+    names = [f"{COPIES}_{index}" for index in range(len(frames))]
+    distinct = map_concurrently(frames[0].sparkSession, pin, map(count_copies, frames, names))
+    copies = F.expr(" * ".join(f"coalesce({name}, 1)" for name in names))
+    return join(*distinct).withColumn(COPIES, copies).drop(*names)
+
+
+def salted_join(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
+    """Join frames of distinct rows, spreading each hot key over several salts.
+
+    The frame with most rows of the key is dealt over the salts, and the others are copied to each.
+    """
+    hot = hot_keys(joined_sizes(frames, keys))
+    if hot is None:
+        return join_all(frames, keys, how)
     salting = hot.selectExpr(
         *keys, "array_position(counts, array_max(counts)) - 1 AS _dealt", "pieces AS _salts"
     )
-    salted = [_salt(frame, index, salting, keys) for index, frame in enumerate(crowded)]
-    dealt = [f"_dealt_{index}" for index in range(len(frames))]
+    salted = [_salt(frame, index, salting, keys) for index, frame in enumerate(frames)]
+    originals = [f"_original_{index}" for index in range(len(frames))]
     # A salt that was dealt no row holds only copies, which must not pass as unmatched rows.
-    spread = _join_all(salted, [*keys, "_salt"], how).where(" OR ".join(dealt))
-    return _join_all(ordinary, keys, how).unionByName(spread.drop("_salt", *dealt))
-
-
-def _join_all(frames: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
-    return reduce(lambda left, right: left.join(right, list(keys), how), frames)
+    joined = join_all(salted, [*keys, "_salt"], how).where(" OR ".join(originals))
+    return joined.drop("_salt", *originals)
 
 
 def _salt(frame: DataFrame, index: int, salting: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Salt by a row tag, which parts identical rows. Pinning it makes a retry deal the same way."""
-    tagged = pin(frame.withColumn("_tag", F.monotonically_increasing_id()))
-    own, every = "array(pmod(xxhash64(_tag), _salts))", "sequence(0L, _salts - 1)"
-    return lookup(tagged, salting, keys).selectExpr(
+    """Salt by a row's content, so that a retried task deals it the same way."""
+    own = f"pmod(xxhash64({', '.join(frame.columns)}), _salts)"
+    salts = f"""CASE WHEN _dealt IS NULL THEN array(0L)
+                     WHEN _dealt = {index} THEN array({own})
+                     ELSE sequence(0L, _salts - 1) END"""
+    return lookup(frame, salting, keys, "left").selectExpr(
         *frame.columns,
-        f"explode(IF(_dealt = {index}, {own}, {every})) AS _salt",
-        f"_dealt = {index} AS _dealt_{index}",
+        f"explode({salts}) AS _salt",
+        f"coalesce(_dealt = {index}, true) AS _original_{index}",
     )

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from finpanel.functions.rounding import stored_kpi
+from finpanel.operators.copies import COPIES, restore_copies
 from finpanel.operators.ordered import OrderedGroups, previous_value
 from finpanel.operators.periods import PERIOD_ORDER, dated
 from finpanel.schemas import GROWTH_RATES, RATIOS
@@ -26,7 +28,8 @@ def add_growth(
     """Add growth of revenue, net income and EPS against each company's previous row.
 
     With ``fill_forward`` a missing figure counts as unchanged: 100, null, 150 grows by null, 0
-    and 0.5. Without it, growth into or out of a missing figure is null.
+    and 0.5. Without it, growth into or out of a missing figure is null. Rows that come with
+    ``COPIES`` are restored.
     """
     scans, rates = {}, {}
     for name, measure in GROWTH_RATES.items():
@@ -38,7 +41,15 @@ def add_growth(
             scans[earlier] = previous_value(f"struct({measure})")
             current, base = measure, f"{earlier}.{measure}"
         rates[name] = rounding(f"try_divide(double({current}), double({base})) - 1")
-    return periods.scan(**scans).rows.withColumns(rates).drop(*scans)
+    rows = periods.scan(**scans).rows
+    if COPIES in rows.columns:
+        # Every copy but the first follows an identical row.
+        follows_itself = {
+            earlier: F.expr(f"IF(_copy = 0, {earlier}, coalesce({scan.value}, {earlier}))")
+            for earlier, scan in scans.items()
+        }
+        rows = restore_copies(rows, "_copy").withColumns(follows_itself).drop("_copy")
+    return rows.withColumns(rates).drop(*scans)
 
 
 def company_periods(history: DataFrame) -> OrderedGroups:

@@ -12,17 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from finpanel.functions.ordering import sort_key
+from finpanel.operators.copies import COPIES, restore_copies
 from finpanel.operators.joins import broadcast_if_small, lookup
-from finpanel.operators.skew import MAX_PIECES, key_sizes, measure_skew, piece_rows
-from finpanel.session import pin_as_table
-
-_SLICE = "_slice"
-_COPY = "_copy"
+from finpanel.operators.skew import key_sizes, measure_skew
+from finpanel.operators.slicing import SLICE, slice_at_sample
 
 
 @dataclass(frozen=True)
@@ -73,16 +70,11 @@ def _sum_until(end: str) -> str:
     return f"sum({{value}}) OVER ({{window}} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 
-def tell_copies_apart(rows: DataFrame) -> DataFrame:
-    """Pin rows with a tag that lets ``OrderedGroups.split`` cut a run of identical ones."""
-    return pin_as_table(rows.withColumn(_COPY, F.monotonically_increasing_id()))
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by the columns ``by`` and sorted by ``order`` (see ``functions.ordering``).
 
-    Rows that tie in the order must be interchangeable.
+    Rows that tie in the order stay in one slice, so count a flood of them with ``count_copies``.
     """
 
     frame: DataFrame
@@ -108,12 +100,11 @@ class OrderedGroups:
         *,
         row_count: float | None = None,
     ) -> OrderedGroups:
-        """Slice at a bounded sample of the rows. The sample decides balance, never results.
+        """Slice without measuring, for groups that are known to be large.
 
         The rows are read several times, so pin them first if they are costly to compute.
         """
-        order = [*order, _COPY] if _COPY in rows.columns else order
-        sliced, cuts = _slice_at_sample(rows, [*by, *order], row_count)
+        sliced, cuts = slice_at_sample(rows, [*by, *order], row_count)
         cut_groups = (
             rows.sparkSession.range(1, numPartitions=1)
             .select(F.inline(cuts))
@@ -126,12 +117,12 @@ class OrderedGroups:
         cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_number: str
     ) -> OrderedGroups:
         """Slice by an expression that never decreases along the order; runs no job."""
-        return cls(rows.withColumn(_SLICE, F.expr(slice_number)), by, order, sliced=True)
+        return cls(rows.withColumn(SLICE, F.expr(slice_number)), by, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop(_SLICE, _COPY)
+        return self.frame.drop(SLICE)
 
     def where(self, condition: str) -> OrderedGroups:
         """Filter the rows. They keep their slices, so a further scan needs no new shuffle."""
@@ -156,7 +147,7 @@ class OrderedGroups:
 
         ``positions`` is SQL for an array of positions from 1, and may use ``group_size``.
         """
-        window = _window(self.by, [_SLICE] if self.sliced else self.by)
+        window = _window(self.by, [SLICE] if self.sliced else self.by)
         holders = (
             self.frame.groupBy(*self._task_keys)
             .agg(F.expr("count(*) AS _size"))
@@ -179,7 +170,7 @@ class OrderedGroups:
 
     @property
     def _task_keys(self) -> list[str]:
-        return [*self.by, _SLICE] if self.sliced else list(self.by)
+        return [*self.by, SLICE] if self.sliced else list(self.by)
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice, holding what each scan takes over from the group's other slices.
@@ -190,7 +181,7 @@ class OrderedGroups:
         frame, bounded = self.frame, self.cut_groups is not None
         if bounded and self.by:
             frame = lookup(frame, F.broadcast(self.cut_groups), self.by, "left_semi")
-        order, window = sort_key(self.order), _window(self.by, [_SLICE])
+        order, window = sort_key(self.order), _window(self.by, [SLICE])
         summaries = (
             F.expr(scan.slice_summary.format(value=scan.value, order=order)).alias(name)
             for name, scan in scans.items()
@@ -214,42 +205,22 @@ def add_row_number(
 ) -> DataFrame:
     """Number all rows from 1 in ``order``: within slices, plus the sizes of the earlier slices.
 
-    If the first ``even_terms`` of a long order have no hot value, slicing reads only those.
+    Rows that come with ``COPIES`` are restored under consecutive numbers. If the first
+    ``even_terms`` of a long order have no hot value, slicing reads only those.
     """
-    order = [*order, _COPY] if _COPY in rows.columns else order
-    sliced, _ = _slice_at_sample(rows, order[:even_terms], row_count)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    weight = COPIES if COPIES in rows.columns else "1"
+    sliced, _ = slice_at_sample(rows, order[:even_terms], row_count)
+    sizes = dict(sliced.groupBy(SLICE).agg(F.expr(f"sum({weight})")).collect())
     offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    offset = f"array({', '.join(f'{earlier}L' for earlier in offsets)})[{_SLICE}]"
-    number = F.expr(f"{offset} + row_number() OVER ({_window([_SLICE], order)})")
-    return sliced.withColumn(name, number).drop(_SLICE, _COPY)
+    offset = f"array({', '.join(f'{earlier}L' for earlier in offsets)})[{SLICE}]"
+    last_number = F.expr(f"{offset} + {running_total(weight).over(_window([SLICE], order))}")
+    numbered = sliced.withColumn(name, last_number).drop(SLICE)
+    if COPIES not in rows.columns:
+        return numbered
+    restored = restore_copies(numbered, "_copy")
+    return restored.withColumn(name, F.expr(f"{name} - _copy")).drop("_copy")
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     partitioning = f"PARTITION BY {', '.join(partition)} " if partition else ""
     return f"{partitioning}ORDER BY {', '.join(order)}"
-
-
-def _slice_at_sample(
-    rows: DataFrame, order: Sequence[str], row_count: float | None
-) -> tuple[DataFrame, Column]:
-    """Return the rows with their slice, and the cuts as a constant that every retry shares."""
-    key = sort_key(order)
-    stride = piece_rows(rows.sparkSession, rows.count() if row_count is None else row_count)
-    sample = rows.sample(1 / stride, seed=0).selectExpr(f"{key} AS cut").limit(2 * MAX_PIECES)
-    text, cut_count = sample.selectExpr("to_json(collect_list(cut))", "count(*)").first()
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["cut"].dataType)))
-    return rows.withColumn(_SLICE, _cuts_up_to(cuts, cut_count, F.expr(key))), cuts
-
-
-def _cuts_up_to(cuts: Column, cut_count: int, key: Column) -> Column:
-    """Count the cuts at or before ``key`` by binary search."""
-    steps = F.lit([2**power for power in reversed(range(max(cut_count.bit_length(), 1)))])
-
-    def search(target: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= target, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return F.transform(F.array(key), search)[0]

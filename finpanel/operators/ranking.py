@@ -100,13 +100,14 @@ def quantile_buckets(
         )
     )
     common_type = dict(values.dtypes)["_value"]
-    own_keys = {name: sort_key(order(f"CAST({name} AS {common_type})")) for name in metrics}
-    bucket_columns = (
-        f"1 + size(filter(_edges_{name}, edge -> edge < {key})) AS {name}_bucket"
-        for name, key in own_keys.items()
-    )
+
+    def bucket(name: str) -> str:
+        key = sort_key(order(f"CAST({name} AS {common_type})"))
+        passed = (f"IF(get(_edges_{name}, {edge}) < {key}, 1, 0)" for edge in range(buckets - 1))
+        return f"{' + '.join(['1', *passed])} AS {name}_bucket"
+
     with_edges = lookup(rows, broadcast_if_small(edges) if by else edges, by)
-    return with_edges.selectExpr(*rows.columns, *bucket_columns)
+    return with_edges.selectExpr(*rows.columns, *map(bucket, metrics))
 
 
 def top_k_per_group(

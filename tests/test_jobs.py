@@ -8,15 +8,18 @@ from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from finpanel import definitions
 from finpanel.errors import LoadRefused, MissingColumns
+from finpanel.panel.tables import build_tables
 from finpanel.plans import analysis, clean, collect, database_load, load, refresh, upsert
 from finpanel.plans.file_import import run_file_import
 from finpanel.plans.queries import full_refresh
-from finpanel.schemas import HEADERS, STATEMENT_DATASETS
+from finpanel.schemas import HEADERS, PANEL_TYPES, STATEMENT_DATASETS
 from finpanel.sources.database import Database, embedded_database
 from finpanel.sources.deliveries import Deliveries
+from finpanel.sources.headed_csv import cast_text_columns
 from finpanel.sources.releases import Draft, current_release
 from finpanel.sources.tables import read_table, read_tables
 from tests import made_up_tables
@@ -155,6 +158,20 @@ def test_load_sets_misfits_aside_and_keeps_old_tables_unless_it_finishes(
     assert facts.count() == 3
 
 
+@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.parametrize("revenue", ["7", "id % 400"], ids=["identical", "differing"])
+def test_ids_follow_the_figures_within_a_hot_period(spark, revenue):
+    rows = spark.range(1200).selectExpr(
+        "IF(id % 2 = 0, 'HOT', string(id)) AS symbol",
+        "'2023-12-31' AS fiscal_year",
+        f"IF(id % 100 = 0, NULL, {revenue}) AS revenue",
+    )
+    facts = build_tables(cast_text_columns(rows, PANEL_TYPES)).financials
+    expected = tuples(rows.orderBy("symbol", F.asc_nulls_last("revenue")).drop("fiscal_year"))
+    numbered = [(number, *row) for number, row in enumerate(expected, 1)]
+    assert sorted(tuples(facts.select("id", "symbol", "revenue"))) == numbered
+
+
 def test_load_refuses_a_file_that_is_no_panel(spark, raw_dir, tmp_path):
     with pytest.raises(MissingColumns, match="fiscal_year"):
         load.run_load(spark, f"{raw_dir}/company_info.csv", str(tmp_path))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from finpanel.operators import ordered
 from finpanel.operators.clipping import clipped_means
 from finpanel.operators.components import connected_components, link_by_shared_key
+from finpanel.operators.copies import count_copies
 from finpanel.operators.joins import broadcast_if_small, lookup, multiplying_join
 from finpanel.operators.kpis import add_growth
 from finpanel.operators.neighbours import nearest_neighbours
-from finpanel.operators.ordered import OrderedGroups, tell_copies_apart
+from finpanel.operators.ordered import OrderedGroups
 from finpanel.operators.ranking import percentiles, quantile_buckets, rank_within
 from finpanel.operators.reshape import small_table, stack_by_name, widen
 from tests.support import assert_same_rows, plan_of, settings, tuples
@@ -66,23 +67,25 @@ def test_sliced_scans_equal_plain_windows(skewed, by):
     assert_same_rows(tuples(actual.rows), tuples(expected))
 
 
-def test_cuts_are_parsed_while_planning_and_not_for_every_row(spark):
+def test_slicing_runs_in_generated_code_against_constant_cuts(spark):
     rows = spark.range(500).selectExpr("id % 2 AS grp", "id")
     groups = OrderedGroups.split(rows, ["grp"], ["id"])
     plan = plan_of(groups.frame)
-    assert "aggregate(" in plan and "json" not in plan.lower()
+    assert "json" not in plan.lower()
+    assert all("*(1)" in operator for operator in plan.splitlines())
 
 
 def test_even_groups_are_not_sliced(skewed):
     assert not OrderedGroups.of(skewed, ["id"], ["kpi"]).sliced
 
 
-def test_identical_rows_are_spread_over_slices_and_numbered_without_gaps(spark):
-    copies = tell_copies_apart(spark.range(2000).selectExpr("'same' AS value"))
-    groups = OrderedGroups.split(copies, [], ["value"])
-    assert max(size for _, size in tuples(groups.frame.groupBy("_slice").count())) < 500
-    places = ordered.add_row_number(copies, ["value"], "place").select("place")
-    assert sorted(tuples(places)) == [(place,) for place in range(1, 2001)]
+def test_counted_copies_are_numbered_without_gaps_and_restored_in_many_tasks(spark):
+    rows = spark.range(2000).selectExpr("IF(id BETWEEN 100 AND 1899, 100, id DIV 2) AS value")
+    numbered = ordered.add_row_number(count_copies(rows), ["value"], "place")
+    found = sorted(tuples(numbered.select("place", "value", F.spark_partition_id())))
+    values = sorted(value for (value,) in tuples(rows))
+    assert [row[:2] for row in found] == list(enumerate(values, 1))
+    assert max(Counter(task for *_, task in found).values()) < 500
 
 
 @pytest.mark.parametrize(("by", "buckets", "nulls"), [([], 4, "LAST"), (["grp"], 7, "FIRST")])
