@@ -36,7 +36,7 @@ def rank_within(rows: DataFrame, by: Sequence[str], kpi: str) -> DataFrame:
     ranks = value_counts(rows, by, kpi, **peers).selectExpr(
         *by, kpi, "group_size - at_or_below + 1 AS rank", *peers
     )
-    return lookup(rows, ranks, [*by, kpi])
+    return lookup(rows, broadcast_if_small(ranks), [*by, kpi])
 
 
 def percentiles(
