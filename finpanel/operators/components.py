@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.operators.joins import lookup, with_group_aggregate
-from finpanel.session import pin
+from finpanel.session import Store, pin
 
 
 def link_by_shared_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
@@ -25,14 +25,14 @@ def link_by_shared_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFr
     return lookup(members, shared, key).where("node > parent").select("node", "parent").distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = pin) -> DataFrame:
     """Rewire links from a ``node`` to a lesser ``parent`` until each parent is a component's least.
 
-    The least nodes themselves have no row in the result.
+    The least nodes themselves have no row in the result. ``store`` keeps each step's links.
     """
-    links = pin(links)
+    links = store(links)
     while not _only_stars(links):
-        links = pin(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     return links
 
 

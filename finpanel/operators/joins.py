@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from finpanel.operators.copies import COPIES, count_copies, restore_copies
 from finpanel.operators.reshape import stack_by_name
 from finpanel.operators.skew import hot_keys
-from finpanel.session import map_concurrently, pin
+from finpanel.session import Store, map_concurrently, pin, pin_measured
 
 BROADCAST_ROWS = 1_000_000
 
@@ -40,12 +40,12 @@ def with_group_aggregate(
     return lookup(rows, broadcast_if_small(groups) if few_groups else groups, by)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    table: DataFrame, max_rows: int = BROADCAST_ROWS, store: Store = pin
+) -> DataFrame:
     """Compute a table of narrow rows, and mark it for broadcast only if it has few of them."""
-    table = pin(table)
-    # One task counts and stops as soon as it is past the bound.
-    is_small = table.coalesce(1).limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(table) if is_small else table
+    table, count = pin_measured(table, store=store)
+    return F.broadcast(table) if count <= max_rows else table
 
 
 def part_hot_rows(

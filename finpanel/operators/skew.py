@@ -38,9 +38,14 @@ def piece_rows(spark: SparkSession, total_rows: float) -> int:
     return max(task_share(spark, total_rows) // _PIECES_PER_SHARE, int(total_rows / MAX_PIECES) + 1)
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """Return a share of the rows that is just large enough to show every hot key."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _min_hot_rows(spark))
+
+
 def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Estimate each key's rows as ``size``, from a sample just large enough to show hot keys."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _min_hot_rows(rows.sparkSession))
+    """Estimate each key's rows as ``size``, from a sample."""
+    fraction = sample_fraction(rows.sparkSession)
     sample = rows.select(*keys).sample(fraction, seed=0)
     return sample.groupBy(*keys).agg(F.expr(f"count(*) / {fraction}D AS size"))
 

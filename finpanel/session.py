@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+Store = Callable[[DataFrame], DataFrame]
+
 CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
@@ -64,10 +68,35 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_as_table(rows: DataFrame) -> DataFrame:
     """Like ``pin``, as Parquet: for large, wide rows of which each reader needs a few columns."""
-    spark = rows.sparkSession
-    location = scratch_location(spark, "pinned")
+    return _write_and_reread(rows, scratch_location(rows.sparkSession, "pinned"))
+
+
+def pin_measured(
+    rows: DataFrame, aggregate: str = "count(*)", store: Store = pin
+) -> tuple[DataFrame, Any]:
+    """Pin rows with ``store``, and take an aggregate of them from that same pass."""
+    seen = Observation()
+    table = store(rows.observe(seen, F.expr(aggregate).alias("value")))
+    return table, seen.get["value"]
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like ``pin_as_table`` whose tables are freed when the block ends.
+
+    They lie in a folder of a fresh name that the block itself creates, and only that is removed.
+    """
+    folder = scratch_location(spark, "scratch")
+    try:
+        yield lambda rows: _write_and_reread(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_reread(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def map_concurrently(
