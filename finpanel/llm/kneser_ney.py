@@ -8,7 +8,11 @@ For class c, with n the bigram counts and m the continuation counts (distinct pr
 ``own`` is the count less a discount for an expression that sets the classes apart, and zero for a
 rare or indifferent one. ``rest`` is the mass that this leaves, and ``P_shared`` pools the counts
 that both classes give up. Chance differences between two samples thus cancel in the likelihood
-ratio instead of drowning it. Arrays with two columns hold the ordinary class first.
+ratio instead of drowning it.
+
+A bigram has a count of its own only if its second token sets the classes apart too. Copies of one
+text inflate bigram counts but not continuation counts, so this keeps the harmless phrases of a much
+copied text from being blamed. Arrays with two columns hold the ordinary class first.
 """
 
 import re
@@ -90,6 +94,7 @@ def smooth(pairs: pd.DataFrame, tokens: pd.DataFrame, types: tuple[int, int]) ->
     rest = 1 - own.sum(axis=0) / types
     unigram = own / types + rest * shared
 
+    pairs = pairs[np.isin(pairs.index.to_numpy() & TOKEN_MASK, tokens.index[telling])]
     first = tokens.index.get_indexer(pairs.index.to_numpy() >> TOKEN_BITS)
     second = tokens.index.get_indexer(pairs.index.to_numpy() & TOKEN_MASK)
     direct = _discounted(_by_class(pairs, "count")) / _by_class(tokens, "context")[first].clip(1)
