@@ -24,7 +24,8 @@ _ENCODINGS = {
     "base62": ("[0-9A-Za-z]+", digits + ascii_uppercase + ascii_lowercase),
     "base64": (".*", "+/" + digits + ascii_uppercase + ascii_lowercase),
 }
-_SYMBOL_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/]")
+# The two signs of base64 are too rare for a chi-squared cell of their own.
+_SYMBOL_CLASSES = ("[0-9+/]", "[A-Z]", "[a-z]")
 _LEAST_CHANCE = "1e-60D"
 
 
