@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from finpanel.llm.logistic import fit_log_odds, fit_logistic, sigmoid
 from finpanel.llm.text_features import FEATURE_COUNT, text_features
 from finpanel.llm.texts import map_texts
+from finpanel.operators.reshape import small_table
 from finpanel.session import pin_as_table
 
 _FEATURES = [f"feature_{index}" for index in range(FEATURE_COUNT)]
@@ -57,20 +58,16 @@ def pairs_from_labels(labels: DataFrame, max_rows: int = 20_000, rivals: int = 3
     At most ``max_rows`` of each label are drawn, by a hash of their id, and each of the larger
     side meets ``rivals`` of the other. Null ids and other labels are ignored.
     """
-
-    def draw(label: int) -> np.ndarray:
-        ids = labels.where(f"label = {label} AND doc_id IS NOT NULL").select("doc_id")
-        drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-        return drawn.toArrow()["doc_id"].to_numpy().astype(np.int64)
-
-    good, bad = draw(1), draw(0)
-    turns = np.arange(max(len(good), len(bad)) if len(good) and len(bad) else 0)
-    pairs = [
-        (int(good[turn % len(good)]), int(bad[(turn + shift) % len(bad)]))
+    good, bad = (
+        _draw(labels.where(f"label = {label}").select("doc_id"), max_rows)[:, 0] for label in (1, 0)
+    )
+    turns = range(max(len(good), len(bad)) if len(good) and len(bad) else 0)
+    pairs = (
+        (good[turn % len(good)], bad[(turn + shift) % len(bad)])
         for shift in range(rivals)
         for turn in turns
-    ]
-    return labels.sparkSession.createDataFrame(pairs, "better_id long, worse_id long")
+    )
+    return small_table(labels.sparkSession, pairs, "better_id long, worse_id long")
 
 
 def fit_ranker(features: DataFrame, pairs: DataFrame, max_pairs: int = 100_000) -> Ranker:
@@ -79,16 +76,12 @@ def fit_ranker(features: DataFrame, pairs: DataFrame, max_pairs: int = 100_000)
     An id that several rows share stands for their mean. Pairs with an unknown id are ignored, and
     without any pair all documents tie.
     """
-    ids = ("better_id", "worse_id")
-    drawn = pairs.select(*ids).dropna().orderBy(F.xxhash64(*ids), *ids).limit(max_pairs)
-    drawn = drawn.toArrow().to_pandas()
-    wanted = features.sparkSession.createDataFrame(
-        np.unique(drawn.to_numpy(np.int64)).reshape(-1, 1).tolist(), "doc_id long"
-    )
+    drawn = _draw(pairs.select("better_id", "worse_id"), max_pairs)
+    wanted = small_table(features.sparkSession, np.unique(drawn)[:, None], "doc_id long")
     means = (F.avg(name).alias(name) for name in _FEATURES)
     known = features.join(F.broadcast(wanted), "doc_id").groupBy("doc_id").agg(*means)
     known = known.toArrow().to_pandas().set_index("doc_id")
-    better, worse = (known.reindex(drawn[name]).to_numpy(float) for name in ids)
+    better, worse = (known.reindex(ids).to_numpy(float) for ids in drawn.T)
     differences = (better - worse)[~np.isnan(better - worse).any(axis=1)]
     wins = np.ones(len(differences))
     penalty = _PENALTY_PER_PAIR * max(len(differences), 1)
@@ -125,6 +118,15 @@ def grade(
     return scored.withColumn("kept", F.col("score") >= pass_mark)
 
 
+def _draw(ids: DataFrame, count: int) -> np.ndarray:
+    """Return the ``count`` rows of ids that have the least hashes and no null."""
+    ranked = ids.dropna().withColumn("chance", F.xxhash64(*ids.columns) / 2.0**64 + 0.5)
+    # Tasks pass on only the rows that can be among them, so no step grows with the table.
+    likely = ranked.where(F.col("chance") * ranked.count() <= 2 * count + 100)
+    drawn = likely.orderBy("chance", *ids.columns).limit(count).drop("chance")
+    return drawn.toArrow().to_pandas().to_numpy(np.int64)
+
+
 def _histogram(ranked: DataFrame, *counts: str) -> np.ndarray:
     """Return the distinct strengths in order, and under them each of the ``counts``."""
     bins = ranked.groupBy("strength").agg(*map(F.expr, counts)).toArrow().sort_by("strength")

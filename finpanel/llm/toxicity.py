@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from finpanel.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, ClassModels, bigrams, smooth
 from finpanel.llm.logistic import fit_log_odds
-from finpanel.llm.texts import distinct_per_row, map_texts, slices
+from finpanel.llm.texts import distinct_per_row, slices
 from finpanel.operators.joins import broadcast_if_small
 from finpanel.session import scratch_tables
 
@@ -47,7 +47,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rare_share: float = 1e-6) -
         )
         examples = examples.select("label", "text")
         classes = _fit_classes(store(_count_bigrams(examples)), rare_share)
-        return ToxicityModel(classes, *_calibrate(_compare(examples, classes)))
+        return ToxicityModel(classes, *_calibrate(examples, classes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -55,13 +55,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Whole texts are scored. A null or empty text scores like one without any telling expression.
     """
-    return _compare(docs.select("doc_id", "text"), model.classes).withColumn("score", _score(model))
+    compared = docs.select("doc_id", _log_ratio(docs, model.classes))
+    return compared.withColumn("score", _score(model, F.col("log_ratio")))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Keep the rows that score below ``threshold``, with all their columns as they are."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return _compare(rows, model.classes).where(_score(model) < threshold).select("row.*")
+    return docs.where(_score(model, _log_ratio(docs, model.classes)) < threshold)
 
 
 def _count_bigrams(examples: DataFrame) -> DataFrame:
@@ -119,25 +119,30 @@ def _is_telling(name: str, totals: Sequence[int]) -> Column:
     return is_wide & (2 * sum(terms) >= _MIN_G_STATISTIC)
 
 
-def _compare(rows: DataFrame, classes: ClassModels) -> DataFrame:
-    shipped = rows.sparkSession.sparkContext.broadcast(vars(classes))
-    return map_texts(
-        rows, lambda texts: [ClassModels(**shipped.value).mean_log_ratio(texts)], "log_ratio double"
-    )
+def _log_ratio(docs: DataFrame, classes: ClassModels) -> Column:
+    shipped = docs.sparkSession.sparkContext.broadcast(vars(classes))
+
+    @F.arrow_udf("double")
+    def compare(texts: pa.Array) -> pa.Array:
+        models, batch = ClassModels(**shipped.value), pa.record_batch({"text": texts.fill_null("")})
+        ratios = (models.mean_log_ratio(part["text"]) for part in slices([batch]))
+        return pa.array(np.concatenate([np.empty(0), *ratios]))
 
+    return compare("text").alias("log_ratio")
 
-def _evidence() -> Column:
+
+def _evidence(log_ratio: Column) -> Column:
     """Damp the extreme ratios of very short texts, so that they cannot steer the calibration."""
-    return F.asinh(F.col("log_ratio") / _LOG_RATIO_UNIT)
+    return F.asinh(log_ratio / _LOG_RATIO_UNIT)
 
 
-def _calibrate(compared: DataFrame) -> tuple[float, float]:
+def _calibrate(examples: DataFrame, classes: ClassModels) -> tuple[float, float]:
     """Fit the log-odds on a histogram, which has a few thousand bins at most."""
-    bins = compared.groupBy(F.round(_evidence(), 2)).agg(
-        F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")
-    )
+    evidence = F.round(_evidence(_log_ratio(examples, classes)), 2).alias("evidence")
+    counts = F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")
+    bins = examples.select("label", evidence).groupBy("evidence").agg(*counts)
     return fit_log_odds(*np.array(sorted(bins.collect()), float).reshape(-1, 3).T)
 
 
-def _score(model: ToxicityModel) -> Column:
-    return 1 / (1 + F.exp(-(model.slope * _evidence() + model.intercept)))
+def _score(model: ToxicityModel, log_ratio: Column) -> Column:
+    return 1 / (1 + F.exp(-(model.slope * _evidence(log_ratio) + model.intercept)))

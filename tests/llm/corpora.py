@@ -49,7 +49,7 @@ ODD_ROWS = [
     (5, prose(80, "second under one id"), "de", "web"),
     (None, prose(80, "repeated"), "en", "books"),
     (None, "one", None, "books"),
-    (-(2**63), "\U0001f3ed É   x\x00y", "fr", "books"),
+    (-(2**63), "\U0001f3ed\N{NO-BREAK SPACE}É \N{EM SPACE} x\x00y", "fr", "books"),
     (2**63 - 1, LONG_TEXT, "en", "books"),
 ]
 

@@ -29,7 +29,7 @@ def plain_counts(text):
 
 def test_counts_match_plain_python_without_leaving_the_jvm(spark):
     rng = random.Random(3)
-    parts = ["a", "b", "ab", "#", "\U0001f3ed", " ", " ", " ", "\n", "\r\n", "\v", " ", " "]
+    parts = ["a", "b", "ab", "#", "\U0001f3ed", " ", " ", " ", "\n", "\r\n", "\v", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(500)]
     texts += ["a a a", "a a a a", "ab c d a bc d", "x y z x y z"]
     statistics = text_statistics(corpus(spark, texts).repartition(2))
