@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from finpanel.models.features import PROFILE_KPIS, company_profiles, fit_scaling, standardize
 from finpanel.operators.reshape import small_table
-from finpanel.session import map_concurrently, pin
+from finpanel.session import map_concurrently, pin_measured
 from finpanel.sources.releases import Release, publish
 
 MEMBERS = "members"
 
 Centres = list[tuple[float, ...]]
 
-_SEED_POINTS = 200_000
-_MAX_REFINEMENTS = 100
 _SETTLED_SHARE = 0.005
 
 
@@ -24,8 +22,8 @@ def cluster_companies(
 ) -> Release:
     """Publish k-means ``members`` with the ``scaling`` and ``centres`` that place new companies.
 
-    Restarts compete on a sample of the distinct profiles. Only the winner is refined on all
-    companies, until hardly any would change cluster.
+    Restarts compete on all distinct profiles, weighted by their companies. The winner is refined
+    until hardly any company would change cluster, and no cluster is left empty.
     """
     spark = history.sparkSession
     profiles = company_profiles(history)
@@ -59,19 +57,13 @@ def assign_clusters(history: DataFrame, release: Release) -> DataFrame:
 
 
 def _seed_centres(points: DataFrame, clusters: int, restarts: int) -> Centres:
-    spots = points.groupBy(F.array(*PROFILE_KPIS).alias("features")).count()
-    spot_count = spots.count()
-    if spot_count <= clusters:
+    spots, count = pin_measured(points.groupBy(F.array(*PROFILE_KPIS).alias("features")).count())
+    if count <= clusters:
         return sorted(tuple(spot.features) for spot in spots.collect())
-    stride = spot_count // _SEED_POINTS + 1
-    # A profile that many companies share is always drawn; any other stands for those left out.
-    sample = pin(spots.where(f"rand(0) * {stride} < count")).select(
-        array_to_vector("features").alias("features"),
-        F.expr(f"greatest(count, {stride}) AS weight"),
-    )
+    weighted = spots.withColumn("features", array_to_vector("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, weightCol="weight").fit(sample)
+        return KMeans(k=clusters, seed=seed, initSteps=clusters, weightCol="count").fit(weighted)
 
     models = map_concurrently(points.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -79,18 +71,29 @@ def _seed_centres(points: DataFrame, clusters: int, restarts: int) -> Centres:
 
 
 def _refine(points: DataFrame, centres: Centres) -> tuple[DataFrame, Centres]:
-    """Run Lloyd steps; return the members and the centres that are exactly their means."""
-    means, _ = _step(points, centres, centres)
-    for _ in range(_MAX_REFINEMENTS):
-        next_means, moving_share = _step(points, means, centres)
-        if moving_share <= _SETTLED_SHARE:
-            break
-        centres, means = means, next_means
-    return _members(points, centres, means), means
+    """Run Lloyd steps; return the members and the centres that are exactly their means.
+
+    A cluster that empties restarts at the worst-served point. Every step lowers the sum of squared
+    distances, so the loop ends.
+    """
+    wanted, earlier = len(centres), None
+    while True:
+        means, moving_share = _step(points, centres, earlier or centres)
+        if len(means) < wanted:
+            earlier, centres = None, [*means, _farthest(points, means)]
+        elif earlier is not None and moving_share <= _SETTLED_SHARE:
+            return _members(points, earlier, centres), centres
+        else:
+            earlier, centres = centres, means
+
+
+def _farthest(points: DataFrame, centres: Centres) -> tuple[float, ...]:
+    gap = F.array_min(_distances(centres))
+    return tuple(points.agg(F.max(F.struct(gap, *PROFILE_KPIS))).first()[0][1:])
 
 
 def _step(points: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
-    """Return the means around ``centres``, and the share of points that changed cluster."""
+    """Return the means of the clusters that have members, and the share of points that moved."""
     groups = (
         points.withColumns({"cluster": _nearest(centres), "earlier": _nearest(earlier)})
         .groupBy("cluster")

@@ -1,22 +1,23 @@
 """Suggest sectors from financial ratios, so that unlabelled companies can join peer groups."""
 
 import logging
+import math
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.operators.joins import lookup
 from finpanel.operators.reshape import stack_by_name
-from finpanel.session import map_concurrently, pin
+from finpanel.session import map_concurrently, pin, pin_measured
 from finpanel.sources.releases import Release, publish
 
 log = logging.getLogger(__name__)
 
 SUGGESTIONS, QUALITY = "suggestions", "quality"
 
-# The model's size must not grow with stray spellings, so only the commonest labels are suggested.
-MAX_SECTORS = 200
+_SECTORS_PER_PASS = 10_000
+_ADDED_VARIANCE = 1e-4
 
 # Cost structure, capital intensity and financing tell sectors apart better than size does.
 _TRAITS = (
@@ -36,8 +37,9 @@ def suggest_sectors(
 ) -> Release:
     """Publish a predicted sector for every company with figures, and the accuracy on known ones.
 
-    Companies are dealt into folds, and each fold is predicted by a multinomial logistic model of
-    the others. No model sees a label that it is graded on.
+    Companies are dealt into folds, and each fold is predicted by a linear discriminant of the
+    others, so no model sees a label that it is graded on. The model is one row of aggregates per
+    label, which suits any number of labels.
     """
     spark = history.sparkSession
     examples = pin(_company_traits(history, companies))
@@ -83,19 +85,52 @@ def _with_fold(examples: DataFrame, folds: int) -> DataFrame:
     symbol = F.col("symbol")
     by_hash = F.pmod(F.xxhash64(symbol), F.lit(folds))
     fold = F.when(symbol == first, 0).when(symbol == last, 1).otherwise(by_hash)
-    return examples.withColumns({"fold": fold, "features": array_to_vector("traits")})
+    return examples.withColumn("fold", fold)
 
 
 def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     in_fold = F.col("fold") == fold
     training, held_out = examples.where(~in_fold).dropna(), examples.where(in_fold)
-    sizes = training.groupBy("known_sector").count().orderBy(F.desc("count"), "known_sector")
-    names = [name for name, _ in sizes.take(MAX_SECTORS)]
-    if not names:
+    centre = ", ".join(f"avg(traits[{i}])" for i in range(2 * len(_TRAITS)))
+    sectors, count = pin_measured(
+        training.groupBy("known_sector").agg(
+            F.expr("count(*) AS size"), F.expr(f"array({centre}) AS traits")
+        )
+    )
+    if not count:
         return held_out.selectExpr("symbol", "known_sector", "string(NULL) AS predicted_sector")
-    sectors = F.lit(names)
-    labelled = training.withColumn("label", F.array_position(sectors, F.col("known_sector")) - 1)
-    learner = LogisticRegression(family="multinomial", regParam=0.002, maxIter=25)
-    predicted = learner.fit(labelled.where("label >= 0")).transform(held_out)
-    suggestion = F.get(sectors, F.expr("int(prediction)")).alias("predicted_sector")
-    return predicted.select("symbol", "known_sector", suggestion)
+    rules = _discriminants(training, sectors)
+    scored = held_out.withColumn("best", F.lit(None))
+    passes = math.ceil(count / _SECTORS_PER_PASS)
+    for number in range(passes):
+        block = rules.where(f"pmod(xxhash64(sector), {passes}) = {number}")
+        block = block.selectExpr("collect_list(struct(*)) AS rules")
+        scores = f"transform(rules, r -> struct({_dot('traits', 'r.weights')} + r.bias, r.sector))"
+        best = F.expr(f"greatest(best, array_max({scores}))")
+        scored = lookup(scored, block, []).withColumn("best", best).drop("rules")
+    return scored.selectExpr("symbol", "known_sector", "best.sector AS predicted_sector")
+
+
+def _discriminants(training: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Give each sector the ``weights`` and ``bias`` of its score, under one shared covariance."""
+    within = _mean_products(training, F.lit(1)) - _mean_products(sectors, F.col("size"))
+    precision = np.linalg.inv(within + _ADDED_VARIANCE * np.eye(len(within)))
+    weights = F.expr(f"transform(precision, line -> {_dot('line', 'traits')})")
+    return (
+        sectors.withColumn("precision", F.array(*map(F.lit, precision)))
+        .withColumn("weights", weights)
+        .selectExpr(
+            "known_sector AS sector", "weights", f"ln(size) - {_dot('traits', 'weights')} / 2 AS bias"
+        )
+    )
+
+
+def _mean_products(rows: DataFrame, weight: Column) -> np.ndarray:
+    """Return the weighted mean of each trait times each other one."""
+    lines = rows.select(weight.alias("weight"), "traits", F.posexplode("traits"))
+    means = (f"sum(weight * col * traits[{i}]) / sum(weight)" for i in range(2 * len(_TRAITS)))
+    return np.array(sorted(lines.groupBy("pos").agg(*map(F.expr, means)).collect()))[:, 1:]
+
+
+def _dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (a, b) -> a + b)"

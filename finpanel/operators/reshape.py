@@ -18,7 +18,7 @@ def stack_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """Union frames by column name behind a first column ``label`` that holds their keys."""
     return stack_by_name(
         frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()
@@ -42,6 +42,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
+def quoted(name: str) -> str:
+    """Spell a column name so that Spark takes it as it is, with any dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``MissingColumns`` unless the frame has all these columns, spelled exactly so."""
     if missing := [name for name in names if name not in rows.columns]:
@@ -59,12 +64,24 @@ def select_exact(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
 def widen(
     rows: DataFrame, keys: Sequence[str], name: str, value: str, names: Sequence[str]
 ) -> DataFrame:
-    """Pivot long rows into one column per entry of ``names``, each under its exact spelling."""
-    position = F.array_position(F.lit(list(names)).cast("array<string>"), F.col(name))
-    cells = [F.expr(f"max(IF(_position = {i + 1}, {value}, NULL))") for i in range(len(names))]
-    if not cells:
-        return rows.select(*keys).distinct()
-    return rows.withColumn("_position", position).groupBy(*keys).agg(*cells).toDF(*keys, *names)
+    """Pivot long rows into one column per entry of ``names``, each under its exact spelling.
+
+    Of a key's values under one name the greatest counts. They are gathered and laid out in a single
+    sweep, so the work is that of the long rows plus the wide ones, however many names there are.
+    """
+    positions = small_table(rows.sparkSession, enumerate(names), f"_position int, {name} string")
+    entries = f"sort_array(collect_list(struct(_position, {value})) FILTER (WHERE _position >= 0))"
+    gap = "entry._position - coalesce(get(_entries, i - 1)._position, -1) - 1"
+    cell = f"IF(get(_entries, i + 1)._position = entry._position, array(), array(entry.{value}))"
+    cells = f"transform(_entries, (entry, i) -> array_repeat(NULL, {gap}) || {cell})"
+    gathered = (
+        rows.join(F.broadcast(positions), name, "left")
+        .groupBy(*keys)
+        .agg(F.expr(f"{entries} AS _entries"))
+    )
+    laid_out = evaluate_once(gathered, _cells=F.expr(f"flatten({cells})"))
+    columns = (f"get(_cells, {i}) AS _{i}" for i in range(len(names)))
+    return laid_out.selectExpr(*keys, *columns).toDF(*keys, *names)
 
 
 def last_row(

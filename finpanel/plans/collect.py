@@ -16,8 +16,6 @@ from finpanel.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-MAX_METRICS = 10_000
-
 
 def run_collect(
     spark: SparkSession, data_dir: str, output: str, tags: Mapping[str, object] | None = None
@@ -64,9 +62,7 @@ def describe_raw_datasets(release: Release) -> DataFrame:
 
 
 def _metrics_by_kind(entries: DataFrame) -> dict[str, list[str]]:
-    found = entries.select("kind", "metric").distinct().limit(MAX_METRICS + 1).collect()
-    if len(found) > MAX_METRICS:
-        raise ValueError(f"more than {MAX_METRICS} distinct metrics cannot be laid out as columns")
+    found = entries.select("kind", "metric").distinct().collect()
     return {
         kind: sorted(row.metric for row in found if row.kind == kind) for kind in STATEMENT_DATASETS
     }
