@@ -19,14 +19,21 @@ def _share(part: str, whole: str) -> str:
 
 
 # Sizes reveal slips of unit or sign, ratios reveal single wrong figures, and the two gaps are
-# accounting identities that should be close to zero.
+# accounting identities that should be close to zero. Each of the sixteen measures has a signal.
 SIGNALS = {
     "revenue_size": _signed_log("revenue"),
     "asset_size": _signed_log("total_assets"),
     "gross_margin": _share("gross_profit", "revenue"),
     "operating_margin": _share("operating_income", "revenue"),
     "net_margin": _share("net_income", "revenue"),
+    "ebitda_margin": _share("ebitda", "revenue"),
+    "implied_share_count": _signed_log("try_divide(net_income, double(eps))"),
     "cash_flow_margin": _share("operating_cashflow", "revenue"),
+    "free_cash_flow_margin": _share("free_cashflow", "revenue"),
+    "capex_share": _share("capex", "revenue"),
+    "equity_share": _share("equity", "total_assets"),
+    "current_asset_share": _share("current_assets", "total_assets"),
+    "current_liability_share": _share("current_liabilities", "total_assets"),
     "debt_to_assets": _share("total_liabilities", "total_assets"),
     "long_term_debt_share": _share("long_term_debt", "total_assets"),
     "cash_share": _share("cash", "total_assets"),

@@ -3,9 +3,14 @@
 Reported figures never change. A missing one takes the first estimate that is available:
 
 ``identity``   from the same row: assets = liabilities + equity, free = operating cash flow + capex
-``same_year``  from the company's other rows of that year, which rejoins split statements
+``same_year``  a balance from the company's other rows of that year, which rejoins split statements
 ``own_years``  its share of a base figure, interpolated between the company's nearest years
-``peers``      the sector's median share of that base figure, or else the market's
+``peers``      the sector's median share of that base figure
+
+Three things are never done. A flow, such as revenue, is not filled where the period already has it
+in another row, so no total counts it twice. An item that does not apply, such as a lender's current
+assets, stays null. And no estimate breaks an accounting rule: it is moved within the rule's bound,
+or else withdrawn.
 """
 
 from pyspark.sql import DataFrame
@@ -14,17 +19,30 @@ from pyspark.sql import functions as F
 from finpanel.functions.rounding import safe_ratio
 from finpanel.operators.joins import broadcast_if_small, lookup
 from finpanel.operators.periods import BY_YEAR
+from finpanel.quality.accounting import is_in_broken_rule
 from finpanel.schemas import HEADERS, KEYS, MEASURE_TYPES, MEASURES
 from finpanel.session import pin_as_table
 
 _IDENTITIES = {
-    "total_assets": "double(total_liabilities) + equity",
-    "total_liabilities": "double(total_assets) - equity",
-    "equity": "double(total_assets) - total_liabilities",
-    "operating_cashflow": "double(free_cashflow) - capex",
-    "free_cashflow": "double(operating_cashflow) + capex",
-    "capex": "double(free_cashflow) - operating_cashflow",
+    "total_assets": ("total_liabilities", "+", "equity"),
+    "total_liabilities": ("total_assets", "-", "equity"),
+    "equity": ("total_assets", "-", "total_liabilities"),
+    "operating_cashflow": ("free_cashflow", "-", "capex"),
+    "free_cashflow": ("operating_cashflow", "+", "capex"),
+    "capex": ("free_cashflow", "-", "operating_cashflow"),
+}
+# Each part and the whole that it cannot exceed.
+_WHOLES = {
+    "gross_profit": "revenue",
+    "current_assets": "total_assets",
+    "current_liabilities": "total_liabilities",
+    "cash": "current_assets",
 }
+_STATEMENTS = {measure: name for name, headers in HEADERS.items() for measure in headers.values()}
+_FLOWS = [measure for measure in MEASURES if _STATEMENTS[measure] != "balance_sheets"]
+
+_SPLIT_DAYS = 7
+_FILINGS_THAT_SHOW_A_HABIT = 2
 
 # The figure that each measure is taken as a share of. The two sizes stand on each other.
 _SIZES = ("revenue", "total_assets")
@@ -44,49 +62,83 @@ def fill_missing_measures(history: DataFrame, companies: DataFrame) -> DataFrame
 
     The result has the history's columns and types, so the reports can read it in its place.
     """
-    rows = history.selectExpr(
-        "*",
-        "year(fiscal_year) AS year",
-        *(f"{formula} AS implied_{measure}" for measure, formula in _IDENTITIES.items()),
-    )
+    flow_count = " + ".join(f"int({measure} IS NOT NULL)" for measure in _FLOWS)
+    rows = history.selectExpr("*", "year(fiscal_year) AS year", f"{flow_count} AS flow_count")
     sector_labels = companies.select("symbol", "sector")
     years = pin_as_table(_company_years(rows).join(sector_labels, "symbol", "left"))
-    medians = ", ".join(f"percentile_approx(share_{m}, 0.5) AS {m}" for m in _COMPARABLE)
-    sectors = years.groupBy("sector").agg(F.expr(f"struct({medians}) AS sector_share"))
-    market = years.selectExpr(f"struct({medians}) AS market_share")
     has_gap = F.expr(" OR ".join(f"{measure} IS NULL" for measure in MEASURES))
-    rows = lookup(rows.where(has_gap), years, ["symbol", "year"], "left")
-    rows = lookup(lookup(rows, broadcast_if_small(sectors), ["sector"], "left"), market, [])
-
-    # Bases come first, since the other measures are estimated from them.
-    for measures in (_SIZES, [m for m in _COMPARABLE if m not in _SIZES], ["eps"]):
-        rows = rows.selectExpr("*", *(column for m in measures for column in _estimate(m)))
-    rounded = {m: f"rint(best_{m})" for m in MEASURES} | {"eps": "best_eps"}
-    filled = rows.withColumns(
+    gaps = lookup(rows.where(has_gap), years, ["symbol", "year"], "left")
+    gaps = lookup(gaps, _split_off_dates(rows), KEYS, "left")
+    gaps = lookup(gaps, broadcast_if_small(_sector_shares(years)), ["sector"], "left")
+    takes_flows = "id = main_id AND (flow_count > 0 OR is_split_off IS NULL) AS takes_flows"
+
+    # Bases and wholes come first, since the other measures are estimated from them.
+    order = [*_SIZES, *(m for m in _COMPARABLE if m not in _SIZES), "eps"]
+    steps = (column for i, measure in enumerate(order) for column in _estimate(measure, order[:i]))
+    filled = gaps.selectExpr("*", takes_flows, *steps).withColumns(
         {
-            measure: F.expr(f"coalesce({measure}, try_cast({rounded[measure]} AS {data_type}))")
+            measure: F.expr(f"coalesce({measure}, try_cast(best_{measure} AS {data_type}))")
             for measure, data_type in MEASURE_TYPES.items()
         }
     )
+    lawful = filled.withColumns(
+        {
+            m: F.expr(f"IF(method_{m} IS NOT NULL AND ({is_in_broken_rule(m)}), NULL, {m})")
+            for m in MEASURES
+        }
+    )
     notes = ", ".join(f"IF({m} IS NULL, NULL, '{m}:' || method_{m})" for m in MEASURES)
-    estimated = filled.selectExpr(*history.columns, f"array_compact(array({notes})) AS estimated")
+    estimated = lawful.selectExpr(*history.columns, f"array_compact(array({notes})) AS estimated")
     return estimated.union(history.where(~has_gap).selectExpr("*", "array()"))
 
 
+def _split_off_dates(rows: DataFrame) -> DataFrame:
+    """Find the balance sheets whose flows stand in a row a few days off, perhaps in another year."""
+    near = f"explode(sequence(fiscal_year - {_SPLIT_DAYS}, fiscal_year + {_SPLIT_DAYS})) AS day"
+    lone = rows.where("flow_count = 0").select(*KEYS).distinct().selectExpr(*KEYS, near)
+    flows = rows.where("flow_count > 0").selectExpr("symbol", "fiscal_year AS day").distinct()
+    matched = lone.join(flows, ["symbol", "day"])
+    return matched.selectExpr(*KEYS, "true AS is_split_off").distinct()
+
+
 def _company_years(rows: DataFrame) -> DataFrame:
-    """Per company and year: its figures, their shares, and both as the nearest years suggest."""
-    known = {m: f"coalesce({m}, implied_{m})" if m in _IDENTITIES else m for m in MEASURES}
+    """Per company and year: its figures, their shares, and both as the nearest years suggest.
+
+    ``main_id`` is the one row that may take estimates of the year's flows.
+    """
+    known = {m: f"coalesce({m}, {_identity(m, [])})" if m in _IDENTITIES else m for m in MEASURES}
+    filed = {
+        name: " OR ".join(f"year_{measure} IS NOT NULL" for measure in headers.values())
+        for name, headers in HEADERS.items()
+    }
     years = (
         rows.dropna(subset=list(KEYS))
         .groupBy("symbol", "year")
-        .agg(*(F.expr(f"avg(double({value})) AS year_{m}") for m, value in known.items()))
+        .agg(
+            F.expr("max(struct(flow_count, fiscal_year, id)).id AS main_id"),
+            *(F.expr(f"avg(double({value})) AS year_{m}") for m, value in known.items()),
+        )
         .withColumns({f"share_{m}": safe_ratio(f"year_{m}", f"year_{_BASES[m]}") for m in MEASURES})
+        .withColumns({f"filed_{name}": F.expr(test) for name, test in filed.items()})
+        .selectExpr(
+            "*", *(f"count_if(filed_{n}) OVER (PARTITION BY symbol) AS filings_{n}" for n in filed)
+        )
     )
     shares = {f"own_share_{measure}": f"share_{measure}" for measure in MEASURES}
     levels = {f"own_level_{measure}": f"year_{measure}" for measure in _SIZES}
     return _interpolate(years, shares | levels)
 
 
+def _sector_shares(years: DataFrame) -> DataFrame:
+    """Give each sector the median shares of the measures that most of its statements hold."""
+    medians = ", ".join(
+        f"""IF(2 * count(year_{m}) > count_if(filed_{_STATEMENTS[m]}),
+               percentile_approx(share_{m}, 0.5), NULL) AS {m}"""
+        for m in _COMPARABLE
+    )
+    return years.groupBy("sector").agg(F.expr(f"struct({medians}) AS sector_share"))
+
+
 def _interpolate(years: DataFrame, sources: dict[str, str]) -> DataFrame:
     """Add each source's line between its nearest earlier and later value, or else the nearest."""
     points, lines = [], []
@@ -100,18 +152,35 @@ def _interpolate(years: DataFrame, sources: dict[str, str]) -> DataFrame:
     return years.selectExpr("*", *points).selectExpr(*years.columns, *lines)
 
 
-def _estimate(measure: str) -> tuple[str, str]:
-    """SQL for a measure's best available value, and for the method if that is an estimate."""
+def _identity(measure: str, settled: list[str]) -> str:
+    left, sign, right = (f"best_{term}" if term in settled else term for term in _IDENTITIES[measure])
+    return f"double({left}) {sign} {right}"
+
+
+def _estimate(measure: str, settled: list[str]) -> tuple[str, str]:
+    """SQL for the method that fills a measure and for its best value, given the settled ones."""
     base = _BASES[measure]
-    base = f"coalesce({base}, year_{base})" if measure in _SIZES else f"best_{base}"
+    base = f"coalesce({base if measure in _SIZES else f'best_{base}'}, year_{base})"
     own = f"own_share_{measure} * {base}"
-    methods = {"identity": f"implied_{measure}"} if measure in _IDENTITIES else {}
-    methods["same_year"] = f"year_{measure}"
+    methods = {"identity": _identity(measure, settled)} if measure in _IDENTITIES else {}
+    if measure not in _FLOWS:
+        methods["same_year"] = f"year_{measure}"
     methods["own_years"] = f"coalesce({own}, own_level_{measure})" if measure in _SIZES else own
     if measure in _COMPARABLE:
-        methods["peers"] = f"coalesce(sector_share.{measure}, market_share.{measure}) * {base}"
+        is_new = f"filings_{_STATEMENTS[measure]} < {_FILINGS_THAT_SHOW_A_HABIT}"
+        methods["peers"] = f"IF({is_new}, sector_share.{measure} * {base}, NULL)"
+
+    is_open = f"{measure} IS NULL"
+    if measure in _FLOWS:
+        implied = _identity(measure, []) if measure in _IDENTITIES else "NULL"
+        is_open += f" AND takes_flows AND (year_{measure} IS NULL OR {implied} IS NOT NULL)"
     choices = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in methods.items())
+    value = f"coalesce({', '.join(methods.values())})"
+    for part, whole in _WHOLES.items():
+        if measure in (part, whole):
+            value = f"least({value}, best_{whole})" if measure == part else f"greatest({value}, {part})"
+    value = value if measure == "eps" else f"rint({value})"
     return (
-        f"coalesce(double({measure}), {', '.join(methods.values())}) AS best_{measure}",
-        f"CASE WHEN {measure} IS NOT NULL THEN NULL {choices} END AS method_{measure}",
+        f"IF({is_open}, CASE {choices} END, NULL) AS method_{measure}",
+        f"IF(method_{measure} IS NULL, double({measure}), {value}) AS best_{measure}",
     )

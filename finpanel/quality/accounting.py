@@ -1,7 +1,8 @@
 """Check stored periods against the arithmetic that any set of statements must obey."""
 
+import re
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from finpanel.schemas import KEYS
 
@@ -14,18 +15,29 @@ _RULES = {
     "current_within_total_assets": ("current_assets", "<=", "total_assets"),
     "current_within_total_liabilities": ("current_liabilities", "<=", "total_liabilities"),
 }
+_TOLERANCE = 0.05
 
 
-def accounting_violations(history: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def accounting_violations(history: DataFrame, tolerance: float = _TOLERANCE) -> DataFrame:
     """List the rules that each period breaks by more than ``tolerance`` of the larger figure.
 
     The tolerance leaves room for rounding and minority interests. A missing figure breaks none.
     """
     checks = ", ".join(
-        f"'{rule}', double({reported}), '{relation}', double({other})"
-        for rule, (reported, relation, other) in _RULES.items()
+        f"'{rule}', double({left}), double({right}), {_is_broken(left, relation, right, tolerance)}"
+        for rule, (left, relation, right) in _RULES.items()
     )
-    stacked = f"stack({len(_RULES)}, {checks}) AS (rule, reported, relation, compared_with)"
-    excess = F.expr("IF(relation = '=', abs(reported - compared_with), reported - compared_with)")
-    allowed = tolerance * F.expr("greatest(abs(reported), abs(compared_with))")
-    return history.selectExpr("id", *KEYS, stacked).where(excess > allowed).drop("relation")
+    stacked = f"stack({len(_RULES)}, {checks}) AS (rule, reported, compared_with, broken)"
+    return history.selectExpr("id", *KEYS, stacked).where("broken").drop("broken")
+
+
+def is_in_broken_rule(measure: str) -> str:
+    """Return SQL that tells whether a period breaks any rule in which a measure takes part."""
+    rules = (rule for rule in _RULES.values() if re.search(rf"\b{measure}\b", " ".join(rule)))
+    return " OR ".join(["false", *(_is_broken(*rule, _TOLERANCE) for rule in rules)])
+
+
+def _is_broken(left: str, relation: str, right: str, tolerance: float) -> str:
+    left, right = f"double({left})", f"double({right})"
+    excess = f"abs({left} - {right})" if relation == "=" else f"{left} - {right}"
+    return f"coalesce({excess} > {tolerance}D * greatest(abs({left}), abs({right})), false)"

@@ -12,6 +12,8 @@ from finpanel import definitions
 from finpanel.models import clusters, forecasts, sectors
 from finpanel.models import queries as models
 from finpanel.models.features import PROFILE_KPIS
+from finpanel.operators.reshape import small_table
+from finpanel.quality.accounting import accounting_violations
 from finpanel.schemas import HEALTH_WEIGHTS, MEASURES
 from finpanel.sources.tables import read_table
 from tests import made_up_tables
@@ -129,6 +131,23 @@ def test_a_sector_suggestion_never_sees_its_own_label(spark, tmp_path):
     assert tuples(release.read(sectors.QUALITY)) == [(2, 0.0, 0.5)]
 
 
+def test_every_one_of_many_sectors_can_be_suggested(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sectors, "_SECTORS_PER_PASS", 100)
+    companies = spark.range(2500).selectExpr("string(id) AS symbol", "string(id % 250) AS sector")
+    figures = {"gross_profit": "int(sector) % 16 * 5", "cash": "int(sector) DIV 16 * 5"}
+    history = companies.selectExpr("symbol", *(f"{figures.get(m, 100)} AS {m}" for m in MEASURES))
+    release = sectors.suggest_sectors(history, companies, str(tmp_path))
+    assert tuples(release.read(sectors.QUALITY)) == [(2500, 1.0, 1 / 250)]
+
+
+def test_a_cluster_that_empties_is_started_anew(spark):
+    rows = [(str(x), float(x), 0.0, 0.0, 0.0) for x in (0, 1, 10, 11, 30)]
+    columns = ", ".join(f"{kpi} double" for kpi in PROFILE_KPIS)
+    points = small_table(spark, rows, f"symbol string, {columns}")
+    _, centres = clusters._refine(points, [(x, 0.0, 0.0, 0.0) for x in (5.0, 900.0, 901.0)])
+    assert sorted(centre[0] for centre in centres) == [0.5, 10.5, 30]
+
+
 def best_k_means_cost(points, k, restarts=150):
     rng, costs = np.random.default_rng(0), []
     for _ in range(restarts):
@@ -227,6 +246,42 @@ def test_filling_keeps_reported_figures_and_labels_every_estimate(results):
         assert {note.partition(":")[0] for note in after["estimated"]} == changed
 
 
+def test_filling_breaks_no_accounting_rule(spark, results):
+    def violations(history):
+        return set(tuples(accounting_violations(history)))
+
+    filled = spark.createDataFrame(results["fill_missing_measures"].drop_columns("estimated"))
+    stored = read_table(spark, results.data_dir, "financial_history")
+    assert violations(filled) == violations(stored)
+
+
+def test_filling_neither_doubles_revenue_nor_invents_a_lenders_current_assets(spark, tmp_path):
+    income, balance = {"revenue": 100}, {"total_assets": 400}
+    periods = [
+        ("SPLIT", date(2022, 12, 31), income),
+        ("SPLIT", date(2022, 12, 30), balance | {"current_assets": 80}),
+        ("SPLIT", date(2024, 1, 1), income),
+        ("SPLIT", date(2023, 12, 31), balance | {"current_assets": 80}),
+        ("MILL", date(2022, 12, 31), income | balance | {"current_assets": 80}),
+        ("MILL", date(2023, 12, 31), balance | {"current_assets": 80}),
+        ("NEW MILL", date(2023, 12, 31), income | balance),
+        ("LENDER", date(2022, 12, 31), income | balance),
+        ("LENDER", date(2023, 12, 31), income | balance),
+        ("NEW BANK", date(2023, 12, 31), income | balance),
+    ]
+    tables = {
+        "financial_history": [
+            {"id": n, "symbol": symbol, "fiscal_year": end, **figures}
+            for n, (symbol, end, figures) in enumerate(periods)
+        ],
+        "company_master": [{"symbol": "NEW BANK", "sector": "Banks"}],
+    }
+    filled = models.fill_missing_measures(spark, made_up_tables.write_tables(tmp_path, tables))
+    filled = filled.orderBy("id").toArrow()
+    assert filled["revenue"].to_pylist() == [100, None, 100, None, *[100] * 6]
+    assert filled["current_assets"].to_pylist() == [*[80] * 7, None, None, None]
+
+
 def tampered(sample_dir, folder, change, count):
     """Apply a made-up fault to some complete periods; return the tables' folder and these ids."""
     tables = {
@@ -250,6 +305,21 @@ def test_planted_slips_of_unit_and_sign_rank_near_the_top(spark, sample_dir, tmp
     assert np.mean([ranks[number] <= 0.05 * len(ranks) for number in planted]) >= 0.9
 
 
+@pytest.mark.parametrize("measures", [MEASURES[start::4] for start in range(4)], ids="+".join)
+def test_a_slip_of_unit_in_any_measure_ranks_near_the_top(spark, sample_dir, tmp_path, measures):
+    slipped = {measure: [] for measure in measures}
+
+    def slip(row, _):
+        measure = min(slipped, key=lambda name: len(slipped[name]))
+        row[measure] *= 1000
+        slipped[measure].append(row["id"])
+
+    data_dir, _ = tampered(sample_dir, tmp_path, slip, count=15 * len(measures))
+    ranks = dict(tuples(models.statement_anomalies(spark, data_dir).select("id", "review_rank")))
+    recalls = {m: np.mean([ranks[n] <= 0.05 * len(ranks) for n in slipped[m]]) for m in measures}
+    assert min(recalls.values()) >= 0.85, recalls
+
+
 def test_hidden_figures_are_estimated_closely(spark, sample_dir, tmp_path):
     hidden = {}
 
