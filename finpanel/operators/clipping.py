@@ -18,28 +18,21 @@ from finpanel.session import pin
 # Tasks receive the helpers with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TASK_VALUES = 250_000
-
 _UNITS = 10_000
 
 
-def clipped_means(
-    rows: DataFrame, by: Sequence[str], kpi: str, sigmas: int = 3, task_values: int = TASK_VALUES
-) -> DataFrame:
+def clipped_means(rows: DataFrame, by: Sequence[str], kpi: str, sigmas: int = 3) -> DataFrame:
     """Drop each group's values beyond ``sigmas`` sample deviations until none is left to drop.
 
     Returns ``value_count``, ``kept_count``, ``rounds`` (passes that dropped something) and
-    ``clipped_mean`` of a four-place KPI. While no group has more than ``task_values`` distinct
-    values, each is finished within a task; beyond that, every pass is an aggregation.
+    ``clipped_mean`` of a four-place KPI. Every pass is an aggregation, so groups can be any size.
     """
     counts = pin(
         rows.where(f"{kpi} IS NOT NULL")
         .groupBy(*by, F.expr(f"bigint({kpi} * {_UNITS}) AS units"))
         .agg(F.count("*").alias("ties"))
     )
-    fits_tasks = counts.groupBy(*by).count().where(F.col("count") > task_values).isEmpty()
-    clip = _clip_within_tasks if fits_tasks else _clip_across_tasks
-    return clip(counts, list(by), sigmas)
+    return _clip(counts, list(by), sigmas)
 
 
 def _kept_range(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
@@ -49,28 +42,7 @@ def _kept_range(count: int, total: int, squares: int, sigmas: int) -> tuple[int,
     return -((reach - total) // count), (total + reach) // count
 
 
-def _clip_within_tasks(counts: DataFrame, by: list[str], sigmas: int) -> DataFrame:
-    def clip(group: pd.DataFrame) -> pd.DataFrame:
-        units, ties = group["units"].to_numpy(object), group["ties"].to_numpy(object)
-        value_count, passes = ties.sum(), 0
-        while True:
-            count, total = ties.sum(), ties @ units
-            low, high = _kept_range(count, total, ties @ units**2, sigmas)
-            kept = (units >= low) & (units <= high)
-            if kept.all():
-                break
-            units, ties, passes = units[kept], ties[kept], passes + 1
-        mean = total / (count * _UNITS)
-        key = group[by].head(1)
-        return key.assign(
-            value_count=value_count, kept_count=count, rounds=passes, clipped_mean=mean
-        )
-
-    results = "value_count long, kept_count long, rounds int, clipped_mean double"
-    return counts.groupBy(*by).applyInPandas(clip, f"{counts.select(by).schema.toDDL()}, {results}")
-
-
-def _clip_across_tasks(counts: DataFrame, by: list[str], sigmas: int) -> DataFrame:
+def _clip(counts: DataFrame, by: list[str], sigmas: int) -> DataFrame:
     @F.pandas_udf("low long, high long")
     def kept_range(sums: pd.DataFrame) -> pd.DataFrame:
         ranges = [_kept_range(*map(int, group), sigmas) for group in sums.itertuples(index=False)]

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _BLOCK_POINTS = 128
+_FAIR_SHARE = 0.4
 
 
 class Cells:
@@ -20,8 +21,7 @@ class Cells:
         for node in range(1, 2**depth):
             points = members.pop(node)
             if len(points):
-                self.axes[node] = points.std(axis=0).argmax()
-                self.cuts[node] = np.median(points[:, self.axes[node]])
+                self.axes[node], self.cuts[node] = _best_cut(points)
             upper = points[:, self.axes[node]] >= self.cuts[node]
             members[2 * node], members[2 * node + 1] = points[~upper], points[upper]
 
@@ -45,6 +45,21 @@ class Cells:
         return rows, nodes
 
 
+def _best_cut(points: np.ndarray) -> tuple[int, float]:
+    """Cut the widest axis that parts the points fairly, or else the one that comes closest.
+
+    Points that tie at the median cannot be parted, so the cut is tried below and above them.
+    """
+    options = []
+    for axis, values in enumerate(points.T):
+        median = np.median(values)
+        for cut in (median, np.nextafter(median, np.inf)):
+            upper_share = np.mean(values >= cut)
+            fairness = min(upper_share, 1 - upper_share)
+            options.append((min(fairness, _FAIR_SHARE), values.std(), fairness, axis, cut))
+    return max(options)[-2:]
+
+
 def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Return distances and indexes of each query's ``k`` nearest points, padded with inf and -1.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.ordering import nulls_last, sort_key
 from finpanel.operators.joins import broadcast_if_small, lookup
 from finpanel.operators.ordered import OrderedGroups, Scan, group_total, running_total
-from finpanel.session import pin
+from finpanel.session import pin, pin_measured
 
 
 def value_counts(rows: DataFrame, by: Sequence[str], kpi: str, **scans: Scan) -> DataFrame:
@@ -81,14 +81,16 @@ def quantile_buckets(
     def order(value: str) -> list[str]:
         return [value, *tiebreak] if nulls_first else [*nulls_last([value]), *tiebreak]
 
-    rows = pin(rows)
+    rows, row_count = pin_measured(rows)
     values = rows.unpivot([*by, *tiebreak], list(metrics), "_metric", "_value")
     bucket_ends = (
         f"transform(sequence(1, {buckets}), "
         f"b -> b * (group_size DIV {buckets}) + least(b, group_size % {buckets}))"
     )
     edges = (
-        OrderedGroups.split(values, [*by, "_metric"], order("_value"))
+        OrderedGroups.split(
+            values, [*by, "_metric"], order("_value"), row_count=row_count * len(metrics)
+        )
         .rows_at(f"slice({bucket_ends}, 1, {buckets - 1})")
         .selectExpr(*by, "_metric", f"{sort_key(order('_value'))} AS _edge")
         .groupBy(*by)

@@ -5,7 +5,7 @@ What is measured here only chooses between plans that give the same result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.session import pin
@@ -17,6 +17,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 20
 MAX_PIECES = 10_000
 _PIECES_PER_SHARE = 16
 
+_TOTALS = ("coalesce(sum(size), 0) AS total", "coalesce(max(size), 0) AS largest")
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that a shuffle starts out with."""
@@ -52,19 +54,22 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def measure_skew(sizes: DataFrame) -> tuple[float, bool]:
     """Return the total ``size`` of all keys, and whether any of them is hot."""
-    total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+    total, largest = sizes.selectExpr(*_TOTALS).first()
     return total, largest > task_share(sizes.sparkSession, total)
 
 
 def hot_keys(sizes: DataFrame) -> DataFrame | None:
     """Return the hot keys, ready to broadcast and each with its number of ``pieces``, if any."""
     spark = sizes.sparkSession
-    total, skewed = measure_skew(sizes)
-    if not skewed:
+    # One pass takes the totals and keeps the few keys that are large enough to be candidates.
+    seen = Observation()
+    measured = sizes.observe(seen, *map(F.expr, _TOTALS))
+    candidates = pin(measured.where(f"size > {_min_hot_rows(spark)}"))
+    total, share = seen.get["total"], task_share(spark, seen.get["total"])
+    if seen.get["largest"] <= share:
         return None
-    hot = sizes.where(f"size > {task_share(spark, total)}")
     pieces = F.expr(f"ceil(size / {piece_rows(spark, total)})")
-    return F.broadcast(pin(hot.withColumn("pieces", pieces)))
+    return F.broadcast(candidates.where(f"size > {share}").withColumn("pieces", pieces))
 
 
 def _min_hot_rows(spark: SparkSession) -> int:

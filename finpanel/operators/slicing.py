@@ -12,6 +12,12 @@ from finpanel.operators.skew import MAX_PIECES, piece_rows
 
 SLICE = "_slice"
 
+# JSON would otherwise round the cuts to milliseconds.
+_LOSSLESS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def slice_at_sample(
     rows: DataFrame, order: Sequence[str], row_count: float | None = None
@@ -24,12 +30,12 @@ def slice_at_sample(
     stride = piece_rows(rows.sparkSession, rows.count() if row_count is None else row_count)
     keyed = rows.selectExpr("*", f"{sort_key(order)} AS _key", f"0 AS {SLICE}")
     sample = keyed.sample(1 / stride, seed=0).select("_key").limit(2 * MAX_PIECES)
-    as_json = "transform(sort_array(collect_list(_key)), cut -> to_json(cut))"
-    (cuts,) = sample.selectExpr(as_json).first()
+    in_order = F.sort_array(F.collect_list("_key"))
+    (cuts,) = sample.select(F.transform(in_order, lambda cut: F.to_json(cut, _LOSSLESS))).first()
     key_array = ArrayType(sample.schema["_key"].dataType)
 
     def constant(keys: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(keys)}]"), key_array)
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), key_array, _LOSSLESS)
 
     # A binary search, unrolled so that it stays in generated code. Each step appends one bit to
     # the slice number and holds only the cuts that it can meet.

@@ -15,11 +15,13 @@ from finpanel.operators.clipping import clipped_means
 from finpanel.operators.components import connected_components, link_by_shared_key
 from finpanel.operators.copies import count_copies
 from finpanel.operators.joins import broadcast_if_small, lookup, multiplying_join
+from finpanel.operators.kd_tree import Cells
 from finpanel.operators.kpis import add_growth
 from finpanel.operators.neighbours import nearest_neighbours
 from finpanel.operators.ordered import OrderedGroups
 from finpanel.operators.ranking import percentiles, quantile_buckets, rank_within
 from finpanel.operators.reshape import small_table, stack_by_name, widen
+from finpanel.operators.slicing import SLICE, slice_at_sample
 from tests.support import assert_same_rows, plan_of, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_hot")
@@ -220,8 +222,21 @@ def test_neighbours_equal_brute_force(spark, count):
         assert np.allclose(distances, nearest) and np.allclose(distances, true[list(others)])
 
 
-@pytest.mark.parametrize("task_values", [1000, 3])
-def test_clipping_equals_the_plain_loop_within_and_across_tasks(spark, task_values):
+def test_a_flood_at_one_microsecond_is_cut_into_small_slices(spark):
+    at = "TIMESTAMP_NTZ '2026-02-01 10:00:00.123456'"
+    rows = spark.range(20_000).selectExpr(f"{at} AS naive", f"timestamp({at}) AS zoned", "id")
+    sliced, _ = slice_at_sample(rows, ["naive", "zoned", "id"])
+    assert max(size for _, size in tuples(sliced.groupBy(SLICE).count())) < 2000
+
+
+def test_cells_stay_small_when_a_third_of_the_points_tie_on_the_widest_axis():
+    points = np.random.default_rng(0).normal(0, [0.3, 0.05, 0.05, 0.05], (200_000, 4))
+    points[::3, 0] = -1
+    cells = Cells(points[: 16 * 2**9], depth=9).locate(points)
+    assert np.bincount(cells).max() < 8 * len(points) / 2**9
+
+
+def test_clipping_equals_the_plain_loop(spark):
     def plain(values):
         kept, passes = values, 0
         while len(kept) > 1:
@@ -241,6 +256,6 @@ def test_clipping_equals_the_plain_loop_within_and_across_tasks(spark, task_valu
     rows = [(name, Decimal(value)) for name, values in groups.items() for value in values]
     table = small_table(spark, rows, "grp string, kpi decimal(8,4)")
     assert_same_rows(
-        tuples(clipped_means(table, ["grp"], "kpi", task_values=task_values)),
+        tuples(clipped_means(table, ["grp"], "kpi")),
         [(name, *plain(list(map(Fraction, values)))) for name, values in groups.items()],
     )
