@@ -57,8 +57,11 @@ def to_json_object(text: str, data_type: str) -> Column:
     """Read text that is exactly one well-formed JSON object as a map or struct of ``data_type``.
 
     ``from_json`` stops after the first value and would overlook anything behind it. Reading the
-    text as the first element of ``[text, null]`` forces it to get to the end.
+    text as the first element of ``[text, null]`` forces it to get to the end. A text with a bracket
+    could close that list itself, so it must also lead up to its own digest, which it cannot hold.
     """
+    marked = f"""from_json(concat('[', {text}, ',"', md5({text}), '"]'), 'array<string>')"""
+    stays_inside = F.expr(f"NOT contains({text}, ']') OR get({marked}, 1) = md5({text})")
     parsed = F.from_json(
         F.expr(f"""concat('{{"items":[', {text}, ',null]}}')"""),
         f"items array<{data_type}>, damage string",
@@ -68,7 +71,7 @@ def to_json_object(text: str, data_type: str) -> Column:
     def only_item(document: Column) -> Column:
         items = document["items"]
         whole = document["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole, items[0])
+        return F.when(whole & stays_inside, items[0])
 
     return F.transform(F.array(parsed), only_item)[0]
 

@@ -74,6 +74,8 @@ def damaged(document, count):
 def test_json_objects_are_judged_like_a_strict_parser(spark):
     profile = '{"sector":"Mills","marketCap":12.5,"x":[1,{"y":null}]}'
     texts = [*damaged(profile, 3000), "{}{}", "[{}]"]
+    # Made up to close the list that the reader wraps a text in.
+    texts += ["{},null]} junk", '{},null],"x":[1', '{}],"items":[{}']
     expected = {text: isinstance(strict_json(text), dict) for text in texts}
     assert_maps(spark, is_json_object("x"), expected)
     payloads = small_table(spark, [(text,) for text in expected], "payload string")
