@@ -1,4 +1,4 @@
-"""The errors that jobs raise on purpose. Either leaves the published datasets as they were."""
+"""The errors that jobs raise on purpose. Each leaves the published datasets as they were."""
 
 
 class MissingColumns(ValueError):
@@ -6,4 +6,8 @@ class MissingColumns(ValueError):
 
 
 class LoadRefused(Exception):
-    """The new tables failed a check."""
+    """The new rows failed a check."""
+
+
+class StatementFailed(Exception):
+    """A statement of the caller's SQL could not be run."""

@@ -30,19 +30,44 @@ def read_statement_files(deliveries: Deliveries) -> DataFrame:
 
 def read_profile_files(deliveries: Deliveries) -> DataFrame:
     """Return the company profile lines, typed."""
-    values = {name: F.expr(f"IF({name} IN {MISSING_TOKENS}, NULL, {name})") for name in ATTRIBUTES}
-    return (
-        _checked_records(deliveries, [PROFILE_DATASET])
-        .where("reason IS NULL")
-        .withColumns({name: field_named(name) for name in ATTRIBUTES})
-        .withColumns({**values, "market_cap": to_whole_number("market_cap")})
-        .select("file_id", "symbol", *ATTRIBUTES)
+    records = _checked_records(deliveries, [PROFILE_DATASET]).where("reason IS NULL")
+    texts = records.select("file_id", "symbol", *(field_named(n).alias(n) for n in ATTRIBUTES))
+    return without_missing_tokens(texts).withColumn("market_cap", to_whole_number("market_cap"))
+
+
+def without_missing_tokens(profiles: DataFrame) -> DataFrame:
+    """Turn the spellings of "no value" into nulls, in those attributes that the profiles have."""
+    present = (name for name in ATTRIBUTES if name in profiles.columns)
+    return profiles.withColumns(
+        {name: F.expr(f"IF({name} IN {MISSING_TOKENS}, NULL, {name})") for name in present}
     )
 
 
+def stack_raw_datasets(deliveries: Deliveries) -> dict[str, DataFrame]:
+    """Return each dataset's accepted lines as text, under the known headers that any file has.
+
+    A column that no file has is left out, because an empty one would count against every row when
+    the clean job looks for near-empty periods.
+    """
+    known = {**HEADERS, PROFILE_DATASET: ATTRIBUTES}
+    headers = deliveries.files.selectExpr("dataset", "explode(header) AS name")
+    is_known = F.col("name").isin([name for names in known.values() for name in names])
+    delivered = set(map(tuple, headers.where(is_known).distinct().collect()))
+    raw = {
+        dataset: _checked_records(deliveries, [dataset])
+        .where("reason IS NULL")
+        .select(
+            *(["symbol"] if dataset == PROFILE_DATASET else KEYS),
+            *(field_named(name).alias(name) for name in names if (dataset, name) in delivered),
+        )
+        for dataset, names in known.items()
+    }
+    return raw | {PROFILE_DATASET: without_missing_tokens(raw[PROFILE_DATASET])}
+
+
 def rejected_lines(deliveries: Deliveries) -> DataFrame:
     """Return the lines that the two readers leave out, with their file and the reason."""
-    records = _checked_records(deliveries, list(RAW_DATASETS))
+    records = _checked_records(deliveries)
     return records.where("reason IS NOT NULL").select(*FILE_COLUMNS, "line", "reason")
 
 
@@ -60,8 +85,9 @@ def absent_columns(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def _checked_records(deliveries: Deliveries, datasets: list[str]) -> DataFrame:
-    reason = f"""CASE WHEN size(fields) > size(header) THEN 'too_many_fields'
+def _checked_records(deliveries: Deliveries, datasets: list[str] | None = None) -> DataFrame:
+    reason = f"""CASE WHEN dataset IS NULL OR dataset NOT IN {RAW_DATASETS} THEN 'unknown_dataset'
+                      WHEN size(fields) > size(header) THEN 'too_many_fields'
                       WHEN symbol IS NULL THEN 'no_symbol'
                       WHEN fiscal_year IS NULL AND dataset != '{PROFILE_DATASET}'
                       THEN 'unreadable_date' END"""

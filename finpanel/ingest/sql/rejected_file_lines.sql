@@ -1,5 +1,7 @@
 -- uses: file_lines
 SELECT file_id, dataset, file_name, line, CASE
+    WHEN dataset NOT IN ('income_statements', 'balance_sheets', 'cash_flows', 'company_info')
+        THEN 'unknown_dataset'
     WHEN len(fields) > len(header_fields) THEN 'too_many_fields'
     WHEN coalesce(fields[list_position(header_fields, 'symbol')], '') = '' THEN 'no_symbol'
     WHEN dataset != 'company_info' AND try_cast(regexp_extract(
@@ -8,4 +10,3 @@ SELECT file_id, dataset, file_name, line, CASE
 END AS reason
 FROM file_lines JOIN csv_files USING (file_id, dataset)
 WHERE line_number > 1 AND reason IS NOT NULL
-    AND dataset IN ('income_statements', 'balance_sheets', 'cash_flows', 'company_info')

@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from finpanel.operators.ordered import add_row_number
 from finpanel.operators.reshape import stack_labelled
 from finpanel.plans.upsert import COMPANIES, HISTORY
-from finpanel.reports.analysis import REPORTS, latest_snapshot
+from finpanel.reports.analysis import REPORTS, company_history, latest_snapshot
 from finpanel.reports.dashboard import PAGES
 from finpanel.reports.warehouse import Warehouse
 from finpanel.schemas import KEYS
-from finpanel.session import map_concurrently
-from finpanel.sources.releases import Release, latest_release, publish
+from finpanel.session import map_concurrently, scratch_tables
+from finpanel.sources.releases import Draft, Release, latest_release, publish
+
+Reports = Mapping[str, Callable[..., DataFrame]]
+
+NAMED_REPORTS = {
+    **REPORTS,
+    "company_history": company_history,
+    **{name: build for page in PAGES.values() for name, build in page.items()},
+}
 
 # The column of each report whose sum lets two runs be compared at a glance.
 _CONTROL_COLUMNS = {
@@ -32,11 +40,16 @@ def open_warehouse(spark: SparkSession, location: str, year: int | None = None)
     if release is None:
         return Warehouse.from_folder(spark, location, year=year)
     if HISTORY in release.datasets:
-        history = add_row_number(release.read(HISTORY), KEYS, "id")
-        return Warehouse.from_history(history, release.read(COMPANIES), year=year)
+        return merged_warehouse(release, year)
     return Warehouse.from_release(release, year)
 
 
+def merged_warehouse(release: Release, year: int | None = None) -> Warehouse:
+    """Number the upserted history and derive its KPIs."""
+    history = add_row_number(release.read(HISTORY), KEYS, "id")
+    return Warehouse.from_history(history, release.read(COMPANIES), year=year)
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Expose ``companies``, ``financials`` and ``v_latest_snapshot`` to ``spark.sql``."""
     warehouse.companies.createOrReplaceTempView("companies")
@@ -48,16 +61,26 @@ def run_analysis(
     spark: SparkSession, tables_location: str, output: str, tags: Mapping[str, object] | None = None
 ) -> Release:
     """Register the SQL views and publish the seven reports, each sorted across its part files."""
-    warehouse = open_warehouse(spark, tables_location).materialized()
+    warehouse = open_warehouse(spark, tables_location)
     register_views(warehouse)
     return _publish_reports(warehouse, REPORTS, output, tags)
 
 
+def run_report(
+    spark: SparkSession, tables_location: str, name: str, output: str, **parameters: object
+) -> Release:
+    """Publish one of ``NAMED_REPORTS``, with the ``symbol``, ``weights`` or ``k`` that it takes."""
+    rows = NAMED_REPORTS[name](open_warehouse(spark, tables_location), **parameters)
+    with publish(spark, output, parameters) as release:
+        release.write(name, rows)
+    return release
+
+
 def refresh_dashboard(
     spark: SparkSession, tables_location: str, output: str, year: int | None = None
 ) -> Release:
     """Publish the thirteen dashboard datasets together, for ``year`` or each company's latest."""
-    warehouse = open_warehouse(spark, tables_location, year).materialized()
+    warehouse = open_warehouse(spark, tables_location, year)
     datasets = {name: build for page in PAGES.values() for name, build in page.items()}
     return _publish_reports(warehouse, datasets, output, {"year": year})
 
@@ -86,13 +109,15 @@ def describe_dashboard(release: Release) -> DataFrame:
     return stack_labelled(counts, "dataset")
 
 
+def write_reports(release: Draft, warehouse: Warehouse, reports: Reports) -> None:
+    """Build and write reports side by side."""
+    map_concurrently(release.spark, lambda key: release.write(key, reports[key](warehouse)), reports)
+
+
 def _publish_reports(
-    warehouse: Warehouse,
-    reports: Mapping[str, Callable[[Warehouse], DataFrame]],
-    output: str,
-    tags: Mapping[str, object] | None,
+    warehouse: Warehouse, reports: Reports, output: str, tags: Mapping[str, object] | None
 ) -> Release:
     spark = warehouse.financials.sparkSession
-    with publish(spark, output, tags) as release:
-        map_concurrently(spark, lambda name: release.write(name, reports[name](warehouse)), reports)
+    with scratch_tables(spark) as store, publish(spark, output, tags) as release:
+        write_reports(release, warehouse.materialized(store), reports)
     return release

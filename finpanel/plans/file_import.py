@@ -1,9 +1,7 @@
 """The import job: delivered CSV files in, the four raw datasets out."""
 
-from pyspark.sql import functions as F
-
 from finpanel.ingest import files
-from finpanel.schemas import HEADERS, KEYS, PROFILE_DATASET, RAW_DATASETS
+from finpanel.schemas import RAW_DATASETS
 from finpanel.sources.deliveries import Deliveries
 from finpanel.sources.releases import Release, publish
 
@@ -13,15 +11,11 @@ def run_file_import(deliveries: Deliveries, output: str) -> Release:
 
     Beside the datasets go ``rejected_lines`` and each file's ``absent_columns``.
     """
-    statements = files.read_statement_files(deliveries)
     datasets = {
-        PROFILE_DATASET: files.read_profile_files(deliveries).drop("file_id"),
+        **files.stack_raw_datasets(deliveries),
         "rejected_lines": files.rejected_lines(deliveries),
         "absent_columns": files.absent_columns(deliveries),
     }
-    for dataset, headers in HEADERS.items():
-        lines = statements.where(F.col("dataset") == dataset)
-        datasets[dataset] = lines.select(*KEYS, *headers.values()).toDF(*KEYS, *headers)
-    with publish(statements.sparkSession, output) as release:
+    with publish(deliveries.files.sparkSession, output) as release:
         release.write_all(datasets, csv=RAW_DATASETS)
     return release

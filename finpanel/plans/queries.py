@@ -2,18 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finpanel.operators.reshape import stack_labelled
 from finpanel.panel.cleaning import build_panel
-from finpanel.plans import analysis, clean, collect, database_load, load, refresh, upsert
+from finpanel.plans import (
+    analysis,
+    clean,
+    collect,
+    database_load,
+    load,
+    refresh,
+    sql_file,
+    update,
+    upsert,
+)
 from finpanel.plans.file_import import run_file_import
 from finpanel.reports.analysis import latest_snapshot
 from finpanel.reports.warehouse import Warehouse
 from finpanel.schemas import HEADERS, KEYS, RAW_DATASETS
-from finpanel.session import scratch_location
+from finpanel.session import pin_as_table, scratch_location
 from finpanel.sources.database import embedded_database
 from finpanel.sources.deliveries import Deliveries
+from finpanel.sources.files import Folder
 from finpanel.sources.headed_csv import write_csv
 from finpanel.sources.tables import read_table, read_tables
 
+_LOSS_REVIEW_SCRIPT = """
+CREATE OR REPLACE VIEW losses AS SELECT * FROM financials WHERE net_income < 0;
+/* that's set; reports follow */
+SELECT id, name, fiscal_year_int AS year, 'loss; --review' AS note
+FROM losses JOIN companies USING (symbol);;
+SELECT id, name, year, sector AS note FROM v_latest_snapshot
+"""
+
 
 def collect_raw_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collect job and describe the four CSV datasets that it wrote."""
@@ -39,7 +59,8 @@ def load_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the panel as CSV, run the load job on it and return the published fact table."""
     panel_csv = scratch_location(spark, "panel")
     write_csv(_panel(spark, data_dir), panel_csv)
-    return load.run_load(spark, panel_csv, scratch_location(spark, "load")).read("financials")
+    release = load.run_load(spark, panel_csv, scratch_location(spark, "load"), multi_line=True)
+    return release.read("financials")
 
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +76,21 @@ def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals
 
 
+def publish_snapshot_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an embedded database and return what its snapshot view shows to a new connection."""
+    with embedded_database(spark) as database:
+        database_load.load_database(_panel(spark, data_dir), database)
+        return pin_as_table(database_load.read_snapshot_view(database))
+
+
+def run_sql_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a SQL file that lists the losses and the latest sectors, and return what it saved."""
+    folder = scratch_location(spark, "sql")
+    Folder(spark, folder).write_text("loss_review.sql", _LOSS_REVIEW_SCRIPT)
+    release = sql_file.run_sql_file(spark, f"{folder}/loss_review.sql", data_dir, f"{folder}/out")
+    return stack_labelled(sql_file.saved_results(release), "statement_number")
+
+
 def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysis job and describe the seven reports that it saved."""
     release = analysis.run_analysis(spark, data_dir, scratch_location(spark, "analysis"))
@@ -73,6 +109,12 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshot(Warehouse.from_release(releases["load"]), key=KEYS)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the update job and return how each company's score and risk flag moved."""
+    output = scratch_location(spark, "update")
+    return update.run_update(spark, data_dir, data_dir, output).read(update.MOVES)
+
+
 def upsert_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw statements into a copy of the stored history and return it."""
     release = upsert.upsert_financials(
@@ -80,7 +122,7 @@ def upsert_financials(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_location(spark, "history"),
         read_table(spark, data_dir, "financial_history"),
     )
-    return release.read(upsert.HISTORY)
+    return upsert.with_actions(release, upsert.HISTORY)
 
 
 def upsert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +132,7 @@ def upsert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_location(spark, "companies"),
         read_table(spark, data_dir, "company_master"),
     )
-    return release.read(upsert.COMPANIES)
+    return upsert.with_actions(release, upsert.COMPANIES)
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,24 @@
--- uses: read_statement_files, read_profile_files, mapped_headers
-SELECT dataset, count(symbol) AS row_count, count(DISTINCT symbol) AS company_count, column_count,
-    sum(list_count([
-        revenue, net_income, operating_income, gross_profit, eps, ebitda, total_assets,
-        total_liabilities, equity, current_assets, current_liabilities, long_term_debt, cash,
-        operating_cashflow, free_cashflow, capex
-    ]))::BIGINT AS value_count
-FROM (SELECT dataset, (2 + count(*))::INT AS column_count FROM mapped_headers GROUP BY dataset)
-LEFT JOIN read_statement_files USING (dataset)
-GROUP BY dataset, column_count
-UNION ALL
-SELECT 'company_info', count(*), count(DISTINCT symbol), 7, count(name) + count(sector)
-    + count(industry) + count(country) + count(market_cap) + count(currency)
-FROM read_profile_files
+-- uses: file_lines, rejected_file_lines, mapped_headers
+WITH known AS (
+    SELECT dataset, header FROM mapped_headers
+    UNION ALL
+    SELECT 'company_info', unnest(['name', 'sector', 'industry', 'country', 'market_cap', 'currency'])
+), delivered AS (
+    FROM known SEMI JOIN (SELECT dataset, unnest(header_fields) AS header FROM file_lines)
+        USING (dataset, header)
+), accepted AS (
+    FROM file_lines ANTI JOIN rejected_file_lines USING (file_id, line) WHERE line_number > 1
+), filled AS (
+    SELECT dataset, fields[list_position(header_fields, header)] AS field
+    FROM accepted JOIN delivered USING (dataset)
+    WHERE field != '' AND NOT (
+        dataset = 'company_info' AND field IN ('NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')
+    )
+)
+SELECT dataset, count(line) AS row_count,
+    count(DISTINCT fields[list_position(header_fields, 'symbol')]) AS company_count,
+    (SELECT (count(*) + if(d.dataset = 'company_info', 1, 2))::INT
+     FROM delivered WHERE dataset = d.dataset) AS column_count,
+    (SELECT count(*) FROM filled WHERE dataset = d.dataset) AS value_count
+FROM (SELECT DISTINCT dataset FROM known) AS d LEFT JOIN accepted USING (dataset)
+GROUP BY dataset

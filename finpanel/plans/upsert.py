@@ -1,10 +1,10 @@
 """The upsert jobs: merge a new collection into stored tables without losing older data.
 
-Run both into one location, and the analysis and dashboard jobs can read it.
+Run both into one location, and the analysis and dashboard jobs can read it. The tables are kept in
+parts by symbol and, for the history, by year. A merge reads only the parts that its collection has
+keys in, and rewrites only those in which something changed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from finpanel.functions.ordering import nulls_last
@@ -17,14 +17,37 @@ from finpanel.operators.versions import upsert
 from finpanel.panel.statements import RawDatasets, greatest_per_period, stacked_statements
 from finpanel.panel.tables import STORABLE_SYMBOL
 from finpanel.schemas import ATTRIBUTES, COMPANY_TYPES, KEYS, MEASURES, TEXT_LIMITS
-from finpanel.sources.releases import Release, publish
+from finpanel.session import pin_measured, scratch_tables
+from finpanel.sources.releases import Draft, Release, publish, symbol_parts
 
 HISTORY = "financial_history"
 COMPANIES = "company_master"
 
+_KEYS = {HISTORY: KEYS, COMPANIES: ("symbol",)}
+
 
 def upsert_financials(statements: RawDatasets, location: str, initial: DataFrame) -> Release:
-    """Merge raw statements into the history at ``location``, which starts out as ``initial``.
+    """Publish ``merge_financials`` at ``location``."""
+    with publish(initial.sparkSession, location) as release:
+        merge_financials(release, statements, initial)
+    return release
+
+
+def upsert_companies(profiles: DataFrame, location: str, initial: DataFrame) -> Release:
+    """Publish ``merge_companies`` at ``location``."""
+    with publish(initial.sparkSession, location) as release:
+        merge_companies(release, profiles, initial)
+    return release
+
+
+def with_actions(release: Release, table: str) -> DataFrame:
+    """Return a table with what its last merge did to each row: inserted, updated or kept."""
+    changes = release.read(f"{table}_changes")
+    return release.read(table).join(changes, list(_KEYS[table]), "left").fillna({"action": "kept"})
+
+
+def merge_financials(release: Draft, statements: RawDatasets, initial: DataFrame) -> bool:
+    """Merge raw statements into the history, which starts out as ``initial``; tell if it changed.
 
     New periods are added and restated figures replaced. A value that is missing or does not fit
     never erases a stored one, so applying a collection twice changes nothing.
@@ -36,38 +59,40 @@ def upsert_financials(statements: RawDatasets, location: str, initial: DataFrame
     )
     periods = greatest_per_period(storable).dropna(how="all", subset=list(MEASURES))
     incoming, quarantine = periods.where(STORABLE_SYMBOL), periods.where(f"NOT {STORABLE_SYMBOL}")
-    return _merge(location, HISTORY, KEYS, one_per_date(initial, MEASURES), incoming, quarantine)
+    return _merge(release, HISTORY, one_per_date(initial, MEASURES), incoming, quarantine)
 
 
-def upsert_companies(profiles: DataFrame, location: str, initial: DataFrame) -> Release:
-    """Merge raw profiles into the dimension at ``location``, which starts out as ``initial``.
+def merge_companies(release: Draft, profiles: DataFrame, initial: DataFrame) -> bool:
+    """Merge raw profiles into the dimension, which starts out as ``initial``; tell if it changed.
 
     Empty, overlong and missing attributes never erase stored ones, so a failed fetch loses nothing.
     """
     texts = [name for name in ATTRIBUTES if name in TEXT_LIMITS]
+    absent = (f"string(NULL) AS {name}" for name in ATTRIBUTES if name not in profiles.columns)
     storable = (
-        profiles.where(STORABLE_SYMBOL)
+        profiles.selectExpr("*", *absent)
+        .where(STORABLE_SYMBOL)
         .withColumn("market_cap", to_whole_number("string(market_cap)"))
         .withColumns({name: blank_to_null(name) for name in texts})
         .withColumns({name: as_stored(name) for name in texts})
     )
     incoming = first_row(storable, ["symbol"], nulls_last(ATTRIBUTES), ATTRIBUTES)
     quarantine = profiles.where(f"NOT {STORABLE_SYMBOL}")
-    stored = initial.select(*COMPANY_TYPES)
-    return _merge(location, COMPANIES, ["symbol"], stored, incoming, quarantine)
+    return _merge(release, COMPANIES, initial.select(*COMPANY_TYPES), incoming, quarantine)
 
 
 def _merge(
-    location: str,
-    table: str,
-    keys: Sequence[str],
-    initial: DataFrame,
-    incoming: DataFrame,
-    quarantine: DataFrame,
-) -> Release:
-    with publish(initial.sparkSession, location) as release:
-        release.inherit()
-        stored = release.read(table).drop("action") if table in release.datasets else initial
-        merged = upsert(stored, incoming, keys)
-        release.write_all({table: merged, f"{table}_quarantine": quarantine})
-    return release
+    release: Draft, table: str, initial: DataFrame, incoming: DataFrame, quarantine: DataFrame
+) -> bool:
+    release.inherit()
+    keys, is_first = _KEYS[table], table not in release.datasets
+    part = release.part_rule(table, symbol_parts(release.spark, *keys[1:]))
+    with scratch_tables(release.spark) as store:
+        incoming, touched = pin_measured(incoming, f"collect_set({part})", store)
+        stored = initial if is_first else release.read_parts(table, touched)
+        changed_parts = f"collect_set(IF({is_first} OR action != 'kept', {part}, NULL))"
+        merged, changed = pin_measured(upsert(stored, incoming, keys), changed_parts, store)
+        release.replace_parts(table, merged.drop("action"), part, changed)
+        changes = merged.where("action != 'kept'").select(*keys, "action")
+        release.write_all({f"{table}_changes": changes, f"{table}_quarantine": quarantine})
+    return is_first or bool(changed)

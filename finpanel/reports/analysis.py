@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.errors import MissingColumns
 from finpanel.functions.rounding import (
     BILLION,
     as_percent,
@@ -22,7 +23,7 @@ from finpanel.operators.ordered import OrderedGroups, previous_value, running_to
 from finpanel.operators.periods import PERIOD_ORDER
 from finpanel.operators.ranking import quantile_buckets, rank_within, top_k_per_group
 from finpanel.reports.warehouse import Warehouse
-from finpanel.schemas import HEALTH_WEIGHTS
+from finpanel.schemas import HEALTH_WEIGHTS, KPIS
 from finpanel.session import pin
 
 ROW_LABELS = ("id", "symbol", "name", "sector", "year")
@@ -87,6 +88,8 @@ def with_health_score(rows: DataFrame, weights: Mapping[str, float] = HEALTH_WEI
 
 def health_score(warehouse: Warehouse, weights: Mapping[str, float] = HEALTH_WEIGHTS) -> DataFrame:
     """Score every company's latest year from 25 to 100, best first."""
+    if unknown := weights.keys() - set(KPIS):
+        raise MissingColumns(f"there is no KPI {' or '.join(sorted(unknown))} to weight")
     kpis = dict.fromkeys(("net_margin", "current_ratio", "revenue_growth", *weights))
     return (
         with_health_score(warehouse.latest.select(*ROW_LABELS, "fiscal_year", *kpis), weights)

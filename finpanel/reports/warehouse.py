@@ -11,7 +11,7 @@ from finpanel.operators.joins import lookup
 from finpanel.operators.kpis import add_growth, add_ratios, company_periods
 from finpanel.operators.periods import dated, latest_year_rows, latest_years
 from finpanel.schemas import HEALTH_WEIGHTS
-from finpanel.session import pin, pin_as_table
+from finpanel.session import Store, pin_as_table
 from finpanel.sources.releases import Release
 from finpanel.sources.tables import read_table
 
@@ -87,11 +87,11 @@ class Warehouse:
         companies = latest_years(self._facts).join(self._companies, "symbol")
         return lookup(self._facts, companies, ["symbol", "year"])
 
-    def materialized(self) -> Warehouse:
+    def materialized(self, store: Store = pin_as_table) -> Warehouse:
         """Compute ``periods`` and ``latest`` once, so that many reports see one state of them."""
         shared = Warehouse(self.financials, self.companies, year=self.year, even=self.even)
-        shared.periods = pin_as_table(self.periods.select(*_REPORTED_COLUMNS))
-        shared.latest = pin(self._reporting_year(shared.periods))
+        shared.periods = store(self.periods.select(*_REPORTED_COLUMNS))
+        shared.latest = store(self._reporting_year(shared.periods))
         return shared
 
     @cached_property

@@ -1,5 +1,7 @@
 """The Spark session, its shared scratch folder and concurrent job submission."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -44,17 +46,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a folder that ends with it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="finpanel-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="finpanel-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """Name a fresh location in the shared folder, for a job whose caller gave none."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.operators.joins import lookup
-from finpanel.operators.reshape import evaluate_once, first_row
+from finpanel.operators.reshape import evaluate_once, first_row, small_table
 from finpanel.operators.skew import shuffle_partitions
 from finpanel.schemas import RAW_DATASETS
+from finpanel.session import pin
+from finpanel.sources.headed_csv import split_fields
 
 FILE_COLUMNS = ("file_id", "dataset", "file_name")
 
 LARGE_FILE_BYTES = 16 * 2**20
 
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*),'
-
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -40,7 +40,7 @@ class Deliveries:
         def split(files: DataFrame) -> DataFrame:
             lines = r"array_remove(split(csv_text, r'\r?\n'), '') AS lines"
             return files.selectExpr(*FILE_COLUMNS, lines).withColumn(
-                "header", _fields("get(lines, 0)")
+                "header", split_fields("get(lines, 0)")
             )
 
         def data_lines(files: DataFrame) -> DataFrame:
@@ -57,46 +57,49 @@ class Deliveries:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Deliveries:
-        """Read the non-empty ``*.csv`` files below a folder; a large file is read by many tasks.
+        """Read the ``*.csv`` files below a folder; a large file is read by many tasks.
 
-        A file belongs to the dataset named last in its path, as in ``may/cash_flows.csv``, and
-        its ``file_id`` is a hash of that path. A line that repeats the header is skipped.
+        A file belongs to the dataset named last in its path, as in ``may/cash_flows.csv``, or to
+        none. Its ``file_id`` is a hash of that path.
         """
-        text = (
-            spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-            .selectExpr(
-                "_metadata.file_path AS file_name",
-                "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-                r"regexp_replace(value, r'\r\z', '') AS line",
-            )
-            .where("line != ''")
+        scan = spark.read.text(
+            folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
         )
-        files = first_row(text, ["file_name"], ["place"], ["line"]).select(
-            F.xxhash64("file_name").alias("file_id"),
-            F.regexp_extract("file_name", f".*({'|'.join(RAW_DATASETS)})", 1).alias("dataset"),
-            "file_name",
-            _fields("line").alias("header"),
-            F.col("line").alias("header_line"),
+        text = scan.selectExpr(
+            "replace(_metadata.file_path, ':///', ':/') AS file_name",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+            r"regexp_replace(value, r'\r\z', '') AS line",
+        ).where("line != ''")
+        # A file without lines shows only in the listing.
+        listing = [(path.replace(":///", ":/"),) for path in scan.inputFiles()]
+        headers = pin(first_row(text, ["file_name"], ["place"], ["line"]))
+        dataset = F.regexp_extract("file_name", f".*({'|'.join(RAW_DATASETS)})", 1)
+        files = (
+            small_table(spark, listing, "file_name string")
+            .join(headers, "file_name", "full")
+            .select(
+                F.xxhash64("file_name").alias("file_id"),
+                F.nullif(dataset, F.lit("")).alias("dataset"),
+                "file_name",
+                split_fields("line").alias("header"),
+                F.col("line").alias("header_line"),
+            )
         )
-        lines = lookup(text, files, ["file_name"]).where("line != header_line")
-        return cls(files.drop("header_line"), lines.select(*FILE_COLUMNS, "header", "line"))
+        columns = [*FILE_COLUMNS, "header", "line"]
+        lines = lookup(text.drop("place"), files, ["file_name"])
+        # Only the first of the lines that read like the header is one; the others are data.
+        echoes = lines.where("line = header_line").groupBy(*columns).count()
+        echoes = echoes.selectExpr(*columns, "explode(array_repeat(0, int(count) - 1))")
+        data = lines.where("line != header_line").select(*columns).union(echoes.select(*columns))
+        return cls(files.drop("header_line"), data)
 
-    def records(self, datasets: list[str]) -> DataFrame:
-        """Return the data lines of some datasets with their ``fields``; see ``field_named``."""
-        lines = self.lines.where(F.col("dataset").isin(datasets))
-        return evaluate_once(lines, fields=_fields("line"))
+    def records(self, datasets: list[str] | None = None) -> DataFrame:
+        """Return the data lines of some or all datasets with their ``fields``."""
+        lines = self.lines.where(F.col("dataset").isin(datasets)) if datasets else self.lines
+        return evaluate_once(lines, fields=split_fields("line"))
 
 
 def field_named(name: str) -> Column:
     """Pick a record's field under a header name; null if it is empty or the line lacks it."""
     position = F.array_position("header", name).cast("int")
     return F.nullif(F.get("fields", position - 1), F.lit(""))
-
-
-def _fields(line: str) -> Column:
-    """Split a line at the commas outside double quotes, and unquote the fields."""
-    return F.expr(
-        f"""transform(
-            regexp_extract_all(concat({line}, ','), r'{_FIELD_AND_COMMA}'),
-            f -> IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f))"""
-    )

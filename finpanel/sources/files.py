@@ -35,3 +35,8 @@ class Folder:
             stream.write(bytearray(text.encode()))
         if not self._file_system.rename(pending, self._hadoop_path(self._root, name)):
             raise OSError(f"could not create {name} in {self._root}")
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small text file in place. A reader may find it missing or cut short meanwhile."""
+        with closing(self._file_system.create(self._hadoop_path(self._root, name), True)) as stream:
+            stream.write(bytearray(text.encode()))

@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_DIALECT = {
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*),'
+_SPARE_COLUMNS = 20_000
+_UNEVEN_LINE = "_uneven_line"
 
 # A file whose fields may hold line breaks is read by one task, so files are kept moderate.
 _ROWS_PER_FILE = 250_000
@@ -21,20 +20,37 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(header=True, maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, header: Sequence[str] | None = None) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Read back, as text columns, what ``write_csv`` wrote under this header."""
+    return _reader(spark, header, multi_line=True).csv(path).toDF(*header)
+
+
+def read_csv(
+    spark: SparkSession, path: str, *, multi_line: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Read a CSV file, or a folder of files with one header, as text columns under their names.
 
-    A file with another header fails the read rather than have its columns swapped; see
-    ``finpanel.sources.deliveries`` for such files. Pass a known ``header`` to save a look at it.
+    Return the rows, and apart from them each ``line`` with more fields than the header. Many tasks
+    share a large file, unless ``multi_line`` allows line breaks within quotes. A file with another
+    header fails the read rather than have its columns swapped; see ``sources.deliveries`` for those.
     """
-    if header is None:
-        header = [name or "" for name in spark.read.options(**_DIALECT).csv(path).first() or ()]
-    # Spark can compare headers only if their names are filled and differ by more than case.
-    comparable = all(header) and len({name.lower() for name in header}) == len(header)
-    names = header if comparable else [f"_{position}" for position in range(len(header))]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.options(header=True, enforceSchema=not comparable, **_DIALECT)
-    return reader.schema(schema).csv(path).toDF(*header)
+    header = _header(spark, path, multi_line)
+    parsed = _reader(spark, header, multi_line, _UNEVEN_LINE).csv(path)
+    # Spark notices surplus fields only if it reads every column, which the generator makes it do.
+    whole = parsed.select(F.inline(F.array(F.struct("*"))))
+    line = F.col(_UNEVEN_LINE)
+    is_overlong = line.isNotNull() & (F.size(split_fields(_UNEVEN_LINE)) > len(header))
+    rows = whole.where(~is_overlong).drop(_UNEVEN_LINE).toDF(*header)
+    return rows, whole.where(is_overlong).select(line.alias("line"))
+
+
+def split_fields(line: str) -> Column:
+    """Split a line at the commas outside double quotes, and unquote the fields."""
+    return F.expr(
+        f"""transform(
+            regexp_extract_all(concat({line}, ','), r'{_FIELD_AND_COMMA}'),
+            f -> IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f))"""
+    )
 
 
 def cast_text_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -46,3 +62,27 @@ def cast_text_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
             for column, data_type in types.items()
         )
     )
+
+
+def _header(spark: SparkSession, path: str, multi_line: bool) -> list[str]:
+    (first_line,) = spark.read.text(path).where("value != ''").first() or [""]
+    width = first_line.count(",") + _SPARE_COLUMNS
+    reader = spark.read.options(multiLine=multi_line, maxColumns=width, **_DIALECT)
+    return [name or "" for name in reader.csv(path).first() or ()]
+
+
+def _reader(
+    spark: SparkSession, header: Sequence[str], multi_line: bool, *further: str
+) -> DataFrameReader:
+    # Spark can compare headers only if their names are filled and differ by more than case.
+    comparable = all(header) and len({name.lower() for name in header}) == len(header)
+    names = header if comparable else [f"_{position}" for position in range(len(header))]
+    schema = StructType([StructField(name, StringType()) for name in (*names, *further)])
+    return spark.read.schema(schema).options(
+        header=True,
+        enforceSchema=not comparable,
+        multiLine=multi_line,
+        maxColumns=len(header) + _SPARE_COLUMNS,
+        columnNameOfCorruptRecord=_UNEVEN_LINE,
+        **_DIALECT,
+    )

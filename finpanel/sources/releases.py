@@ -2,10 +2,14 @@
 
 Every run writes into a new numbered folder below the job's location and ends by adding a manifest.
 Readers take the newest folder that has one. A stopped run is therefore invisible, a finished one
-replaces its predecessor, and nothing is ever overwritten or deleted::
+replaces its predecessor, and no dataset is ever overwritten or deleted::
 
     <location>/00000002-1f0c9a3e/_manifest.json
     <location>/00000002-1f0c9a3e/<dataset>/part-...
+    <location>/_newest
+
+A manifest may list folders of earlier releases, so a run writes only what it changes. ``_newest``
+names the release that was last about to finish, which spares readers a listing of all of them.
 """
 
 from __future__ import annotations
@@ -13,19 +17,27 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from finpanel.operators.reshape import quoted
 from finpanel.session import map_concurrently
 from finpanel.sources.files import Folder
-from finpanel.sources.headed_csv import read_csv, write_csv
+from finpanel.sources.headed_csv import read_written_csv, write_csv
 
 MANIFEST = "_manifest.json"
+SYMBOL_BUCKETS_SETTING = "spark.finpanel.symbolBuckets"
+FOLDERS_PER_MERGE = 8
 
+_NEWEST = "_newest"
+_PART = "part_of_dataset"
+_DEFAULT_SYMBOL_BUCKETS = 8
 _RELEASE_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
 
 
@@ -47,11 +59,20 @@ class Release:
         """Read a dataset: Parquet with its types, CSV as text."""
         if dataset not in self.datasets:
             raise FileNotFoundError(f"{self.location} holds no dataset {dataset}")
-        entry, folders = self.datasets[dataset], self.folders(dataset)
+        return self._read(dataset, self.datasets[dataset]["folders"])
+
+    def read_parts(self, dataset: str, parts: Collection[str]) -> DataFrame:
+        """Read some parts of a dataset that is written with ``Draft.replace_parts``."""
+        held = self.datasets[dataset]["parts"]
+        return self._read(dataset, [held[part] for part in parts if part in held])
+
+    def _read(self, dataset: str, folders: Sequence[str]) -> DataFrame:
+        entry, paths = self.datasets[dataset], [f"{self.location}/{name}" for name in folders]
         schema = StructType.fromJson(entry["schema"])
         if entry["format"] == "csv":
-            return read_csv(self.spark, folders[0], schema.names)
-        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+            return read_written_csv(self.spark, paths[0], schema.names)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "parts" in entry)
+        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
 
 
 @dataclass
@@ -78,16 +99,49 @@ class Draft(Release):
         map_concurrently(self.spark, write, datasets)
 
     def append(self, dataset: str, rows: DataFrame) -> None:
-        """Add rows to the previous release's Parquet dataset without rewriting its files."""
+        """Add rows to the previous release's Parquet dataset.
+
+        Whenever ``FOLDERS_PER_MERGE`` folders of one generation have gathered, they become one of
+        the next. Both the folders and a row's rewrites thus grow only with the log of the appends.
+        """
+        earlier = self._earlier(dataset)
+        folders, generations = earlier.get("folders", []), earlier.get("generations", [])
+        kept, generation, others = len(folders), 0, FOLDERS_PER_MERGE - 1
+        while generations[:kept][-others:] == [generation] * others:
+            kept, generation = kept - others, generation + 1
+        if generation:
+            rows = self.previous._read(dataset, folders[kept:]).unionByName(rows)
         self.write(dataset, rows)
-        if self.previous:
-            self.datasets[dataset]["folders"][:0] = self.previous.datasets[dataset]["folders"]
+        self.datasets[dataset]["folders"][:0] = folders[:kept]
+        self.datasets[dataset]["generations"] = [*generations[:kept], generation]
+
+    def part_rule(self, dataset: str, if_new: str) -> str:
+        """Return the SQL that names the part of each row; a dataset keeps the one it began with."""
+        if (earlier := self._earlier(dataset)) and "part_rule" not in earlier:
+            raise ValueError(f"{dataset} at {self.location} is not kept in parts; use a new location")
+        return earlier.get("part_rule", if_new)
+
+    def replace_parts(self, dataset: str, rows: DataFrame, rule: str, parts: Collection[str]) -> None:
+        """Replace these parts of a Parquet dataset by their ``rows``, and inherit all the others."""
+        held = self._earlier(dataset).get("parts", {})
+        held = {part: held[part] for part in held.keys() - set(parts)}
+        path = self._register(dataset, rows, "parquet")
+        if parts:
+            placed = rows.withColumn(_PART, F.expr(rule)).where(F.col(_PART).isin(*parts))
+            placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        for name in Folder(self.spark, path).names():
+            if name.startswith(f"{_PART}="):
+                held[name.removeprefix(f"{_PART}=")] = f"{self.name}/{dataset}/{name}"
+        self.datasets[dataset] |= {"part_rule": rule, "parts": held, "folders": sorted(held.values())}
 
     def inherit(self) -> None:
         """Take over the previous release's datasets, without copying, until they are rewritten."""
         if self.previous:
             self.datasets = self.previous.datasets | self.datasets
 
+    def _earlier(self, dataset: str) -> dict:
+        return self.previous.datasets.get(dataset, {}) if self.previous else {}
+
     def _register(self, dataset: str, rows: DataFrame, file_format: str) -> str:
         self.datasets[dataset] = {
             "format": file_format,
@@ -97,10 +151,17 @@ class Draft(Release):
         return self.folders(dataset)[0]
 
 
+def symbol_parts(spark: SparkSession, *dates: str) -> str:
+    """Return SQL that names a row's part by the year of its date, if any, and its symbol's hash."""
+    buckets = int(spark.conf.get(SYMBOL_BUCKETS_SETTING, str(_DEFAULT_SYMBOL_BUCKETS)))
+    terms = [*(f"year({date})" for date in dates), f"pmod(xxhash64(symbol), {buckets})"]
+    return f"concat_ws('-', {', '.join(terms)})"
+
+
 def latest_release(spark: SparkSession, location: str) -> Release | None:
     """Return the newest finished release at a location, if there is one."""
     folder = Folder(spark, location)
-    for name in sorted(filter(_RELEASE_NAME.fullmatch, folder.names()), reverse=True):
+    for name in filter(_RELEASE_NAME.fullmatch, _newest_first(folder)):
         if folder.holds(f"{name}/{MANIFEST}"):
             manifest = json.loads(folder.read_text(f"{name}/{MANIFEST}"))
             return Release(spark, location, name, manifest["datasets"], manifest["tags"])
@@ -129,4 +190,14 @@ def publish(
     draft = Draft(spark, location, name, {}, dict(tags or {}), previous)
     yield draft
     manifest = json.dumps({"datasets": draft.datasets, "tags": draft.tags})
-    Folder(spark, location).write_text(f"{name}/{MANIFEST}", manifest)
+    folder = Folder(spark, location)
+    # The pointer moves first, so it never names a finished release that is not the newest.
+    folder.replace_text(_NEWEST, name)
+    folder.write_text(f"{name}/{MANIFEST}", manifest)
+
+
+def _newest_first(folder: Folder) -> Iterator[str]:
+    if folder.holds(_NEWEST):
+        with suppress(Py4JJavaError):
+            yield folder.read_text(_NEWEST)
+    yield from sorted(folder.names(), reverse=True)

@@ -14,16 +14,22 @@ from finpanel.sources.cells import (
     numeric_cells,
     undated_cells,
 )
-from finpanel.sources.releases import Draft, Release
+from finpanel.sources.releases import Draft
 from finpanel.streaming.sink import KeyedTable, publish_batches
 
-LATEST_FIGURES = KeyedTable("latest_figures", FIGURE_KEYS, CELL_ORDER)
+LATEST_FIGURES = KeyedTable("latest_figures", FIGURE_KEYS, "fiscal_year", CELL_ORDER)
+OPEN_ALERTS = KeyedTable(
+    "open_alerts",
+    FIGURE_KEYS,
+    "fiscal_year",
+    live="100 * abs(latest_amount - first_amount) > abs(first_amount)",
+)
 SECTOR_REVENUE = "sector_revenue"
 
 WATCHED_METRICS = ("Total Revenue", "Net Income", "Stockholders Equity")
 
-_WATCHED_FIGURES = KeyedTable("watched_figures", FIGURE_KEYS)
-_PERIOD_REVENUE = KeyedTable("period_revenue", KEYS, CELL_ORDER)
+_PERIOD_REVENUE = KeyedTable("period_revenue", KEYS, "fiscal_year", CELL_ORDER)
+_PART_TOTALS = "sector_revenue_by_part"
 
 
 def start_latest_figures(
@@ -45,7 +51,7 @@ def start_latest_figures(
 def start_restatement_alerts(
     cells: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Track the first and latest amount of the watched figures; see ``open_alerts``.
+    """Keep ``OPEN_ALERTS`` from the first and latest amount of the watched figures.
 
     An alert opens when a figure is more than 1% off its first amount and closes when it is back.
     """
@@ -58,41 +64,40 @@ def start_restatement_alerts(
             F.max_by("amount", order).alias("latest_amount"),
             F.max("fetched_at").alias("latest_at"),
         )
-        .selectExpr("*", "100 * abs(latest_amount - first_amount) > abs(first_amount) AS is_open")
     )
 
     def write_batch(batch: DataFrame, release: Draft) -> None:
-        _WATCHED_FIGURES.upsert(release, batch)
+        OPEN_ALERTS.upsert(release, batch)
 
     return publish_batches(figures, location, write_batch, interval)
 
 
-def open_alerts(release: Release) -> DataFrame:
-    """Return the restatement alerts that are open as of a release."""
-    return _WATCHED_FIGURES.read(release).where("is_open").drop("is_open")
-
-
 def start_sector_revenue(
     cells: DataFrame, companies: DataFrame, location: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``SECTOR_REVENUE``: revenue per sector and year, with restatements replacing figures.
 
-    Totals are summed afresh from each period's current revenue. Adding and subtracting doubles
-    instead would let them drift with the batch boundaries.
+    Each part of the periods has its own totals, which are summed afresh when a batch touches it.
+    Adding and subtracting doubles instead would let them drift with the batch boundaries.
     """
     revenues = numeric_cells(cells.where("kind = 'income' AND metric = 'Total Revenue'"))
 
     def write_batch(batch: DataFrame, release: Draft) -> None:
         newest = last_row(batch, KEYS, CELL_ORDER, ["amount", *CELL_ORDER])
-        _PERIOD_REVENUE.upsert(release, newest.join(companies.select("symbol", "sector"), "symbol"))
+        changes = newest.join(companies.select("symbol", "sector"), "symbol")
+        touched = _PERIOD_REVENUE.upsert(release, changes)
+        part = F.expr(_PERIOD_REVENUE.part_rule(release)).alias("part")
         totals = (
-            _PERIOD_REVENUE.read(release)
-            .groupBy("sector", F.year("fiscal_year").alias("year"))
-            .agg(
-                F.count_distinct("symbol").alias("company_count"),
-                F.sum("amount").alias("total_revenue"),
-            )
+            release.read_parts(_PERIOD_REVENUE.name, touched)
+            .groupBy(part, "sector", F.year("fiscal_year").alias("year"))
+            .agg(F.count_distinct("symbol").alias("companies"), F.sum("amount").alias("revenue"))
         )
-        release.write(SECTOR_REVENUE, totals)
+        if release.previous:
+            totals = totals.union(
+                release.previous.read(_PART_TOTALS).where(~F.col("part").isin(touched))
+            )
+        release.write(_PART_TOTALS, totals.hint("rebalance"))
+        sums = F.sum("companies").alias("company_count"), F.sum("revenue").alias("total_revenue")
+        release.write(SECTOR_REVENUE, release.read(_PART_TOTALS).groupBy("sector", "year").agg(*sums))
 
     return publish_batches(revenues, location, write_batch, interval)

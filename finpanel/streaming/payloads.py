@@ -18,7 +18,7 @@ from finpanel.streaming.sink import KeyedTable, Ledger, cached, publish_batches
 
 STATEMENT_ROWS = "statement_rows"
 FETCH_HEALTH = "fetch_health"
-STATEMENT_SETS = KeyedTable("statement_sets", ("symbol", "fetch_day"))
+STATEMENT_SETS = KeyedTable("statement_sets", ("symbol", "fetch_day"), "fetch_day")
 
 LATE_AFTER_SECONDS = 3600
 

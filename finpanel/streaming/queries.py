@@ -38,7 +38,7 @@ def stream_latest_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched figures that stand more than 1% off their first reported amount."""
     feed = stream_table(spark, data_dir, "statement_cells")
-    return figures.open_alerts(_catch_up(figures.start_restatement_alerts, feed))
+    return figures.OPEN_ALERTS.read(_catch_up(figures.start_restatement_alerts, feed))
 
 
 def stream_sector_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

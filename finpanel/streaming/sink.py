@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finpanel.operators.reshape import last_row
-from finpanel.sources.releases import Draft, Release, latest_release, publish
+from finpanel.operators.reshape import last_row, stack_by_name
+from finpanel.session import pin_measured, scratch_tables
+from finpanel.sources.releases import Draft, Release, latest_release, publish, symbol_parts
 
 BATCH_ID = "batch_id"
-FOLDERS_BEFORE_COMPACTION = 16
 
 
 def publish_batches(
@@ -59,33 +59,39 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A dataset with one current row per key: the greatest by ``order``.
+    """A dataset whose files hold one current row per key, so that any reader can take them as is.
 
-    A batch writes only its own changes, and readers merge them. Every few batches they are
-    compacted into one folder, which bounds the work of both sides.
+    It is kept in parts by symbol and the year of ``date``. A batch rewrites only the parts that it
+    has keys in. The greatest row by ``order`` wins, or else the newest, and stays while it is
+    ``live``.
     """
 
     name: str
     keys: Sequence[str]
-    order: Sequence[str] = (BATCH_ID,)
-
-    def upsert(self, release: Draft, changes: DataFrame) -> None:
-        """Apply a batch's changes, which hold each key once."""
-        changes = changes.withColumn(BATCH_ID, F.lit(release.tags[BATCH_ID]).cast("long"))
-        if _compaction_due(release, self.name):
-            everything = release.previous.read(self.name).unionByName(changes)
-            release.write(self.name, self._merge(everything))
-        else:
-            release.append(self.name, changes)
+    date: str
+    order: Sequence[str] = ()
+    live: str = "true"
+
+    def part_rule(self, release: Draft) -> str:
+        """Return the SQL that names a row's part."""
+        return release.part_rule(self.name, symbol_parts(release.spark, self.date))
+
+    def upsert(self, release: Draft, changes: DataFrame) -> list[str]:
+        """Apply a batch's changes, which hold each key once; return the parts that they touched."""
+        rule = self.part_rule(release)
+        with scratch_tables(release.spark) as store:
+            rows, touched = pin_measured(changes, f"collect_set({rule})", store)
+            if release.previous:
+                stored = release.previous.read_parts(self.name, touched)
+                both = stack_by_name([rows.withColumn("_is_new", F.lit(True)), stored])
+                values = [column for column in rows.columns if column not in self.keys]
+                rows = last_row(both, self.keys, [*self.order, "_is_new"], values)
+            release.replace_parts(self.name, rows.where(self.live), rule, touched)
+        return touched
 
     def read(self, release: Release) -> DataFrame:
         """Return the current rows as of a release."""
-        rows = release.read(self.name)
-        return (self._merge(rows) if len(release.folders(self.name)) > 1 else rows).drop(BATCH_ID)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        values = [column for column in rows.columns if column not in self.keys]
-        return last_row(rows, self.keys, self.order, values)
+        return release.read(self.name)
 
 
 @dataclass(frozen=True)
@@ -100,25 +106,22 @@ class Ledger:
     identity: str
 
     def unseen(self, release: Draft, batch: DataFrame) -> DataFrame:
-        """Keep one copy of each row with a new id. Only ids in the batch's own range are read."""
-        fresh = batch.dropDuplicates([self.identity])
+        """Keep one copy of each row with a new id.
+
+        Only the ledger's ids near the batch's are read. These are covered by at most 65 ranges,
+        which double in width with age, so that a stray old id brings in little more than itself.
+        """
+        fresh, identity = batch.dropDuplicates([self.identity]), F.col(self.identity)
         if release.previous is None:
             return fresh
-        least, greatest = batch.agg(F.min(self.identity), F.max(self.identity)).first()
-        seen = release.previous.read(self.name).where(F.col(self.identity).between(least, greatest))
+        (greatest,) = batch.agg(F.max(identity)).first()
+        age = F.floor(F.log2(F.lit(greatest).cast("double") - identity + 1))
+        ranges = batch.groupBy(age).agg(F.min(identity), F.max(identity)).collect()
+        near = (f"{self.identity} BETWEEN {low}L AND {high}L" for _, low, high in ranges)
+        seen = release.previous.read(self.name).where(" OR ".join(["false", *near]))
         marked = fresh.join(seen.withColumn("_seen", F.lit(True)), self.identity, "left")
         return marked.where("_seen IS NULL").drop("_seen")
 
     def record(self, release: Draft, fresh: DataFrame) -> None:
-        """Add the ids of the rows that ``unseen`` returned."""
-        ids = fresh.select(self.identity)
-        if _compaction_due(release, self.name):
-            ids = release.previous.read(self.name).union(ids)
-            release.write(self.name, ids.orderBy(self.identity))
-        else:
-            release.append(self.name, ids)
-
-
-def _compaction_due(release: Draft, dataset: str) -> bool:
-    earlier = release.previous
-    return earlier is not None and len(earlier.folders(dataset)) >= FOLDERS_BEFORE_COMPACTION
+        """Add the ids of the rows that ``unseen`` returned, sorted so that readers can skip most."""
+        release.append(self.name, fresh.select(self.identity).orderBy(self.identity))

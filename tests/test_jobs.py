@@ -11,11 +11,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from finpanel import definitions
-from finpanel.errors import LoadRefused, MissingColumns
+from finpanel.errors import LoadRefused, MissingColumns, StatementFailed
 from finpanel.panel.tables import build_tables
-from finpanel.plans import analysis, clean, collect, database_load, load, refresh, upsert
+from finpanel.plans import (
+    analysis,
+    clean,
+    collect,
+    database_load,
+    load,
+    refresh,
+    sql_file,
+    update,
+    upsert,
+)
 from finpanel.plans.file_import import run_file_import
 from finpanel.plans.queries import full_refresh
+from finpanel.reports.analysis import REPORTS, latest_snapshot
 from finpanel.schemas import HEADERS, PANEL_TYPES, STATEMENT_DATASETS
 from finpanel.sources.database import Database, embedded_database
 from finpanel.sources.deliveries import Deliveries
@@ -105,6 +116,26 @@ def test_collect_writes_every_metric_and_warns_about_bad_payloads(spark, tmp_pat
     assert "skipped 1 failed payloads" in caplog.text
 
 
+def test_a_payload_with_ten_thousand_metrics_stops_nothing(spark, tmp_path):
+    revenue, now = {"Total Revenue": {"2023-12-31": 5}}, datetime(2026, 2, 1)
+    many = {f"Metric {number}": {"2023-12-31": number} for number in range(10_000)}
+    sent = dict(kind="income", fetched_at=now, landed_at=now)
+    tables = {
+        "universe": [{"symbol": symbol, "name": symbol} for symbol in "AB"],
+        "payloads": [
+            dict(payload_id=1, symbol="A", payload=json.dumps(many | revenue), **sent),
+            dict(payload_id=2, symbol="B", payload=json.dumps(revenue), **sent),
+            dict(payload_id=3, symbol="B", payload="{}", **sent | {"kind": "info"}),
+        ],
+    }
+    data_dir = made_up_tables.write_tables(tmp_path, tables)
+    releases = refresh.run_refresh(spark, data_dir, str(tmp_path / "out"), "wide")
+    written = releases["collect"].read("income_statements")
+    assert len(written.columns) == 2 + 10_001
+    assert sorted(tuples(written.select("symbol", "Metric 9999"))) == [("A", "9999.0"), ("B", None)]
+    assert tuples(releases["load"].read("financials").select("symbol", "revenue")) == [("B", 5)]
+
+
 def test_clean_reads_csv_by_header_and_reports_what_it_left_out(spark, cleaned):
     panel = clean.read_panel(spark, cleaned.location).where("symbol = 'NA'").orderBy("fiscal_year")
     assert tuples(panel.select("name", "net_margin", "revenue_growth", "ebitda_margin")) == [
@@ -130,6 +161,39 @@ def test_imported_files_feed_the_clean_job(spark, raw_dir, cleaned, tmp_path, ca
     assert "dropped 1 near-empty rows" in caplog.text
 
 
+def test_narrow_files_give_the_same_panel_with_and_without_the_import(spark, tmp_path):
+    files = {
+        "income_statements": "symbol,fiscal_year,Total Revenue\nA,2023-12-31,5\nB,2023-12-31,1,250",
+        "balance_sheets": "symbol,fiscal_year,Total Assets\nA,2023-12-31,7",
+        "cash_flows": "symbol,fiscal_year\n",
+        "company_info": "symbol,name,sector\nA,Acme,N/A",
+    }
+    (tmp_path / "in").mkdir()
+    for dataset, text in files.items():
+        (tmp_path / "in" / f"{dataset}.csv").write_text(text)
+    imported = run_file_import(Deliveries.from_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/raw")
+    direct, after = (clean.run_clean(spark, f"{tmp_path}/{n}", f"{tmp_path}/{n}2") for n in ("in", "raw"))
+    for release in (direct, after):
+        panel = release.read(clean.PANEL).select("symbol", "revenue", "total_assets", "sector")
+        assert tuples(panel) == [("A", "5.0", "7.0", None)]
+        assert release.read("absent_columns").count() == 14
+    overlong = [("income_statements", "B,2023-12-31,1,250")]
+    assert tuples(direct.read("overlong_lines")) == overlong
+    assert tuples(imported.read("rejected_lines").select("dataset", "line")) == overlong
+    with pytest.raises(LoadRefused, match="more fields"):
+        clean.read_raw_datasets(spark, f"{tmp_path}/in")
+
+
+def test_replacing_the_dimension_keeps_the_facts_and_their_companies(spark, cleaned, tmp_path):
+    panel, target = clean.read_panel(spark, cleaned.location), str(tmp_path)
+    load.publish_tables(panel, target)
+    load.publish_companies(panel.withColumn("name", F.lit("Renamed")), target)
+    with pytest.raises(LoadRefused, match="no company"):
+        load.publish_companies(panel.where("symbol = 'NA'"), target)
+    snapshot = latest_snapshot(analysis.open_warehouse(spark, target))
+    assert tuples(snapshot.select("symbol", "name")) == [("NA", "Renamed"), ("NA ", "Renamed")]
+
+
 def test_load_sets_misfits_aside_and_keeps_old_tables_unless_it_finishes(
     spark, cleaned, tmp_path, monkeypatch
 ):
@@ -191,15 +255,22 @@ def indexed_columns(database, table):
 def test_database_load_is_repeatable_keyed_and_survives_retried_tasks(spark, cleaned, monkeypatch):
     panel = clean.read_panel(spark, cleaned.location)
     expected = [("companies", 1, 1, 12), ("financials", 2, 1, 250)]
-    append = Database.append
+    append, sent = Database.append, []
+
+    def append_with_retried_tasks(database, rows, table, **options):
+        sent.append(rows.count())
+        append(database, rows, table, **options)
+        if len(sent) % 3:
+            append(database, rows.orderBy(*rows.columns).limit(1), table, **options)
+
     with embedded_database(spark) as database:
         totals, quarantine = database_load.load_database(panel, database)
         assert tuples(totals) == expected
         assert sorted(tuples(quarantine.select("symbol"))) == [("ELEVENCHARS",), ("NA ",)]
 
-        monkeypatch.setattr(Database, "append", lambda *args: [append(*args), append(*args)])
+        monkeypatch.setattr(Database, "append", append_with_retried_tasks)
         totals, _ = database_load.load_database(panel, database, batch_size=1)
-        assert tuples(totals) == expected
+        assert tuples(totals) == expected and sent == [1, 1, 1, 2, 1, 1]
         assert tuples(database.query("SELECT name FROM companies")) == [('Ø "North", Ltd',)]
         assert indexed_columns(database, "FINANCIALS") == [
             ["FISCAL_YEAR_INT"],
@@ -213,6 +284,10 @@ def test_database_load_is_repeatable_keyed_and_survives_retried_tasks(spark, cle
                 database.execute(["DELETE FROM financials WHERE id = 2", insert])
         assert database.query("SELECT id FROM financials").count() == 2
 
+        database.execute(["UPDATE financials SET revenue = 1005000000, current_ratio = -0.125"])
+        view = database_load.read_snapshot_view(database)
+        assert tuples(view.select("id", "revenue_b", "current_ratio")) == [(2, 1.01, -0.13)]
+
 
 def test_database_load_tests_the_connection_first(spark):
     with pytest.raises(ConnectionError):
@@ -243,9 +318,9 @@ def test_full_refresh_equals_the_definitions_of_its_stages(spark, awkward_dir, t
     assert_same_rows(tuples(full_refresh(spark, awkward_dir)), tuples(expected))
 
 
-def test_a_stopped_refresh_resumes_without_redoing_stages(spark, empty_dir, tmp_path, monkeypatch):
+def test_a_stopped_refresh_resumes_to_the_same_rows(spark, awkward_dir, tmp_path, monkeypatch):
     def run(run_id, stage=None):
-        releases = refresh.run_refresh(spark, empty_dir, str(tmp_path), run_id, stage)
+        releases = refresh.run_refresh(spark, awkward_dir, str(tmp_path), run_id, stage)
         return {stage: release.name for stage, release in releases.items()}
 
     with pytest.raises(FileNotFoundError):
@@ -258,6 +333,10 @@ def test_a_stopped_refresh_resumes_without_redoing_stages(spark, empty_dir, tmp_
     assert list(resumed) == list(refresh.STAGES)
     assert finished.items() < resumed.items()
     assert run("monday") == resumed
+    snapshot = current_release(spark, f"{tmp_path}/analysis").read("latest_snapshot").drop("id")
+    unbroken = tuples(full_refresh(spark, awkward_dir).drop("fiscal_year"))
+    assert len(unbroken) > 20
+    assert_same_rows(tuples(snapshot), unbroken)
     assert run("tuesday", "collect")["collect"] != resumed["collect"]
 
 
@@ -295,14 +374,86 @@ def test_upserts_survive_a_stop_and_change_nothing_the_second_time(
 
     first = merge()
     assert not first.read(f"{table}_quarantine").isEmpty()
-    assert not first.read(table).where("action = 'updated'").isEmpty()
+    assert not upsert.with_actions(first, table).where("action = 'updated'").isEmpty()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_while_writing(patch, table)
+        stop_while_writing(patch, f"{table}_changes")
         merge()
     assert current_release(spark, str(tmp_path)).name == first.name
-    second = merge().read(table)
-    assert tuples(second.select("action").distinct()) == [("kept",)]
-    assert_same_rows(tuples(second.drop("action")), tuples(first.read(table).drop("action")))
+    second = merge()
+    assert tuples(upsert.with_actions(second, table).select("action").distinct()) == [("kept",)]
+    assert second.folders(table) == first.folders(table)
+
+
+def test_one_restated_figure_rewrites_one_part_of_the_history(spark, awkward_dir, tmp_path):
+    def merge(revenue):
+        line = spark.sql(f"SELECT 'NA' symbol, '2023-12-31' fiscal_year, '{revenue}' total_revenue")
+        initial = read_table(spark, awkward_dir, upsert.HISTORY)
+        return upsert.upsert_financials(dict.fromkeys(HEADERS, line), str(tmp_path), initial)
+
+    first, second = merge(100), merge(200)
+    before, after = (set(release.folders(upsert.HISTORY)) for release in (first, second))
+    assert len(after) == len(before) > 20 and len(after - before) == 1
+    changed = second.read(upsert.HISTORY).exceptAll(first.read(upsert.HISTORY))
+    assert tuples(changed.select("symbol", "revenue")) == [("NA", 200)]
+
+
+def standings(data_dir):
+    sql = f"""
+        SELECT symbol, fiscal_year, health_score, debt_flag
+        FROM ({definitions.sql("health_score")}) JOIN financial_history USING (id, symbol)
+        LEFT JOIN ({definitions.sql("debt_risk")}) USING (id, symbol)
+        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fiscal_year DESC, id DESC) = 1"""
+    return {symbol: standing for symbol, *standing in tuples(run_sql(data_dir, sql))}
+
+
+def test_the_update_equals_its_steps_and_survives_a_stop(spark, any_dir, tmp_path, monkeypatch):
+    def run():
+        return update.run_update(spark, any_dir, any_dir, str(tmp_path / "out"))
+
+    numbered = f"SELECT row_number() OVER () AS id, * FROM ({definitions.sql('upsert_financials')})"
+    merged = {
+        upsert.HISTORY: run_sql(any_dir, numbered).to_pylist(),
+        upsert.COMPANIES: run_sql(any_dir, definitions.sql("upsert_companies")).to_pylist(),
+    }
+    before, after = standings(any_dir), standings(made_up_tables.write_tables(tmp_path, merged))
+    expected = [(symbol, *now, *before.get(symbol, [None] * 3)) for symbol, now in after.items()]
+    first = run()
+    assert_same_rows(tuples(first.read(update.MOVES)), expected)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_while_writing(patch, "overlong_lines")
+        run()
+    assert current_release(spark, first.location).name == first.name
+    second = run()
+    for dataset in (upsert.HISTORY, upsert.COMPANIES, "financials", update.MOVES, *REPORTS):
+        assert second.folders(dataset) == first.folders(dataset)
+
+
+def test_statements_end_only_at_semicolons_outside_quotes_and_comments():
+    script = """;SELECT 'a;''b', "c\\";" AS `d;` -- it's; so
+        FROM t /* one; /* nested; */ it's */;; -- nothing
+        ; SELECT /*+ COALESCE(1) */ 2"""
+    assert [" ".join(part.split()) for part in sql_file.split_statements(script)] == [
+        """SELECT 'a;''b', "c\\";" AS `d;` FROM t""",
+        "SELECT /*+ COALESCE(1) */ 2",
+    ]
+
+
+def test_a_sql_file_is_saved_whole_and_in_order_or_not_at_all(spark, awkward_dir, tmp_path):
+    def run(script):
+        (tmp_path / "job.sql").write_text(script)
+        return sql_file.run_sql_file(spark, f"{tmp_path}/job.sql", awkward_dir, f"{tmp_path}/out")
+
+    script = """CREATE VIEW facts AS SELECT * FROM financials; SELECT id FROM facts ORDER BY id DESC;
+        SELECT 1 AS a, 2 AS A, NULL, '' AS `b. c`, make_interval(1) AS span, count(*) FROM facts"""
+    run(script)
+    release = run(script)
+    ids = tuples(run_sql(awkward_dir, f"FROM '{release.folders('statement_2')[0]}/*.parquet'"))
+    assert len(ids) > 300 and ids == sorted(ids, reverse=True)
+    assert tuples(sql_file.saved_results(release)[3]) == [(1, 2, None, "", "1 years", len(ids))]
+    with pytest.raises(StatementFailed, match="statement 2 failed"):
+        run("SELECT 1; SELECT 1 / (id - id) FROM financials")
+    assert current_release(spark, release.location).name == release.name
 
 
 def test_reports_run_on_the_upserted_tables(spark, raw_dir, empty_dir, tmp_path):

@@ -5,11 +5,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from finpanel.ingest.files import read_profile_files, read_statement_files, rejected_lines
+from finpanel.ingest.files import (
+    absent_columns,
+    read_profile_files,
+    read_statement_files,
+    rejected_lines,
+)
 from finpanel.operators.reshape import small_table
 from finpanel.schemas import TABLE_SCHEMAS
-from finpanel.session import shared_folder
+from finpanel.session import scratch_tables, shared_folder
 from finpanel.sources.deliveries import Deliveries
+from finpanel.sources.files import Folder
 from finpanel.sources.headed_csv import read_csv, write_csv
 from finpanel.sources.releases import current_release, latest_release, publish
 from finpanel.sources.tables import read_table
@@ -34,6 +40,25 @@ def test_a_release_replaces_the_earlier_one_only_when_it_finishes(spark, tmp_pat
     assert first.read("numbers").count() == 1
 
 
+def test_the_manifest_stays_short_and_no_reader_lists_the_releases(spark, tmp_path, monkeypatch):
+    for number in range(50):
+        with publish(spark, str(tmp_path)) as release:
+            release.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        monkeypatch.setattr(Folder, "names", None)
+        assert len(release.folders("numbers")) <= 12
+    numbers = current_release(spark, str(tmp_path)).read("numbers")
+    assert sorted(tuples(numbers)) == [(number,) for number in range(50)]
+
+
+def test_scratch_tables_are_freed_even_after_an_error(spark):
+    shared = Folder(spark, shared_folder(spark))
+    with pytest.raises(KeyboardInterrupt), scratch_tables(spark) as store:
+        assert store(spark.range(3)).count() == 3
+        assert any(name.startswith("scratch-") for name in shared.names())
+        raise KeyboardInterrupt
+    assert not any(name.startswith("scratch-") for name in shared.names())
+
+
 @pytest.mark.parametrize(
     "header", [["symbol", 'Misc. "A", (Ø)'], ["EBITDA", "ebitda"], ["a\nb", ""]]
 )
@@ -41,7 +66,7 @@ def test_csv_round_trip_keeps_odd_text_and_headers(spark, tmp_path, header):
     texts = ["NA", " pad ", 'say "hi", \\', "two\nlines", "cr\r\nlf", "#hash", "\U0001f3ed", None]
     rows = [(text, str(number)) for number, text in enumerate(texts)]
     write_csv(small_table(spark, rows, "a string, b string").toDF(*header), str(tmp_path / "csv"))
-    read_back = read_csv(spark, str(tmp_path / "csv"))
+    read_back, _ = read_csv(spark, str(tmp_path / "csv"), multi_line=True)
     assert read_back.columns == header
     assert Counter(tuples(read_back)) == Counter(rows)
 
@@ -50,18 +75,40 @@ def test_csv_files_with_swapped_columns_fail_instead_of_mixing(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path))[0].collect()
 
 
-@pytest.mark.parametrize("read", [read_statement_files, read_profile_files, rejected_lines])
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_overlong_line_is_set_aside_and_a_short_one_is_kept(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text('symbol,x,y\nA,1,250,000,10\nB,"1,2"\nC,3,4\nD,5,6,\n')
+    rows, overlong = read_csv(spark, str(tmp_path / "a.csv"), multi_line=multi_line)
+    assert tuples(rows.select("x")) == [("1,2",), ("3",)] and rows.count() == 2
+    assert tuples(overlong) == [("A,1,250,000,10",), ("D,5,6,",)]
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,m\n" + "".join(f"{n},x\n" for n in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows, _ = read_csv(spark, str(tmp_path / "a.csv"))
+        counts = rows.selectExpr("n", "spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in tuples(counts)]
+    assert sum(sizes) == 5000 and max(sizes) < 1000
+
+
+@pytest.mark.parametrize(
+    "read", [read_statement_files, read_profile_files, rejected_lines, absent_columns]
+)
 def test_folders_and_large_files_read_like_the_table(spark, awkward_dir, tmp_path, read):
-    table = read_table(spark, awkward_dir, "csv_files")
+    echo = (99, "company_info", "99.csv", "symbol,name\nA,a\nsymbol,name\nsymbol,name\n")
+    table = small_table(spark, [echo], TABLE_SCHEMAS["csv_files"])
+    table = table.union(read_table(spark, awkward_dir, "csv_files"))
     for file_id, dataset, _, text in tuples(table):
         (tmp_path / f"batch {file_id}").mkdir()
         (tmp_path / f"batch {file_id}" / f"{dataset}.csv").write_bytes((text or "").encode())
 
     def contents(deliveries):
-        return Counter(tuples(read(deliveries).drop("file_id", "file_name")))
+        # A folder can only tell that a file is of no known dataset.
+        return Counter(tuples(read(deliveries).drop("file_id", "file_name").replace("other", None)))
 
     expected = contents(Deliveries.from_table(table))
     assert expected

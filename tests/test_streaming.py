@@ -1,5 +1,7 @@
 """Streams reach their defined results through any batching, arrival order and restarts."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +14,8 @@ from tests.support import assert_same_rows, run_sql, settings, tuples
 
 
 def dataset(name):
-    return lambda release: release.read(name)
+    """Read a dataset's folders as any other tool would."""
+    return lambda release: release.spark.read.parquet(*release.folders(name))
 
 
 STREAMS = {
@@ -28,17 +31,17 @@ STREAMS = {
     ),
     "stream_statement_sets": (
         payloads.start_statement_sets,
-        payloads.STATEMENT_SETS.read,
+        dataset(payloads.STATEMENT_SETS.name),
         "payloads",
     ),
     "stream_latest_figures": (
         figures.start_latest_figures,
-        figures.LATEST_FIGURES.read,
+        dataset(figures.LATEST_FIGURES.name),
         "statement_cells",
     ),
     "stream_restatement_alerts": (
         figures.start_restatement_alerts,
-        figures.open_alerts,
+        dataset(figures.OPEN_ALERTS.name),
         "statement_cells",
     ),
     "stream_sector_revenue": (
@@ -75,7 +78,7 @@ def forget_last_commit(location):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_restarts_and_replays_do_not_change_the_result(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(sink, "FOLDERS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr("finpanel.sources.releases.FOLDERS_PER_MERGE", 2)
     start, read, feed, *static = STREAMS[name]
     tables = made_up_tables.awkward()
     rows, folder, location = tables[feed], tmp_path / "tables", tmp_path / "out"
@@ -111,7 +114,7 @@ def test_an_alert_opens_and_closes_and_a_failed_batch_is_retried(spark, tmp_path
         made_up_tables.land(tmp_path, "statement_cells", [cell], cell_id)
         cells = stream_table(spark, str(tmp_path), "statement_cells")
         figures.start_restatement_alerts(cells, location).awaitTermination()
-        alerts = figures.open_alerts(current_release(spark, location))
+        alerts = current_release(spark, location).read(figures.OPEN_ALERTS.name)
         return tuples(alerts.select("first_amount", "latest_amount"))
 
     assert open_after(1, "1000") == []
@@ -120,3 +123,20 @@ def test_an_alert_opens_and_closes_and_a_failed_batch_is_retried(spark, tmp_path
         open_after(2, "1011")
     assert open_after(2, "1011") == [(1000.0, 1011.0)]
     assert open_after(3, "1010") == []
+
+
+def test_a_restatement_rewrites_only_its_own_part(spark, tmp_path):
+    cells = made_up_tables.awkward()["statement_cells"]
+    figure = cells[0] | {"fiscal_year": "2023-12-31", "fetched_at": datetime(2030, 1, 1)}
+
+    def folders_after(part, landed):
+        made_up_tables.land(tmp_path, "statement_cells", landed, part)
+        feed = stream_table(spark, str(tmp_path), "statement_cells")
+        figures.start_latest_figures(feed, str(tmp_path / "out")).awaitTermination()
+        return set(current_release(spark, str(tmp_path / "out")).folders("latest_figures"))
+
+    before = folders_after(0, [*cells, figure | {"cell_id": 9000, "amount": "100"}])
+    after = folders_after(1, [figure | {"cell_id": 9001, "amount": "200"}])
+    assert len(after) == len(before) > 20 and len(after - before) == 1
+    restated = spark.read.parquet(*after).where("cell_id >= 9000")
+    assert tuples(restated.select("amount")) == [(200.0,)]
