@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.functions.rounding import in_billions, widened
 from finpanel.models.features import PROFILE_KPIS, company_profiles, fit_scaling, standardize
 from finpanel.operators.components import connected_components, link_by_shared_key
 from finpanel.operators.joins import lookup
 from finpanel.operators.neighbours import nearest_neighbours
+from finpanel.operators.periods import dated
 
 _FINGERPRINT = ["fiscal_year", "revenue", "net_income", "total_assets"]
 
@@ -28,6 +30,42 @@ def same_business_groups(history: DataFrame) -> DataFrame:
     )
 
 
+def business_revenue_by_year(history: DataFrame, companies: DataFrame) -> DataFrame:
+    """Total each year's revenue with every business counted once, whatever symbols report it.
+
+    One row a year stands for a business: one with revenue, then the latest, then the last loaded.
+    ``excluded_revenue_b`` is what the plain total counts on top of that.
+    """
+    businesses = same_business_groups(history).join(companies.select("symbol"), "symbol")
+    company_years = (
+        dated(history)
+        .groupBy("symbol", "year")
+        .agg(
+            F.expr("max(struct(revenue IS NOT NULL, fiscal_year, id, revenue)) AS best"),
+            F.expr(f"sum({widened('revenue')}) AS reported"),
+        )
+    )
+    business_years = (
+        company_years.join(businesses, "symbol")
+        .groupBy("year", "group_symbol")
+        .agg(
+            F.expr(f"{widened('max(best).revenue')} AS counted"),
+            F.expr("sum(reported) AS reported"),
+            F.expr("count(*) AS symbols"),
+        )
+    )
+    return (
+        business_years.groupBy("year")
+        .agg(
+            F.expr("count(*) AS business_count"),
+            F.expr("sum(symbols) AS company_count"),
+            in_billions("sum(counted)").alias("total_revenue_b"),
+            in_billions("coalesce(sum(reported - counted), 0)").alias("excluded_revenue_b"),
+        )
+        .orderBy("year")
+    )
+
+
 def nearest_peers(history: DataFrame, k: int = 5) -> DataFrame:
     """Each company's ``k`` most similar companies by standardized financial profile."""
     profiles = company_profiles(history)

@@ -40,6 +40,14 @@ def same_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.same_business_groups(read_table(spark, data_dir, "financial_history"))
 
 
+def business_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue per year, with share classes and relistings counted once."""
+    return groups.business_revenue_by_year(
+        read_table(spark, data_dir, "financial_history"),
+        read_table(spark, data_dir, "company_master"),
+    )
+
+
 def nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's five most similar companies, across sectors."""
     return groups.nearest_peers(read_table(spark, data_dir, "financial_history"))

@@ -1,9 +1,13 @@
 """Report and dashboard queries over a folder of input tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from finpanel.reports import analysis, dashboard
+from finpanel.reports import analysis, currency, dashboard
 from finpanel.reports.warehouse import Warehouse
+from finpanel.schemas import HEALTH_WEIGHTS
+from finpanel.sources.tables import read_table
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +25,11 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.revenue_trend(Warehouse.from_folder(spark, data_dir))
 
 
-def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_score(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = HEALTH_WEIGHTS
+) -> DataFrame:
     """Every company scored from 25 to 100 by its exact quartiles in five KPIs."""
-    return analysis.health_score(Warehouse.from_folder(spark, data_dir))
+    return analysis.health_score(Warehouse.from_folder(spark, data_dir), weights)
 
 
 def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +37,9 @@ def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.sector_benchmarks(Warehouse.from_folder(spark, data_dir))
 
 
-def top_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best net margins of each year."""
-    return analysis.top_margin_by_year(Warehouse.from_folder(spark, data_dir, growth=False))
+def top_margin_by_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` best net margins of each year."""
+    return analysis.top_margin_by_year(Warehouse.from_folder(spark, data_dir, growth=False), k)
 
 
 def debt_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +77,12 @@ def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.revenue_by_year(Warehouse.from_folder(spark, data_dir, growth=False))
 
 
+def converted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per year and sector in USD, each period at its mean exchange rate."""
+    tables = ("financial_history", "company_master", "exchange_rates")
+    return currency.converted_revenue(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def margin_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest gross, net and free-cash-flow margins in long form."""
     return dashboard.margin_comparison(Warehouse.from_folder(spark, data_dir, growth=False))

@@ -120,4 +120,5 @@ TABLE_SCHEMAS = {
     "company_info": ddl(PROFILE_TYPES),
     "company_master": ddl(COMPANY_TYPES),
     "financial_history": f"id bigint, symbol string, fiscal_year date, {ddl(MEASURE_TYPES)}",
+    "exchange_rates": "rate_id bigint, currency string, rate_date date, usd_per_unit decimal(18,8)",
 }

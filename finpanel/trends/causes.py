@@ -48,7 +48,10 @@ def revenue_bridge(warehouse: Warehouse) -> DataFrame:
             safe_ratio("sum(closing - before)", "sum(before)").alias("like_for_like_growth"),
             F.count("closing").alias("company_count"),
         )
-        .where("company_count > 0")
+        # Only the year after the last one goes; one without reporters still shows its departures.
+        .withColumn("is_last", F.expr("lead(year) OVER (ORDER BY year) IS NULL"))
+        .where("NOT is_last")
+        .drop("is_last")
         .orderBy("year")
     )
 

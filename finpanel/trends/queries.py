@@ -37,6 +37,11 @@ def health_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing.health_score_history(Warehouse.from_folder(spark, data_dir))
 
 
+def health_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's losses, margins and growth for each quartile of the health score."""
+    return standing.health_score_backtest(Warehouse.from_folder(spark, data_dir))
+
+
 def risk_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often companies move between debt-risk tiers, per sector."""
     return standing.risk_tier_transitions(Warehouse.from_folder(spark, data_dir, growth=False))

@@ -19,4 +19,4 @@ SELECT year,
     coalesce(COLUMNS(* EXCLUDE (year, like_for_like_growth, company_count)), 0)::DECIMAL(38, 0),
     like_for_like_growth, company_count
 FROM bridge
-WHERE company_count > 0
+WHERE year <= (SELECT max(year) FROM totals)

@@ -1,33 +1,59 @@
 """How companies' health scores and debt-risk tiers move over the years."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.functions.scoring import weighted_score
-from finpanel.operators.periods import one_per_year, year_before
-from finpanel.operators.ranking import quantile_buckets
+from finpanel.operators.periods import one_per_year, year_after, year_before
+from finpanel.operators.ranking import percentiles, quantile_buckets
 from finpanel.reports.analysis import with_debt_flag
 from finpanel.reports.warehouse import Warehouse
 from finpanel.schemas import HEALTH_WEIGHTS
+from finpanel.session import pin
 
 
 def health_score_history(
     warehouse: Warehouse, weights: Mapping[str, float] = HEALTH_WEIGHTS
 ) -> DataFrame:
     """Score every company against its peers of each year; here a missing KPI scores lowest."""
-    yearly = one_per_year(warehouse.periods, list(weights))
-    return (
-        quantile_buckets(yearly, list(weights), ["symbol"], by=["year"], nulls_first=True)
-        .withColumn("score", weighted_score(weights))
-        .selectExpr(
-            "symbol",
-            "year",
-            "double(score) AS health_score",
-            f"double(score - {year_before('score')}) AS score_change",
+    return _yearly_scores(warehouse, weights).selectExpr(
+        "symbol",
+        "year",
+        "double(score) AS health_score",
+        f"double(score - {year_before('score')}) AS score_change",
+    )
+
+
+def health_score_backtest(
+    warehouse: Warehouse, weights: Mapping[str, float] = HEALTH_WEIGHTS
+) -> DataFrame:
+    """Show how each year's score quartiles fared the year after, to see if the score foretells.
+
+    A company that does not report in the next calendar year has no outcome.
+    """
+    kpis, by = ["net_margin", "revenue_growth"], ["year", "score_quartile"]
+    outcome = year_after(f"struct(net_income, {', '.join(kpis)})")
+    scored = _yearly_scores(warehouse, weights, ["net_income", *kpis]).selectExpr(
+        "symbol", "year", "score", f"{outcome} AS outcome"
+    )
+    graded = pin(
+        quantile_buckets(scored, ["score"], ["symbol"], by=["year"]).selectExpr(
+            "year", "score_bucket AS score_quartile", "outcome IS NOT NULL AS followed", "outcome.*"
         )
     )
+    counts = graded.groupBy(*by).agg(
+        F.expr("count(*) AS company_count"),
+        F.expr("count_if(followed) AS outcome_count"),
+        F.expr("avg(int(net_income < 0)) AS loss_rate"),
+    )
+    medians = (
+        percentiles(graded.unpivot(by, kpis, "kpi", "value"), [*by, "kpi"], "value", {"median": 0.5})
+        .groupBy(*by)
+        .agg(*(F.expr(f"double(max(IF(kpi = '{k}', median, NULL))) AS median_{k}") for k in kpis))
+    )
+    return counts.join(medians, by, "left").orderBy(*by)
 
 
 def risk_tier_transitions(warehouse: Warehouse) -> DataFrame:
@@ -42,3 +68,11 @@ def risk_tier_transitions(warehouse: Warehouse) -> DataFrame:
         .agg(F.count("*").alias("move_count"))
         .withColumn("share", F.expr(share))
     )
+
+
+def _yearly_scores(
+    warehouse: Warehouse, weights: Mapping[str, float], carried: Sequence[str] = ()
+) -> DataFrame:
+    yearly = one_per_year(warehouse.periods, list(dict.fromkeys([*weights, *carried])))
+    bucketed = quantile_buckets(yearly, list(weights), ["symbol"], by=["year"], nulls_first=True)
+    return bucketed.withColumn("score", weighted_score(weights))

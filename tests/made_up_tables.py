@@ -19,6 +19,7 @@ SYMBOLS = [
 ]
 NAMES = ["Acme", "Acme", 'Q "R", S & Ø', " pad ", "NA", "x" * 100, "x" * 101, "\U0001f3ed" * 100]
 SECTORS = ["Mills", "Mills", "Mills", "Docks", "Docks", "MILLS", "Mills ", "Unknown", "", None]
+CURRENCIES = ["EUR", "EUR", "JPY", "eur", "USD", None]
 JUNK = ["n/m", "NaN", "inf", "1,000", "(4)", "12d", "", " ", "1e999", "0x10", None]
 ODD_NUMBERS = [" 12 ", "1e3", "-0", "0", ".5", "7.", "+3", "0.00015", "1e19", "9223372036854775807"]
 BAD_LABELS = ["TTM", "2023-02-30", "2023-1-1", ""]
@@ -31,6 +32,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(12,4)": pa.decimal128(12, 4),
+    "decimal(18,8)": pa.decimal128(18, 8),
 }
 
 
@@ -53,7 +55,7 @@ def arrow_schema(name):
 
 
 def write_tables(folder, tables, files=3):
-    """Write all ten input tables from lists of dicts; absent tables are empty, absent keys null."""
+    """Write all input tables from lists of dicts; absent tables are empty, absent keys null."""
     for name in [*TABLE_SCHEMAS, *HEADERS]:
         rows = tables.get(name, [])
         for part in range(files if rows else 1):
@@ -71,7 +73,7 @@ def land(folder, name, rows, part):
 def awkward(seed=7):
     """Tables with ties, copies, nulls, junk, extremes and one symbol in a third of the rows."""
     rng = random.Random(seed)
-    return {
+    tables = {
         "universe": [{"symbol": s, "name": rng.choice(NAMES)} for s in [HOT_SYMBOL, *SYMBOLS[:-3]]],
         "payloads": _with_copies(rng, [_payload(rng, number) for number in range(450)]),
         "statement_cells": _with_copies(rng, [_cell(rng, number) for number in range(1500)]),
@@ -80,6 +82,20 @@ def awkward(seed=7):
         "company_master": [_company(rng, symbol) for symbol in [HOT_SYMBOL, "", *SYMBOLS[:-3]]],
         "financial_history": _history(rng),
         **{dataset: _statement(rng, dataset) for dataset in HEADERS},
+        "exchange_rates": [_quote(rng, number) for number in range(300)],
+    }
+    for company in tables["company_master"]:
+        company["currency"] = rng.choice([company["currency"], *CURRENCIES])
+    return tables
+
+
+def _quote(rng, number):
+    year = rng.randint(2018, 2022)
+    return {
+        "rate_id": number,
+        "currency": rng.choice(CURRENCIES),
+        "rate_date": rng.choice([date(year, 12, 31), date(year, 1, 1), date(year, 1, 2), None]),
+        "usd_per_unit": rng.choice([Decimal(rng.randint(-20, 300)) / 100] * 5 + [None]),
     }
 
 
