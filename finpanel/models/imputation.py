@@ -93,7 +93,7 @@ def fill_missing_measures(history: DataFrame, companies: DataFrame) -> DataFrame
 
 
 def _split_off_dates(rows: DataFrame) -> DataFrame:
-    """Find the balance sheets whose flows stand in a row a few days off, perhaps in another year."""
+    """Find the balance sheets whose flows stand a few days off, perhaps in another year."""
     near = f"explode(sequence(fiscal_year - {_SPLIT_DAYS}, fiscal_year + {_SPLIT_DAYS})) AS day"
     lone = rows.where("flow_count = 0").select(*KEYS).distinct().selectExpr(*KEYS, near)
     flows = rows.where("flow_count > 0").selectExpr("symbol", "fiscal_year AS day").distinct()
@@ -153,7 +153,7 @@ def _interpolate(years: DataFrame, sources: dict[str, str]) -> DataFrame:
 
 
 def _identity(measure: str, settled: list[str]) -> str:
-    left, sign, right = (f"best_{term}" if term in settled else term for term in _IDENTITIES[measure])
+    left, sign, right = (f"best_{t}" if t in settled else t for t in _IDENTITIES[measure])
     return f"double({left}) {sign} {right}"
 
 
@@ -177,8 +177,10 @@ def _estimate(measure: str, settled: list[str]) -> tuple[str, str]:
     choices = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in methods.items())
     value = f"coalesce({', '.join(methods.values())})"
     for part, whole in _WHOLES.items():
-        if measure in (part, whole):
-            value = f"least({value}, best_{whole})" if measure == part else f"greatest({value}, {part})"
+        if measure == part:
+            value = f"least({value}, best_{whole})"
+        elif measure == whole:
+            value = f"greatest({value}, {part})"
     value = value if measure == "eps" else f"rint({value})"
     return (
         f"IF({is_open}, CASE {choices} END, NULL) AS method_{measure}",

@@ -116,12 +116,11 @@ def _discriminants(training: DataFrame, sectors: DataFrame) -> DataFrame:
     within = _mean_products(training, F.lit(1)) - _mean_products(sectors, F.col("size"))
     precision = np.linalg.inv(within + _ADDED_VARIANCE * np.eye(len(within)))
     weights = F.expr(f"transform(precision, line -> {_dot('line', 'traits')})")
+    bias = f"ln(size) - {_dot('traits', 'weights')} / 2 AS bias"
     return (
         sectors.withColumn("precision", F.array(*map(F.lit, precision)))
         .withColumn("weights", weights)
-        .selectExpr(
-            "known_sector AS sector", "weights", f"ln(size) - {_dot('traits', 'weights')} / 2 AS bias"
-        )
+        .selectExpr("known_sector AS sector", "weights", bias)
     )
 
 

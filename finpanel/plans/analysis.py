@@ -111,7 +111,8 @@ def describe_dashboard(release: Release) -> DataFrame:
 
 def write_reports(release: Draft, warehouse: Warehouse, reports: Reports) -> None:
     """Build and write reports side by side."""
-    map_concurrently(release.spark, lambda key: release.write(key, reports[key](warehouse)), reports)
+    spark = release.spark
+    map_concurrently(spark, lambda name: release.write(name, reports[name](warehouse)), reports)
 
 
 def _publish_reports(

@@ -36,7 +36,7 @@ def converted_revenue(history: DataFrame, companies: DataFrame, quotes: DataFram
 
 
 def mean_rates(periods: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Give each ``currency`` and ``fiscal_year`` the mean daily ``rate`` of the year up to that day.
+    """Give each ``currency`` and ``fiscal_year`` the mean daily ``rate`` of the year up to it.
 
     The last loaded sound quote of a day counts, days without one are skipped, and USD is always 1.
     Period ends are slotted in among the days, so one window does it, and the calendar bounds that.
@@ -47,6 +47,7 @@ def mean_rates(periods: DataFrame, quotes: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("currency").orderBy(F.unix_date("day"))
     year = by_day.rangeBetween(-_DAYS_BEFORE_PERIOD_END, 0)
     total, days = F.sum("usd_per_unit").over(year), F.count("usd_per_unit").over(year)
-    rate = F.when(F.col("currency") == "USD", 1.0).otherwise(F.try_divide(total.cast("double"), days))
+    mean = F.try_divide(total.cast("double"), days)
+    rate = F.when(F.col("currency") == "USD", 1.0).otherwise(mean)
     rated = stack_by_name([daily, ends]).select("currency", "fiscal_year", rate.alias("rate"))
     return rated.where("fiscal_year IS NOT NULL")

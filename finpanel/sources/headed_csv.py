@@ -32,7 +32,7 @@ def read_csv(
 
     Return the rows, and apart from them each ``line`` with more fields than the header. Many tasks
     share a large file, unless ``multi_line`` allows line breaks within quotes. A file with another
-    header fails the read rather than have its columns swapped; see ``sources.deliveries`` for those.
+    header fails the read rather than have its columns swapped; see ``deliveries`` for those.
     """
     header = _header(spark, path, multi_line)
     parsed = _reader(spark, header, multi_line, _UNEVEN_LINE).csv(path)

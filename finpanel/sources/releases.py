@@ -118,11 +118,13 @@ class Draft(Release):
     def part_rule(self, dataset: str, if_new: str) -> str:
         """Return the SQL that names the part of each row; a dataset keeps the one it began with."""
         if (earlier := self._earlier(dataset)) and "part_rule" not in earlier:
-            raise ValueError(f"{dataset} at {self.location} is not kept in parts; use a new location")
+            raise ValueError(f"{dataset} is not kept in parts here; use a new location")
         return earlier.get("part_rule", if_new)
 
-    def replace_parts(self, dataset: str, rows: DataFrame, rule: str, parts: Collection[str]) -> None:
-        """Replace these parts of a Parquet dataset by their ``rows``, and inherit all the others."""
+    def replace_parts(
+        self, dataset: str, rows: DataFrame, rule: str, parts: Collection[str]
+    ) -> None:
+        """Replace these parts of a Parquet dataset by their ``rows``, and inherit the others."""
         held = self._earlier(dataset).get("parts", {})
         held = {part: held[part] for part in held.keys() - set(parts)}
         path = self._register(dataset, rows, "parquet")
@@ -132,7 +134,7 @@ class Draft(Release):
         for name in Folder(self.spark, path).names():
             if name.startswith(f"{_PART}="):
                 held[name.removeprefix(f"{_PART}=")] = f"{self.name}/{dataset}/{name}"
-        self.datasets[dataset] |= {"part_rule": rule, "parts": held, "folders": sorted(held.values())}
+        self.datasets[dataset].update(part_rule=rule, parts=held, folders=sorted(held.values()))
 
     def inherit(self) -> None:
         """Take over the previous release's datasets, without copying, until they are rewritten."""

@@ -98,6 +98,7 @@ def start_sector_revenue(
             )
         release.write(_PART_TOTALS, totals.hint("rebalance"))
         sums = F.sum("companies").alias("company_count"), F.sum("revenue").alias("total_revenue")
-        release.write(SECTOR_REVENUE, release.read(_PART_TOTALS).groupBy("sector", "year").agg(*sums))
+        by_part = release.read(_PART_TOTALS)
+        release.write(SECTOR_REVENUE, by_part.groupBy("sector", "year").agg(*sums))
 
     return publish_batches(revenues, location, write_batch, interval)

@@ -123,5 +123,5 @@ class Ledger:
         return marked.where("_seen IS NULL").drop("_seen")
 
     def record(self, release: Draft, fresh: DataFrame) -> None:
-        """Add the ids of the rows that ``unseen`` returned, sorted so that readers can skip most."""
+        """Add the ids of the rows that ``unseen`` returned, sorted so that readers skip most."""
         release.append(self.name, fresh.select(self.identity).orderBy(self.identity))

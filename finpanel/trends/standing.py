@@ -48,8 +48,9 @@ def health_score_backtest(
         F.expr("count_if(followed) AS outcome_count"),
         F.expr("avg(int(net_income < 0)) AS loss_rate"),
     )
+    values = graded.unpivot(by, kpis, "kpi", "value")
     medians = (
-        percentiles(graded.unpivot(by, kpis, "kpi", "value"), [*by, "kpi"], "value", {"median": 0.5})
+        percentiles(values, [*by, "kpi"], "value", {"median": 0.5})
         .groupBy(*by)
         .agg(*(F.expr(f"double(max(IF(kpi = '{k}', median, NULL))) AS median_{k}") for k in kpis))
     )

@@ -172,7 +172,8 @@ def test_narrow_files_give_the_same_panel_with_and_without_the_import(spark, tmp
     for dataset, text in files.items():
         (tmp_path / "in" / f"{dataset}.csv").write_text(text)
     imported = run_file_import(Deliveries.from_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/raw")
-    direct, after = (clean.run_clean(spark, f"{tmp_path}/{n}", f"{tmp_path}/{n}2") for n in ("in", "raw"))
+    direct = clean.run_clean(spark, f"{tmp_path}/in", f"{tmp_path}/direct")
+    after = clean.run_clean(spark, imported.location, f"{tmp_path}/after")
     for release in (direct, after):
         panel = release.read(clean.PANEL).select("symbol", "revenue", "total_assets", "sector")
         assert tuples(panel) == [("A", "5.0", "7.0", None)]
@@ -444,7 +445,8 @@ def test_a_sql_file_is_saved_whole_and_in_order_or_not_at_all(spark, awkward_dir
         (tmp_path / "job.sql").write_text(script)
         return sql_file.run_sql_file(spark, f"{tmp_path}/job.sql", awkward_dir, f"{tmp_path}/out")
 
-    script = """CREATE VIEW facts AS SELECT * FROM financials; SELECT id FROM facts ORDER BY id DESC;
+    script = """CREATE VIEW facts AS SELECT * FROM financials;
+        SELECT id FROM facts ORDER BY id DESC;
         SELECT 1 AS a, 2 AS A, NULL, '' AS `b. c`, make_interval(1) AS span, count(*) FROM facts"""
     run(script)
     release = run(script)

@@ -55,7 +55,7 @@ MARKET = {
         ("C", 2022, billions(revenue=20, net_income=12)),
     ),
 }
-# Each query's rows on ``MARKET``, all of them or those that meet a condition.
+# Each query's rows on ``MARKET``.
 ON_THE_MARKET = {
     "year_over_year_growth": [
         ("A", 2021, None, None, None),
@@ -107,13 +107,13 @@ ON_THE_MARKET = {
     "sector_revenue_share": [("Mills", 60.0, 75.0), (None, 20.0, 25.0)],
     "revenue_by_year": [(2018, 1, 25.0), (2021, 1, 10.0), (2022, 2, 40.0), (2023, 2, 60.0)],
     "margin_comparison": [
-        (*row, margin, percent)
+        (*row, f"{kind}_margin", percent)
         for row, percents in (
             ((2, "A", "a", 2023), (50.0, 20.0, None)),
             ((4, "B", "b", 2023), (None, 10.0, None)),
             ((5, "C", "c", 2022), (None, 60.0, None)),
         )
-        for margin, percent in zip(("gross_margin", "net_margin", "fcf_margin"), percents, strict=True)
+        for kind, percent in zip(("gross", "net", "fcf"), percents, strict=True)
     ],
     "sector_margin_vs_overall": [("Mills", 2, 15.0, 30.0), (None, 1, 60.0, 30.0)],
     "revenue_vs_margin": [
@@ -215,7 +215,8 @@ def test_rank_correlations_give_ties_their_mean_rank(run):
     names = ("net_income", "current_assets", "free_cashflow")
     figures = {2020: (0, 0, 0), 2021: (1, 90, 5), 2022: (2, 20, 5), 2023: (50, 10, 6)}
     periods = [("A", y, fixed | dict(zip(names, f, strict=True))) for y, f in figures.items()]
-    found = {row[:2]: row[2:] for row in run("kpi_correlations", financial_history=history(*periods))}
+    pairs = run("kpi_correlations", financial_history=history(*periods))
+    found = {row[:2]: row[2:] for row in pairs}
     assert found["net_margin", "roe"] == (3, pytest.approx(1))
     assert found["current_ratio", "net_margin"] == (3, pytest.approx(-1))
     assert found["fcf_margin", "roe"] == (3, pytest.approx(0.75**0.5))
@@ -252,7 +253,7 @@ def test_only_a_tracked_attribute_starts_a_profile_version(run):
 
 
 def test_the_newest_cell_counts_even_if_it_is_junk(run):
-    polls = [("Total Revenue", "1"), ("Total Revenue", "2"), ("Net Income", "3"), ("Net Income", "x")]
+    polls = [("Total Revenue", "1"), ("Total Revenue", "2"), ("EBITDA", "3"), ("EBITDA", "x")]
     cells = rows(
         "cell_id symbol kind fiscal_year fetched_at metric amount",
         *((n, "A", "income", "2023-12-31", datetime(2024, 1, 1), *p) for n, p in enumerate(polls)),
