@@ -23,7 +23,7 @@ from finpanel.llm.wording import alignments
 _FINDINGS = """doc_id long, start long, end long, license string, form string, rank int,
     reduction double, exact boolean, differences array<struct<expected: string, found: string>>"""
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-# The fast levels store unmatched bytes as they are, so a saving does not depend on the block's prose.
+# The fast levels store unmatched bytes as they are, so a saving does not depend on the other text.
 _COMPRESSION_LEVEL = -1
 _REACHES_PER_BLOCK = 6
 
@@ -132,7 +132,8 @@ class _Scanner:
         for rank, (index, reduction) in enumerate(ranking, 1):
             if reduction < self._min_reduction:
                 return
-            for start, end, edits in alignments(self._wordings[index], words, self._max_edits[index]):
+            wording, max_edits = self._wordings[index], self._max_edits[index]
+            for start, end, edits in alignments(wording, words, max_edits):
                 yield _Finding(offset + start, offset + end, index, rank, reduction, edits)
 
     def _without_overlaps(self, findings: list[_Finding]) -> Iterator[_Finding]:

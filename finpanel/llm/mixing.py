@@ -45,7 +45,7 @@ def source_rates(
             raise ValueError("no source of the corpus has a weight")
         share = F.col("weight") / F.lit(total_weight).cast("double")
         rate = share * float(epochs * (total_size or 0)) / F.col("size")
-        return pin_as_table(sources.select("source", "size", share.alias("share"), rate.alias("rate")))
+        return pin_as_table(sources.withColumns({"share": share, "rate": rate}).drop("weight"))
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:

@@ -87,13 +87,16 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the secrets of every document, with a digest of those of known shapes."""
 
+    def count(kind: str) -> str:
+        return f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
+
     def listing(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     known = listing("filter(spans, s -> s.kind != 'random')")
     return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KNOWN_KINDS),
+        *map(count, KNOWN_KINDS),
         f"sha2({known}, 256) AS base_sha256",
         f"{listing('spans')} AS spans",
     )

@@ -65,7 +65,8 @@ def find_secrets(
     spans = f"""transform(sort_array(concat(known, {random})),
         span -> struct(array({kinds})[span.kind] AS kind, span.start AS start, span.end AS end))"""
     thresholds = _first_dismissed_steps(scanned, false_discovery_rate).scalar()
-    return scanned.withColumn("first_dismissed", thresholds).selectExpr("doc_id", f"{spans} AS spans")
+    judged = scanned.withColumn("first_dismissed", thresholds)
+    return judged.selectExpr("doc_id", f"{spans} AS spans")
 
 
 def _scan(docs: DataFrame, min_length: int) -> DataFrame:

@@ -15,7 +15,9 @@ _SEARCH_STEPS = 30
 _REGISTER_BITS = 24
 
 # The increment and the two multipliers of the SplitMix64 generator.
-_GAMMA, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+_MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
+_MIX_2 = np.uint64(0x94D049BB133111EB)
 
 
 def sketch(elements: np.ndarray, rows: np.ndarray, sets: int, registers: int) -> np.ndarray:

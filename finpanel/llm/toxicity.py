@@ -86,14 +86,15 @@ def _fit_classes(pairs: DataFrame, rare_share: float) -> ClassModels:
     ).first()
     sizes, types = totals[:2], totals[2:]
     sides = f"stack(2, true, shiftright(pair, {TOKEN_BITS}), false, pair & {TOKEN_MASK})"
+    figures = (
+        "sum(count_{0}) AS count_{0}",
+        "sum(IF(leads, count_{0}, 0)) AS context_{0}",
+        "count_if(NOT leads AND count_{0} > 0) AS continuation_{0}",
+    )
     tokens = (
         pairs.selectExpr(f"{sides} AS (leads, token)", "count_0", "count_1")
         .groupBy("token")
-        .agg(
-            *(F.expr(f"sum(IF(leads, count_{c}, 0)) AS context_{c}") for c in _CLASSES),
-            *(F.expr(f"sum(count_{c}) AS count_{c}") for c in _CLASSES),
-            *(F.expr(f"count_if(NOT leads AND count_{c} > 0) AS continuation_{c}") for c in _CLASSES),
-        )
+        .agg(*(F.expr(figure.format(c)) for figure in figures for c in _CLASSES))
         .where(_is_frequent("count", sizes, rare_share))
         .withColumn("telling", _is_telling("continuation", types))
     )

@@ -46,7 +46,7 @@ def test_odd_rows_have_defined_groups(spark):
 
 
 def test_dropping_keeps_the_longest_spelling(spark):
-    kept = drop_exact_copies(corpus(spark, ["a b", "a  b", "a\t\tb", "A b", "a\N{NO-BREAK SPACE}b"]))
+    kept = drop_exact_copies(corpus(spark, ["a b", "a  b", "a\t\tb", "A b", "a\xa0b"]))
     assert sorted(tuples(kept.select("doc_id"))) == [(1,), (3,), (4,)]
 
 

@@ -34,7 +34,8 @@ def test_every_template_is_found_in_place_whatever_its_case_and_layout(spark):
 
 def test_altered_wording_is_reported_word_by_word(spark):
     # The grant is deliberately falsified for the test.
-    altered = WORDING["MIT", "grant"].replace("is hereby", "is not hereby").replace(" sell", " lend")
+    grant = WORDING["MIT", "grant"]
+    altered = grant.replace("is hereby", "is not hereby").replace(" sell", " lend")
     (finding,) = scan_licenses(corpus(spark, [altered])).collect()
     assert (finding.license, finding.rank, finding.exact) == ("MIT", 1, False)
     assert finding.differences == [(None, "not"), ("sell", "lend")]

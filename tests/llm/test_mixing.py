@@ -29,8 +29,8 @@ def test_quantiles_invert_the_poisson_distribution(mean):
 
 @pytest.fixture(scope="module")
 def lopsided(spark):
-    source = "CASE WHEN id < 200 THEN NULL WHEN id < 2000 THEN 'books' ELSE 'web' END"
-    return spark.range(20_000).selectExpr("id AS doc_id", "'nine char' AS text", f"{source} AS source")
+    source = "CASE WHEN id < 200 THEN NULL WHEN id < 2000 THEN 'books' ELSE 'web' END AS source"
+    return spark.range(20_000).selectExpr("id AS doc_id", "'nine char' AS text", source)
 
 
 def test_sources_reach_their_weights_in_every_part_of_the_order(lopsided):

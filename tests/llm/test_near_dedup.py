@@ -103,7 +103,8 @@ def test_a_large_group_costs_about_one_comparison_per_member(spark):
     crowd = small_table(spark, rows, "node long, size long, text string")
     entries = pin(crowds.prefixes(crowd, Similarity()))
     stars = pin(crowds.pairs_with_centres(entries))
-    assert stars.count() + crowds.pairs_across_stars(entries, stars).distinct().count() < 2 * len(rows)
+    across = crowds.pairs_across_stars(entries, stars).distinct()
+    assert stars.count() + across.count() < 2 * len(rows)
 
 
 def test_the_threshold_itself_links(spark):

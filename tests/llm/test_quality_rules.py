@@ -29,7 +29,8 @@ def plain_counts(text):
 
 def test_counts_match_plain_python_without_leaving_the_jvm(spark):
     rng = random.Random(3)
-    parts = ["a", "b", "ab", "#", "\U0001f3ed", " ", " ", " ", "\n", "\r\n", "\v", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
+    parts = ["a", "b", "ab", "#", "\U0001f3ed", " ", " ", " ", "\n", "\r\n", "\v"]
+    parts += ["\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(500)]
     texts += ["a a a", "a a a a", "ab c d a bc d", "x y z x y z"]
     statistics = text_statistics(corpus(spark, texts).repartition(2))
@@ -63,7 +64,8 @@ def test_distances_match_numpy_and_unmask_a_cluster_of_outliers(spark):
         usual = rng.multivariate_normal([0, 0], [[1, tilt], [tilt, 1]], 800)
         groups[name] = np.vstack([usual, rng.normal([2, -2 * tilt], 0.05, (150, 2))])
     rows = [(name, i, *point) for name in groups for i, point in enumerate(groups[name].tolist())]
-    table = small_table(spark, [*rows, ("tiny", 0, 30, 0)], "kind string, i int, x double, y double")
+    rows.append(("tiny", 0, 30, 0))
+    table = small_table(spark, rows, "kind string, i int, x double, y double")
     measured = add_robust_distance(table, ["kind"], {"x": 0.001, "y": 0.001}).orderBy("i").collect()
     for name, points in groups.items():
         distances = np.array([row.squared_distance for row in measured if row.kind == name])

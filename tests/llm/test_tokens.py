@@ -21,8 +21,9 @@ from tests.support import assert_same_rows, tuples
 
 FILES = {"words": "word_bpe_49k.json", "bytes": "byte_bpe_50k.json"}
 PARTS = [
-    *("the", "É", "e\N{COMBINING ACUTE ACCENT}", "\N{COMBINING ACUTE ACCENT}", "'s", "ΟΔΟΣ", "12", "...", "漢字", "\U0001f3ed", "\x00"),
-    *(" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "<|endoftext|>"),
+    *("the", "É", "e", "\N{COMBINING ACUTE ACCENT}", "'s", "ΟΔΟΣ", "12", "漢字", "\U0001f3ed"),
+    *("...", ",", "!", "#", "'", "<|endoftext|>", " ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c"),
+    *("\x85", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"),
 ]
 
 
