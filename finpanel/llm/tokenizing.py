@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 
 _MEMO_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 16
-_SPACING_PROBE = "One of the two.\nIt's  in the\tend, é ́x 12 3 !\r\n\n ( a )   b "
+_SPACES = b" \t\n\v\f\r"
+_CLOSING_MARKS = b".,;:!?#$%&*"
+_SPACING_PROBE = (
+    "One of the two.\nIt's  in the\tend, \xe9 \N{COMBINING ACUTE ACCENT}x 12 3 !\r\n\n"
+    " ( a ) \xa0 b; c? d! "
+)
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -40,9 +46,9 @@ class Vocabulary:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but faster.
 
-    Most tokenizers never look from a word into the white space after it. For these, texts are cut
-    there, and the ids of a bounded number of words are remembered. A tokenizer that encodes a
-    probe differently when it is so cut gets whole texts instead.
+    Most tokenizers never look from a word into the white space or punctuation after it. For these,
+    texts are cut there, and the ids of a bounded number of words are remembered. A tokenizer that
+    encodes a probe differently when it is so cut gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -101,20 +107,27 @@ class Encoder:
 
 
 def _cut_after_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts, without copying, where ASCII white space follows what surely is no white space.
+    """Cut texts without copying; return the parts and the index of each text's first part.
 
-    Return the parts and the index of each text's first part.
+    Cuts lie where ASCII white space follows what surely is none, and where a closing mark follows
+    an ASCII letter.
     """
     _, offsets, content = texts.buffers()
     edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     content = (content or pa.py_buffer(b""))[edges[0] : edges[-1]]
     codes, edges = np.frombuffer(content, np.uint8), edges - edges[0]
-    spaces = np.flatnonzero((codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D)))
-    last, second_last, third_last = (codes[(spaces - back).clip(0)] for back in (1, 2, 3))
+    signs = np.flatnonzero(codes < ord("A"))
+    sign, last, second_last, third_last = (codes.take(signs - n, mode="clip") for n in range(4))
     # Beyond ASCII, white space begins with the byte C2 or with one of E1 to E3.
-    may_be_space = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    after_space = (last <= 0x20) | (second_last == 0xC2) | _is_one_of(third_last, b"\xe1\xe2\xe3")
+    after_letter = _is_one_of(last, ascii_letters.encode())
     is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[spaces[(last > 0x20) & ~may_be_space]] = is_cut[edges] = True
+    is_cut[signs] = _is_one_of(sign, _SPACES) & ~after_space
+    is_cut[signs[_is_one_of(sign, _CLOSING_MARKS) & after_letter]] = is_cut[edges] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return parts, np.searchsorted(cuts, edges)
+
+
+def _is_one_of(codes: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(wanted)).take(codes)
