@@ -101,15 +101,15 @@ def _name(units: DataFrame, store: Store) -> tuple[DataFrame, int]:
 
     A hot content is dealt over all tasks, and the names that it gets there are merged afterwards.
     """
-    salts = shuffle_partitions(units.sparkSession)
+    salt = f"IF(hot, pmod(xxhash64(doc, position), {shuffle_partitions(units.sparkSession)}), 0)"
     named = (
-        units.withColumn("salt", F.expr(f"IF(hot, pmod(xxhash64(doc, position), {salts}), 0)"))
-        .repartition("content", "salt")
-        .sortWithinPartitions("content", "salt")
+        units.withColumn("lane", F.expr(f"xxhash64(content, {salt})"))
+        .repartition("lane")
+        .sortWithinPartitions("lane", "content")
         .withColumn("place", F.monotonically_increasing_id())
-        .withColumn("name", F.min("place").over(Window.partitionBy("content", "salt")))
+        .withColumn("name", F.min("place").over(Window.partitionBy("lane", "content")))
         .withColumn("content", F.expr("IF(hot AND place = name, content, NULL)"))
-        .drop("salt", "place")
+        .drop("lane", "place")
     )
     summary = "struct(coalesce(max(width), 0) AS widest, count(content) AS dealt)"
     named, (widest, dealt) = pin_measured(named, summary, store)
