@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.operators.reshape import quoted
 from finpanel.session import pin_as_table
 
 
@@ -31,10 +32,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of a stored table with one row per ``doc``, replacing any of their names."""
     added = [name for name in results.columns if name != "doc"]
-    own = [docs[_quoted(name)] for name in docs.columns if name.lower() not in added]
-    joined = docs.join(results, document_key(docs) == results["doc"])
-    return joined.select(*own, *(results[name] for name in added))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    own = [docs[quoted(name)] for name in docs.columns if name.lower() not in added]
+    # With the key as a column of its own, a caller that drops the text does not shuffle it.
+    key = "doc_" + "_" * max(map(len, docs.columns))
+    keyed = docs.select(*own, document_key(docs).alias(key))
+    return keyed.join(results.withColumnRenamed("doc", key), key).drop(key)
