@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from finpanel.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, ClassModels, bigrams, smooth
 from finpanel.llm.logistic import fit_log_odds
 from finpanel.llm.texts import distinct_per_row, slices
-from finpanel.operators.joins import broadcast_if_small
-from finpanel.session import scratch_tables
+from finpanel.operators.joins import BROADCAST_ROWS
+from finpanel.session import Store, pin_measured, scratch_tables
 
 _CLASSES = (0, 1)
 _MIN_G_STATISTIC = 20.0
@@ -41,11 +41,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rare_share: float = 1e-6) -
     examples of both classes, every text gets about the share of toxic labels, or 0.5 with none.
     """
     with scratch_tables(docs.sparkSession) as store:
-        known = labels.selectExpr("doc_id", "int(label) AS label").where("label IN (0, 1)")
-        examples = docs.select("doc_id", "text").join(
-            broadcast_if_small(known, store=store), "doc_id"
-        )
-        examples = examples.select("label", "text")
+        examples = _examples(docs, labels, store)
         classes = _fit_classes(store(_count_bigrams(examples)), rare_share)
         return ToxicityModel(classes, *_calibrate(examples, classes))
 
@@ -64,6 +60,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     return docs.where(_score(model, _log_ratio(docs, model.classes)) < threshold)
 
 
+def _examples(docs: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
+    """Return the labelled texts. They are read twice, so a join that shuffles them is stored."""
+    known = labels.selectExpr("doc_id", "int(label) AS label").where("label IN (0, 1)")
+    known, count = pin_measured(known, store=store)
+    texts = docs.select("doc_id", "text")
+    if count <= BROADCAST_ROWS:
+        return texts.join(F.broadcast(known), "doc_id").drop("doc_id")
+    return store(texts.join(known, "doc_id").drop("doc_id"))
+
+
 def _count_bigrams(examples: DataFrame) -> DataFrame:
     """Count in how many texts of each class a bigram occurs, so that no one text can inflate it."""
 

@@ -85,6 +85,12 @@ def test_scores_are_log_ratios_of_two_proper_distributions(spark, model):
     assert [row.log_ratio for row in scored.collect()] == pytest.approx(expected)
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr("finpanel.llm.toxicity.BROADCAST_ROWS", 10)
+    again = fit_toxicity(corpus(spark, TEXTS), labels_of(spark, enumerate(LABELS)))
+    assert again.classes.of_token.equals(model.classes.of_token) and again.slope == model.slope
+
+
 def test_the_end_of_a_long_text_counts_and_case_does_not(spark, model):
     texts = [prose(3000, "clean"), prose(3000, "clean") + " " + insulting(3000, "rude").upper()]
     scores = dict(tuples(score_toxicity(corpus(spark, texts), model).select("doc_id", "score")))
