@@ -27,6 +27,8 @@ _ENCODINGS = {
 # The two signs of base64 are too rare for a chi-squared cell of their own.
 _SYMBOL_CLASSES = ("[0-9+/]", "[A-Z]", "[a-z]")
 _LEAST_CHANCE = "1e-60D"
+# How the serial correlation of uniform symbols correlates with their number of runs.
+_SERIAL_WITH_RUNS = -0.75
 
 
 def battery_sql(token: str) -> str:
@@ -38,7 +40,7 @@ def battery_sql(token: str) -> str:
     tests = [
         _one_sided(chi_squared_z_sql(_symbol_statistic(), "k - 1")),
         _one_sided(_class_z()),
-        _two_sided(_runs_z()),
+        _two_sided("runs"),
         _two_sided(_serial_z()),
     ]
     surprise = " + ".join(f"-ln(greatest({test}, {_LEAST_CHANCE}))" for test in tests)
@@ -51,6 +53,7 @@ def battery_sql(token: str) -> str:
         n="double(length(symbols))",
         # Each symbol's place in the alphabet, counted from its middle.
         ranks="transform(split(symbols, ''), s -> instr(encoding.alphabet, s) - (k + 1) / 2)",
+        runs=_runs_z(),
         surprise=surprise,
     )
 
@@ -80,8 +83,10 @@ def _runs_z() -> str:
 
 
 def _serial_z() -> str:
+    """Leave out what the runs already tell, since Fisher's method needs independent tests."""
     products = _over_neighbours("ranks[item - 1] * ranks[item]")
-    return f"{products} / ((k * k - 1) / 12) / sqrt(n - 1)"
+    z = f"{products} / ((k * k - 1) / 12) / sqrt(n - 1)"
+    return f"({z} - {_SERIAL_WITH_RUNS}D * runs) / {math.sqrt(1 - _SERIAL_WITH_RUNS**2)}D"
 
 
 def _over_neighbours(term: str) -> str:
