@@ -8,6 +8,8 @@
 4. The confirmed links are contracted to connected components.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,8 +76,12 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: St
     """Return confirmed links, enough of them to connect every two nodes that have one."""
     bands = _bands(nodes, similarity)
     buckets = store(_shared_buckets(bands))
-    marked = broadcast_if_small(_suspects(buckets, bands, nodes, store), 250_000, store)
-    suspects, crowded = pin_measured(texts.join(marked, "doc"), "count_if(crowded)", store)
+    suspects, crowded = pin_measured(
+        _suspects(buckets, bands, nodes, store), "count_if(crowded)", store
+    )
+    wanted = broadcast_if_small(suspects.drop("registers"), store=store)
+    texts = store(texts.join(wanted, "doc"))
+    confirm = partial(_confirm, suspects, texts, similarity)
     pairs = (
         buckets.where("NOT crowded")
         .selectExpr("explode(members) AS left", "members")
@@ -83,12 +89,11 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: St
         .withColumn("from_crowd", F.lit(False))
     )
     if not crowded:
-        return _confirm(pairs.distinct(), suspects, similarity)
-    entries = store(crowds.prefixes(suspects.where("crowded"), similarity))
-    to_centres = crowds.pairs_with_centres(entries).withColumn("from_crowd", F.lit(True))
-    stars = store(_confirm(to_centres, suspects, similarity))
+        return confirm(pairs.distinct())
+    entries = store(crowds.prefixes(texts.where("crowded"), similarity))
+    stars = store(confirm(crowds.pairs_with_centres(entries).withColumn("from_crowd", F.lit(True))))
     across = crowds.pairs_across_stars(entries, stars).withColumn("from_crowd", F.lit(True))
-    return stars.unionByName(_confirm(pairs.unionByName(across).distinct(), suspects, similarity))
+    return stars.unionByName(confirm(pairs.unionByName(across).distinct()))
 
 
 def _bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -127,19 +132,21 @@ def _suspects(buckets: DataFrame, bands: DataFrame, nodes: DataFrame, store: Sto
     )
 
 
-def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirm(
+    suspects: DataFrame, texts: DataFrame, similarity: Similarity, pairs: DataFrame
+) -> DataFrame:
     """Keep the pairs that are linked. Those within the crowd are left to its own search."""
     plausible = (
         _with_both_sides(pairs, suspects, "crowded", "size", "registers")
         .where("from_crowd OR NOT (left_crowded AND right_crowded)")
         .mapInArrow(similarity.keep_plausible, "left long, right long")
     )
-    worded = _with_both_sides(plausible, suspects, "doc", "text")
+    worded = _with_both_sides(plausible, texts, "doc", "text")
     return worded.mapInArrow(similarity.keep_linked, worded.drop("left_text", "right_text").schema)
 
 
-def _with_both_sides(pairs: DataFrame, suspects: DataFrame, *columns: str) -> DataFrame:
+def _with_both_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     for side in ("left", "right"):
         renamed = (f"{name} AS {side}_{name}" for name in columns)
-        pairs = pairs.join(suspects.selectExpr(f"node AS {side}", *renamed), side)
+        pairs = pairs.join(nodes.selectExpr(f"node AS {side}", *renamed), side)
     return pairs
