@@ -2,19 +2,59 @@
 
 It is prefix filtering with positions (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008). With shingles ordered from rare to common, two linked texts must share one of
-their first few, and what follows the first shared one bounds their overlap. Each text is first
-compared with one central text. Texts linked to the same centre need no comparison with each
-other, so a large group of near copies costs about one comparison per member.
+their first few, and what follows the first shared one bounds their overlap.
+
+Texts that are already connected need no comparison with each other. So each text is first compared
+with one central text, and connected groups then with each other through one pair each. Only what
+is still apart after that is compared member by member. A large family of near copies thus costs
+about one comparison per member, and yet no link between two groups is lost.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.llm.similarity import Similarity
+from finpanel.operators.components import connected_components
 from finpanel.operators.joins import lookup
+from finpanel.session import Store, pin_measured
+
+_SIZE_CLASSES_PER_LOG_UNIT = 16
+_SIDES = ("left", "right")
+
 
+def link_crowd(
+    crowd: DataFrame,
+    similarity: Similarity,
+    confirm: Callable[[DataFrame], DataFrame],
+    store: Store,
+) -> DataFrame:
+    """Return enough links to connect all that are linked among texts with ``node`` and ``size``.
 
-def prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    ``confirm`` takes pairs of a ``left`` and a ``right`` node, and keeps those that are linked.
+    """
+    entries, entry_count = pin_measured(_prefixes(crowd, similarity), store=store)
+    links = store(confirm(_pairs_with_centres(entries)))
+    groups = stars = links.selectExpr("left AS node", "right AS parent")
+    while True:
+        members = _with_kinds(entries, groups)
+        work = "coalesce(sum(double(left_count) * right_count), 0)"
+        meetings, pair_count = pin_measured(_meetings(members), work, store)
+        if pair_count <= entry_count:
+            break
+        # Stars may be joined through their centres already, which costs no comparison to see.
+        if groups is not stars:
+            found, count = pin_measured(confirm(_likeliest_pairs(meetings)), store=store)
+            if not count:
+                break
+            links = links.unionByName(found)
+        ordered = links.selectExpr("greatest(left, right) AS node", "least(left, right) AS parent")
+        groups = connected_components(ordered, store)
+    return links.unionByName(confirm(_member_pairs(meetings, members)))
+
+
+def _prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """List the shingles that can be the first which a ``node`` has in common with a linked text.
 
     ``reach`` is the greatest size that such a text can have. ``centrality`` is the mean number of
@@ -37,15 +77,20 @@ def prefixes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def pairs_with_centres(entries: DataFrame) -> DataFrame:
-    """Pair each text, on the ``left``, with the most central one that it could be linked to."""
+def _pairs_with_centres(entries: DataFrame) -> DataFrame:
+    """Pair each text, on the ``left``, with the most central one that it could be linked to.
+
+    A shingle offers its most central text of all and that of each class of sizes.
+    """
+    classes = f"explode(array(-1L, floor(ln(size) * {_SIZE_CLASSES_PER_LOG_UNIT})))"
+    classed = entries.withColumn("size_class", F.expr(classes))
     centres = (
-        _of_smaller_partners(entries)
-        .groupBy("shingle")
+        classed.where("size <= reach")
+        .groupBy("shingle", "size_class")
         .agg(F.expr("max(struct(centrality, node, size, reach)) AS centre"))
     )
     return (
-        lookup(entries, centres, ["shingle"])
+        lookup(classed, centres, ["shingle", "size_class"])
         .where("centre.size <= reach AND size <= centre.reach")
         .groupBy(F.col("node").alias("left"))
         .agg(F.expr("max(centre).node AS right"))
@@ -53,26 +98,44 @@ def pairs_with_centres(entries: DataFrame) -> DataFrame:
     )
 
 
-def pairs_across_stars(entries: DataFrame, star_links: DataFrame) -> DataFrame:
-    """Return every pair that could be linked and is not yet joined through one centre.
+def _with_kinds(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts of one size that are known to be connected are of one ``kind``."""
+    kind = F.expr("struct(coalesce(parent, node) AS root, size)")
+    return entries.join(groups, "node", "left").withColumn("kind", kind)
 
-    A text meets the members of a star as one row per size, and singly only where that row fits.
-    """
-    stars = star_links.selectExpr("left AS node", "right AS star")
-    entries = entries.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node"))
-    smaller = _of_smaller_partners(entries).selectExpr(
-        "shingle", "struct(star, size) AS kind", "node AS partner", "reach AS partner_reach"
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Per shingle, pair the unconnected kinds that could have a link; the smaller is ``right``."""
+    kinds = members.groupBy("shingle", "kind").agg(
+        F.expr("max(struct(reach, centrality, node)) AS best"), F.expr("count(*) AS count")
+    )
+    left, right = (_as_side(kinds, side, "kind", "best", "count") for side in _SIDES)
+    return left.join(right.where("right_kind.size <= right_best.reach"), "shingle").where(
+        """left_kind.root != right_kind.root AND left_kind.size <= right_best.reach
+           AND right_kind.size <= least(left_kind.size, left_best.reach)"""
     )
-    kinds = smaller.groupBy("shingle", "kind").agg(F.max("partner_reach").alias("kind_reach"))
+
+
+def _likeliest_pairs(meetings: DataFrame) -> DataFrame:
+    """For every two groups that meet, return the pair that clears the filter by the most."""
+    slack = "least(left_best.reach - right_kind.size, right_best.reach - left_kind.size)"
+    pair = f"max(struct({slack}, left_best.node AS left, right_best.node AS right)) AS pair"
+    roots = F.expr("sort_array(array(left_kind.root, right_kind.root))")
+    return meetings.groupBy(roots).agg(F.expr(pair)).select("pair.left", "pair.right")
+
+
+def _member_pairs(meetings: DataFrame, members: DataFrame) -> DataFrame:
+    pairs = meetings.select("shingle", "left_kind", "right_kind")
+    for side in _SIDES:
+        own = _as_side(members, side, "kind", "node", "reach")
+        pairs = pairs.join(own, ["shingle", f"{side}_kind"])
     return (
-        entries.join(kinds, "shingle")
-        .where("kind.star != star AND kind.size <= least(size, reach) AND size <= kind_reach")
-        .join(smaller, ["shingle", "kind"])
-        .where("size <= partner_reach")
-        .selectExpr("greatest(node, partner) AS left", "least(node, partner) AS right")
+        pairs.where("left_kind.size <= right_reach AND right_kind.size <= left_reach")
+        .selectExpr("greatest(left_node, right_node)", "least(left_node, right_node)")
+        .toDF(*_SIDES)
+        .distinct()
     )
 
 
-def _of_smaller_partners(entries: DataFrame) -> DataFrame:
-    """Keep the entries through which a text can be linked to one at least as large."""
-    return entries.where("size <= reach")
+def _as_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    return rows.selectExpr("shingle", *(f"{name} AS {side}_{name}" for name in columns))

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.llm import crowds
+from finpanel.llm.crowds import link_crowd
 from finpanel.llm.documents import attach, distinct_documents, document_key
 from finpanel.llm.set_sketch import REGISTER_TYPE
 from finpanel.llm.similarity import Similarity
@@ -86,14 +86,11 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: St
         buckets.where("NOT crowded")
         .selectExpr("explode(members) AS left", "members")
         .selectExpr("left", "explode(filter(members, other -> other < left)) AS right")
-        .withColumn("from_crowd", F.lit(False))
     )
-    if not crowded:
-        return confirm(pairs.distinct())
-    entries = store(crowds.prefixes(texts.where("crowded"), similarity))
-    stars = store(confirm(crowds.pairs_with_centres(entries).withColumn("from_crowd", F.lit(True))))
-    across = crowds.pairs_across_stars(entries, stars).withColumn("from_crowd", F.lit(True))
-    return stars.unionByName(confirm(pairs.unionByName(across).distinct()))
+    links = confirm(pairs.distinct(), within_crowd=False)
+    if crowded:
+        links = links.unionByName(link_crowd(texts.where("crowded"), similarity, confirm, store))
+    return links
 
 
 def _bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,12 +130,16 @@ def _suspects(buckets: DataFrame, bands: DataFrame, nodes: DataFrame, store: Sto
 
 
 def _confirm(
-    suspects: DataFrame, texts: DataFrame, similarity: Similarity, pairs: DataFrame
+    suspects: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    pairs: DataFrame,
+    within_crowd: bool = True,
 ) -> DataFrame:
-    """Keep the pairs that are linked. Those within the crowd are left to its own search."""
+    """Keep the linked pairs: either those ``within_crowd`` or the others."""
     plausible = (
         _with_both_sides(pairs, suspects, "crowded", "size", "registers")
-        .where("from_crowd OR NOT (left_crowded AND right_crowded)")
+        .where(f"(left_crowded AND right_crowded) = {within_crowd}")
         .mapInArrow(similarity.keep_plausible, "left long, right long")
     )
     worded = _with_both_sides(plausible, texts, "doc", "text")

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from finpanel.llm import crowds, queries, reference_sql
+from finpanel.llm import queries, reference_sql
+from finpanel.llm.crowds import link_crowd
 from finpanel.llm.near_dedup import mark_near_copies
 from finpanel.llm.set_sketch import JointLikelihood, merge, sketch
 from finpanel.llm.similarity import Similarity
@@ -60,14 +61,24 @@ def shingles_of(text, width):
     return {tuple(parts[i : i + width]) for i in range(max(len(parts) - width + 1, bool(parts)))}
 
 
-def brute_force(texts, width, threshold):
-    sets = [shingles_of(text, width) for text in texts]
-    roots = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
-            low, high = sorted((roots[a], roots[b]))
+def linked_pairs(sets, pairs, threshold):
+    bar = Fraction(str(threshold))
+    return [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= bar * len(sets[a] | sets[b]) > 0]
+
+
+def roots_of(count, links):
+    roots = list(range(count))
+    for a, b in links:
+        low, high = sorted((roots[a], roots[b]))
+        if low < high:
             roots = [low if root == high else root for root in roots]
-    return [(i, len(sets[i]), roots[i], roots[i] == i) for i in range(len(texts))]
+    return roots
+
+
+def brute_force(texts, width, threshold):
+    sets, nodes = [shingles_of(text, width) for text in texts], range(len(texts))
+    roots = roots_of(len(texts), linked_pairs(sets, combinations(nodes, 2), threshold))
+    return [(i, len(sets[i]), roots[i], roots[i] == i) for i in nodes]
 
 
 def edited(original, edits, rng):
@@ -96,15 +107,34 @@ def test_crowds_chains_and_short_texts_match_all_pairs(spark, width, threshold):
     assert_same_rows(tuples(marked.select(VERDICT)), brute_force(texts, width, threshold))
 
 
-def test_a_large_group_costs_about_one_comparison_per_member(spark):
-    rng, original = random.Random(1), words(200, "original")
-    texts = list({" ".join(edited(original, rng.randint(0, 9), rng)) for _ in range(600)})
-    rows = [(node, len(shingles_of(text, 5)), text) for node, text in enumerate(texts)]
+def one_original(rng):
+    return edited(words(200, "original"), rng.randint(0, 9), rng)
+
+
+def two_versions(rng):
+    version = edited(words(200, "original"), rng.choice([0, 3]), random.Random(0))
+    return edited(version, rng.randint(0, 3), rng)
+
+
+def cut_short(rng):
+    return [*words(200, "original")[: rng.randint(30, 200)], *words(1, rng.random())]
+
+
+@pytest.mark.parametrize("family", [one_original, two_versions, cut_short])
+def test_a_large_family_costs_about_one_comparison_per_member(spark, family):
+    rng, compared = random.Random(1), []
+    texts = sorted({" ".join(family(rng)) for _ in range(600)})
+    sets = [shingles_of(text, 5) for text in texts]
+
+    def confirm(pairs):
+        compared.extend(pairs := tuples(pairs))
+        return small_table(spark, linked_pairs(sets, pairs, 0.8), "left long, right long")
+
+    rows = [(node, len(sets[node]), text) for node, text in enumerate(texts)]
     crowd = small_table(spark, rows, "node long, size long, text string")
-    entries = pin(crowds.prefixes(crowd, Similarity()))
-    stars = pin(crowds.pairs_with_centres(entries))
-    across = crowds.pairs_across_stars(entries, stars).distinct()
-    assert stars.count() + across.count() < 2 * len(rows)
+    links = tuples(link_crowd(crowd, Similarity(), confirm, pin))
+    assert len(compared) < 2 * len(texts)
+    assert roots_of(len(texts), links) == [row[2] for row in brute_force(texts, 5, 0.8)]
 
 
 def test_the_threshold_itself_links(spark):
