@@ -13,8 +13,8 @@ from finpanel.session import map_concurrently
 class Results:
     """Runs queries side by side; looking one up gives its Arrow table or raises its error."""
 
-    def __init__(self, spark, data_dir, names):
-        queries = all_queries()
+    def __init__(self, spark, data_dir, names, queries=None):
+        queries = queries or all_queries()
 
         def run(name):
             try:
