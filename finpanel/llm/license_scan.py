@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -94,27 +95,26 @@ class _Scanner:
 
     def scan(self, text: str) -> Iterator[dict]:
         """Yield the findings in one text, in order."""
-        matches = list(_WORD.finditer(text))
-        words = [match[0].lower() for match in matches]
-        found = [
-            finding
-            for start, end in self._blocks(words)
-            for finding in self._confirm(words[start:end], start)
-        ]
+        spans = np.fromiter((word.span() for word in _WORD.finditer(text)), (np.int64, 2))
+        cues = np.searchsorted(spans[:, 1], [cue.start() for cue in self._cue.finditer(text)])
+        found = []
+        for first, last in self._blocks(cues.tolist()):
+            words = [text[start:end].lower() for start, end in spans[first:last].tolist()]
+            found += self._confirm(words, first)
         for finding in sorted(self._without_overlaps(found)):
             template = self._templates[finding.template]
             yield finding._asdict() | {
-                "start": matches[finding.start].start(),
-                "end": matches[finding.end - 1].end(),
+                "start": spans[finding.start, 0],
+                "end": spans[finding.end - 1, 1],
                 "license": template.license,
                 "form": template.form,
                 "exact": not finding.differences,
             }
 
-    def _blocks(self, words: list[str]) -> list[list[int]]:
-        """Cover the reach of every cue with blocks of bounded size."""
-        cue_words, blocks = set(filter(self._cue.search, set(words))), []
-        for place in (place for place, word in enumerate(words) if word in cue_words):
+    def _blocks(self, cues: list[int]) -> list[list[int]]:
+        """Cover the words in reach of every cue with blocks of bounded size."""
+        blocks = []
+        for place in cues:
             start, end = max(place - self._reach, 0), place + self._reach
             if blocks and end - blocks[-1][0] <= _REACHES_PER_BLOCK * self._reach:
                 blocks[-1][1] = end
