@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from finpanel.llm import queries, reference_sql
+from finpanel.llm import definitions, queries
 from finpanel.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from tests.llm.corpora import WORD, corpus, has_its_extra_columns, odd_corpus
 from tests.support import assert_same_rows, run_sql, tuples
@@ -56,6 +56,6 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_query_matches_its_definition(spark, sample_dir):
     actual = queries.exact_copy_groups(spark, sample_dir).toArrow()
-    expected = run_sql(sample_dir, reference_sql.EXACT_COPY_GROUPS)
+    expected = run_sql(sample_dir, definitions.EXACT_COPY_GROUPS)
     assert actual.column_names == expected.column_names
     assert_same_rows(tuples(actual), tuples(expected))

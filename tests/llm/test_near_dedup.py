@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from finpanel.llm import queries, reference_sql
+from finpanel.llm import definitions, queries
 from finpanel.llm.crowds import link_crowd
 from finpanel.llm.near_dedup import mark_near_copies
 from finpanel.llm.set_sketch import JointLikelihood, merge, sketch
@@ -172,6 +172,6 @@ def test_a_threshold_that_the_registers_cannot_serve_is_refused():
 
 def test_the_query_matches_its_definition(spark, sample_dir):
     actual = queries.near_copy_groups(spark, sample_dir).toArrow()
-    expected = run_sql(sample_dir, reference_sql.NEAR_COPY_GROUPS)
+    expected = run_sql(sample_dir, definitions.NEAR_COPY_GROUPS)
     assert actual.column_names == expected.column_names
     assert_same_rows(tuples(actual), tuples(expected))

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from finpanel.llm import queries, reference_sql
+from finpanel.llm import definitions, queries
 from finpanel.llm.distributions import chi_squared_below, chi_squared_quantile
 from finpanel.llm.quality_rules import apply_quality_rules, text_statistics
 from finpanel.llm.robust_distance import add_robust_distance
@@ -104,7 +104,7 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_query_matches_its_definition_and_the_quality_labels(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir).toArrow()
-    expected = run_sql(sample_dir, reference_sql.BASE_TEXT_STATISTICS)
+    expected = run_sql(sample_dir, definitions.BASE_TEXT_STATISTICS)
     assert_same_rows(tuples(verdicts.select(expected.column_names)), tuples(expected))
     labelled = verdicts.join(run_sql(sample_dir, "FROM labels"), "doc_id", join_type="inner")
     judged = labelled.to_pandas().query("not base_failed")
