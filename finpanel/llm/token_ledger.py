@@ -2,7 +2,7 @@
 
 Totals are sums, so a change of the corpus costs only the tokenizing of what changed::
 
-    ledger = TokenLedger(spark, location)
+    ledger, tokenizers = TokenLedger(spark, location), {"v1": Vocabulary(spark, path)}
     ledger.commit("crawl-1", inserted(count_tokens(docs, tokenizers)))
     ledger.commit("takedown-7", deleted(count_tokens(withdrawn, tokenizers)))
 """
@@ -23,13 +23,13 @@ _KEYS = ("source", "lang", "tokenizer_version")
 _TOTALS = "source string, lang string, tokenizer_version string, n_documents long, n_tokens long"
 
 
-def count_tokens(docs: DataFrame, tokenizers: Mapping[str, str]) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizers: Mapping[str, Vocabulary]) -> DataFrame:
     """Return ``doc_id``, ``source``, ``lang``, ``tokenizer_version`` and ``n_tokens``.
 
-    ``tokenizers`` maps each version to its vocabulary file, and every input row, repeated or not,
-    gives one row per version. Whole texts are counted, without special tokens; null counts 0.
+    ``tokenizers`` maps each version to its vocabulary, and every input row, repeated or not, gives
+    one row per version. Whole texts are counted, without special tokens; null counts 0.
     """
-    vocabularies = [Vocabulary(docs.sparkSession, path) for path in tokenizers.values()]
+    vocabularies = list(tokenizers.values())
     columns = {version: f"count_{index}" for index, version in enumerate(tokenizers)}
     counted = map_texts(
         docs.select("doc_id", "source", "lang", "text"),

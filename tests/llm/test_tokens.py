@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from finpanel.errors import LoadRefused
 from finpanel.llm import tokenizing
 from finpanel.llm.token_ledger import TokenLedger, count_tokens, deleted, inserted, revised
-from finpanel.llm.tokenizing import Encoder, tokenizer_path
+from finpanel.llm.tokenizing import Encoder, Vocabulary, tokenizer_path
 from finpanel.operators.reshape import small_table
 from finpanel.session import pin
 from tests.llm.corpora import ODD_ROWS, corpus, odd_corpus, prose
@@ -75,8 +75,9 @@ def recount(rows):
 
 def test_totals_follow_inserts_revisions_and_deletes_of_odd_rows(spark, tmp_path):
     def counted(docs):
-        return count_tokens(docs, {key: tokenizer_path(name) for key, name in FILES.items()})
+        return count_tokens(docs, tokenizers)
 
+    tokenizers = {key: Vocabulary(spark, tokenizer_path(name)) for key, name in FILES.items()}
     ledger, counts = TokenLedger(spark, str(tmp_path)), pin(counted(odd_corpus(spark)))
     assert ledger.totals().isEmpty()
     ledger.commit("nothing", inserted(counted(corpus(spark, []))))
