@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     )
     rated = lookup(seeded, F.broadcast(rates) if sources <= BROADCAST_ROWS else rates, ["source"])
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
-    copies = F.pandas_udf(poisson_quantiles, "long").asNondeterministic()(uniform, "rate")
+    copies = F.pandas_udf(poisson_quantiles, "long")(uniform, "rate")
     partitions = shuffle_partitions(docs.sparkSession)
     # The keys are uniform, so equal ranges of them are balanced without a pass to sample them.
     key_range = F.expr(f"int(shiftright(shiftright(shuffle_key, 32) * {partitions}, 31))")
@@ -104,8 +104,8 @@ def _replicate(rated: DataFrame, copies: Column, highest_rate: float) -> DataFra
     """Explode each row by its count. Very many copies are first dealt out to tasks in runs."""
 
     def runs(rows: DataFrame) -> DataFrame:
-        firsts = F.expr(f"explode(sequence(0L, copies - 1, {_COPIES_PER_RUN}L))")
-        return rows.withColumn("copies", copies).where("copies > 0").withColumn("first", firsts)
+        firsts = F.expr(f"IF(copies > 0, sequence(0L, copies - 1, {_COPIES_PER_RUN}L), NULL)")
+        return rows.withColumn("copies", copies).withColumn("first", F.explode(firsts))
 
     dealt = runs(rated.where(f"rate <= {_COPIES_PER_RUN}"))
     if highest_rate > _COPIES_PER_RUN:
