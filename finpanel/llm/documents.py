@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finpanel.operators.joins import broadcast_if_small
 from finpanel.operators.reshape import quoted
 from finpanel.session import pin_as_table
 
@@ -37,3 +38,9 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     key = "doc_" + "_" * max(map(len, docs.columns))
     keyed = docs.select(*own, document_key(docs).alias(key))
     return keyed.join(results.withColumnRenamed("doc", key), key).drop(key)
+
+
+def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop each ``doc`` that is not ``kept``. Texts are shuffled only if these are very many."""
+    rejected = broadcast_if_small(verdicts.where("NOT kept").select("doc"))
+    return docs.join(rejected, document_key(docs) == rejected["doc"], "left_anti")

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finpanel.llm.documents import attach, distinct_documents, document_key
+from finpanel.llm.documents import attach, distinct_documents, document_key, drop_rejected
 from finpanel.operators.joins import lookup
 from finpanel.operators.skew import hot_keys, sample_fraction, shuffle_partitions
 from finpanel.session import Store, pin_as_table, pin_measured, scratch_tables
@@ -40,7 +40,7 @@ def mark_exact_copies(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     """Keep the rows that ``mark_exact_copies`` marks as kept, with their columns as they are."""
     docs = distinct_documents(docs)
-    return attach(docs, _verdicts(docs, block_bytes).where("kept").select("doc"))
+    return drop_rejected(docs, _verdicts(docs, block_bytes))
 
 
 def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:

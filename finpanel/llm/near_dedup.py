@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.llm.crowds import link_crowd
-from finpanel.llm.documents import attach, distinct_documents, document_key
+from finpanel.llm.documents import attach, distinct_documents, document_key, drop_rejected
 from finpanel.llm.set_sketch import REGISTER_TYPE
 from finpanel.llm.similarity import Similarity
 from finpanel.llm.texts import map_texts
@@ -40,7 +40,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the rows that ``mark_near_copies`` marks as kept, with their columns as they are."""
     docs = distinct_documents(docs)
-    return attach(docs, _verdicts(docs, similarity).where("kept").select("doc"))
+    return drop_rejected(docs, _verdicts(docs, similarity))
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
