@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finpanel.llm.bin_search import pack
-from finpanel.llm.texts import slices, starts_run
+from finpanel.llm.texts import prefer_small_batches, slices, starts_run
 from finpanel.llm.tokenizing import SLICE_BYTES, Vocabulary
 from finpanel.operators.skew import shuffle_partitions
 from finpanel.session import pin_as_table, pin_measured, scratch_tables
@@ -33,6 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     32-bit numbers. A null or empty text is its end mark alone. Every row is a document of its own,
     even if its id is null or repeated.
     """
+    prefer_small_batches(docs.sparkSession)
     vocabulary = Vocabulary(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

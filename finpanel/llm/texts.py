@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 _BYTES_CHARGED_PER_ROW = 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,6 +26,15 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless the user has chosen one.
+
+    Both the executor and its worker hold several copies of a batch outside the Java heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Sequence],
@@ -39,18 +50,21 @@ def map_texts(
             computed = compute(batch["text"].fill_null(""))
             yield pa.record_batch([*batch.drop_columns("text").columns, *computed], names)
 
+    prefer_small_batches(docs.sparkSession)
     return docs.mapInArrow(run, schema)
 
 
 def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each holds at most ``slice_bytes`` and one more text."""
+    """Cut batches evenly between rows, into at most ``slice_bytes`` and one more text each."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        numbers = np.cumsum(sizes + _BYTES_CHARGED_PER_ROW) // slice_bytes
+        ends = np.cumsum(sizes + _BYTES_CHARGED_PER_ROW)
+        numbers = (ends - 1) * -(-ends[-1] // slice_bytes) // ends[-1]
         for start, end in pairwise([*np.flatnonzero(starts_run(numbers)), len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

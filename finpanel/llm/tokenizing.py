@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 10 << 20
 
 _MEMO_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 16

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from finpanel.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, ClassModels, bigrams, smooth
 from finpanel.llm.logistic import fit_log_odds
-from finpanel.llm.texts import distinct_per_row, slices
+from finpanel.llm.texts import distinct_per_row, prefer_small_batches, slices
 from finpanel.operators.joins import BROADCAST_ROWS
 from finpanel.session import Store, pin_measured, scratch_tables
 
@@ -40,6 +40,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rare_share: float = 1e-6) -
     Other labels and null ids are ignored, and a repeated row counts as often as it occurs. Without
     examples of both classes, every text gets about the share of toxic labels, or 0.5 with none.
     """
+    prefer_small_batches(docs.sparkSession)
     with scratch_tables(docs.sparkSession) as store:
         examples = _examples(docs, labels, store)
         classes = _fit_classes(store(_count_bigrams(examples)), rare_share)
@@ -127,6 +128,7 @@ def _is_telling(name: str, totals: Sequence[int]) -> Column:
 
 
 def _log_ratio(docs: DataFrame, classes: ClassModels) -> Column:
+    prefer_small_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(vars(classes))
 
     @F.arrow_udf("double")
