@@ -78,17 +78,26 @@ class _Axes:
         }
 
     def median_fits(self, points: DataFrame) -> DataFrame:
-        """Centre each cohort on its medians, with the floors as its spread."""
+        """Centre each cohort on its medians, read off histograms, with the floors as its spread."""
+        rounded = ", ".join(f"rint({name} * 100) / 100" for name in self._names)
+        upper_halves = (
+            points.selectExpr("cohort", f"posexplode(array({rounded})) AS (axis, value)")
+            .groupBy("cohort", "axis", "value")
+            .count()
+            .selectExpr(
+                "*",
+                "sum(count) OVER (PARTITION BY cohort, axis ORDER BY value) AS reached",
+                "sum(count) OVER (PARTITION BY cohort, axis) AS members",
+            )
+            .where("2 * reached >= members")
+        )
         fields = [
-            *(
-                f"percentile_approx(round({name}, 2), 0.5) AS mean_{i}"
-                for i, name in enumerate(self._names)
-            ),
+            *(f"min(IF(axis = {i}, value, NULL)) AS mean_{i}" for i in self._indexes),
             *(f"{self._floors[i] * (i == j)}D AS factor_{i}_{j}" for i, j in self._cells),
             "double('inf') AS log_determinant",
         ]
-        columns = (f"struct({', '.join(fields)}) AS fit", "count(*) AS members")
-        fits = points.groupBy("cohort").agg(*map(F.expr, columns))
+        fit = F.expr(f"struct({', '.join(fields)}) AS fit")
+        fits = upper_halves.groupBy("cohort", "members").agg(fit)
         return fits.withColumn("gain", F.col("fit.log_determinant"))
 
     def measure(self, fitted: DataFrame) -> DataFrame:
@@ -129,9 +138,8 @@ class _Axes:
         for i, j in self._cells:
             explained = "".join(f" - factor_{i}_{k} * factor_{j}_{k}" for k in range(j))
             rest = f"{widening}D * (sum_{i}_{j} / members - mean_{i} * mean_{j}){explained}"
-            fields[f"factor_{i}_{j}"] = (
-                f"sqrt({rest} + {self._floors[i] ** 2}D)" if i == j else f"({rest}) / factor_{j}_{j}"
-            )
+            on_diagonal = f"sqrt({rest} + {self._floors[i] ** 2}D)"
+            fields[f"factor_{i}_{j}"] = on_diagonal if i == j else f"({rest}) / factor_{j}_{j}"
         fields["reached"] = " + ".join(f"2 * ln(factor_{i}_{i})" for i in self._indexes)
         solved = sums.selectExpr("*", *(f"{value} AS {name}" for name, value in fields.items()))
         fit = f"struct({', '.join(fields)}, least(before, reached) AS log_determinant) AS fit"
