@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.parsing import blank_to_null, to_period_end
 from finpanel.functions.stored_types import misfits
-from finpanel.schemas import KEYS, KPIS, MEASURES
+from finpanel.operators.reshape import small_table
+from finpanel.schemas import KEYS, KPIS, MEASURES, ddl
+from finpanel.session import Store, pin_measured
 
 NULL_SHARE_LIMIT = 0.1
 
@@ -32,11 +34,22 @@ def dataset_summary(rows: DataFrame) -> DataFrame:
 
 def panel_statistics(panel: DataFrame) -> DataFrame:
     """Count, in one pass and one row, all that ``null_profile`` and ``sanity_checks`` need."""
-    return panel.selectExpr(
-        "count(*) AS row_count",
-        *(f"count_if({column} IS NULL) AS {column}" for column in _NUMERIC_COLUMNS),
-        *(f"count_if({rule}) AS {check}" for check, rule in _SANITY_RULES.items()),
-    )
+    return panel.selectExpr(*_counters("true"))
+
+
+def store_with_statistics(
+    rows: DataFrame, counted: str, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Store rows, and take the ``panel_statistics`` of the ``counted`` ones from that same pass."""
+    table, counts = pin_measured(rows, f"struct({', '.join(_counters(counted))})", store)
+    columns = ddl(dict.fromkeys(counts.asDict(), "bigint"))
+    return table, small_table(rows.sparkSession, [counts], columns)
+
+
+def _counters(counted: str) -> list[str]:
+    nulls = {column: f"{column} IS NULL" for column in _NUMERIC_COLUMNS}
+    tests = {"row_count": "true", **nulls, **_SANITY_RULES}
+    return [f"count_if(({test}) AND {counted}) AS {name}" for name, test in tests.items()]
 
 
 def null_profile(statistics: DataFrame, threshold: float = NULL_SHARE_LIMIT) -> DataFrame:

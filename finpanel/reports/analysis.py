@@ -154,6 +154,7 @@ def ratio_vs_peers() -> Column:
 
 def debt_risk(warehouse: Warehouse) -> DataFrame:
     """Flag latest debt-to-equity that is high against the sector's mean for that year."""
+    warehouse = warehouse.joined_once("debt_to_equity")
     return (
         with_debt_flag(warehouse.latest.where("sector IS NOT NULL"), warehouse.periods)
         .select(

@@ -31,6 +31,7 @@ _TOTAL_REVENUE = f"sum({widened('revenue')})"
 
 def executive_summary(warehouse: Warehouse) -> DataFrame:
     """The headline cards: total revenue, mean margin, mean return on equity, high-risk count."""
+    warehouse = warehouse.joined_once("revenue", "net_margin", "roe", "debt_to_equity")
     return with_debt_flag(warehouse.latest, warehouse.periods).agg(
         in_billions(_TOTAL_REVENUE).alias("total_revenue_b"),
         rounded_mean("net_margin", times=100).alias("avg_net_margin_pct"),
@@ -117,6 +118,7 @@ def sector_growth_trend(warehouse: Warehouse) -> DataFrame:
 
 def leverage_bands(warehouse: Warehouse) -> DataFrame:
     """Latest debt-to-equity with its risk tier as a red, amber or green band."""
+    warehouse = warehouse.joined_once("debt_to_equity")
     band = f"CASE debt_flag WHEN '{HIGH_RISK}' THEN 'red' WHEN '{ELEVATED}' THEN 'amber' "
     return with_debt_flag(warehouse.latest.where("sector IS NOT NULL"), warehouse.periods).select(
         *ROW_LABELS,

@@ -11,14 +11,12 @@ from finpanel.operators.joins import lookup
 from finpanel.operators.kpis import add_growth, add_ratios, company_periods
 from finpanel.operators.periods import dated, latest_year_rows, latest_years
 from finpanel.schemas import HEALTH_WEIGHTS
-from finpanel.session import Store, pin_as_table
+from finpanel.session import Store, pin, pin_as_table
 from finpanel.sources.releases import Release
 from finpanel.sources.tables import read_table
 
-_REPORTED_COLUMNS = (
-    *("id", "symbol", "fiscal_year", "year", "name", "sector"),
-    *("revenue", "gross_margin", "debt_to_equity", *HEALTH_WEIGHTS),
-)
+_LABELS = ("id", "symbol", "fiscal_year", "year", "name", "sector")
+_REPORTED_FIGURES = ("revenue", "gross_margin", "debt_to_equity", *HEALTH_WEIGHTS)
 
 
 class Warehouse:
@@ -40,6 +38,7 @@ class Warehouse:
         self.companies = companies
         self.year = year
         self.even = even
+        self._is_stored = False
 
     @classmethod
     def from_release(cls, release: Release, year: int | None = None) -> Warehouse:
@@ -89,9 +88,18 @@ class Warehouse:
 
     def materialized(self, store: Store = pin_as_table) -> Warehouse:
         """Compute ``periods`` and ``latest`` once, so that many reports see one state of them."""
+        shared = self.joined_once(*_REPORTED_FIGURES, store=store)
+        shared.latest = store(shared.latest)
+        return shared
+
+    def joined_once(self, *figures: str, store: Store = pin) -> Warehouse:
+        """Store ``periods`` with a few figures, for a report that also needs ``latest``."""
+        if self._is_stored:
+            return self
         shared = Warehouse(self.financials, self.companies, year=self.year, even=self.even)
-        shared.periods = store(self.periods.select(*_REPORTED_COLUMNS))
-        shared.latest = store(self._reporting_year(shared.periods))
+        shared.periods = store(self.periods.select(*_LABELS, *figures))
+        shared.latest = self._reporting_year(shared.periods)
+        shared._is_stored = True
         return shared
 
     @cached_property
