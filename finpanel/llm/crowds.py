@@ -15,13 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finpanel.llm.pairs import SIDES
 from finpanel.llm.similarity import Similarity
 from finpanel.operators.components import connected_components
 from finpanel.operators.joins import lookup
 from finpanel.session import Store, pin_measured
 
 _SIZE_CLASSES_PER_LOG_UNIT = 16
-_SIDES = ("left", "right")
 
 
 def link_crowd(
@@ -109,7 +109,7 @@ def _meetings(members: DataFrame) -> DataFrame:
     kinds = members.groupBy("shingle", "kind").agg(
         F.expr("max(struct(reach, centrality, node)) AS best"), F.expr("count(*) AS count")
     )
-    left, right = (_as_side(kinds, side, "kind", "best", "count") for side in _SIDES)
+    left, right = (_as_side(kinds, side, "kind", "best", "count") for side in SIDES)
     return left.join(right.where("right_kind.size <= right_best.reach"), "shingle").where(
         """left_kind.root != right_kind.root AND left_kind.size <= right_best.reach
            AND right_kind.size <= least(left_kind.size, left_best.reach)"""
@@ -126,13 +126,13 @@ def _likeliest_pairs(meetings: DataFrame) -> DataFrame:
 
 def _member_pairs(meetings: DataFrame, members: DataFrame) -> DataFrame:
     pairs = meetings.select("shingle", "left_kind", "right_kind")
-    for side in _SIDES:
+    for side in SIDES:
         own = _as_side(members, side, "kind", "node", "reach")
         pairs = pairs.join(own, ["shingle", f"{side}_kind"])
     return (
         pairs.where("left_kind.size <= right_reach AND right_kind.size <= left_reach")
         .selectExpr("greatest(left_node, right_node)", "least(left_node, right_node)")
-        .toDF(*_SIDES)
+        .toDF(*SIDES)
         .distinct()
     )
 

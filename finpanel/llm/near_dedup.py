@@ -4,7 +4,7 @@
 2. Nodes that agree in a band of registers share a bucket, and a bucket of a few gives their pairs.
    The nodes of fuller buckets go to the exact search in ``crowds``, so no candidate is cut off.
 3. Each pair's similarity is estimated from its sketches, and only plausible pairs fetch their
-   texts to be confirmed.
+   texts to be confirmed. A text that is in very many pairs is copied to several tasks.
 4. The confirmed links are contracted to connected components.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from finpanel.llm.crowds import link_crowd
 from finpanel.llm.documents import attach, distinct_documents, document_key, drop_rejected
+from finpanel.llm.pairs import find_hubs, with_both_sides
 from finpanel.llm.set_sketch import REGISTER_TYPE
 from finpanel.llm.similarity import Similarity
 from finpanel.llm.texts import map_texts
@@ -81,7 +82,7 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: St
     )
     wanted = broadcast_if_small(suspects.drop("registers"), store=store)
     texts = store(texts.join(wanted, "doc"))
-    confirm = partial(_confirm, suspects, texts, similarity)
+    confirm = partial(_confirm, suspects, texts, similarity, store)
     pairs = (
         buckets.where("NOT crowded")
         .selectExpr("explode(members) AS left", "members")
@@ -133,21 +134,17 @@ def _confirm(
     suspects: DataFrame,
     texts: DataFrame,
     similarity: Similarity,
+    store: Store,
     pairs: DataFrame,
     within_crowd: bool = True,
 ) -> DataFrame:
     """Keep the linked pairs: either those ``within_crowd`` or the others."""
+    pairs = store(pairs)
+    hubs = find_hubs(pairs)
     plausible = (
-        _with_both_sides(pairs, suspects, "crowded", "size", "registers")
+        with_both_sides(pairs, suspects.select("node", "crowded", "size", "registers"), hubs)
         .where(f"(left_crowded AND right_crowded) = {within_crowd}")
         .mapInArrow(similarity.keep_plausible, "left long, right long")
     )
-    worded = _with_both_sides(plausible, texts, "doc", "text")
+    worded = with_both_sides(plausible, texts.select("node", "doc", "text"), hubs)
     return worded.mapInArrow(similarity.keep_linked, worded.drop("left_text", "right_text").schema)
-
-
-def _with_both_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    for side in ("left", "right"):
-        renamed = (f"{name} AS {side}_{name}" for name in columns)
-        pairs = pairs.join(nodes.selectExpr(f"node AS {side}", *renamed), side)
-    return pairs
