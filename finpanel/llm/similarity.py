@@ -3,17 +3,24 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from finpanel.llm.set_sketch import REGISTER_TYPE, JointLikelihood, sketch
-from finpanel.llm.texts import shingle_sets, slices, split_words
+from finpanel.llm.texts import (
+    distinct_per_row,
+    exact_shingle_sets,
+    shingle_sets,
+    slices,
+    split_words,
+)
 
 Batches = Iterable[pa.RecordBatch]
 
+_PAIR_TEXTS = ["left_text", "right_text"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,16 +79,10 @@ class Similarity:
 
     def keep_linked(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Pass on the pairs that reach the threshold on their full sets of unhashed shingles."""
-        (needed, out_of), full_set = self.ratio, lru_cache(maxsize=2)(self._full_set)
-
-        def is_linked(left_text: pa.Scalar, right_text: pa.Scalar) -> bool:
-            left, right = full_set(left_text.as_py()), full_set(right_text.as_py())
-            common = len(left & right)
-            return out_of * common >= needed * (len(left) + len(right) - common)
-
-        for batch in filter(len, batches):
-            linked = list(map(is_linked, batch["left_text"], batch["right_text"]))
-            yield batch.drop_columns(["left_text", "right_text"]).filter(linked)
+        needed, out_of = self.ratio
+        for batch in slices(batches, texts=_PAIR_TEXTS):
+            common, union = self._overlaps(*batch.select(_PAIR_TEXTS).columns)
+            yield batch.drop_columns(_PAIR_TEXTS).filter(out_of * common >= needed * union)
 
     def _miss_chance(self, band_registers: int) -> float:
         return (1 - self.threshold**band_registers) ** (self.registers // band_registers)
@@ -89,10 +90,14 @@ class Similarity:
     def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return shingle_sets(split_words(pc.ascii_lower(texts)), self.shingle_words)
 
-    def _full_set(self, text: str) -> set[tuple[bytes, ...]]:
-        words = text.encode().lower().split()
-        width = min(self.shingle_words, len(words))
-        return set(zip(*(words[shift:] for shift in range(width)), strict=False))
+    def _overlaps(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the exact sizes of each pair's intersection and union."""
+        in_turns = np.arange(2 * len(left)).reshape(2, -1).T.ravel()
+        words = split_words(pc.ascii_lower(pa.concat_arrays([left, right]).take(in_turns)))
+        shingles, rows = exact_shingle_sets(words, self.shingle_words)
+        pairs = rows // 2
+        union = np.bincount(distinct_per_row(shingles, pairs)[1], minlength=len(left))
+        return np.bincount(pairs, minlength=len(left)) - union, union
 
     def _unpack(self, packed: pa.Array) -> np.ndarray:
         values = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), REGISTER_TYPE)

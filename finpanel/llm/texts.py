@@ -55,11 +55,14 @@ def map_texts(
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+    batches: Iterable[pa.RecordBatch],
+    slice_bytes: int = _SLICE_BYTES,
+    texts: Sequence[str] = ("text",),
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches evenly between rows, into at most ``slice_bytes`` and one more text each."""
+    """Cut batches evenly, into at most ``slice_bytes`` of ``texts`` and one more row each."""
     for batch in filter(len, batches):
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+        lengths = [pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in texts]
+        sizes = np.sum(lengths, axis=0, dtype=np.int64)
         ends = np.cumsum(sizes + _BYTES_CHARGED_PER_ROW)
         numbers = (ends - 1) * -(-ends[-1] // slice_bytes) // ends[-1]
         for start, end in pairwise([*np.flatnonzero(starts_run(numbers)), len(batch)]):
@@ -88,14 +91,23 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has them all as its one shingle.
     """
-    hashes = np.append(hash_strings(words.vocabulary)[words.ids], np.zeros(width, np.uint64))
-    rows, count = np.append(words.rows, np.full(width, -1)), len(words.rows)
-    shingles = np.zeros(count, np.uint64)
-    for shift in range(width):
-        inside = rows[shift : shift + count] == words.rows
-        shingles = shingles * _ODD_MULTIPLIER + hashes[shift : shift + count] * inside
-    wanted = inside | starts_run(words.rows)
-    return distinct_per_row(shingles[wanted], words.rows[wanted])
+    hashes = hash_strings(words.vocabulary)[words.ids]
+    return _fold_runs(words, width, hashes, lambda runs, word: runs * _ODD_MULTIPLIER + word)
+
+
+def exact_shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``shingle_sets``, with numbers that never collide but hold only among these texts.
+
+    A run's words are the digits of its number. Runs are numbered anew before they would overflow.
+    """
+    base = len(words.vocabulary) + 1
+
+    def append_digit(runs: np.ndarray, word: np.ndarray) -> np.ndarray:
+        if (int(runs.max(initial=0)) + 1) * base > 2**64:
+            runs = np.unique(runs, return_inverse=True)[1].astype(np.uint64)
+        return runs * np.uint64(base) + word
+
+    return _fold_runs(words, width, (words.ids + 1).astype(np.uint64), append_digit)
 
 
 def distinct_per_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +126,23 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _fold_runs(
+    words: Words,
+    width: int,
+    codes: np.ndarray,
+    extend: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fold the ``codes`` of each run of words into one number; 0 pads a text that is too short."""
+    codes = np.append(codes, np.zeros(width, np.uint64))
+    rows, count = np.append(words.rows, np.full(width, -1)), len(words.rows)
+    runs = np.zeros(count, np.uint64)
+    for shift in range(width):
+        inside = rows[shift : shift + count] == words.rows
+        runs = extend(runs, codes[shift : shift + count] * inside)
+    wanted = inside | starts_run(words.rows)
+    return distinct_per_row(runs[wanted], words.rows[wanted])
+
+
 def _number(parts: pa.ListArray) -> Words:
     encoded = parts.flatten().dictionary_encode()
     ids = encoded.indices.to_numpy()

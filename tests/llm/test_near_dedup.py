@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,27 @@ def test_crowds_chains_and_short_texts_match_all_pairs(spark, width, threshold):
     assert_same_rows(tuples(marked.select(VERDICT)), brute_force(texts, width, threshold))
 
 
+def confirmed(texts, pairs, similarity):
+    rows = [dict(left=a, right=b, left_text=texts[a], right_text=texts[b]) for a, b in pairs]
+    batches = similarity.keep_linked([pa.RecordBatch.from_pylist(rows)])
+    return [pair for batch in batches for pair in tuples(batch)]
+
+
+@pytest.mark.parametrize("width", [1, 3, 5, 12])
+def test_the_check_on_full_sets_matches_plain_sets_across_slices(width):
+    rng = random.Random(width)
+    texts = [" ".join(edited(words(300, "original"), 2**n // 2, rng)) for n in [*range(8)] * 4]
+    texts += ["ka", "KA", "ka ka", "ka\tka\nka ka", "ka lo", "lo ka", "É", "é"]
+    pairs = list(combinations(range(len(texts)), 2))
+    expected = linked_pairs([shingles_of(text, width) for text in texts], pairs, 0.8)
+    assert expected and confirmed(texts, pairs, Similarity(width)) == expected
+
+
+def test_shingles_too_long_for_64_bits_still_differ_by_their_first_word():
+    texts = [f"{first}{' c' * 39}" for first in "abb"]
+    assert confirmed(texts, [(0, 1), (1, 2)], Similarity(40)) == [(1, 2)]
+
+
 def one_original(rng):
     return edited(words(200, "original"), rng.randint(0, 9), rng)
 
