@@ -1,9 +1,10 @@
 """Recognise license wording by conditional compression.
 
 A block that holds a template compresses much better when Zstandard is given that template as a raw
-dictionary. The blocks around cue words are compressed with every template, the templates are
-ranked by the bytes they save, and the winners are confirmed word by word. It is one pass over the
-corpus with no shuffle, and only texts with a cue word leave the JVM.
+dictionary. Every template whose words nearly all occur around a cue word is checked word by word.
+Each match is then compressed with every template, and the templates are ranked by the bytes they
+save. A short notice saves too few bytes to be ruled out that way, so no saving discards a match.
+It is one pass over the corpus with no shuffle, and only texts with a cue word leave the JVM.
 """
 
 import re
@@ -24,7 +25,6 @@ from finpanel.llm.wording import alignments
 _FINDINGS = """doc_id long, start long, end long, license string, form string, rank int,
     reduction double, exact boolean, differences array<struct<expected: string, found: string>>"""
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-# The fast levels store unmatched bytes as they are, so a saving does not depend on the other text.
 _COMPRESSION_LEVEL = -1
 _REACHES_PER_BLOCK = 6
 
@@ -35,8 +35,6 @@ class _Finding(NamedTuple):
     start: int
     end: int
     template: int
-    rank: int
-    reduction: float
     differences: list
 
 
@@ -44,13 +42,13 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     cues: Sequence[str] = CUES,
-    min_reduction: float = 0.4,
+    *,
     max_edit_share: float = 0.15,
 ) -> DataFrame:
     """Return one row for each place where a whole text words a license.
 
     ``start`` and ``end`` count code points. ``reduction`` is the share of the saving on its own
-    text that the template reached on the block, and ``rank`` its place among all templates there.
+    text that the template reached on those words, and ``rank`` its place among all templates there.
     ``differences`` lists the words that depart from the template, at most ``max_edit_share`` of
     them, and only an ``exact`` finding is safe to take unread. Case, punctuation and line breaks
     do not count. Where templates overlap, the one that explains most words wins, then the first.
@@ -64,7 +62,7 @@ def scan_licenses(
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = _Scanner(templates, cue, min_reduction, max_edit_share)
+        scanner = _Scanner(templates, cue, max_edit_share)
         for batch in batches:
             rows = [
                 {"doc_id": doc_id.as_py(), **finding}
@@ -80,11 +78,10 @@ def scan_licenses(
 class _Scanner:
     """One task's compressors, one per template."""
 
-    def __init__(
-        self, templates: Sequence[Template], cue: str, min_reduction: float, max_edit_share: float
-    ):
-        self._templates, self._cue, self._min_reduction = templates, re.compile(cue), min_reduction
+    def __init__(self, templates: Sequence[Template], cue: str, max_edit_share: float):
+        self._templates, self._cue = templates, re.compile(cue)
         self._wordings = [_WORD.findall(template.text.lower()) for template in templates]
+        self._vocabularies = list(map(set, self._wordings))
         self._max_edits = [int(max_edit_share * len(wording)) for wording in self._wordings]
         self._reach = max(map(len, self._wordings)) + max(self._max_edits)
         own_blocks = [_as_block(wording) for wording in self._wordings]
@@ -99,15 +96,18 @@ class _Scanner:
         cues = np.searchsorted(spans[:, 1], [cue.start() for cue in self._cue.finditer(text)])
         found = []
         for first, last in self._blocks(cues.tolist()):
-            words = [text[start:end].lower() for start, end in spans[first:last].tolist()]
-            found += self._confirm(words, first)
+            found += self._confirm(_words(text, spans[first:last]), first)
         for finding in sorted(self._without_overlaps(found)):
             template = self._templates[finding.template]
+            matched = _words(text, spans[finding.start : finding.end])
+            rank, reduction = self._rank(finding.template, matched)
             yield finding._asdict() | {
                 "start": spans[finding.start, 0],
                 "end": spans[finding.end - 1, 1],
                 "license": template.license,
                 "form": template.form,
+                "rank": rank,
+                "reduction": reduction,
                 "exact": not finding.differences,
             }
 
@@ -126,15 +126,19 @@ class _Scanner:
         alone = len(self._plain.compress(block))
         return [alone - len(compressor.compress(block)) for compressor in self._primed]
 
-    def _confirm(self, words: list[str], offset: int) -> Iterator[_Finding]:
+    def _rank(self, template: int, words: list[str]) -> tuple[int, float]:
+        """Return a template's rank and reduction on its match alone, as other text sways both."""
         savings = zip(self._savings(_as_block(words)), self._full_savings, strict=True)
-        ranking = sorted(enumerate(saved / full for saved, full in savings), key=lambda x: -x[1])
-        for rank, (index, reduction) in enumerate(ranking, 1):
-            if reduction < self._min_reduction:
-                return
-            wording, max_edits = self._wordings[index], self._max_edits[index]
-            for start, end, edits in alignments(wording, words, max_edits):
-                yield _Finding(offset + start, offset + end, index, rank, reduction, edits)
+        reductions = [saved / full for saved, full in savings]
+        return 1 + sum(other > reductions[template] for other in reductions), reductions[template]
+
+    def _confirm(self, words: list[str], offset: int) -> Iterator[_Finding]:
+        present = set(words)
+        for index, max_edits in enumerate(self._max_edits):
+            # Each word that the block lacks costs an edit, so no match is passed over.
+            if len(self._vocabularies[index] - present) <= max_edits:
+                for start, end, edits in alignments(self._wordings[index], words, max_edits):
+                    yield _Finding(offset + start, offset + end, index, edits)
 
     def _without_overlaps(self, findings: list[_Finding]) -> Iterator[_Finding]:
         def merit(finding: _Finding) -> tuple[int, int]:
@@ -148,6 +152,10 @@ class _Scanner:
                 yield finding
 
 
+def _words(text: str, spans: np.ndarray) -> list[str]:
+    return [text[start:end].lower() for start, end in spans.tolist()]
+
+
 def _as_block(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 

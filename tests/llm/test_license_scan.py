@@ -1,5 +1,6 @@
 """License scans on planted wording, and against a plain search of the sample documents."""
 
+import random
 import re
 from collections import Counter
 
@@ -32,6 +33,19 @@ def test_every_template_is_found_in_place_whatever_its_case_and_layout(spark):
     ]
 
 
+def test_a_short_notice_is_found_whatever_surrounds_it(spark):
+    # Made up for the test: the words of the templates in random order, as legal-sounding filler.
+    legal = " ".join(text for (_, form), text in WORDING.items() if form == "grant").split()
+    rng = random.Random(0)
+    sides = [[" ".join(rng.choices(legal, k=200)) for _ in range(2)] for _ in range(100)]
+    texts = [f"{before} All rights reserved. {after}" for before, after in sides]
+    found = scan_licenses(corpus(spark, texts))
+    assert sorted(tuples(found.select("doc_id", "start", "license"))) == [
+        (n, len(before) + 1, "LicenseRef-Proprietary") for n, (before, _) in enumerate(sides)
+    ]
+    assert set(tuples(found.select("rank", "reduction", "exact"))) == {(1, 1.0, True)}
+
+
 def test_altered_wording_is_reported_word_by_word(spark):
     # The grant is deliberately falsified for the test.
     grant = WORDING["MIT", "grant"]
