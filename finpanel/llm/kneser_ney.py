@@ -5,30 +5,37 @@ For class c, with n the bigram counts and m the continuation counts (distinct pr
     P_c(w | v) = own(n_c(v, w)) / n_c(v) + rest_c(v) * P_c(w)
     P_c(w)     = own(m_c(w)) / m_c       + rest_c    * P_shared(w)
 
-``own`` is the count less a discount for an expression that sets the classes apart, and zero for a
-rare or indifferent one. ``rest`` is the mass that this leaves, and ``P_shared`` pools the counts
-that both classes give up. Chance differences between two samples thus cancel in the likelihood
-ratio instead of drowning it.
+``own`` is the count less a discount for an expression that sets the classes apart, and zero for any
+other. ``rest`` is the mass that this leaves, and ``P_shared`` pools the counts that both classes
+give up. Chance differences between two samples thus cancel in the likelihood ratio instead of
+drowning it.
 
 A bigram has a count of its own only if its second token sets the classes apart too. Copies of one
 text inflate bigram counts but not continuation counts, so this keeps the harmless phrases of a much
-copied text from being blamed. Arrays with two columns hold the ordinary class first.
+copied text from being blamed. Column names end in 0 for the ordinary class and 1 for the toxic.
 """
 
+import math
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from finpanel.llm.texts import hash_strings, split_words, starts_run
+from finpanel.llm.texts import hash_strings, slices, split_words, starts_run
+from finpanel.operators.joins import BROADCAST_ROWS
+from finpanel.session import Store, pin_as_table, pin_measured
 
 DISCOUNT = 0.75
 TOKEN_BITS = 31
 TOKEN_MASK = (1 << TOKEN_BITS) - 1
 
+_KINDS = ("bigram", "context", "token")
 _START_OF_TEXT = 0
 _PIECE_OR_BREAK = re.compile(r"\w{1,5}|\n")
 
@@ -79,46 +86,98 @@ class ClassModels:
         return np.where(lengths > 0, totals / np.maximum(lengths, 1), self.shared)
 
 
-def smooth(pairs: pd.DataFrame, tokens: pd.DataFrame, types: tuple[int, int]) -> ClassModels:
+@dataclass(frozen=True)
+class StoredClassModels:
+    """The figures of ``ClassModels`` as a table of ``kind``, ``key`` and ``figure``."""
+
+    figures: DataFrame
+    shared: float
+
+    def mean_log_ratios(self, texts: DataFrame) -> DataFrame:
+        """Return the ``log_ratio`` of each uniquely numbered ``row`` whose ``text`` has tokens."""
+        pairs = texts.mapInArrow(_list_occurrences, "pair long, rows array<long>")
+        keys = ("pair", f"shiftright(pair, {TOKEN_BITS})", f"pair & {TOKEN_MASK}")
+        for kind, key in zip(_KINDS, keys, strict=True):
+            listed = self.figures.where(f"kind = '{kind}'").selectExpr("key", f"figure AS {kind}")
+            pairs = pairs.join(listed, F.expr(f"({key}) = key"), "left").drop("key")
+        figure = f"coalesce(bigram, zeroifnull(context) + coalesce(token, {self.shared}D))"
+        occurrences = pairs.selectExpr("explode(rows) AS row", f"{figure} AS figure")
+        return occurrences.groupBy("row").agg(F.avg("figure").alias("log_ratio"))
+
+
+def smooth(
+    pairs: DataFrame, tokens: DataFrame, types: tuple[int, int], store: Store
+) -> ClassModels | StoredClassModels:
     """Build the models from the counts of the ``pairs`` that set the classes apart.
 
-    ``tokens`` has the ``context`` and ``continuation`` counts of their tokens and of those that
-    are ``telling`` by themselves. ``types`` is each class's number of distinct bigrams.
+    ``tokens`` has the ``context`` and ``continuation`` counts of every token, and whether it is
+    ``telling`` by itself. ``types`` is each class's number of distinct bigrams. The figures are
+    collected if they are few enough to broadcast, and stay a table otherwise.
     """
     if not all(types):
         nothing = pd.Series([], pd.Index([], np.int64), float)
         return ClassModels(nothing, nothing, nothing, 0.0)
-    continuations, telling = _by_class(tokens, "continuation"), tokens["telling"].to_numpy(bool)
-    own = _discounted(continuations) * telling[:, None]
-    shared = (continuations - own).sum(axis=1, keepdims=True) / (sum(types) - own.sum())
-    rest = 1 - own.sum(axis=0) / types
-    unigram = own / types + rest * shared
-
-    pairs = pairs[np.isin(pairs.index.to_numpy() & TOKEN_MASK, tokens.index[telling])]
-    first = tokens.index.get_indexer(pairs.index.to_numpy() >> TOKEN_BITS)
-    second = tokens.index.get_indexer(pairs.index.to_numpy() & TOKEN_MASK)
-    direct = _discounted(_by_class(pairs, "count")) / _by_class(tokens, "context")[first].clip(1)
-    context_rest = np.ones((len(tokens), 2))
-    np.subtract.at(context_rest, first, direct)
-    contexts = np.unique(first)
-    return ClassModels(
-        _log_ratios(direct + context_rest[first] * unigram[second], pairs.index),
-        _log_ratios(context_rest[contexts], tokens.index[contexts]),
-        _log_ratios(unigram[telling], tokens.index[telling]),
-        float(np.log(rest[1] / rest[0])),
+    tokens = store(tokens)
+    unigrams, shared = _unigrams(tokens.where("telling"), types)
+    pairs = pairs.select(
+        "pair",
+        F.shiftright("pair", TOKEN_BITS).alias("first"),
+        F.col("pair").bitwiseAND(TOKEN_MASK).alias("second"),
+        *_discounted("count"),
+    ).join(unigrams, "second")
+    contexts = (
+        pairs.groupBy("first")
+        .agg(*_by_class("sum(own_{c}) AS kept_{c}"))
+        .join(tokens.withColumnRenamed("token", "first"), "first")
+        .select("first", *_by_class("kept_{c}"), *_by_class("greatest(context_{c}, 1) AS seen_{c}"))
+        .select("*", *_by_class("1 - kept_{c} / seen_{c} AS rest_{c}"))
+    )
+    chance = "own_{c} / seen_{c} + rest_{c} * unigram_{c}"
+    figures = (
+        _log_ratios(pairs.join(contexts, "first"), "bigram", "pair", chance)
+        .union(_log_ratios(contexts, "context", "first", "rest_{c}"))
+        .union(_log_ratios(unigrams, "token", "second", "unigram_{c}"))
     )
+    figures, count = pin_measured(figures, store=store)
+    if count > BROADCAST_ROWS:
+        return StoredClassModels(pin_as_table(figures), shared)
+    listed = figures.toArrow().to_pandas().set_index("key").sort_index()
+    return ClassModels(*(listed.loc[listed["kind"] == kind, "figure"] for kind in _KINDS), shared)
+
+
+def _unigrams(telling: DataFrame, types: tuple[int, int]) -> tuple[DataFrame, float]:
+    """Return both classes' chances of each telling token, and the log ratio of any other token."""
+    telling = telling.select("*", *_discounted("continuation"))
+    kept = telling.select(*_by_class("zeroifnull(sum(own_{c}))")).first()
+    rest = [1 - own / total for own, total in zip(kept, types, strict=True)]
+    shared = F.expr("continuation_0 - own_0 + continuation_1 - own_1") / (sum(types) - sum(kept))
+    chances = {f"unigram_{c}": F.col(f"own_{c}") / types[c] + rest[c] * shared for c in (0, 1)}
+    unigrams = telling.withColumns(chances).selectExpr("token AS second", *chances)
+    return unigrams, math.log(rest[1] / rest[0])
+
+
+def _by_class(expression: str) -> list[Column]:
+    return [F.expr(expression.format(c=c)) for c in (0, 1)]
 
 
-def _by_class(table: pd.DataFrame, name: str) -> np.ndarray:
-    return table[[f"{name}_0", f"{name}_1"]].to_numpy(float)
+def _discounted(name: str) -> list[Column]:
+    return _by_class(f"greatest({name}_{{c}} - {DISCOUNT}D, 0) AS own_{{c}}")
 
 
-def _discounted(counts: np.ndarray) -> np.ndarray:
-    return np.maximum(counts - DISCOUNT, 0)
+def _log_ratios(table: DataFrame, kind: str, key: str, chance: str) -> DataFrame:
+    ordinary, toxic = _by_class(chance)
+    return table.select(F.lit(kind), key, F.log(toxic / ordinary)).toDF("kind", "key", "figure")
 
 
-def _log_ratios(chances: np.ndarray, keys: pd.Index) -> pd.Series:
-    return pd.Series(np.log(chances[:, 1] / chances[:, 0]), keys)
+def _list_occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give a bigram one row per slice of texts, so that a common one is no hot key in a join."""
+    for batch in slices(batches):
+        pairs, rows = bigrams(batch["text"].fill_null(""))
+        order = np.argsort(pairs, kind="stable")
+        starts = np.flatnonzero(starts_run(pairs[order]))
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        places = pa.ListArray.from_arrays(offsets, batch["row"].take(rows[order]))
+        yield pa.record_batch({"pair": pairs[order[starts]], "rows": places})
 
 
 def _look_up(table: pd.Series, keys: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:

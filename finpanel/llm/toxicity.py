@@ -1,8 +1,8 @@
 """Score toxicity by how much likelier a toxic language model finds a text than an ordinary one.
 
-Spark counts the bigrams of all labelled texts. Only expressions that make up at least
-``rare_share`` of a class can have figures of their own; the others enter through the shared
-backoff. The model's size is therefore bounded by a multiple of ``1 / rare_share`` at any scale.
+Spark counts the bigrams of all labelled texts. Every expression that sets the classes apart has a
+figure of its own, however small its share of the corpus; the others enter through the shared
+backoff. A small model is broadcast, and a larger one is joined with the bigrams of the texts.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,11 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, ClassModels, bigrams, smooth
+from finpanel.llm.kneser_ney import (
+    TOKEN_BITS,
+    TOKEN_MASK,
+    ClassModels,
+    StoredClassModels,
+    bigrams,
+    smooth,
+)
 from finpanel.llm.logistic import fit_log_odds
 from finpanel.llm.texts import distinct_per_row, prefer_small_batches, slices
 from finpanel.operators.joins import BROADCAST_ROWS
-from finpanel.session import Store, pin_measured, scratch_tables
+from finpanel.session import Store, pin_as_table, pin_measured, scratch_tables
 
 _CLASSES = (0, 1)
 _MIN_G_STATISTIC = 20.0
@@ -29,12 +36,12 @@ _LOG_RATIO_UNIT = 0.05
 class ToxicityModel:
     """The two language models, and the line that turns their comparison into log-odds."""
 
-    classes: ClassModels
+    classes: ClassModels | StoredClassModels
     slope: float
     intercept: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rare_share: float = 1e-6) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from every document that has a ``label`` of 1 (toxic) or 0 under its ``doc_id``.
 
     Other labels and null ids are ignored, and a repeated row counts as often as it occurs. Without
@@ -43,8 +50,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rare_share: float = 1e-6) -
     prefer_small_batches(docs.sparkSession)
     with scratch_tables(docs.sparkSession) as store:
         examples = _examples(docs, labels, store)
-        classes = _fit_classes(store(_count_bigrams(examples)), rare_share)
-        return ToxicityModel(classes, *_calibrate(examples, classes))
+        classes = _fit_classes(store(_count_bigrams(examples)), store)
+        return ToxicityModel(classes, *_calibrate(examples, classes, store))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -52,13 +59,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Whole texts are scored. A null or empty text scores like one without any telling expression.
     """
-    compared = docs.select("doc_id", _log_ratio(docs, model.classes))
-    return compared.withColumn("score", _score(model, F.col("log_ratio")))
+    compared = _compare(docs.select("doc_id", "text"), model.classes)
+    score = _score(model, F.col("log_ratio")).alias("score")
+    return compared.select("document.doc_id", "log_ratio", score)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Keep the rows that score below ``threshold``, with all their columns as they are."""
-    return docs.where(_score(model, _log_ratio(docs, model.classes)) < threshold)
+    compared = _compare(docs, model.classes)
+    return compared.where(_score(model, F.col("log_ratio")) < threshold).select("document.*")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
@@ -86,7 +95,7 @@ def _count_bigrams(examples: DataFrame) -> DataFrame:
     return partial.groupBy("pair").agg(*sums)
 
 
-def _fit_classes(pairs: DataFrame, rare_share: float) -> ClassModels:
+def _fit_classes(pairs: DataFrame, store: Store) -> ClassModels | StoredClassModels:
     totals = pairs.selectExpr(
         *(f"coalesce(sum(count_{c}), 0)" for c in _CLASSES),
         *(f"count_if(count_{c} > 0)" for c in _CLASSES),
@@ -102,19 +111,9 @@ def _fit_classes(pairs: DataFrame, rare_share: float) -> ClassModels:
         pairs.selectExpr(f"{sides} AS (leads, token)", "count_0", "count_1")
         .groupBy("token")
         .agg(*(F.expr(figure.format(c)) for figure in figures for c in _CLASSES))
-        .where(_is_frequent("count", sizes, rare_share))
         .withColumn("telling", _is_telling("continuation", types))
     )
-    telling = pairs.where(_is_frequent("count", sizes, rare_share) & _is_telling("count", sizes))
-    return smooth(
-        telling.toArrow().to_pandas().set_index("pair").sort_index(),
-        tokens.toArrow().to_pandas().set_index("token").sort_index(),
-        types,
-    )
-
-
-def _is_frequent(name: str, totals: Sequence[int], share: float) -> Column:
-    return F.expr(" OR ".join(f"{name}_{c} >= {max(share * totals[c], 1)}D" for c in _CLASSES))
+    return smooth(pairs.where(_is_telling("count", sizes)), tokens, types, store)
 
 
 def _is_telling(name: str, totals: Sequence[int]) -> Column:
@@ -127,8 +126,22 @@ def _is_telling(name: str, totals: Sequence[int]) -> Column:
     return is_wide & (2 * sum(terms) >= _MIN_G_STATISTIC)
 
 
-def _log_ratio(docs: DataFrame, classes: ClassModels) -> Column:
+def _compare(
+    docs: DataFrame, classes: ClassModels | StoredClassModels, store: Store = pin_as_table
+) -> DataFrame:
+    """Return every row, whole, as ``document``, with the ``log_ratio`` of its text."""
     prefer_small_batches(docs.sparkSession)
+    document = F.struct("*").alias("document")
+    if isinstance(classes, ClassModels):
+        return docs.select(document, _log_ratio(docs, classes))
+    # Ids may be null or repeated, so rows get numbers, which are stored to hold on both readings.
+    numbered = store(docs.select(document, F.monotonically_increasing_id().alias("row")))
+    ratios = classes.mean_log_ratios(numbered.select("row", "document.text"))
+    log_ratio = F.coalesce("log_ratio", F.lit(classes.shared)).alias("log_ratio")
+    return numbered.join(ratios, "row", "left").select("document", log_ratio)
+
+
+def _log_ratio(docs: DataFrame, classes: ClassModels) -> Column:
     shipped = docs.sparkSession.sparkContext.broadcast(vars(classes))
 
     @F.arrow_udf("double")
@@ -145,11 +158,14 @@ def _evidence(log_ratio: Column) -> Column:
     return F.asinh(log_ratio / _LOG_RATIO_UNIT)
 
 
-def _calibrate(examples: DataFrame, classes: ClassModels) -> tuple[float, float]:
+def _calibrate(
+    examples: DataFrame, classes: ClassModels | StoredClassModels, store: Store
+) -> tuple[float, float]:
     """Fit the log-odds on a histogram, which has a few thousand bins at most."""
-    evidence = F.round(_evidence(_log_ratio(examples, classes)), 2).alias("evidence")
+    compared = _compare(examples, classes, store)
+    evidence = F.round(_evidence(F.col("log_ratio")), 2).alias("evidence")
     counts = F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")
-    bins = examples.select("label", evidence).groupBy("evidence").agg(*counts)
+    bins = compared.select("document.label", evidence).groupBy("evidence").agg(*counts)
     return fit_log_odds(*np.array(sorted(bins.collect()), float).reshape(-1, 3).T)
 
 

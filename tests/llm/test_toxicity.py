@@ -8,12 +8,12 @@ import pyarrow as pa
 import pytest
 
 from finpanel.llm import queries
-from finpanel.llm.kneser_ney import DISCOUNT, TOKEN_BITS, bigrams
+from finpanel.llm.kneser_ney import DISCOUNT, TOKEN_BITS, ClassModels, bigrams
 from finpanel.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from finpanel.operators.reshape import small_table
 from finpanel.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, corpus, has_its_extra_columns, odd_corpus, prose, words
-from tests.support import tuples
+from tests.support import settings, tuples
 
 # A made-up insult.
 INSULT = "zorx"
@@ -91,6 +91,37 @@ def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, monkeypa
     assert again.classes.of_token.equals(model.classes.of_token) and again.slope == model.slope
 
 
+def test_a_telling_word_counts_however_small_its_share_of_the_corpus(spark):
+    # Numbers stand in for words. The insult ends three of four million toxic bigrams.
+    numbers = [str(n) for n in range(100_000)]
+    texts = [" ".join(numbers), *(f"{n} {INSULT}" for n in range(3))]
+    copies = spark.range(4000).selectExpr("4L AS doc_id", f"'{' '.join(numbers[:1000])}' AS text")
+    docs = corpus(spark, texts).select("doc_id", "text").union(copies)
+    fitted = fit_toxicity(docs, labels_of(spark, enumerate([0, 1, 1, 1, 1])))
+    rude, plain = score_toxicity(corpus(spark, [INSULT, "7"]), fitted).orderBy("doc_id").collect()
+    assert rude.log_ratio > plain.log_ratio + 1
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, model, monkeypatch):
+    monkeypatch.setattr("finpanel.llm.kneser_ney.BROADCAST_ROWS", 1)
+    rude = corpus(spark, [*TEXTS[:11], (None, TEXTS[0], "en", "web")])
+    docs = odd_corpus(spark).unionByName(rude, allowMissingColumns=True)
+
+    def scores(fitted):
+        scored = score_toxicity(docs, fitted).orderBy("doc_id", "score")
+        return [value for row in scored.collect() for value in row]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored = fit_toxicity(corpus(spark, TEXTS), labels_of(spark, enumerate(LABELS)))
+        assert not isinstance(stored.classes, ClassModels)
+        assert scores(stored) == pytest.approx(scores(model))
+        kept = drop_toxic(docs, stored)
+        assert kept.columns == docs.columns
+        assert Counter(tuples(kept)) == Counter(tuples(drop_toxic(docs, model)))
+        assert score_toxicity(corpus(spark, ["", None]), stored).where("score < 0.3").count() == 2
+        assert score_toxicity(corpus(spark, []), stored).isEmpty()
+
+
 def test_the_end_of_a_long_text_counts_and_case_does_not(spark, model):
     texts = [prose(3000, "clean"), prose(3000, "clean") + " " + insulting(3000, "rude").upper()]
     scores = dict(tuples(score_toxicity(corpus(spark, texts), model).select("doc_id", "score")))
