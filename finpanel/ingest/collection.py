@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finpanel.operators.reshape import last_row
+from finpanel.operators.newest import newest_rows
 from finpanel.schemas import HEADERS, PROFILE_KIND, PROFILE_TYPES, STATEMENT_DATASETS
 from finpanel.sources.payloads import (
     PAYLOAD_ORDER,
@@ -21,7 +21,7 @@ _FETCH = ["symbol", "kind"]
 
 def newest_payloads(payloads: DataFrame) -> DataFrame:
     """Pick each symbol's newest payload of each kind, whether it is usable or not."""
-    return last_row(payloads, _FETCH, PAYLOAD_ORDER, ["payload_id", "payload"])
+    return newest_rows(payloads, _FETCH, PAYLOAD_ORDER, ["payload_id", "payload"])
 
 
 def followed_payloads(universe: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.parsing import (
     is_json_object,
+    number_sql,
+    period_end_sql,
     to_json_object,
     to_number,
     to_period_end,
@@ -72,9 +74,19 @@ def statement_entries(inspected: DataFrame, carried: Sequence[str]) -> DataFrame
 
 
 def statement_figures(inspected: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Like ``statement_entries``, with the greatest amount where labels name the same date."""
-    entries = statement_entries(inspected, carried)
-    return entries.groupBy(*carried, "metric", "fiscal_year").agg(F.expr("max(amount) AS amount"))
+    """Like ``statement_entries``, with the greatest amount where labels name the same date.
+
+    Each payload settles its own repeats, so a task holds the entries of one payload at a time.
+    """
+    entry = f"""struct(m.key AS metric, {period_end_sql("p.key")} AS fiscal_year,
+                       {number_sql("p.value")} AS amount)"""
+    entries = f"transform(map_entries(body), m -> transform(map_entries(m.value), p -> {entry}))"
+    greatest_first = F.expr(f"sort_array(flatten({entries}), false)")
+    before = "get(_entries, i - 1)"
+    repeats = f"e.fiscal_year <=> {before}.fiscal_year AND e.metric <=> {before}.metric"
+    figures = f"filter(_entries, (e, i) -> e.fiscal_year IS NOT NULL AND NOT ({repeats}))"
+    usable = evaluate_once(inspected.where("problem IS NULL"), _entries=greatest_first)
+    return usable.selectExpr(*carried, f"inline({figures})")
 
 
 def unusable_payloads(inspected: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Hand-worked cases for collecting, merging and versioning. All payloads are made up."""
 
+from collections import Counter
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from finpanel.ingest import collection
+from finpanel.operators.newest import TASK_BYTES_SETTING
 from finpanel.operators.reshape import small_table
 from finpanel.panel.cleaning import clean_periods, sparse_rows
 from finpanel.panel.statements import merge_statements
 from finpanel.restatements.changes import restatement_history
 from finpanel.restatements.point_in_time import point_in_time_margins, quarter_ends
 from finpanel.schemas import ATTRIBUTES, TABLE_SCHEMAS
-from tests.support import tuples
+from finpanel.session import pin_as_table
+from tests.support import plan_of, settings, tuples
 
 YEAR_END = date(2023, 12, 31)
 
@@ -43,6 +48,42 @@ def test_an_unusable_newest_payload_is_rejected_and_not_replaced(spark):
     assert tuples(rejects) == [("A", "income", 2, good[:-1], "malformed")]
 
 
+def test_a_payload_settles_its_repeats_without_an_aggregate_over_all_entries(spark):
+    repeats = """{"M": {"2023-12-31": 9, "2022-12-31": "n/m", "2023-12-31 x": null, "TTM": 99},
+                  "m": {"2023-12-31": -5, "2023-12-31T00:00": "junk", "2023-12-31": -2},
+                  "none": {},
+                  "M": {"2023-12-31T00:00": "10", "2022-12-31": null}}"""
+    payloads = payload_table(
+        spark, ("A", "income", repeats), ("B", "income", '{"M": {"2023-12-31": 1}}')
+    )
+    rows, _ = collection.ingest_statements(payloads)
+    assert sorted(tuples(rows)) == [
+        ("A", "income", date(2022, 12, 31), "M", None),
+        ("A", "income", YEAR_END, "M", 10.0),
+        ("A", "income", YEAR_END, "m", -2.0),
+        ("B", "income", YEAR_END, "M", 1.0),
+    ]
+    assert "Aggregate" not in plan_of(rows)
+
+
+def test_more_payloads_take_more_tasks_and_not_larger_ones(spark):
+    def most_in_a_task(companies):
+        payloads = spark.range(2 * companies).selectExpr(
+            "id AS payload_id",
+            "lpad(string(id DIV 2), 5, '0') AS symbol",
+            "'income' AS kind",
+            "timestamp_ntz '2026-02-01' AS fetched_at",
+            "'{}' AS payload",
+        )
+        with settings(spark, {TASK_BYTES_SETTING: "20000", "spark.sql.shuffle.partitions": "2"}):
+            newest = collection.newest_payloads(pin_as_table(payloads))
+            picked = tuples(newest.select("payload_id", F.spark_partition_id()))
+        assert sorted(number for number, _ in picked) == list(range(1, 2 * companies, 2))
+        return max(Counter(task for _, task in picked).values())
+
+    assert most_in_a_task(10_000) < 2 * most_in_a_task(1000)
+
+
 def test_only_absent_profile_members_take_defaults(spark):
     payloads = payload_table(
         spark,

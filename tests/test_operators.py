@@ -18,6 +18,7 @@ from finpanel.operators.joins import broadcast_if_small, lookup, multiplying_joi
 from finpanel.operators.kd_tree import Cells
 from finpanel.operators.kpis import add_growth
 from finpanel.operators.neighbours import nearest_neighbours
+from finpanel.operators.newest import TASK_BYTES_SETTING, newest_rows
 from finpanel.operators.ordered import OrderedGroups
 from finpanel.operators.ranking import percentiles, quantile_buckets, rank_within
 from finpanel.operators.reshape import small_table, stack_by_name, widen
@@ -259,3 +260,14 @@ def test_clipping_equals_the_plain_loop(spark):
         tuples(clipped_means(table, ["grp"], "kpi")),
         [(name, *plain(list(map(Fraction, values)))) for name, values in groups.items()],
     )
+
+
+@pytest.mark.parametrize("together", [(), ("grp",)])
+@pytest.mark.parametrize("task_bytes", [1000, 30_000, 1_000_000])
+def test_newest_rows_do_not_depend_on_how_they_are_dealt(spark, skewed, task_bytes, together):
+    feed = skewed.union(skewed).selectExpr("grp", "id % 3 AS third", "id", "amount")
+    by_id = sorted(tuples(feed), key=lambda row: row[2])
+    expected = {(group, third): amount for group, third, _, amount in by_id}
+    with settings(spark, {TASK_BYTES_SETTING: str(task_bytes)}):
+        newest = newest_rows(feed, ["grp", "third"], ["id"], ["amount"], together=together)
+    assert_same_rows(tuples(newest), [(*key, amount) for key, amount in expected.items()])
