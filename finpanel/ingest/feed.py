@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from finpanel.functions.parsing import to_number
 from finpanel.ingest.collection import measure_name
-from finpanel.operators.reshape import last_row, widen
+from finpanel.operators.reshape import widen
 from finpanel.schemas import KEYS, MEASURES
-from finpanel.sources.cells import CELL_ORDER, dated_cells
+from finpanel.sources.cells import dated_cells, newest_cells
 
 
 def transpose_statements(cells: DataFrame) -> DataFrame:
@@ -15,6 +15,6 @@ def transpose_statements(cells: DataFrame) -> DataFrame:
     A newest amount that is junk gives null; an older cell never stands in for it.
     """
     mapped = dated_cells(cells.withColumn("measure", measure_name()).where("measure IS NOT NULL"))
-    newest = last_row(mapped, [*KEYS, "measure"], CELL_ORDER, ["amount"])
+    newest = newest_cells(mapped, [*KEYS, "measure"])
     amounts = newest.withColumn("amount", to_number("amount"))
     return widen(amounts, KEYS, "measure", "amount", MEASURES)

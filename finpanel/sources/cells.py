@@ -1,8 +1,11 @@
 """Type the long statement feed, in which every poll sends each figure as a cell of text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from finpanel.functions.parsing import to_number, to_period_end
+from finpanel.operators.newest import newest_rows
 from finpanel.operators.reshape import evaluate_once
 
 FIGURE_KEYS = ("symbol", "kind", "metric", "fiscal_year")
@@ -24,3 +27,8 @@ def numeric_cells(cells: DataFrame) -> DataFrame:
     """Keep the dated cells whose amount is a number, with ``amount`` as a double."""
     parsers = {"fiscal_year": to_period_end("fiscal_year"), "amount": to_number("amount")}
     return evaluate_once(cells, **parsers).dropna(subset=list(parsers))
+
+
+def newest_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the amount, time and id of the newest cell by ``keys``, one of which is ``symbol``."""
+    return newest_rows(cells, keys, CELL_ORDER, ["amount", *CELL_ORDER], together=["symbol"])

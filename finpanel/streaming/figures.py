@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finpanel.functions.parsing import to_number
-from finpanel.operators.reshape import last_row
 from finpanel.schemas import KEYS
 from finpanel.sources.cells import (
     CELL_ORDER,
     FIGURE_KEYS,
     dated_cells,
+    newest_cells,
     numeric_cells,
     undated_cells,
 )
@@ -41,7 +41,7 @@ def start_latest_figures(
     """
 
     def write_batch(batch: DataFrame, release: Draft) -> None:
-        newest = last_row(dated_cells(batch), FIGURE_KEYS, CELL_ORDER, ["amount", *CELL_ORDER])
+        newest = newest_cells(dated_cells(batch), FIGURE_KEYS)
         LATEST_FIGURES.upsert(release, newest.withColumn("amount", to_number("amount")))
         release.append("quarantine", undated_cells(batch))
 
@@ -83,7 +83,7 @@ def start_sector_revenue(
     revenues = numeric_cells(cells.where("kind = 'income' AND metric = 'Total Revenue'"))
 
     def write_batch(batch: DataFrame, release: Draft) -> None:
-        newest = last_row(batch, KEYS, CELL_ORDER, ["amount", *CELL_ORDER])
+        newest = newest_cells(batch, KEYS)
         changes = newest.join(companies.select("symbol", "sector"), "symbol")
         touched = _PERIOD_REVENUE.upsert(release, changes)
         part = F.expr(_PERIOD_REVENUE.part_rule(release)).alias("part")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finpanel.operators.reshape import last_row, stack_by_name
+from finpanel.operators.newest import newest_rows
+from finpanel.operators.reshape import stack_by_name
 from finpanel.session import pin_measured, scratch_tables
 from finpanel.sources.releases import Draft, Release, latest_release, publish, symbol_parts
 
@@ -85,7 +86,7 @@ class KeyedTable:
                 stored = release.previous.read_parts(self.name, touched)
                 both = stack_by_name([rows.withColumn("_is_new", F.lit(True)), stored])
                 values = [column for column in rows.columns if column not in self.keys]
-                rows = last_row(both, self.keys, [*self.order, "_is_new"], values)
+                rows = newest_rows(both, self.keys, [*self.order, "_is_new"], values)
             release.replace_parts(self.name, rows.where(self.live), rule, touched)
         return touched
 

@@ -1,11 +1,14 @@
 """Streams reach their defined results through any batching, arrival order and restarts."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from finpanel import definitions
+from finpanel.operators.newest import TASK_BYTES_SETTING
 from finpanel.sources.releases import current_release
 from finpanel.sources.tables import read_table, stream_table
 from finpanel.streaming import figures, payloads, sink
@@ -140,3 +143,34 @@ def test_a_restatement_rewrites_only_its_own_part(spark, tmp_path):
     assert len(after) == len(before) > 20 and len(after - before) == 1
     restated = spark.read.parquet(*after).where("cell_id >= 9000")
     assert tuples(restated.select("amount")) == [(200.0,)]
+
+
+def test_a_longer_batch_takes_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    most_in_a_task, upsert = [], sink.KeyedTable.upsert
+
+    def measured_upsert(table, release, changes):
+        most_in_a_task.append(max(Counter(tuples(changes.select(F.spark_partition_id()))).values()))
+        return upsert(table, release, changes)
+
+    monkeypatch.setattr(sink.KeyedTable, "upsert", measured_upsert)
+    # Made-up cells: each figure comes twice, and a third of the figures are one company's.
+    for first, count in [(0, 1000), (100_000, 10_000)]:
+        figure = f"id % {count}"
+        cells = spark.range(first, first + 2 * count).selectExpr(
+            "id AS cell_id",
+            f"IF({figure} % 3 = 0, 'busy', string({figure} DIV 5)) AS symbol",
+            "'income' AS kind",
+            f"string({figure}) AS metric",
+            "'2023-12-31' AS fiscal_year",
+            "string(id) AS amount",
+            "timestamp_ntz '2026-02-01' AS fetched_at",
+        )
+        cells.write.mode("append").parquet(str(tmp_path / "statement_cells.parquet"))
+        with settings(spark, {TASK_BYTES_SETTING: "40000"}):
+            feed = stream_table(spark, str(tmp_path), "statement_cells")
+            figures.start_latest_figures(feed, str(tmp_path / "out")).awaitTermination()
+
+    latest = figures.LATEST_FIGURES.read(current_release(spark, str(tmp_path / "out")))
+    expected = [(number, float(number)) for number in range(110_000, 120_000)]
+    assert sorted(tuples(latest.select("cell_id", "amount"))) == expected
+    assert most_in_a_task[1] < 2 * most_in_a_task[0]
